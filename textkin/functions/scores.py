@@ -1,4 +1,4 @@
-"""Rules for comparing similarities, and expressions over stored vectors."""
+"""Rules for comparing similarities, and expressions over stored vectors. Columns are given as SQL expressions."""
 
 from collections.abc import Iterable
 
@@ -9,45 +9,49 @@ THRESHOLDS = (0.3, 0.5, 0.7, 0.9)
 MIN_LENGTH_RATIO = 0.5
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def checked_thresholds(thresholds: Iterable[float]) -> list[float]:
     """The distinct thresholds in the given order. There must be one at least, and all must lie in (0, 1]."""
-    distinct = list(dict.fromkeys(float(threshold) for threshold in thresholds))
-    if not distinct or not all(0 < threshold <= 1 for threshold in distinct):
-        raise ValueError(f"thresholds must lie in (0, 1], got {distinct}")
+    distinct = list(dict.fromkeys(map(checked_threshold, thresholds)))
+    if not distinct:
+        raise ValueError("no threshold was given")
     return distinct
 
 
-def rounded(score: Column | str) -> Column:
-    """A weight or similarity at 9 decimals, so that the order of a sum never decides a comparison.
+def checked_threshold(threshold: float) -> float:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"a threshold must lie in (0, 1], got {threshold}")
+    return float(threshold)
+
+
+def _rounded(score: str) -> str:
+    # Plain arithmetic, because ``round`` builds a decimal object for every value.
+    return f"(floor(({score}) * 1e9 + 0.5D) / 1e9)"
 
-    Plain arithmetic, because ``round`` builds a decimal object for every value.
-    """
-    return F.floor(_column(score) * 1e9 + 0.5) / 1e9
 
+def rounded(score: str) -> Column:
+    """A weight or similarity at 9 decimals, so that the order of a sum never decides a comparison."""
+    return F.expr(_rounded(score))
 
-def reaches(score: Column | str, threshold: Column | float) -> Column:
+
+def reaches(score: str, threshold: str | float) -> Column:
     """Whether a score is at least the threshold."""
-    return rounded(score) >= threshold
+    return F.expr(f"{_rounded(score)} >= double({threshold})")
 
 
-def each_threshold_reached(score: Column | str, thresholds: Iterable[float]) -> Column:
+def each_threshold_reached(score: str, thresholds: Iterable[float]) -> Column:
     """Generator of one ``threshold`` row for every threshold that the score reaches."""
-    reached = F.filter(F.lit(checked_thresholds(thresholds)), lambda threshold: reaches(score, threshold))
-    return F.explode(reached).alias("threshold")
+    listed = ", ".join(f"{threshold}D" for threshold in checked_thresholds(thresholds))
+    return F.expr(f"explode(filter(array({listed}), each -> {_rounded(score)} >= each)) AS threshold")
 
 
-def similar_length(length_a: Column | str, length_b: Column | str) -> Column:
+def similar_length(length_a: str, length_b: str) -> Column:
     """The length filter: the smaller vector length must exceed half of the larger."""
-    return rounded(F.least(length_a, length_b) / F.greatest(length_a, length_b)) > MIN_LENGTH_RATIO
+    return rounded(f"least({length_a}, {length_b}) / greatest({length_a}, {length_b})") > MIN_LENGTH_RATIO
 
 
-def pairs_among(count: Column | str) -> Column:
+def pairs_among(count: str) -> Column:
     """Number of unordered pairs among ``count`` things, in exact integer arithmetic."""
-    return F.shiftright(_column(count) * (_column(count) - 1), 1)
+    return F.expr(f"{count} * ({count} - 1) div 2")
 
 
 def total(count: Column | str) -> Column:
@@ -55,12 +59,17 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def array_sum(values: Column | str) -> Column:
+def array_sum(values: str) -> Column:
     """Sum of an array of doubles, in array order."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.expr(f"aggregate({values}, 0D, (so_far, value) -> so_far + value)")
+
+
+def digest(*values: str) -> Column:
+    """A 128-bit hash as text, wide enough to stand for the values among trillions of others."""
+    return F.expr(" || ".join(f"lpad(hex(xxhash64({seed}, {', '.join(values)})), 16, '0')" for seed in (1, 2)))
 
 
-def contributions(vector_a: Column | str, vector_b: Column | str) -> Column:
+def contributions(vector_a: str, vector_b: str) -> Column:
     """Map from each term id that two ``struct(terms, weights)`` share to the product of its weights."""
-    a, b = (F.map_from_arrays(vector["terms"], vector["weights"]) for vector in map(_column, (vector_a, vector_b)))
-    return F.map_filter(F.map_zip_with(a, b, lambda _, x, y: x * y), lambda _, product: product.isNotNull())
+    a, b = (f"map_from_arrays({vector}.terms, {vector}.weights)" for vector in (vector_a, vector_b))
+    return F.expr(f"map_filter(map_zip_with({a}, {b}, (id, x, y) -> x * y), (id, product) -> product IS NOT NULL)")

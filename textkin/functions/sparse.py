@@ -6,6 +6,7 @@ thousands of them for each similar pair.
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +17,34 @@ from textkin.functions import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Bounds are loosened by this much, so that floating-point error never rules out a pair.
-MARGIN = 1e-7
+MARGIN = 1e-6
 
 _REACH_LEVELS = 16
 # Sizes that keep the working arrays in the processor's cache.
+_PRODUCTS_PER_CHUNK = 1 << 16
 _CELLS_PER_CHUNK = 1 << 20
-_ITEMS_PER_CHUNK = 1 << 15
-# Relative costs of adding one product, looking up one weight and scanning one score.
-_PRODUCTS_PER_LOOKUP = 4
-_CELLS_PER_PRODUCT = 16
+_ROWS_PER_TABLE = 64
+# A term that this share of both sides holds is as cheap to multiply densely as posting by posting.
+_COMMON_SHARE = 1 / 16
+# The cost of looking at one score, in products of two postings.
+_CELL_COST = 1 / 16
 
 
 class SparseRows:
-    """The ``terms`` and ``weights`` list columns of an Arrow batch, as flat arrays."""
+    """Arrow lists of terms and weights as flat arrays, with each entry's owning row and each row's offset and size."""
 
-    def __init__(self, batch: pa.RecordBatch | pa.Table):
-        self.sizes = pc.list_value_length(batch["terms"]).to_numpy().astype(np.int64)
+    def __init__(self, terms: pa.Array, weights: pa.Array):
+        self.terms, self.weights = pc.list_flatten(terms).to_numpy(), pc.list_flatten(weights).to_numpy()
+        self.sizes = pc.list_value_length(terms).to_numpy().astype(np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
         self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.terms = pc.list_flatten(batch["terms"]).to_numpy()
-        self.weights = pc.list_flatten(batch["weights"]).to_numpy()
 
     def __len__(self) -> int:
         return len(self.sizes)
 
-    def row_sums(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, values, len(self))
+    def span(self, first: int, last: int) -> slice:
+        """The entries of the rows from ``first`` to before ``last``."""
+        return slice(self.offsets[first], self.offsets[last])
 
     def reach(self) -> np.ndarray:
         """For each entry, the Euclidean norm of its row up to and including it."""
@@ -49,156 +52,182 @@ class SparseRows:
         return np.sqrt(squares[1:] - np.repeat(squares[self.offsets[:-1]], self.sizes))
 
 
-def chunks(costs: np.ndarray, budget: int = _ITEMS_PER_CHUNK) -> Iterator[tuple[int, int]]:
-    """Cut a sequence of items into ``(start, stop)`` runs that cost about ``budget`` each."""
-    starts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // budget, prepend=-1))
-    return pairwise([*starts.tolist(), len(costs)])
+class Matches(NamedTuple):
+    """Scored pairs, in the order of their probes."""
 
+    probe_rows: np.ndarray
+    block_rows: np.ndarray
+    scores: np.ndarray
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``range(start, start + size)`` for every start and size, concatenated."""
-    positions = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    positions += np.arange(len(positions))
-    return positions
+    def take(self, which: np.ndarray) -> "Matches":
+        return Matches(*(column[which] for column in self))
 
+    def near_best(self, best: int, slack: float) -> "Matches":
+        """The pairs that ``slack`` more could put among their probe's ``best``. Scores must lie in [0, 1]."""
+        falling = np.sort(2.0 * self.probe_rows - self.scores)
+        last_place = np.minimum(np.searchsorted(self.probe_rows, self.probe_rows) + best, len(falling)) - 1
+        return self.take(2.0 * self.probe_rows - self.scores <= falling[last_place] + slack + MARGIN)
 
-class _Sums:
-    """Running scores of some probes against a block. While few cells are touched, only those are read and reset."""
+    def best(self, best: int) -> "Matches":
+        """Each probe's ``best`` pairs by score at 9 decimals, ties to the earlier block row."""
+        ranked = self.take(np.lexsort((self.block_rows, -np.floor(self.scores * 1e9 + 0.5), self.probe_rows)))
+        return ranked.take(np.arange(len(self.scores)) - np.searchsorted(self.probe_rows, self.probe_rows) < best)
 
-    def __init__(self, zeros: np.ndarray, row_width: int):
-        self.values, self._row_width = zeros, row_width
-        self.scan_cost = len(zeros) // _CELLS_PER_PRODUCT
-        self._touched = np.empty(0, np.int64)
 
-    def add(self, cells: np.ndarray, products: np.ndarray) -> None:
-        np.add.at(self.values, cells, products)
-        few = self._touched is not None and len(self._touched) + len(cells) <= self.scan_cost
-        self._touched = np.concatenate([self._touched, cells]) if few else None
+_Chunks = Iterator[Matches]
 
-    def at_least(self, threshold: float, slack: float, best: int | None) -> np.ndarray:
-        """The touched cells that ``slack`` more could lift to the threshold, and into their row's ``best``."""
-        floor = max(threshold - slack - MARGIN, 0.0)
-        if self._touched is not None:
-            cells = np.sort(self._touched[self.values[self._touched] > floor])
-            return cells[np.diff(cells, prepend=-1) > 0]
-        grid = self.values.reshape(-1, self._row_width)
-        if best and best < self._row_width:
-            # The maxima of disjoint column groups are different cells, so their best-th highest is a lower bound.
-            maxima = np.maximum.reduceat(grid, np.arange(0, self._row_width, self._row_width // (4 * best) or 1), 1)
-            floor = np.maximum(floor, np.sort(maxima)[:, [-best]] - slack - MARGIN)
-        return np.flatnonzero(grid > floor)
 
-    def clear(self) -> None:
-        self.values[slice(None) if self._touched is None else self._touched] = 0
+def _chunks(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
+    """Cut a sequence of items into ``(start, stop)`` runs that cost about ``budget`` each."""
+    starts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // budget, prepend=-1))
+    return pairwise([*starts.tolist(), len(costs)])
 
 
-class Matches:
-    """Scored pairs, as parallel arrays of probe row, block row and score."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``range(start, start + size)`` for every start and size, concatenated."""
+    positions = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    positions += np.arange(len(positions))
+    return positions
 
-    def __init__(self, index: "BlockIndex", probes: SparseRows, codes, probe_rows, block_rows, scores):
-        self._index, self._probes, self._codes = index, probes, codes
-        self.probe_rows, self.block_rows, self.scores = probe_rows, block_rows, scores
 
-    def keep(self, which: np.ndarray) -> None:
-        self.probe_rows, self.block_rows = self.probe_rows[which], self.block_rows[which]
-        self.scores = self.scores[which]
+def _rough_sums(cells: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and their sums in single precision, at which a cell and a product sort as one integer."""
+    packed = np.empty(len(cells), [("product", "<f4"), ("cell", "<i4")])
+    packed["product"], packed["cell"] = products, cells
+    packed.view("<i8").sort()
+    lasts = np.flatnonzero(np.diff(packed["cell"], append=np.int32(-1)) != 0)
+    return packed["cell"][lasts], np.diff(np.cumsum(packed["product"], dtype=float)[lasts], prepend=0.0)
 
-    def keep_best(self, best: int) -> None:
-        self.keep(np.lexsort((self.block_rows, -np.floor(self.scores * 1e9 + 0.5), self.probe_rows)))
-        self.keep(np.arange(len(self.scores)) - np.searchsorted(self.probe_rows, self.probe_rows) < best)
 
-    def shared_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pair number, term and weight product for every term that a pair shares, in pair and term order."""
-        sizes = self._probes.sizes[self.probe_rows]
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for low, high in chunks(sizes):
-            pair = np.repeat(np.arange(low, high), sizes[low:high])
-            entry = _ranges(self._probes.offsets[self.probe_rows[low:high]], sizes[low:high])
-            products = self._probes.weights[entry] * self._index.weights_of(self.block_rows[pair], self._codes[entry])
-            shared = np.flatnonzero(products)
-            parts.append((pair[shared], self._probes.terms[entry[shared]], products[shared]))
-        return tuple(np.concatenate(part) for part in zip(*parts))
+def _level(reach: np.ndarray) -> np.ndarray:
+    return np.clip((1 - reach) * _REACH_LEVELS, 0, _REACH_LEVELS - 1).astype(np.int64)
 
 
 class BlockIndex:
-    """Inverted index of a block's vectors, each term's list ordered by falling reach.
-
-    All vectors list their terms in one order, the most frequent first. By the Cauchy-Schwarz inequality, the terms up
-    to a given one add at most the product of the two reaches to a pair's score. So the terms at which that product is
-    below some ``slack`` (the frequent ones, with the long lists) add less than ``slack`` together, and can be left
-    out until a pair has scored ``threshold - slack`` without them.
-    """
+    """Inverted index of a block's vectors. A term's list is ordered by level of reach, the highest first."""
 
     def __init__(self, rows: SparseRows):
-        self.size = len(rows)
         encoded = pc.dictionary_encode(rows.terms)
-        self._vocabulary = encoded.dictionary
-        codes = encoded.indices.to_numpy().astype(np.int64)
+        self.rows, self.vocabulary, self.codes = rows, encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         # One code beyond the vocabulary stands for every unknown term; its list is empty.
-        self._n_codes = len(self._vocabulary) + 1
+        self.n_codes = len(self.vocabulary) + 1
 
-        slots = codes * _REACH_LEVELS + self._level(rows.reach())
+        slots = self.codes * _REACH_LEVELS + _level(rows.reach())
         by_term = np.argsort(slots)
-        self._list_rows, self._list_weights = rows.owners[by_term], rows.weights[by_term]
-        self._slot_starts = np.cumsum(np.bincount(slots + 1, minlength=self._n_codes * _REACH_LEVELS + 1))
-
-        entries = rows.owners * self._n_codes + codes
-        by_row = np.argsort(entries)
-        self._entries, self._entry_weights = entries[by_row], rows.weights[by_row]
-        self._scores = np.zeros(_CELLS_PER_CHUNK + self.size)
-
-    @staticmethod
-    def _level(reach: np.ndarray) -> np.ndarray:
-        return np.clip((1 - reach) * _REACH_LEVELS, 0, _REACH_LEVELS - 1).astype(np.int64)
-
-    def search(self, probes: SparseRows, threshold: float, slack: float, best: int | None = None) -> Iterator[Matches]:
-        """The pairs of a probe and a block row that share a term and reach the threshold, with exact scores.
-
-        With ``best``, only each probe's ``best`` highest are given, ties going to the earlier block row.
+        self._lists = np.empty(len(slots), [("row", np.int64), ("weight", float)])
+        self._lists["row"], self._lists["weight"] = rows.owners[by_term], rows.weights[by_term]
+        self.slot_starts = np.cumsum(np.bincount(slots + 1, minlength=self.n_codes * _REACH_LEVELS + 1), dtype=np.int32)
+        self.list_starts = self.slot_starts[::_REACH_LEVELS].astype(np.int64)
+        self.list_sizes = np.diff(self.list_starts)
+
+    def postings(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``row`` and ``weight`` of the first ``sizes`` entries of each code's list."""
+        return self._lists.take(_ranges(self.list_starts[codes], sizes))
+
+
+class Comparison:
+    """One batch of probe vectors against an indexed block."""
+
+    def __init__(self, index: BlockIndex, probes: SparseRows):
+        self._index, self._probes = index, probes
+        codes = pc.index_in(probes.terms, index.vocabulary).fill_null(index.n_codes - 1)
+        self._codes = codes.to_numpy().astype(np.int64)
+        self._columns = np.zeros(index.n_codes, np.int32)
+
+    def matches(self, threshold: float, slack: float, best: int | None = None) -> Iterator[Matches]:
+        """The pairs that share a term and reach the threshold, with exact scores; with ``best``, each probe's highest.
+
+        All vectors list their terms in one order, the most frequent first. By the Cauchy-Schwarz inequality, the terms
+        up to a given one add at most the product of the two reaches to a pair's score. So the terms at which that
+        product is below ``slack`` (the frequent ones, with the long lists) add less than ``slack`` together, and are
+        left out until a pair has scored ``threshold - slack`` without them. Where frequent terms weigh so much that
+        this spares little, multiplying everything out is cheaper.
         """
-        codes = pc.index_in(probes.terms, self._vocabulary).fill_null(self._n_codes - 1).to_numpy().astype(np.int64)
-        slots = codes * _REACH_LEVELS
-        starts, ends = self._slot_starts[slots], self._slot_starts[slots + _REACH_LEVELS]
-        needed_reach = slack / np.maximum(probes.reach(), MARGIN)
-        cuts = np.where(needed_reach > 1, starts, self._slot_starts[slots + self._level(needed_reach) + 1])
-
-        for first, last in chunks(probes.row_sums(cuts - starts) + self.size, _CELLS_PER_CHUNK):
-            span = slice(probes.offsets[first], probes.offsets[last])
-            sums = _Sums(self._scores[: (last - first) * self.size], self.size)
-            row_starts, weights = (probes.owners[span] - first) * self.size, probes.weights[span]
-            self._add_products(sums, row_starts, weights, starts[span], cuts[span])
-            cells = sums.at_least(threshold, slack, best)
-
-            # Finish the survivors' scores in the cheaper way: look up their terms, or add the skipped products.
-            skipped = (ends[span] - cuts[span]).sum()
-            lookups = probes.sizes[first + cells // self.size].sum()
-            look_up = skipped and lookups * _PRODUCTS_PER_LOOKUP < skipped + sums.scan_cost
-            if skipped and not look_up:
-                self._add_products(sums, row_starts, weights, cuts[span], ends[span])
-                cells = sums.at_least(threshold, 0.0, best)
-            found = Matches(self, probes, codes, first + cells // self.size, cells % self.size, sums.values[cells])
-            sums.clear()
-
-            if look_up:
-                pair, _, products = found.shared_terms()
-                found.scores = np.bincount(pair, products, len(cells))
-            found.keep(found.scores >= threshold - MARGIN)
-            if best:
-                found.keep_best(best)
+        index = self._index
+        needed_reach = slack / np.maximum(self._probes.reach(), MARGIN)
+        ends = index.slot_starts[self._codes * _REACH_LEVELS + _level(needed_reach) + 1]
+        sizes = np.where(needed_reach > 1, 0, ends - index.list_starts[self._codes])
+
+        n_cells = len(self._probes) * len(index.rows)
+        n_products = np.bincount(self._codes, minlength=index.n_codes) * index.list_sizes
+        is_common = (n_products > n_cells * _COMMON_SHARE**2) & (index.list_sizes > len(index.rows) * _COMMON_SHARE)
+        full_cost = n_products[~is_common].sum() + n_cells * (is_common.sum() * _COMMON_SHARE**2 + _CELL_COST)
+        if sizes.sum() <= full_cost:
+            chunks = self._filter_and_verify(sizes, threshold, slack, best)
+        else:
+            chunks = self._multiply_out(is_common, threshold, best)
+        for found in chunks:
             if len(found.scores):
-                yield found
-
-    def _add_products(self, sums: _Sums, row_starts, weights, starts, ends) -> None:
-        for low, high in chunks(ends - starts):
-            sizes = ends[low:high] - starts[low:high]
-            listed = _ranges(starts[low:high], sizes)
-            cells, products = self._list_rows[listed], self._list_weights[listed]
-            cells += np.repeat(row_starts[low:high], sizes)
-            products *= np.repeat(weights[low:high], sizes)
-            sums.add(cells, products)
-
-    def weights_of(self, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Each row's weight for the code beside it, 0 if it lacks the term."""
-        wanted = rows * self._n_codes + codes
-        found = np.searchsorted(self._entries[:-1], wanted)
-        return np.where(self._entries[found] == wanted, self._entry_weights[found], 0.0)
+                yield found.best(best) if best else found
+
+    def _products(self, span: slice, sizes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each probe entry times the start of its term's list, and the cell (probe, block row) that each adds to."""
+        listed = self._index.postings(self._codes[span], sizes[span])
+        cells = np.repeat((self._probes.owners[span] - first) * len(self._index.rows), sizes[span])
+        products = np.repeat(self._probes.weights[span], sizes[span])
+        cells += listed["row"]
+        products *= listed["weight"]
+        return cells, products
+
+    def _filter_and_verify(self, sizes: np.ndarray, threshold: float, slack: float, best: int | None) -> _Chunks:
+        width = len(self._index.rows)
+        # The second cost keeps a chunk's cell numbers within 32 bits.
+        costs = np.bincount(self._probes.owners, sizes, len(self._probes)) + (width * _PRODUCTS_PER_CHUNK >> 30) + 1
+        for first, last in _chunks(costs, _PRODUCTS_PER_CHUNK):
+            cells, partial = _rough_sums(*self._products(self._probes.span(first, last), sizes, first))
+            hopeful = np.flatnonzero(partial >= threshold - slack - MARGIN)
+            found = Matches(*np.divmod(cells[hopeful] + np.int64(first * width), width), partial[hopeful])
+            found = found.near_best(best, slack) if best else found
+            pair, _, products = self.shared_terms(found)
+            scores = np.bincount(pair, products, len(found.scores))
+            yield found._replace(scores=scores).take(scores >= threshold - MARGIN)
+
+    def _multiply_out(self, is_common: np.ndarray, threshold: float, best: int | None) -> _Chunks:
+        """Score all cells: the common terms by a dense matrix product, the others posting by posting."""
+        index, probes, width = self._index, self._probes, len(self._index.rows)
+        common, columns = np.flatnonzero(is_common), np.cumsum(is_common) - 1
+        listed, block = index.postings(common, index.list_sizes[common]), np.zeros((len(common), width))
+        block[np.repeat(columns[common], index.list_sizes[common]), listed["row"]] = listed["weight"]
+        sizes = np.where(is_common, 0, index.list_sizes)[self._codes]
+
+        for first, last in _chunks(np.full(len(probes), width + len(common)), _CELLS_PER_CHUNK):
+            span, dense = probes.span(first, last), np.zeros((last - first, len(common)))
+            held = span.start + np.flatnonzero(is_common[self._codes[span]])
+            dense[probes.owners[held] - first, columns[self._codes[held]]] = probes.weights[held]
+            scores = dense @ block
+            for low, high in _chunks(sizes[span], _PRODUCTS_PER_CHUNK):
+                np.add.at(scores.ravel(), *self._products(slice(span.start + low, span.start + high), sizes, first))
+
+            floor = max(threshold - MARGIN, 0.0)
+            if best and best < width:
+                floor = np.maximum(floor, np.partition(scores, -best)[:, [-best]] - MARGIN)
+            cells = np.flatnonzero(scores > floor)
+            yield Matches(*np.divmod(cells + first * width, width), scores.ravel()[cells])
+
+    def shared_terms(self, found: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pair number, term and weight product for every term that a pair shares, in pair and term order."""
+        probes, block = self._probes, self._index.rows
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        involved, pair_starts, places = np.unique(found.probe_rows, return_index=True, return_inverse=True)
+        pair_starts = np.append(pair_starts, len(places))
+
+        # A few probes at a time are laid out as a table over their own terms; column 0 stands for all other terms.
+        for first, last in _chunks(probes.sizes[involved] + _ROWS_PER_TABLE, _ROWS_PER_TABLE**2):
+            rows = involved[first:last]
+            entries = _ranges(probes.offsets[rows], probes.sizes[rows])
+            codes, table = self._codes[entries], np.zeros((len(rows), len(entries) + 1))
+            self._columns[codes] = np.arange(1, len(entries) + 1)
+            table[np.repeat(np.arange(len(rows)), probes.sizes[rows]), self._columns[codes]] = probes.weights[entries]
+
+            all_pairs = np.arange(pair_starts[first], pair_starts[last])
+            for low, high in _chunks(block.sizes[found.block_rows[all_pairs]], _PRODUCTS_PER_CHUNK):
+                pairs = all_pairs[low:high]
+                sizes = block.sizes[found.block_rows[pairs]]
+                others = _ranges(block.offsets[found.block_rows[pairs]], sizes)
+                cells = np.repeat((places[pairs] - first) * table.shape[1], sizes)
+                weights = table.take(cells + self._columns.take(self._index.codes.take(others)))
+                shared = np.flatnonzero(weights > 0)
+                terms, products = block.terms[others[shared]], weights[shared] * block.weights[others[shared]]
+                parts.append((np.repeat(pairs, sizes)[shared], terms, products))
+            self._columns[codes] = 0
+        return tuple(np.concatenate(part) for part in zip(*parts))

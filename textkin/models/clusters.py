@@ -1,30 +1,21 @@
 """Spherical k-means on the TF-IDF vectors, with centres over the whole vocabulary."""
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textkin.functions.dense import Block
 from textkin.functions.minhash import draw_terms, uniform
-from textkin.models.term_matrix import Pass, Step, TermMatrix
+from textkin.models.term_matrix import Factors, Pass, Step, TermMatrix
 
 _SMOOTHING_PASSES = 2
 # A document is settled unless another centre is more similar to it than its own by this much.
 _SETTLED_MARGIN = 0.001
 
 
-@dataclass(frozen=True)
-class Clustering:
-    """``cluster_id`` and ``similarity`` to its centre for each ``vector_key``, and the centres' ``values`` by term."""
-
-    assignments: DataFrame
-    term_values: DataFrame
-
+def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_passes: int = 60) -> Factors:
+    """Each vector's cluster and similarity to its centre, the unit-length centres, and the clusters' sizes.
 
-def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_passes: int = 60) -> Clustering:
-    """Iterate until at most ``unsettled_share`` of the documents would move, and no cluster is empty or a majority."""
+    Iterates until at most ``unsettled_share`` of the documents would move, and no cluster is empty or a majority.
+    """
     done = smoothed_noise(matrix, k)
     done = matrix.run(_step(k, whitening(done.gram), {}, seed=0), done)
     for number in range(1, max_passes + 1):
@@ -35,9 +26,8 @@ def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_
         n_unsettled, n_documents = done.figures[k:]
         if not splits and n_unsettled <= unsettled_share * n_documents:
             break
-    judged = F.col("values")[1].cast("int").alias("cluster_id"), F.col("values")[2].alias("similarity")
-    assignments = matrix.document_values(done).select("vector_key", *judged)
-    return Clustering(assignments, matrix.term_values(accepted, unit_centres))
+    assignments = matrix.document_values(done, lambda _block, _totals, values: values[1:])
+    return Factors(assignments, matrix.term_values(accepted, unit_centres), accepted.figures[:k].tolist())
 
 
 def smoothed_noise(matrix: TermMatrix, width: int) -> Pass:
@@ -73,7 +63,7 @@ def _splits(sizes: np.ndarray) -> dict[int, int]:
 
 
 def _step(k: int, to_centres: np.ndarray, splits: dict[int, int], seed: int) -> Step:
-    """Assign the documents anew. Their values are the new cluster, the old one, and the similarity to the old centre."""
+    """Assign the documents anew. Their values: the new cluster, the old one, and the similarity to the old centre."""
 
     def assign(block: Block, totals: np.ndarray, values: np.ndarray):
         similarities = to_centres @ block.to_documents(totals)

@@ -1,28 +1,20 @@
 """Truncated singular value decomposition of the TF-IDF matrix, by shifted subspace iteration."""
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
 
 from textkin.functions.dense import Block
-from textkin.models.term_matrix import Pass, Step, TermMatrix
+from textkin.models.term_matrix import Factors, Pass, Step, TermMatrix
 
 # Directions iterated beyond the wanted ones. Text has many nearly equal singular values, and these separate them.
 _EXTRA_DIRECTIONS = 28
 _NEGLIGIBLE = 1e-11
 
 
-@dataclass(frozen=True)
-class LatentSpace:
-    """Falling singular values, and each ``term_id``'s coordinates (``values``) along the orthonormal axes."""
-
-    singular_values: list[float]
-    term_values: DataFrame
-
+def fit_latent_space(matrix: TermMatrix, components: int, tolerance: float = 0.004) -> Factors:
+    """The coordinates of documents and terms along the strongest orthonormal axes, and the axes' singular values.
 
-def fit_latent_space(matrix: TermMatrix, components: int, tolerance: float = 0.004) -> LatentSpace:
-    """Iterate until no singular value moves by ``tolerance`` of itself. A matrix of lower rank gives fewer."""
+    Iterates until no singular value moves by ``tolerance`` of itself. A matrix of lower rank gives fewer components.
+    """
     done = matrix.run(_step(width=components + _EXTRA_DIRECTIONS))
     squares, directions = _best_directions(done)
     settled = False
@@ -34,7 +26,9 @@ def fit_latent_space(matrix: TermMatrix, components: int, tolerance: float = 0.0
         now = squares[:components]
         settled = len(now) == len(before) and np.allclose(np.sqrt(now / before), 1, rtol=0, atol=tolerance)
     values = np.sqrt(squares[:components])
-    return LatentSpace(values.tolist(), matrix.term_values(done, directions[:components] / values[:, None]))
+    to_axes = directions[:components] / values[:, None]
+    coordinates = matrix.document_values(done, lambda block, totals, _: block.to_documents(to_axes @ totals))
+    return Factors(coordinates, matrix.term_values(done, to_axes), values.tolist())
 
 
 def _step(width: int = 0, transform: np.ndarray | None = None, shift: float = 0.0) -> Step:

@@ -12,7 +12,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,6 +20,7 @@ from textkin.functions.dense import Block, as_lists, by_term, pack, unpack
 from textkin.operators.joins import lookup
 from textkin.operators.search import count_blocks
 from textkin.operators.tfidf import postings
+from textkin.sources.literals import literal_rows
 from textkin.sources.scratch import LoopState, cached
 
 # From a block, its terms' totals and its documents' values (both None at first) to the documents' new values, the
@@ -39,6 +40,8 @@ _MESSAGE = pa.schema(
         "gram": pa.list_(pa.float64()),
     }
 )
+_BY_VECTOR = "vector_key string, values array<double>"
+_BY_TERM = "term_id long, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,19 @@ class Pass:
     gram: np.ndarray
 
 
+@dataclass(frozen=True)
+class Factors:
+    """A learned model: ``values`` for each ``vector_key`` and each ``term_id``, and how strong each component is."""
+
+    by_vector: DataFrame
+    by_term: DataFrame
+    strengths: list[float]
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Factors":
+        return cls(literal_rows(spark, [], _BY_VECTOR), literal_rows(spark, [], _BY_TERM), [])
+
+
 class TermMatrix:
     """The distinct vectors of a corpus, of which there must be one at least, cached in blocks."""
 
@@ -65,7 +81,7 @@ class TermMatrix:
         with cached(rows.repartitionById(n_blocks, "block").sortWithinPartitions("block")) as blocks:
             yield cls(blocks, n_blocks)
 
-    def _grouped(self, messages: DataFrame, key: str):
+    def _grouped(self, messages: DataFrame, key: str) -> GroupedData:
         return messages.repartitionById(self._n_blocks, key).groupBy(key)
 
     def run(self, step: Step, previous: Pass | None = None) -> Pass:
@@ -108,14 +124,16 @@ class TermMatrix:
         figures, gram = (np.array([value for kind, _, value in sums if kind == wanted]) for wanted in (0, 1))
         return Pass(messages, figures, gram.reshape(isqrt(len(gram)), -1))
 
-    def document_values(self, done: Pass) -> DataFrame:
-        """The array of ``values`` that a pass gave each ``vector_key``."""
+    def document_values(self, done: Pass, read: Callable[[Block, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        """The array of ``values`` of each ``vector_key``, which ``read`` makes of what the next step would get."""
 
         def rows_of(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table({"vector_key": Block(rows).keys, "values": as_lists(*unpack(answers["documents"]))})
+            block = Block(rows)
+            values = read(block, by_term(answers)[1], *unpack(answers["documents"]))
+            return pa.table({"vector_key": block.keys, "values": as_lists(values)})
 
         paired = self._blocks.cogroup(self._grouped(done.messages, "block"))
-        return paired.applyInArrow(rows_of, "vector_key string, values array<double>")
+        return paired.applyInArrow(rows_of, _BY_VECTOR)
 
     def term_values(self, done: Pass, transform: np.ndarray) -> DataFrame:
         """The array of ``values`` of each ``term_id``: ``transform`` times its totals after a pass."""
@@ -124,11 +142,12 @@ class TermMatrix:
             terms, totals = by_term(answers)
             return pa.table({"term_id": terms, "values": as_lists(transform @ totals)})
 
-        return self._grouped(done.messages, "shard").applyInArrow(rows_of, "term_id long, values array<double>")
+        return self._grouped(done.messages, "shard").applyInArrow(rows_of, _BY_TERM)
 
 
-def project(vectors: DataFrame, term_values: DataFrame, width: int) -> DataFrame:
+def project(vectors: DataFrame, term_values: DataFrame) -> DataFrame:
     """The ``values`` of each ``doc_id`` that has a known term: the weighted sum of its terms' values."""
+    (width,) = term_values.select(F.size("values")).first() or (0,)
     entries = lookup(postings(vectors, "doc_id"), term_values.select("term_id", "values"), ["term_id"])
     sums = ", ".join(f"sum(weight * `values`[{component}])" for component in range(width))
     return entries.groupBy("doc_id").agg(F.expr(f"array({sums})").cast("array<double>").alias("values"))

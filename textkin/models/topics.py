@@ -4,30 +4,22 @@ It runs on the TF-IDF weights rather than on raw counts, which keeps the commone
 and takes each distinct text once, so that a much repeated notice does not claim several topics.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
 
 from textkin.functions.dense import Block
 from textkin.models.clusters import smoothed_noise, whitening
-from textkin.models.term_matrix import Step, TermMatrix
+from textkin.models.term_matrix import Factors, Step, TermMatrix
 
 # The share that a document starts with in its likeliest topic.
 _FIRST_SHARE = 0.7
 _UPDATES_PER_PASS = 2
 
 
-@dataclass(frozen=True)
-class Topics:
-    """Each ``vector_key``'s shares of the topics, and each ``term_id``'s probabilities under them, as ``values``."""
-
-    mixtures: DataFrame
-    term_values: DataFrame
-
+def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004, max_passes: int = 50) -> Factors:
+    """Each vector's shares of the topics, each term's probabilities under them, and the weight that each topic holds.
 
-def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004, max_passes: int = 50) -> Topics:
-    """Iterate until a pass improves the log-likelihood by less than ``tolerance`` of itself."""
+    Iterates until a pass improves the log-likelihood by less than ``tolerance`` of itself.
+    """
     done = smoothed_noise(matrix, k)
     done, likelihood = matrix.run(_first_step(k, whitening(done.gram)), done), -np.inf
     for _ in range(max_passes):
@@ -35,7 +27,8 @@ def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004, max_passes:
         before, likelihood = likelihood, done.figures[k]
         if likelihood - before <= tolerance * abs(likelihood):
             break
-    return Topics(matrix.document_values(done), matrix.term_values(done, np.diag(1 / done.figures[:k])))
+    masses, mixtures = done.figures[:k], matrix.document_values(done, lambda _block, _totals, shares: shares)
+    return Factors(mixtures, matrix.term_values(done, np.diag(1 / masses)), masses.tolist())
 
 
 def _first_step(k: int, transform: np.ndarray) -> Step:

@@ -11,12 +11,12 @@ from textkin.functions.text import full_text, tokenize
 from textkin.operators.joins import lookup, spread
 
 
-def build_lexicon(stopwords: DataFrame, lemmas: DataFrame, lang: str = "english") -> DataFrame:
+def build_lexicon(stopwords: DataFrame, lemmas: DataFrame | None = None, lang: str = "english") -> DataFrame:
     """One row per listed ``token``, with its ``replacement``: null for a stop word, else its shortest lemma."""
     dropped = stopwords.where(F.col("lang") == lang).select("term", F.lit(None).cast("string").alias("lemma"))
     # Null sorts first, so a stop word is dropped even if it has a lemma.
     choice = F.min(F.struct(F.length("lemma"), "lemma"))["lemma"]
-    entries = dropped.unionByName(lemmas.select("term", "lemma"))
+    entries = dropped if lemmas is None else dropped.unionByName(lemmas.select("term", "lemma"))
     return entries.groupBy(F.col("term").alias("token")).agg(choice.alias("replacement"))
 
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textkin.functions.scores import digest
 from textkin.operators.joins import max_tasks
 from textkin.operators.ranking import top_k
-from textkin.operators.tfidf import digest
+from textkin.operators.search import side_of
 
 # The members of a group are dealt out over this many salts, so that listing a large group takes many tasks.
 _SALTS = 1024
@@ -25,27 +26,21 @@ class CopyGroups:
 
     def __init__(self, vectors: DataFrame, by: Sequence[str] = ()):
         # A hash skips nulls, so whether each value is null is hashed too.
-        key = digest("vector_key", *by, *map(F.isnull, by)) if by else F.col("vector_key")
-        salt = F.pmod(F.hash("doc_id"), F.lit(_SALTS)).cast("short")
-        self.members = vectors.where(F.col("n_terms") > 0).withColumns({"vector_key": key, "copy_salt": salt})
+        key = digest("vector_key", *by, *[f"isnull({name})" for name in by]) if by else F.col("vector_key")
+        salt = F.expr(f"smallint(pmod(hash(doc_id), {_SALTS}))")
+        self.members = vectors.where("n_terms > 0").withColumns({"vector_key": key, "copy_salt": salt})
         self.originals = self.members.groupBy("vector_key", *by).agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.sort_array(F.collect_set("copy_salt")).alias("salts"),
-            *[F.first(name).alias(name) for name in ("n_terms", "vector_length", "terms", "weights")],
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("count(*) AS copies"),
+            F.expr("sort_array(collect_set(copy_salt)) AS salts"),
+            *[F.expr(f"first({name}) AS {name}") for name in ("n_terms", "vector_length", "terms", "weights")],
         )
 
     def inner_pairs(self) -> DataFrame:
         """Each group of several documents paired with itself, in the form of a search result."""
-        repeated = self.originals.where(F.col("copies") > 1)
-        side = F.struct(*repeated.drop("terms", "weights").columns)
-        return repeated.select(
-            side.alias("a"),
-            side.alias("b"),
-            F.lit(1.0).alias("similarity"),
-            F.col("n_terms").alias("n_shared"),
-            F.element_at("terms", -1).alias("last_term_id"),
-        )
+        sides = [f"{side_of(self.originals)} AS {side}" for side in "ab"]
+        scores = "1D AS similarity", "n_terms AS n_shared", "array_max(terms) AS last_term_id"
+        return self.originals.where("copies > 1").selectExpr(*sides, *scores)
 
     def first_members(self, k: int) -> DataFrame:
         """``vector_key`` and ``doc_id`` of each group's ``k`` smallest ids: all that a top-k result can need."""
@@ -54,7 +49,7 @@ class CopyGroups:
 
 def same_group() -> Column:
     """Whether a search result pairs a group with itself."""
-    return F.col("a.vector_key") == F.col("b.vector_key")
+    return F.expr("a.vector_key = b.vector_key")
 
 
 def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, carry: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +60,7 @@ def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, car
 
 
 def _join_members(pairs: DataFrame, groups: CopyGroups, side: str, carry: Sequence[str]) -> DataFrame:
-    own_columns = [F.col(name).alias(f"{name}_{side}") for name in ("doc_id", *carry)]
-    salted = pairs.select("*", F.col(f"{side}.vector_key"), F.explode(f"{side}.salts").alias("copy_salt"))
-    members = groups.members.select("vector_key", "copy_salt", *own_columns)
+    salted = pairs.selectExpr("*", f"{side}.vector_key", f"explode({side}.salts) AS copy_salt")
+    own_columns = [f"{name} AS {name}_{side}" for name in ("doc_id", *carry)]
+    members = groups.members.selectExpr("vector_key", "copy_salt", *own_columns)
     return salted.join(members, ["vector_key", "copy_salt"]).drop("vector_key", "copy_salt")

@@ -124,7 +124,7 @@ def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``search``, the nodes that links lead to from its starts, with the fewest ``hops`` (1 or more).
 
     ``starts`` has ``search``, ``node`` and ``origin``; a node reached gets the smallest origin at its distance.
-    ``links`` (``src``, ``dst``) holds both directions of each edge, so a step can only fall back on the last two levels.
+    ``links`` (``src``, ``dst``) holds both directions of each edge, so a step can only return to the last two levels.
     """
     levels, frontier = [], starts
     for hops in count(1):
@@ -149,7 +149,7 @@ def propagate_labels(links: DataFrame, max_steps: int = 30, unsettled_share: flo
     labels = state.advance(links.groupBy("src").agg(F.least("src", strongest).alias("label")))
     for step in range(max_steps):
         offers = lookup(links, labels.select(F.col("src").alias("dst"), F.col("label").alias("offer")), ["dst"])
-        votes = offers.groupBy("src", "offer").agg(rounded(F.sum("out_weight")).alias("vote"))
+        votes = offers.groupBy("src", "offer").agg(rounded("sum(out_weight)").alias("vote"))
         preference = F.struct("vote", F.col("offer") == F.col("label"), F.xxhash64("offer"))
         choices = votes.join(labels, "src").groupBy("src", "label").agg(F.max_by("offer", preference).alias("choice"))
         sits_out = F.pmod(F.xxhash64(F.lit(step), "src"), F.lit(5)) == 0

@@ -74,5 +74,5 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFra
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"table_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {table_key}" for key, table_key in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import array_sum, contributions, pairs_among
@@ -26,21 +26,18 @@ def group_pairs(groups: CopyGroups, threshold: float, **search: object) -> DataF
 
 def document_pairs(pairs: DataFrame, groups: CopyGroups) -> DataFrame:
     """The pairs of documents behind ``group_pairs``, with ``doc_id_a < doc_id_b`` and both vector lengths."""
-    in_order = F.col("doc_id_a") < F.col("doc_id_b")
-    length_a, length_b = F.col("a.vector_length"), F.col("b.vector_length")
-    return (
-        list_documents(pairs, groups, groups)
-        .where(in_order | ~same_group())
-        .withColumns(
-            {
-                "doc_id_a": F.least("doc_id_a", "doc_id_b"),
-                "doc_id_b": F.greatest("doc_id_a", "doc_id_b"),
-                "length_a": F.when(in_order, length_a).otherwise(length_b),
-                "length_b": F.when(in_order, length_b).otherwise(length_a),
-            }
-        )
-        .drop("a", "b", "n_pairs")
-    )
+    in_order = {
+        "length_a": F.expr("if(doc_id_a < doc_id_b, a.vector_length, b.vector_length)"),
+        "length_b": F.expr("if(doc_id_a < doc_id_b, b.vector_length, a.vector_length)"),
+        **ids_in_order(),
+    }
+    listed = list_documents(pairs, groups, groups).where("doc_id_a < doc_id_b OR a.vector_key != b.vector_key")
+    return listed.withColumns(in_order).drop("a", "b", "n_pairs")
+
+
+def ids_in_order() -> dict[str, Column]:
+    """The two id columns of a pair with the smaller id first."""
+    return {"doc_id_a": F.expr("least(doc_id_a, doc_id_b)"), "doc_id_b": F.expr("greatest(doc_id_a, doc_id_b)")}
 
 
 def similar_documents(vectors: DataFrame, threshold: float, by: Sequence[str] = (), **search: object) -> DataFrame:
@@ -52,7 +49,7 @@ def similar_documents(vectors: DataFrame, threshold: float, by: Sequence[str] =
     groups = CopyGroups(vectors, by)
     pairs = group_pairs(groups, threshold, **search)
     for name in by:
-        pairs = pairs.where(F.col("a")[name].eqNullSafe(F.col("b")[name])).withColumn(name, F.col("a")[name])
+        pairs = pairs.where(f"a.{name} <=> b.{name}").select("*", f"a.{name}")
     return document_pairs(pairs, groups)
 
 
@@ -72,8 +69,7 @@ def pairs_with_new(vectors: DataFrame, is_new: str, threshold: float) -> DataFra
 
 def each_pair_once(matches: DataFrame, b_is_probe: str) -> DataFrame:
     """Matches as pairs with ``doc_id_a < doc_id_b``. Two probes match from both sides, and count from the smaller."""
-    once = matches.where(~F.col(b_is_probe) | (F.col("doc_id_a") < F.col("doc_id_b")))
-    return once.withColumns({"doc_id_a": F.least("doc_id_a", "doc_id_b"), "doc_id_b": F.greatest("doc_id_a", "doc_id_b")})
+    return matches.where(f"NOT {b_is_probe} OR doc_id_a < doc_id_b").withColumns(ids_in_order())
 
 
 def with_vector(rows: DataFrame, vectors: DataFrame, name: str, **keys: str) -> DataFrame:

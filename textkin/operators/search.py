@@ -19,11 +19,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textkin.functions.scores import checked_thresholds, reaches, rounded, total
-from textkin.functions.sparse import MARGIN, BlockIndex, SparseRows
+from textkin.functions.scores import checked_threshold, reaches, rounded, total
+from textkin.functions.sparse import MARGIN, BlockIndex, Comparison, SparseRows
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import top_k
 from textkin.operators.tfidf import postings
@@ -34,7 +34,7 @@ MAX_BLOCK_POSTINGS = 2_000_000
 MIN_BLOCK_POSTINGS = 40_000
 
 # Share of the threshold that the skipped terms may add. More skips more products but leaves more pairs to verify.
-_SLACK_SHARE = 0.6
+_SLACK_SHARE = 0.7
 # Each posting of the routing join matches many blocks, so a term is salted much sooner than in a plain lookup.
 _POSTINGS_PER_SALT = 5_000
 
@@ -48,13 +48,13 @@ def find_pairs(
     ``shared_terms`` adds ``n_shared`` and the ``last_term_id`` that both hold. ``blocks`` sets the least number of
     tasks and never changes the result.
     """
-    checked_thresholds([threshold])
+    checked_threshold(threshold)
     return _Search(threshold, prune, shared_terms, self_join=True).run(vectors, vectors, blocks)
 
 
 def find_matches(probes: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     """Each probe ``a`` and corpus vector ``b`` whose ``similarity`` reaches the threshold."""
-    checked_thresholds([threshold])
+    checked_threshold(threshold)
     return _Search(threshold).run(probes, corpus)
 
 
@@ -64,6 +64,11 @@ def find_nearest(probes: DataFrame, corpus: DataFrame, k: int, threshold: float
     return top_k(best_by_block, ["a.vector_key"], [rounded("similarity").desc(), "b.doc_id"], k).drop("rank")
 
 
+def side_of(vectors: DataFrame) -> str:
+    """SQL for the struct that stands for a vector in a result."""
+    return f"struct({', '.join(name for name in vectors.columns if name not in ('terms', 'weights'))})"
+
+
 def count_blocks(vectors: DataFrame, at_least: int | None = None) -> int:
     """Enough blocks to bound their size, and by default enough to use the cores."""
     n_postings = vectors.agg(total("n_terms")).first()[0]
@@ -86,49 +91,47 @@ class _Search:
 
     def run(self, probes: DataFrame, corpus: DataFrame, blocks: int | None = None) -> DataFrame:
         n_blocks = count_blocks(corpus, blocks)
-        side_a, side_b = _side(probes).alias("a"), _side(corpus).alias("b")
-        home = F.pmod(F.hash("vector_key"), F.lit(n_blocks))
+        home = f"pmod(hash(vector_key), {n_blocks}) AS home"
 
         if n_blocks <= DIRECT_BLOCKS:
-            visits = probes.withColumn("block", F.explode(F.lit(list(range(n_blocks))))).where(self._visits(home))
+            visits = probes.selectExpr("*", home, f"explode(sequence(0, {n_blocks - 1})) AS block")
+            visits = visits.where(self._may_visit)
         else:
-            corpus = materialize(corpus)
-            probes = corpus if self.self_join else materialize(probes)
-            visits = probes.join(self._route(probes, corpus, home), "vector_key")
+            visits = probes.join(self._route(probes.selectExpr("*", home), corpus.selectExpr("*", home)), "vector_key")
 
-        rows = corpus.select(home.alias("block"), side_b, "terms", "weights").unionByName(
-            visits.select("block", side_a, "terms", "weights"), allowMissingColumns=True
-        )
+        residents = corpus.selectExpr(home, f"{side_of(corpus)} AS b", "terms", "weights")
+        visitors = visits.selectExpr("block", f"{side_of(probes)} AS a", "terms", "weights")
+        rows = residents.withColumnRenamed("home", "block").unionByName(visitors, allowMissingColumns=True)
         schema = rows.select("a", "b").schema.add("similarity", "double")
         if self.shared_terms:
             schema.add("n_shared", "long").add("last_term_id", "long")
         by_block = rows.repartitionById(n_blocks, "block").sortWithinPartitions(F.col("b.doc_id").asc_nulls_last())
         return by_block.mapInArrow(self._task(), schema).where(reaches("similarity", self.threshold))
 
-    def _visits(self, home: Column) -> Column:
+    @property
+    def _may_visit(self) -> str:
         """Of any two blocks of a self-join, one visits the other, and each block is visited by half of the rest."""
-        if not self.self_join:
-            return F.lit(True)
-        block = F.col("block")
-        return F.when((home + block).bitwiseAND(1) == 0, home < block).otherwise(home > block)
+        return "if((home + block) & 1 = 0, home < block, home > block)" if self.self_join else "true"
 
-    def _route(self, probes: DataFrame, corpus: DataFrame, home: Column) -> DataFrame:
+    def _route(self, probes: DataFrame, corpus: DataFrame) -> DataFrame:
         """The ``vector_key`` and ``block`` of each visit that could find a pair.
 
         A block stands in for its vectors with each term's greatest weight and reach, which bounds a probe's score
         with any of them.
         """
-        probes = self._with_floor(probes, corpus)
+        corpus = materialize(corpus)
+        probes = self._with_floor(corpus if self.self_join else materialize(probes), corpus)
         least_slack, slack = self.threshold * self.slack_share, F.col("floor") * self.slack_share
         maxima = (
-            _reaching_postings(corpus, least_slack, "vector_key")
-            .groupBy("term_id", home.alias("block"))
+            _reaching_postings(corpus, least_slack, "home")
+            .groupBy("term_id", F.col("home").alias("block"))
             .agg(F.max("weight").alias("max_weight"), F.max("reach").alias("max_reach"))
         )
-        posted = _reaching_postings(probes, least_slack, "vector_key", "floor")
+        posted = _reaching_postings(probes, least_slack, "vector_key", "home", "floor")
         return (
             lookup(posted, materialize(maxima), ["term_id"], rows_per_salt=_POSTINGS_PER_SALT)
-            .where(self._visits(home) & (F.col("reach") * F.col("max_reach") >= slack))
+            .where(self._may_visit)
+            .where(F.col("reach") * F.col("max_reach") >= slack)
             .groupBy("vector_key", "floor", "block")
             .agg(F.sum(F.col("weight") * F.col("max_weight")).alias("bound"))
             .where(F.col("bound") + slack >= F.col("floor") - MARGIN)
@@ -154,16 +157,17 @@ class _Search:
         self_join, shared_terms = self.self_join, self.shared_terms
 
         def pairs(index: BlockIndex, residents: pa.Array, probes: pa.RecordBatch, first_row: int | None):
-            for found in index.search(SparseRows(probes), threshold, slack, best):
+            comparison = Comparison(index, SparseRows(probes["terms"], probes["weights"]))
+            for found in comparison.matches(threshold, slack, best):
                 if first_row is not None:
-                    found.keep(first_row + found.probe_rows < found.block_rows)
+                    found = found.take(first_row + found.probe_rows < found.block_rows)
                 columns = {
                     "a": probes["a" if first_row is None else "b"].take(found.probe_rows),
                     "b": residents.take(found.block_rows),
                     "similarity": found.scores,
                 }
                 if shared_terms:
-                    pair, terms, _ = found.shared_terms()
+                    pair, terms, _ = comparison.shared_terms(found)
                     n_shared = np.bincount(pair, minlength=len(found.scores))
                     columns |= {"n_shared": n_shared, "last_term_id": terms[np.cumsum(n_shared) - 1]}
                 yield pa.record_batch(columns)
@@ -179,7 +183,7 @@ class _Search:
             if not own:
                 return
             block = pa.concat_batches(own)
-            index, first_row = BlockIndex(SparseRows(block)), 0
+            index, first_row = BlockIndex(SparseRows(block["terms"], block["weights"])), 0
             for batch in own if self_join else []:
                 yield from pairs(index, block["b"], batch, first_row)
                 first_row += len(batch)
@@ -189,16 +193,12 @@ class _Search:
         return search_block
 
 
-def _side(vectors: DataFrame) -> Column:
-    return F.struct(*[name for name in vectors.columns if name not in ("terms", "weights")])
-
-
 def _reaching_postings(vectors: DataFrame, least_reach: float, *keys: str) -> DataFrame:
     """The postings from the term on at which the vector's running norm, its ``reach``, attains ``least_reach``."""
 
     @F.arrow_udf("array<double>")
     def running_norms(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = SparseRows(pa.table({"terms": terms, "weights": weights}))
+        rows = SparseRows(terms, weights)
         return pa.ListArray.from_arrays(rows.offsets.astype(np.int32), rows.reach())
 
     entries = F.arrays_zip("terms", "weights", running_norms("terms", "weights"))

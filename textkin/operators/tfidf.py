@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textkin.functions.scores import array_sum, rounded
+from textkin.functions.scores import array_sum, digest, rounded
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import number_rows, top_k
 
@@ -26,11 +26,6 @@ def smooth_idf(df: Column, n_docs: Column | int) -> Column:
     return F.log((1 + n_docs) / (1 + df)) + 1
 
 
-def digest(*values: Column | str) -> Column:
-    """A 128-bit hash as text, wide enough to stand for the values among trillions of others."""
-    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2)])
-
-
 def count_terms(occurrences: DataFrame) -> DataFrame:
     """``tf`` for each document and term. The row with a null term that every document has is kept."""
     return occurrences.groupBy(*occurrences.drop("position").columns).agg(F.count("*").alias("tf"))
@@ -60,20 +55,19 @@ def weigh(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> D
     """The vector table for the result of ``count_terms``. Terms that the vocabulary lacks are dropped."""
     keys = counts.drop("term", "tf").columns
     known = lookup(counts, vocabulary.select(*by, "term", "term_id", "idf"), [*by, "term"], "left")
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", (F.col("tf") * F.col("idf")).alias("raw")))
+    entry = "if(term_id IS NULL, NULL, struct(term_id, tf * idf AS raw))"
     return (
         known.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(*keys, F.col("entries.term_id").alias("terms"), F.col("entries.raw").alias("raw"))
-        .withColumn("norm", F.sqrt(F.aggregate("raw", F.lit(0.0), lambda so_far, raw: so_far + raw * raw)))
-        .withColumn("weights", F.zip_with("raw", F.array_repeat("norm", F.size("raw")), lambda raw, norm: raw / norm))
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .select(*keys, F.col("entries.term_id").alias("terms"), "entries.raw")
+        .withColumn("norm", F.expr("sqrt(aggregate(raw, 0D, (so_far, value) -> so_far + value * value))"))
         .select(
             *keys,
             digest("terms", "raw").alias("vector_key"),
-            F.size("terms").cast("long").alias("n_terms"),
-            array_sum("weights").alias("vector_length"),
+            F.expr("bigint(size(terms)) AS n_terms"),
+            F.zeroifnull(F.try_divide(array_sum("raw"), "norm")).alias("vector_length"),
             "terms",
-            "weights",
+            F.expr("transform(raw, value -> value / norm) AS weights"),
         )
     )
 

@@ -14,9 +14,7 @@ from textkin.operators.tfidf import build_vocabulary, count_documents, count_ter
 from textkin.sources.files import Location
 from textkin.sources.scratch import cached, output_folder
 from textkin.sources.store import StoredTable
-from textkin.sources.tables import Data, Tables
-
-WORD_LISTS = ("stopwords", "lemmas")
+from textkin.sources.tables import WORD_LISTS, Data, Tables
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,7 @@ def fit_stage(folder: Location, made_from: str, occurrences: Callable[[], DataFr
 
 
 def fit_corpus(spark: SparkSession, data: Data, output: str | None = None, store_tokens: bool = False) -> Fit:
-    """The fit of all eligible documents, stored under ``tfidf``. The vectors keep each document's ``source``.
+    """The fit of all eligible documents, stored under ``tfidf``.
 
     With ``store_tokens``, the cleaned texts become a stage of their own on the way, ``tokens``.
     """
@@ -68,8 +66,8 @@ def fit_corpus(spark: SparkSession, data: Data, output: str | None = None, store
 
     def occurrences() -> DataFrame:
         if not store_tokens:
-            return corpus_occurrences(tables, "source")
-        documents = eligible_documents(tables["corpus"], "source")
+            return corpus_occurrences(tables)
+        documents = eligible_documents(tables["corpus"])
         tokens = StoredTable(folder / "tokens").stage(made_from, lambda: clean(documents, lexicon(tables)))
         return cleaned_occurrences(tokens.read())
 
@@ -77,7 +75,7 @@ def fit_corpus(spark: SparkSession, data: Data, output: str | None = None, store
 
 
 def fit_vocabulary(spark: SparkSession, data: Data, output: str | None = None, refit: bool = True) -> DataFrame:
-    """The vocabulary of ``fit_corpus`` alone. Without ``refit``, a stored one is kept even if the corpus has changed."""
+    """The vocabulary of ``fit_corpus`` alone. Without ``refit``, a stored one is kept though the corpus changes."""
     tables = Tables(spark, data)
 
     def build() -> DataFrame:

@@ -23,7 +23,9 @@ SELECT threshold, doc_id, arg_min(term, term_rank) FILTER (bound >= threshold) A
 FROM eligible LEFT JOIN bounded USING (doc_id), thresholds GROUP BY threshold, doc_id
 """
 
-PREFIX_POSTINGS = f"WITH {_INDEX} SELECT term, doc_id, weight, count(*) OVER (PARTITION BY term) AS list_size FROM posted"
+PREFIX_POSTINGS = f"""
+WITH {_INDEX} SELECT term, doc_id, weight, count(*) OVER (PARTITION BY term) AS list_size FROM posted
+"""
 
 CANDIDATE_PAIRS = f"""
 WITH {_INDEX}

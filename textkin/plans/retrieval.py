@@ -104,9 +104,9 @@ def pair_judgment_agreement(
         cases.select("*", each_threshold_reached("similarity", thresholds))
         .groupBy("threshold")
         .agg(
-            F.sum(F.when(inside, pairs_among(yes_a)).otherwise(yes_a * yes_b)).alias("both_relevant"),
+            F.sum(F.when(inside, pairs_among("yes_a")).otherwise(yes_a * yes_b)).alias("both_relevant"),
             F.sum(F.when(inside, yes_a * no_a).otherwise(yes_a * no_b + no_a * yes_b)).alias("one_relevant"),
-            F.sum(F.when(inside, pairs_among(no_a)).otherwise(no_a * no_b)).alias("none_relevant"),
+            F.sum(F.when(inside, pairs_among("no_a")).otherwise(no_a * no_b)).alias("none_relevant"),
         )
     )
     agreement = F.try_divide("both_relevant", F.col("both_relevant") + F.col("one_relevant"))

@@ -24,7 +24,8 @@ JUDGED_SIMILARITY = f"WITH {SCORED_QUERIES} SELECT * EXCLUDE (split_name) FROM e
 RETRIEVAL_QUALITY = f"""
 WITH {SCORED_QUERIES},
 relevant AS (
-    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC) AS ideal_rank FROM judgments WHERE score > 0)
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC) AS ideal_rank
+    FROM judgments WHERE score > 0)
 SELECT query_id, count(*) AS n_relevant, count(result_rank) AS n_hits, n_hits / 10 AS precision_at_10,
        n_hits / n_relevant AS recall_at_10, coalesce(1 / min(result_rank), 0) AS reciprocal_rank,
        coalesce(sum(score / log2(result_rank + 1)), 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import top_k
-from textkin.sources.run_log import RUN_KINDS, RunLog, read_runs
+from textkin.sources.run_log import RUN_KINDS, RunLog, distinct_runs, read_runs
 from textkin.sources.scratch import output_folder
 from textkin.sources.store import StoredTable
 from textkin.sources.tables import Data, Tables
@@ -13,18 +13,13 @@ from textkin.sources.tables import Data, Tables
 SETTING = ["experiment_id", "sample_name", "heuristic", "threshold"]
 
 
-def distinct_runs(spark: SparkSession, data: Data, kind: str, *columns: str) -> DataFrame:
-    """``run_id`` and the given columns of one kind of runs, a repeated record counting once."""
-    return read_runs(Tables(spark, data), kind).select("run_id", *columns).distinct()
-
-
 def _series(suffix: str) -> Column:
     return F.concat("sample_name", F.when(F.col("heuristic"), suffix).otherwise("")).alias("series")
 
 
 def exact_time_report(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the points of the exhaustive search's chart of total time against threshold."""
-    runs = distinct_runs(spark, data, "exact", *SETTING, "total_time")
+    runs = distinct_runs(Tables(spark, data), "exact", *SETTING, "total_time")
     points = runs.select("run_id", "experiment_id", _series(" (heuristic)"), "threshold", "total_time")
     return StoredTable(output_folder(spark, output) / "exact_time_report").write(points).read()
 
@@ -55,7 +50,7 @@ def parallel_time_report(spark: SparkSession, data: Data, output: str | None = N
     folder = output_folder(spark, output)
     inconsistent = report_thresholds(spark, data).where(~F.col("consistent")).select("experiment_id").distinct()
     refused = StoredTable(folder / "refused_experiments").write(inconsistent).read()
-    runs = distinct_runs(spark, data, "parallel", *SETTING, "n_executors", "total_time")
+    runs = distinct_runs(Tables(spark, data), "parallel", *SETTING, "n_executors", "total_time")
     report = (
         lookup(runs, refused, ["experiment_id"], "anti")
         .groupBy(*SETTING, "n_executors", _series("_h"))
@@ -75,7 +70,7 @@ def run_log_merge(
 
 
 def _mean_times(spark: SparkSession, data: Data, kind: str, name: str, *by: str) -> DataFrame:
-    timed = distinct_runs(spark, data, kind, *SETTING, *by, "total_time").where(F.col("total_time") > 0)
+    timed = distinct_runs(Tables(spark, data), kind, *SETTING, *by, "total_time").where(F.col("total_time") > 0)
     return timed.groupBy(*SETTING, *by).agg(F.avg("total_time").alias(name))
 
 
@@ -109,7 +104,8 @@ def heuristic_time_saving(spark: SparkSession, data: Data) -> DataFrame:
     ]
 
     def cells(kind: str, *split: str) -> DataFrame:
-        runs = distinct_runs(spark, data, kind, *SETTING, *split, *measures.values()).dropna(subset=[*measures.values()])
+        runs = distinct_runs(Tables(spark, data), kind, *SETTING, *split, *measures.values())
+        runs = runs.dropna(subset=list(measures.values()))
         both = runs.groupBy("experiment_id", "sample_name", "threshold", *split).agg(*means).drop(*split).dropna()
         return both.withColumn("run_kind", F.lit(kind))
 

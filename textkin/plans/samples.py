@@ -10,7 +10,7 @@ from textkin.functions.scores import THRESHOLDS, checked_thresholds, reaches, ro
 from textkin.functions.text import is_eligible
 from textkin.operators.cleaning import as_text
 from textkin.operators.joins import lookup
-from textkin.operators.pairs import PAIR_COLUMNS, score_pairs, similar_documents
+from textkin.operators.pairs import PAIR_COLUMNS, ids_in_order, score_pairs, similar_documents
 from textkin.operators.sampling import SAMPLE_SIZE, SEED
 from textkin.operators.tfidf import postings
 from textkin.plans.corpus_fit import fit_corpus
@@ -195,7 +195,8 @@ def compare_results(spark: SparkSession, exact: str, pruned: str, output: str |
         found = find_results(Location(spark, tree))
         most_tasks_first = sorted(found, key=lambda run: (run.n_executors or 0) * (run.n_slices or 0), reverse=True)
         once = {tuple(asdict(run)[key] for key in RUN_KEY): found[run] for run in most_tasks_first}
-        sides.append(read_results(spark, once.values()).select(*RUN_KEY, *_pair_in_order(), F.col("similarity").alias(name)))
+        pairs = read_results(spark, once.values()).withColumns(ids_in_order())
+        sides.append(pairs.select(*RUN_KEY, *_PAIR_KEY, F.col("similarity").alias(name)))
         settings += found
 
     difference = (
@@ -207,15 +208,12 @@ def compare_results(spark: SparkSession, exact: str, pruned: str, output: str |
     StoredTable(output_folder(spark, output) / "differing_pairs").write(compared.where(F.col("difference").isNotNull()))
 
     kinds = [F.count_if(F.col("difference") == kind).alias(f"n_{kind}") for kind in ("missing", "extra", "changed")]
-    counts = compared.groupBy(RUN_KEY).agg(F.count("exact").alias("n_exact"), F.count("pruned").alias("n_pruned"), *kinds)
+    sizes = [F.count(side).alias(f"n_{side}") for side in ("exact", "pruned")]
+    counts = compared.groupBy(RUN_KEY).agg(*sizes, *kinds)
     agree = F.col("n_missing") + F.col("n_extra") + F.col("n_changed") == 0
     return _for_every_run(spark, settings, counts).withColumn("agree", agree)
 
 
-def _pair_in_order() -> list:
-    return [F.least(*_PAIR_KEY).alias("doc_id_a"), F.greatest(*_PAIR_KEY).alias("doc_id_b")]
-
-
 def path_agreement(
     spark: SparkSession,
     data: Data,

@@ -19,14 +19,14 @@ from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, similar_documents
 from textkin.operators.sampling import SAMPLE_NAMES, draw_samples
 from textkin.operators.tfidf import build_vocabulary, count_documents, count_terms, name_terms, weigh
-from textkin.plans.corpus_fit import WORD_LISTS, lexicon
+from textkin.plans.corpus_fit import lexicon
 from textkin.sources.files import Location
 from textkin.sources.literals import literal_rows
 from textkin.sources.pair_files import Setting, write_results
 from textkin.sources.run_log import RunLog, stable_id
 from textkin.sources.scratch import cached, output_folder
 from textkin.sources.store import SplitWrite, StoredTable, Version, read_all, stage_each
-from textkin.sources.tables import Data, Tables, fingerprint
+from textkin.sources.tables import WORD_LISTS, Data, Tables, fingerprint
 
 SAMPLE_KEY = ["dataset_name", "sample_name"]
 
@@ -128,9 +128,10 @@ class Study:
         self, thresholds: Sequence[float], n_executors: Sequence[int], n_slices: Sequence[int]
     ) -> dict[Run, Version]:
         """Run and time the pruned search for each threshold, in ``executors * slices`` blocks for each combination."""
-        counts = [(checked_count("n_executors", e), checked_count("n_slices", s)) for e in n_executors for s in n_slices]
+        n_executors = [checked_count("n_executors", count) for count in n_executors]
+        n_slices = [checked_count("n_slices", count) for count in n_slices]
         results = {}
-        for threshold, (executors, slices) in product(checked_thresholds(thresholds), counts):
+        for threshold, executors, slices in product(checked_thresholds(thresholds), n_executors, n_slices):
             results |= self._search([threshold], executors, slices)
         return self._record(results)
 
@@ -162,7 +163,7 @@ class Study:
             columns.append("max_common_term")
         else:
             pairs = similar_documents(vectors, lowest, SAMPLE_KEY, prune=False)
-        kept = reaches("similarity", F.col("threshold")) & (~F.col("heuristic") | similar_length("length_a", "length_b"))
+        kept = reaches("similarity", "threshold") & (~F.col("heuristic") | similar_length("length_a", "length_b"))
         with cached(lookup(pairs, numbered, SAMPLE_KEY).where(kept).select(split.PART, *columns)) as found:
             counts = dict(found.groupBy(split.PART).count().collect())
             scored = time.time()

@@ -1,4 +1,11 @@
-"""Jobs that learn the corpus's subjects: clusters, a latent space and topics. Each stores a table of values by term."""
+"""Jobs that learn the corpus's subjects: clusters, a latent space and topics.
+
+Each model is stored as two tables: ``documents``, and ``terms`` with an array of ``values`` for each term. It is
+learned again only when the corpus, the word lists or its size have changed.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,71 +13,94 @@ from pyspark.sql import functions as F
 from textkin.functions.scores import rounded
 from textkin.models.clusters import fit_clusters
 from textkin.models.latent_space import fit_latent_space
-from textkin.models.term_matrix import TermMatrix, project
+from textkin.models.term_matrix import Factors, TermMatrix, project
 from textkin.models.topics import fit_topics
 from textkin.operators.copies import CopyGroups
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import top_k
-from textkin.plans.corpus_fit import Fit, fit_corpus
+from textkin.plans.corpus_fit import Fit, fit_corpus, vectorize
+from textkin.plans.updates import new_versions
 from textkin.sources.literals import literal_rows
 from textkin.sources.scratch import materialize, output_folder
 from textkin.sources.store import StoredTable
-from textkin.sources.tables import Data
+from textkin.sources.tables import Data, Tables, fingerprint
 
 
-def _store_by_term(table: StoredTable, term_values: DataFrame, fit: Fit, **facts: object) -> DataFrame:
-    return table.write(term_values.join(fit.vocabulary.select("term_id", "term"), "term_id"), **facts).read()
+@dataclass(frozen=True)
+class _Model:
+    fit: Fit
+    documents: DataFrame
+    terms: DataFrame
+    strengths: list[float]
 
+    def project_changes(self, tables: Tables) -> DataFrame:
+        return project(vectorize(new_versions(tables), tables, self.fit.vocabulary), self.terms)
 
-def _by_document(fit: Fit, by_vector: DataFrame) -> DataFrame:
-    return lookup(fit.vectors.select("doc_id", "vector_key"), materialize(by_vector), ["vector_key"]).drop("vector_key")
 
-
-def document_clusters(spark: SparkSession, data: Data, output: str | None = None, k: int = 20) -> DataFrame:
-    """Assign every document with terms to one of ``k`` subject clusters, and store the ``cluster_centres``."""
+def _stored_model(
+    spark: SparkSession, data: Data, output: str | None, name: str, learn: Callable[[TermMatrix, int], Factors], k: int
+) -> _Model:
     folder = output_folder(spark, output)
     fit = fit_corpus(spark, data, folder.path)
-    if fit.vocabulary.isEmpty():
-        return literal_rows(spark, [], "doc_id string, cluster_id int, similarity double")
-    with TermMatrix.of(CopyGroups(fit.vectors).originals) as matrix:
-        clustering = fit_clusters(matrix, k)
-        _store_by_term(StoredTable(folder / "cluster_centres"), clustering.term_values, fit)
-        return _by_document(fit, clustering.assignments)
+    documents, terms = StoredTable(folder / name / "documents"), StoredTable(folder / name / "terms")
+    made_from = fingerprint(fit.fingerprint, k)
+
+    def store(factors: Factors) -> None:
+        members = fit.vectors.select("doc_id", "vector_key")
+        by_document = lookup(members, materialize(factors.by_vector), ["vector_key"]).drop("vector_key")
+        by_term = fit.vocabulary.select("term_id", "term").join(factors.by_term, "term_id")
+        documents.write(by_document, fingerprint=made_from)
+        terms.write(by_term, fingerprint=made_from, strengths=factors.strengths)
+
+    if not (documents.current(made_from) and terms.current(made_from)):
+        if fit.vocabulary.isEmpty():
+            store(Factors.empty(spark))
+        else:
+            with TermMatrix.of(CopyGroups(fit.vectors).originals) as matrix:
+                store(learn(matrix, k))
+    return _Model(fit, documents.read(), terms.read(), terms.latest().facts["strengths"])
+
+
+def document_clusters(spark: SparkSession, data: Data, output: str | None = None, k: int = 20) -> DataFrame:
+    """Assign every document with terms to one of ``k`` subject clusters; the centres are stored under ``clusters``."""
+    assigned = _stored_model(spark, data, output, "clusters", fit_clusters, k).documents
+    return assigned.selectExpr("doc_id", "int(`values`[0]) AS cluster_id", "`values`[1] AS similarity")
+
+
+def assign_new_documents(spark: SparkSession, data: Data, output: str | None = None, k: int = 20) -> DataFrame:
+    """Assign each new or revised document to the most similar of the corpus's stored cluster centres."""
+    to_centres = _stored_model(spark, data, output, "clusters", fit_clusters, k).project_changes(Tables(spark, data))
+    nearest = F.array_position("values", F.array_max("values")).cast("int") - 1
+    return to_centres.select("doc_id", nearest.alias("cluster_id"), F.array_max("values").alias("similarity"))
 
 
 def latent_semantic_index(spark: SparkSession, data: Data, output: str | None = None, k: int = 20) -> DataFrame:
-    """Learn a ``k``-dimensional latent space, store ``latent/terms`` and ``latent/documents``, and list its axes."""
-    folder, columns = output_folder(spark, output), "component int, singular_value double, n_docs bigint, n_terms bigint"
-    fit = fit_corpus(spark, data, folder.path)
-    groups, n_terms = CopyGroups(fit.vectors), fit.vocabulary.count()
-    if not n_terms:
-        return literal_rows(spark, [], columns)
-    with TermMatrix.of(groups.originals) as matrix:
-        space = fit_latent_space(matrix, k)
-    values = space.singular_values
-    terms = _store_by_term(StoredTable(folder / "latent" / "terms"), space.term_values, fit, singular_values=values)
-    documents = StoredTable(folder / "latent" / "documents").write(project(fit.vectors, terms, len(values)))
-    n_docs = documents.read().count()
-    return literal_rows(spark, [(place, value, n_docs, n_terms) for place, value in enumerate(values, 1)], columns)
+    """Learn a ``k``-dimensional space, store the coordinates under ``latent_space``, and list its singular values."""
+    model = _stored_model(spark, data, output, "latent_space", fit_latent_space, k)
+    sizes = model.documents.count(), model.terms.count()
+    axes = [(component, value, *sizes) for component, value in enumerate(model.strengths, 1)]
+    return literal_rows(spark, axes, "component int, singular_value double, n_docs bigint, n_terms bigint")
 
 
-def topic_model(spark: SparkSession, data: Data, output: str | None = None, k: int = 20, n_terms: int = 10) -> DataFrame:
-    """Learn ``k`` topics and store each term's probabilities under them as ``topics``.
+def place_new_documents(spark: SparkSession, data: Data, output: str | None = None, k: int = 20) -> DataFrame:
+    """Give each new or revised document's coordinates in the corpus's stored latent space."""
+    model = _stored_model(spark, data, output, "latent_space", fit_latent_space, k)
+    placed = model.project_changes(Tables(spark, data)).select("doc_id", F.posexplode("values"))
+    return placed.select("doc_id", (F.col("pos") + 1).alias("component"), F.col("col").alias("coordinate"))
+
+
+def topic_model(
+    spark: SparkSession, data: Data, output: str | None = None, k: int = 20, n_terms: int = 10
+) -> DataFrame:
+    """Learn ``k`` topics, and store the documents' mixtures and the terms' probabilities under ``topics``.
 
     One row for each document with terms and each topic: the topic's ``share`` of the document (a document's shares
     sum to 1) and its ``n_terms`` likeliest ``top_terms``, joined by spaces.
     """
-    folder = output_folder(spark, output)
-    fit = fit_corpus(spark, data, folder.path)
-    if fit.vocabulary.isEmpty():
-        return literal_rows(spark, [], "doc_id string, topic_id int, share double, top_terms string")
-    with TermMatrix.of(CopyGroups(fit.vectors).originals) as matrix:
-        topics = fit_topics(matrix, k)
-        mixtures = _by_document(fit, topics.mixtures)
-    terms = _store_by_term(StoredTable(folder / "topics"), topics.term_values, fit)
-
-    by_topic = terms.select("term", F.posexplode("values").alias("topic_id", "probability"))
+    model = _stored_model(spark, data, output, "topics", fit_topics, k)
+    by_topic = model.terms.select("term", F.posexplode("values").alias("topic_id", "probability"))
     leading = top_k(by_topic, ["topic_id"], [rounded("probability").desc(), "term"], n_terms)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     labels = materialize(leading.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_terms")))
-    return lookup(mixtures.select("doc_id", F.posexplode("values").alias("topic_id", "share")), labels, ["topic_id"])
+    shares = model.documents.select("doc_id", F.posexplode("values").alias("topic_id", "share"))
+    return lookup(shares, labels, ["topic_id"])

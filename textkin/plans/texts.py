@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.functions.text import MIN_WORDS, char_count, full_text, tokenize, word_count
-from textkin.operators.cleaning import apply_lexicon, as_text, clean
+from textkin.operators.cleaning import apply_lexicon, as_text, build_lexicon, clean
 from textkin.operators.joins import widen
-from textkin.operators.ranking import number_rows
-from textkin.plans.corpus_fit import WORD_LISTS, lexicon
+from textkin.operators.ranking import number_rows, top_k
+from textkin.plans.corpus_fit import lexicon
 from textkin.sources.scratch import cached, output_folder
 from textkin.sources.store import StoredTable
-from textkin.sources.tables import Data, Tables
+from textkin.sources.tables import WORD_LISTS, Data, Tables
 
 
 def _lengths(spark: SparkSession, data: Data, key: str) -> DataFrame:
@@ -30,6 +30,14 @@ def docs_by_length(spark: SparkSession, data: Data) -> DataFrame:
     return numbered.select("doc_id", "doc_index", "n_chars", "n_words")
 
 
+def length_preview(spark: SparkSession, data: Data, k: int = 50) -> DataFrame:
+    """Show the ``k`` longest and the ``k`` shortest eligible documents, to check both extremes before sampling."""
+    ends = doc_word_counts(spark, data).where("eligible").withColumn("end", F.explode(F.lit(["longest", "shortest"])))
+    from_top = F.when(F.col("end") == "longest", F.struct(-F.col("n_chars"), "doc_id"))
+    shown = top_k(ends, ["end"], [from_top, "n_chars", F.desc("doc_id")], k, "place")
+    return shown.select(F.col("end").alias("extreme"), "place", "doc_id", "n_chars", "n_words")
+
+
 def corpus_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Count each source's blank, short and eligible documents."""
     n_words = F.col("n_words")
@@ -47,6 +55,11 @@ def corpus_profile(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def compact_documents(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each document as the one string that is tokenized: its title, a space and its text."""
+    return Tables(spark, data)["corpus"].select("doc_id", full_text().alias("full_text"))
+
+
 def _tokens(tables: Tables) -> DataFrame:
     texts = widen(tables["corpus"].select("doc_id", "title", "text"))
     return texts.select("doc_id", tokenize(full_text()).alias("words"))
@@ -57,6 +70,13 @@ def tokenize_documents(spark: SparkSession, data: Data) -> DataFrame:
     return _tokens(Tables(spark, data)).select("doc_id", *as_text("words"))
 
 
+def remove_stopwords(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each document's tokens without stop words but as they were written, not in their dictionary forms."""
+    tables = Tables(spark, data)
+    cleaned = clean(tables["corpus"].select("doc_id", "title", "text"), build_lexicon(tables["stopwords"]))
+    return cleaned.select("doc_id", *as_text())
+
+
 def clean_text(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every document's tokens without stop words and in their dictionary forms, as ``clean_text``."""
     tables = Tables(spark, data)

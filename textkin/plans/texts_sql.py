@@ -11,6 +11,13 @@ SELECT doc_id, row_number() OVER (ORDER BY n_chars DESC, doc_id) - 1 AS doc_inde
 FROM {_LENGTHS} WHERE n_words >= 50
 """
 
+LENGTH_PREVIEW = f"""
+WITH numbered AS (SELECT *, count(*) OVER () AS n_docs FROM ({DOCS_BY_LENGTH}))
+SELECT 'longest' AS extreme, (doc_index + 1)::INT AS place, doc_id, n_chars, n_words FROM numbered WHERE place <= 50
+UNION ALL
+SELECT 'shortest', (n_docs - doc_index)::INT AS place, doc_id, n_chars, n_words FROM numbered WHERE place <= 50
+"""
+
 CORPUS_PROFILE = f"""
 SELECT source, count(*) AS n_docs, count(*) FILTER (n_words = 0) AS n_blank,
        count(*) FILTER (n_words BETWEEN 1 AND 49) AS n_short, count(*) FILTER (n_words >= 50) AS n_eligible,
@@ -18,11 +25,17 @@ SELECT source, count(*) AS n_docs, count(*) FILTER (n_words = 0) AS n_blank,
 FROM {_LENGTHS} GROUP BY source
 """
 
+COMPACT_DOCUMENTS = "SELECT doc_id, concat(title, ' ', text) AS full_text FROM corpus"
+
 TOKENIZE_DOCUMENTS = f"""
 SELECT doc_id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words) AS n_tokens
 FROM (SELECT doc_id, {TOKENS} AS words FROM corpus)
 """
 
+REMOVE_STOPWORDS = f"""
+WITH lemmas AS (SELECT '' AS term, '' AS lemma WHERE false), {LEXICON} {cleaned_text_of("corpus")}
+"""
+
 CLEAN_TEXT = f"WITH {LEXICON} {cleaned_text_of('corpus')}"
 
 TOKEN_CLEANING_REPORT = f"""

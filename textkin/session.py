@@ -2,9 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One search generates more classes than the default cache holds, so each would be compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each column's call site triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "textkin", master: str | None = None, **settings: object) -> SparkSession:
-    """A session in UTC and without the web UI. Whatever is not given comes from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | settings)
+    """A session with the settings above. Whatever is not given comes from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | settings)
     return (builder.master(master) if master else builder).getOrCreate()

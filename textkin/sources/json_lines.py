@@ -29,7 +29,8 @@ def parse_object(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     end = F.concat(F.lit(f'{{"{fields[0]}":"'), seal, F.lit('"}'))
     framed = F.concat(F.lit('{"items":['), F.concat_ws(",", end, "line", end), F.lit("]}"))
     item = ", ".join(f"`{name}` string" for name in fields)
-    parsed = rows.withColumn("frame", F.from_json(framed, f"items array<struct<{item}>>, corrupt string", _STANDARD_JSON))
+    schema = f"items array<struct<{item}>>, corrupt string"
+    parsed = rows.withColumn("frame", F.from_json(framed, schema, _STANDARD_JSON))
 
     first, middle, last = (F.get("frame.items", place) for place in range(3))
     intact = F.col("frame.corrupt").isNull() & (first[fields[0]] == seal) & (last[fields[0]] == seal)

@@ -58,7 +58,8 @@ def find_results(tree: Location) -> dict[Setting, Version]:
                 named, version = re.fullmatch(_RESULT_NAME, folder.name), next(StoredTable(folder).versions(), None)
                 if named and version:
                     counts = [int(count) for count in named.group(1, 2) if count]
-                    results[Setting(folder_value(sample.name), float(threshold.name), bool(named[3]), *counts)] = version
+                    setting = Setting(folder_value(sample.name), float(threshold.name), bool(named[3]), *counts)
+                    results[setting] = version
     if not results:
         raise FileNotFoundError(f"no complete result at {tree}")
     return results

@@ -63,3 +63,8 @@ def read_runs(tables: Tables, kind: str) -> DataFrame:
     if tables.has("run_log") and not tables.has(f"{kind}_runs"):
         return RunLog(tables.location("run_log")).read(run_kind=kind)
     return tables[f"{kind}_runs"]
+
+
+def distinct_runs(tables: Tables, kind: str, *columns: str) -> DataFrame:
+    """``run_id`` and the given columns of one kind of runs, a repeated record counting once."""
+    return read_runs(tables, kind).select("run_id", *columns).distinct()

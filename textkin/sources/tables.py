@@ -37,6 +37,8 @@ SCHEMAS = {
     ),
 }
 
+WORD_LISTS = ("stopwords", "lemmas")
+
 # A folder that holds ``<table>.parquet`` for each table, or the path of each table by its name.
 Data = str | Mapping[str, str]
 
@@ -54,6 +56,11 @@ def files_fingerprint(location: Location) -> str:
     return fingerprint(*files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
+def paths_in(folder: str) -> dict[str, str]:
+    """Where a folder of inputs keeps each table, its raw datasets and its run log."""
+    return {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | {"datasets": folder, "run_log": f"{folder}/run_log"}
+
+
 class Tables:
     """The Parquet tables named in ``SCHEMAS``, and where raw ``datasets`` and a stored ``run_log`` are.
 
@@ -63,9 +70,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data: Data):
         self.spark = spark
-        if not isinstance(data, Mapping):
-            data = {name: f"{data}/{name}.parquet" for name in SCHEMAS} | {"datasets": data, "run_log": f"{data}/run_log"}
-        self._paths = data
+        self._paths = data if isinstance(data, Mapping) else paths_in(data)
 
     def has(self, name: str) -> bool:
         return name in self._paths and Location(self.spark, self._paths[name]).exists()

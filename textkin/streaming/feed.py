@@ -21,7 +21,7 @@ def arrivals(tables: Tables, name: str, folder: Location, batches: int = BATCHES
     if not source.is_folder():
         pieces, made_from = StoredTable(folder / "arrivals"), tables.fingerprint(name)
         if any(version.facts["fingerprint"] != made_from for version in pieces.versions()):
-            raise ValueError(f"{source} has changed since the stream in {folder} read it; add files to a folder instead")
+            raise ValueError(f"{source} has changed since the stream in {folder} read it; stream a folder instead")
         source = pieces.stage(made_from, lambda: tables[name].repartition(batches)).folder
     n_files = len(tables.spark.read.schema(SCHEMAS[name]).parquet(source.literal).inputFiles())
     reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, n_files // batches))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.functions.scores import checked_thresholds, rounded
+from textkin.functions.scores import checked_threshold, rounded
 from textkin.operators.copies import CopyGroups, list_documents
 from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, each_pair_once
@@ -50,7 +50,7 @@ def stream_similarity_alerts(
     spark: SparkSession, data: Data, output: str | None = None, threshold: float = 0.7, batches: int = BATCHES
 ) -> DataFrame:
     """Append one alert for each arriving version that closely resembles another document of the stored corpus."""
-    (threshold,), tables, root = checked_thresholds([threshold]), Tables(spark, data), output_folder(spark, output)
+    threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
     fit, folder = fit_corpus(spark, data, root.path), root / "stream_similarity_alerts"
     matcher, alerts = CorpusMatcher(fit.vectors, threshold), MergedTable(folder / "alerts")
 
@@ -101,7 +101,7 @@ def stream_recent_pairs(
 
     The vocabulary is fitted on the corpus as it is at the first run, and kept from then on.
     """
-    (threshold,), tables, root = checked_thresholds([threshold]), Tables(spark, data), output_folder(spark, output)
+    threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
     folder = root / "stream_recent_pairs"
     vocabulary = fit_vocabulary(spark, data, folder.path, refit=False)
     seen, pairs = MergedTable(folder / "vectors"), MergedTable(folder / "pairs")

@@ -1,5 +1,7 @@
 """Streams that keep a stored table current. Order and batch boundaries never matter, and no row is too late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from textkin.sources.tables import Data, Tables
 from textkin.streaming.feed import BATCHES, arrivals, catch_up
 
 
-def _sums_by(key: str):
+def _sums_by(key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.drop(key).columns])
 
 
@@ -32,10 +34,10 @@ def stream_corpus_ingest(
     def load(lines: DataFrame, batch: int) -> None:
         with cached(check_lines(widen(lines))) as checked:
             bad = checked.where(F.col("reason").isNotNull()).select("line_id", "dataset_name", "reason", "line")
-            counts = checked.groupBy("dataset_name").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_bad"))
+            counts = F.count("*").alias("n_lines"), F.count("reason").alias("n_bad")
             documents.merge(batch, lambda: last_line_wins(good_lines(checked)))
             quarantine.merge(batch, lambda: bad)
-            line_counts.merge(batch, lambda: counts)
+            line_counts.merge(batch, lambda: checked.groupBy("dataset_name").agg(*counts))
 
     catch_up(arrivals(Tables(spark, data), "corpus_lines", folder, batches), folder, load)
     loaded = (
@@ -61,7 +63,7 @@ def stream_clean_text_upsert(
     def cleaned(updates: DataFrame) -> DataFrame:
         # A deletion or a short version is stored too, without tokens, so that an older one cannot return.
         live = ~F.col("deleted") & is_eligible()
-        changes = latest_changes(updates).select("doc_id", "update_id", "changed_at", live.alias("live"), "title", "text")
+        changes = latest_changes(updates).withColumn("live", live).drop("deleted", "source")
         tokens = F.when(F.col("live"), F.array_join("cleaned", " ")).alias("tokens")
         return clean(changes, words).select("doc_id", "update_id", "changed_at", tokens)
 
@@ -75,7 +77,7 @@ def stream_clean_text_upsert(
 def stream_document_frequency(
     spark: SparkSession, data: Data, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each term's counts and the number of documents current. Idf is worked out on reading, as it moves with both."""
+    """Keep each term's counts and the number of documents current. Idf moves with both, so it is added on reading."""
     tables, folder = Tables(spark, data), output_folder(spark, output) / "stream_document_frequency"
     stored, words = MergedTable(folder / "term_counts", _sums_by("term")), materialize(lexicon(tables))
 
@@ -94,7 +96,8 @@ def stream_run_monitor(spark: SparkSession, data: Data, output: str | None = Non
 
     There is no watermark: a record may come late or again at any time, so the ids seen stay in the state store.
     """
-    folder, day = output_folder(spark, output) / "stream_run_monitor", ["run_date", "sample_name", "heuristic", "n_executors"]
+    folder = output_folder(spark, output) / "stream_run_monitor"
+    day = ["run_date", "sample_name", "heuristic", "n_executors"]
     daily = MergedTable(folder / "daily_times", lambda rows: latest(rows, day, ["n_runs"]))
     figures = (
         arrivals(Tables(spark, data), "parallel_runs", folder, batches)
