@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable[Sequence],
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data: str, may_be_empty: bool = True) -> None:
     columns, rows = run_sql(sql, data)
+    assert rows or may_be_empty, "the input gives this job nothing to do"
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_same_rows(actual, rows)
