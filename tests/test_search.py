@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import dense_corpus
 from tests.compare import assert_same_rows
-from textkin.operators import joins, search
+from textkin.operators import copies, joins, search
 from textkin.operators.copies import CopyGroups
 from textkin.operators.neighbours import both_directions, ranked_lists
 from textkin.operators.pairs import PAIR_COLUMNS, group_pairs, matching_documents, similar_documents
@@ -21,6 +21,7 @@ def vectors(spark, odd_data, odd_output):
 @pytest.fixture(params=["direct", "routed"])
 def small_blocks(request, monkeypatch, many_partitions):
     monkeypatch.setattr(search, "MAX_BLOCK_POSTINGS", 450)
+    monkeypatch.setattr(copies, "_COPIES_PER_SALT", 2)
     if request.param == "routed":
         monkeypatch.setattr(search, "DIRECT_BLOCKS", 1)
         monkeypatch.setattr(search, "_POSTINGS_PER_SALT", 4)
@@ -70,7 +71,7 @@ def test_a_huge_group_of_copies_is_counted_and_ranked_without_listing_its_pairs(
 
 
 def test_the_pairs_of_one_group_of_copies_are_listed_by_all_tasks(vectors):
-    copy_id = F.explode(F.sequence(F.lit(1), F.lit(300)).cast("array<string>"))
+    copy_id = F.explode(F.sequence(F.lit(1), F.lit(1500)).cast("array<string>"))
     pairs = similar_documents(vectors.where("doc_id = '007'").withColumn("doc_id", copy_id), 0.9)
     shares = [n for _, n in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    assert sum(shares) == 300 * 299 // 2 and max(shares) < 0.5 * sum(shares)
+    assert sum(shares) == 1500 * 1499 // 2 and max(shares) < 0.5 * sum(shares)

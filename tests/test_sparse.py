@@ -41,11 +41,14 @@ def test_matches_equal_the_dense_product(cell_cost, block, probes, threshold, sl
     sizes = {"_PRODUCTS_PER_CHUNK": chunk, "_CELLS_PER_CHUNK": chunk**2, "_ROWS_PER_TABLE": chunk}
     comparison, found = Comparison(BlockIndex(block), probes), []
     with mock.patch.multiple(sparse, _CELL_COST=cell_cost, _COMMON_SHARE=0.3, **sizes):
-        for matches in comparison.matches(threshold, threshold * slack_share, best):
+        for matches in comparison.matches(threshold, threshold * slack_share, best, shared_terms=True):
             found += zip(matches.probe_rows, matches.block_rows)
             np.testing.assert_allclose(matches.scores, scores[matches.probe_rows, matches.block_rows], rtol=1e-12)
             shared = probe_matrix[matches.probe_rows] * block_matrix[matches.block_rows]
-            np.testing.assert_array_equal(comparison.shared_terms(matches)[:2], shared.nonzero())
+            assert matches.n_shared.tolist() == np.count_nonzero(shared, axis=1).tolist()
+            assert matches.last_terms.tolist() == [np.flatnonzero(row)[-1] for row in shared]
+        for matches in comparison.matches(threshold, threshold * slack_share, best):
+            np.testing.assert_allclose(matches.scores, scores[matches.probe_rows, matches.block_rows], rtol=1e-12)
     assert sorted(found) == sorted(expected)
 
 

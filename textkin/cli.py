@@ -5,6 +5,7 @@ Every public function of the job modules that starts from a session is a command
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from types import UnionType
@@ -92,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("textkin").setLevel(logging.INFO)
     spark = build_session(f"textkin {name}")
     if "data" in options:
         single = {table: options.pop(table) for table in SCHEMAS if table in options}

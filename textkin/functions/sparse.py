@@ -53,14 +53,16 @@ class SparseRows:
 
 
 class Matches(NamedTuple):
-    """Scored pairs, in the order of their probes."""
+    """Scored pairs in the order of their probes and, once verified, how many terms each shares and the last of them."""
 
     probe_rows: np.ndarray
     block_rows: np.ndarray
     scores: np.ndarray
+    n_shared: np.ndarray | None = None
+    last_terms: np.ndarray | None = None
 
     def take(self, which: np.ndarray) -> "Matches":
-        return Matches(*(column[which] for column in self))
+        return Matches(*(column[which] for column in self if column is not None))
 
     def near_best(self, best: int, slack: float) -> "Matches":
         """The pairs that ``slack`` more could put among their probe's ``best``. Scores must lie in [0, 1]."""
@@ -134,7 +136,7 @@ class Comparison:
         self._codes = codes.to_numpy().astype(np.int64)
         self._columns = np.zeros(index.n_codes, np.int32)
 
-    def matches(self, threshold: float, slack: float, best: int | None = None) -> Iterator[Matches]:
+    def matches(self, threshold: float, slack: float, best: int | None = None, shared_terms: bool = False) -> _Chunks:
         """The pairs that share a term and reach the threshold, with exact scores; with ``best``, each probe's highest.
 
         All vectors list their terms in one order, the most frequent first. By the Cauchy-Schwarz inequality, the terms
@@ -157,8 +159,9 @@ class Comparison:
         else:
             chunks = self._multiply_out(is_common, threshold, best)
         for found in chunks:
+            found = found.best(best) if best else found
             if len(found.scores):
-                yield found.best(best) if best else found
+                yield self._verified(found) if shared_terms and found.n_shared is None else found
 
     def _products(self, span: slice, sizes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         """Each probe entry times the start of its term's list, and the cell (probe, block row) that each adds to."""
@@ -177,10 +180,8 @@ class Comparison:
             cells, partial = _rough_sums(*self._products(self._probes.span(first, last), sizes, first))
             hopeful = np.flatnonzero(partial >= threshold - slack - MARGIN)
             found = Matches(*np.divmod(cells[hopeful] + np.int64(first * width), width), partial[hopeful])
-            found = found.near_best(best, slack) if best else found
-            pair, _, products = self.shared_terms(found)
-            scores = np.bincount(pair, products, len(found.scores))
-            yield found._replace(scores=scores).take(scores >= threshold - MARGIN)
+            found = self._verified(found.near_best(best, slack) if best else found)
+            yield found.take(found.scores >= threshold - MARGIN)
 
     def _multiply_out(self, is_common: np.ndarray, threshold: float, best: int | None) -> _Chunks:
         """Score all cells: the common terms by a dense matrix product, the others posting by posting."""
@@ -204,10 +205,10 @@ class Comparison:
             cells = np.flatnonzero(scores > floor)
             yield Matches(*np.divmod(cells + first * width, width), scores.ravel()[cells])
 
-    def shared_terms(self, found: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pair number, term and weight product for every term that a pair shares, in pair and term order."""
+    def _verified(self, found: Matches) -> Matches:
+        """The pairs with their exact scores and shared terms, from the whole vectors."""
         probes, block = self._probes, self._index.rows
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        scores, (n_shared, last_terms) = np.zeros(len(found.scores)), np.zeros((2, len(found.scores)), np.int64)
         involved, pair_starts, places = np.unique(found.probe_rows, return_index=True, return_inverse=True)
         pair_starts = np.append(pair_starts, len(places))
 
@@ -227,7 +228,9 @@ class Comparison:
                 cells = np.repeat((places[pairs] - first) * table.shape[1], sizes)
                 weights = table.take(cells + self._columns.take(self._index.codes.take(others)))
                 shared = np.flatnonzero(weights > 0)
-                terms, products = block.terms[others[shared]], weights[shared] * block.weights[others[shared]]
-                parts.append((np.repeat(pairs, sizes)[shared], terms, products))
+                others, pair = others[shared], np.repeat(pairs - pairs[0], sizes)[shared]
+                scores[pairs] = np.bincount(pair, weights[shared] * block.weights[others])
+                n_shared[pairs] = np.bincount(pair)
+                last_terms[pairs] = block.terms[others[np.cumsum(n_shared[pairs]) - 1]]
             self._columns[codes] = 0
-        return tuple(np.concatenate(part) for part in zip(*parts))
+        return Matches(found.probe_rows, found.block_rows, scores, n_shared, last_terms)

@@ -1,11 +1,15 @@
 """Spherical k-means on the TF-IDF vectors, with centres over the whole vocabulary."""
 
+import logging
+
 import numpy as np
 
 from textkin.functions.dense import Block
 from textkin.functions.minhash import draw_terms, uniform
 from textkin.models.term_matrix import Factors, Pass, Step, TermMatrix
 
+log = logging.getLogger(__name__)
+
 _SMOOTHING_PASSES = 2
 # A document is settled unless another centre is more similar to it than its own by this much.
 _SETTLED_MARGIN = 0.001
@@ -26,6 +30,8 @@ def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_
         n_unsettled, n_documents = done.figures[k:]
         if not splits and n_unsettled <= unsettled_share * n_documents:
             break
+    else:
+        log.warning("the clusters have not settled in %d passes", max_passes)
     assignments = matrix.document_values(done, lambda _block, _totals, values: values[1:])
     return Factors(assignments, matrix.term_values(accepted, unit_centres), accepted.figures[:k].tolist())
 
@@ -37,7 +43,7 @@ def smoothed_noise(matrix: TermMatrix, width: int) -> Pass:
         def smooth(block: Block, totals: np.ndarray | None, _: np.ndarray | None):
             values = block.noise(width) - 0.5 if totals is None else transform @ block.to_documents(totals)
             values /= np.linalg.norm(values, axis=0) + np.finfo(float).tiny
-            return values, block.to_terms(values), np.empty(0)
+            return values, block.to_terms(values).astype(np.float32), np.empty(0)
 
         return smooth
 

@@ -24,7 +24,7 @@ from textkin.sources.literals import literal_rows
 from textkin.sources.scratch import LoopState, cached
 
 # From a block, its terms' totals and its documents' values (both None at first) to the documents' new values, the
-# contributions to its terms, and figures to be summed over all blocks.
+# contributions to its terms, and figures to be summed over all blocks. Totals have the contributions' precision.
 Step = Callable[[Block, np.ndarray | None, np.ndarray | None], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 # What a block and a shard send each other. A block's first message also carries its documents' values and its
@@ -108,7 +108,7 @@ class TermMatrix:
             places = [np.searchsorted(terms, some) for some in held]
             totals = np.stack([np.bincount(np.concatenate(places), row) for row in np.hstack(parts)])
             answers = received.drop_columns("totals").to_pydict()
-            answers["totals"] = [pack(totals.take(some, axis=1)) for some in places]
+            answers["totals"] = [pack(totals.take(some, axis=1).astype(parts[0].dtype)) for some in places]
             answers["gram"][0] = (totals @ totals.T).ravel()
             return pa.Table.from_pydict(answers, _MESSAGE)
 

@@ -36,7 +36,7 @@ def _first_step(k: int, transform: np.ndarray) -> Step:
         likeliest = (transform @ block.to_documents(totals)).argmax(axis=0)
         shares = (1 - _FIRST_SHARE) / k + _FIRST_SHARE * (np.arange(k)[:, None] == likeliest)
         expected = block.to_terms(shares)
-        return shares, expected, expected.sum(axis=1)
+        return shares, expected.astype(np.float32), expected.sum(axis=1)
 
     return start
 
@@ -53,6 +53,6 @@ def _step(topic_masses: np.ndarray) -> Step:
             shares /= shares.sum(axis=0)
         fitted = predicted()
         expected = probabilities * block.to_terms(shares, rows.weights / fitted)
-        return shares, expected, np.append(expected.sum(axis=1), rows.weights @ np.log(fitted))
+        return shares, expected.astype(np.float32), np.append(expected.sum(axis=1), rows.weights @ np.log(fitted))
 
     return improve

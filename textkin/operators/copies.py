@@ -4,37 +4,43 @@ So a text that a third of the corpus repeats costs the search no more than any o
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import digest
-from textkin.operators.joins import max_tasks
+from textkin.operators.joins import lookup, max_tasks
 from textkin.operators.ranking import top_k
 from textkin.operators.search import side_of
+from textkin.sources.scratch import materialize
 
-# The members of a group are dealt out over this many salts, so that listing a large group takes many tasks.
-_SALTS = 1024
+# A group is listed in portions of about this many members, so that a large one takes many tasks.
+_COPIES_PER_SALT = 200
 
 
 class CopyGroups:
     """The documents of a vector table that have terms, grouped by vector and by the columns ``by``.
 
-    ``members`` has a row per document, ``originals`` one per group: its ``vector_key``, its smallest ``doc_id``,
-    the number of ``copies``, the ``salts`` that they use, and the vector.
+    ``members`` has a row for each document, in which ``vector_key`` names the group. Ids are distinct within a group.
     """
 
     def __init__(self, vectors: DataFrame, by: Sequence[str] = ()):
         # A hash skips nulls, so whether each value is null is hashed too.
         key = digest("vector_key", *by, *[f"isnull({name})" for name in by]) if by else F.col("vector_key")
-        salt = F.expr(f"smallint(pmod(hash(doc_id), {_SALTS}))")
-        self.members = vectors.where("n_terms > 0").withColumns({"vector_key": key, "copy_salt": salt})
-        self.originals = self.members.groupBy("vector_key", *by).agg(
-            F.expr("min(doc_id) AS doc_id"),
-            F.expr("count(*) AS copies"),
-            F.expr("sort_array(collect_set(copy_salt)) AS salts"),
-            *[F.expr(f"first({name}) AS {name}") for name in ("n_terms", "vector_length", "terms", "weights")],
-        )
+        self.members = vectors.where("n_terms > 0").withColumn("vector_key", key)
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        """The members with their group's ``first_id`` and number of ``copies``. Only repeated vectors need a lookup."""
+        sizes = self.members.groupBy("vector_key").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies"))
+        counted = lookup(self.members, materialize(sizes.where("copies > 1")), ["vector_key"], "left")
+        return counted.withColumns({"first_id": F.expr("nvl(first_id, doc_id)"), "copies": F.expr("nvl(copies, 1)")})
+
+    @cached_property
+    def originals(self) -> DataFrame:
+        """Each group's member with the smallest id, and the group's number of ``copies``."""
+        return self._counted.where("doc_id = first_id").drop("first_id")
 
     def inner_pairs(self) -> DataFrame:
         """Each group of several documents paired with itself, in the form of a search result."""
@@ -46,6 +52,16 @@ class CopyGroups:
         """``vector_key`` and ``doc_id`` of each group's ``k`` smallest ids: all that a top-k result can need."""
         return top_k(self.members.select("vector_key", "doc_id"), ["vector_key"], ["doc_id"], k).drop("rank")
 
+    def portions(self, side: str, columns: Sequence[str]) -> DataFrame:
+        """The ``members_<side>`` of each repeated group and salt: a list of bounded length."""
+        salt = F.expr(f"pmod(hash(doc_id), {_n_salts('copies')})")
+        lists = self._counted.where("copies > 1").groupBy("vector_key", salt).agg(F.collect_list(F.struct(*columns)))
+        return lists.toDF(f"key_{side}", f"salt_{side}", f"members_{side}")
+
+
+def _n_salts(copies: str) -> str:
+    return f"ceil({copies} / {_COPIES_PER_SALT})"
+
 
 def same_group() -> Column:
     """Whether a search result pairs a group with itself."""
@@ -53,14 +69,23 @@ def same_group() -> Column:
 
 
 def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, carry: Sequence[str] = ()) -> DataFrame:
-    """Turn pairs of groups into pairs of their members, adding ``doc_id`` and ``carry`` with ``_a`` and ``_b``."""
-    pairs = _join_members(pairs, side_a, "a", carry)
-    pairs = pairs.repartition(max_tasks(pairs.sparkSession), "doc_id_a", "b.vector_key")
-    return _join_members(pairs, side_b, "b", carry)
-
+    """Turn pairs of groups into pairs of their members, adding ``doc_id`` and ``carry`` with ``_a`` and ``_b``.
 
-def _join_members(pairs: DataFrame, groups: CopyGroups, side: str, carry: Sequence[str]) -> DataFrame:
-    salted = pairs.selectExpr("*", f"{side}.vector_key", f"explode({side}.salts) AS copy_salt")
-    own_columns = [f"{name} AS {name}_{side}" for name in ("doc_id", *carry)]
-    members = groups.members.selectExpr("vector_key", "copy_salt", *own_columns)
-    return salted.join(members, ["vector_key", "copy_salt"]).drop("vector_key", "copy_salt")
+    Most pairs are of two single documents, and need no join. The others are cut into tiles of one portion of each
+    group, and the tiles are dealt out over the tasks before they are multiplied out.
+    """
+    pairs, columns = materialize(pairs), ("doc_id", *carry)
+    own_columns = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in columns]
+    single = pairs.where("a.copies = 1 AND b.copies = 1").selectExpr("*", *own_columns)
+
+    tiles = pairs.where("a.copies > 1 OR b.copies > 1")
+    for side, groups in (("a", side_a), ("b", side_b)):
+        salts = f"explode(sequence(0L, {_n_salts(f'{side}.copies')} - 1)) AS salt_{side}"
+        tiles = tiles.selectExpr("*", f"{side}.vector_key AS key_{side}", salts)
+        tiles = tiles.join(groups.portions(side, columns), [f"key_{side}", f"salt_{side}"], "left")
+    tiles = tiles.repartition(max_tasks(pairs.sparkSession), "key_a", "salt_a", "key_b", "salt_b")
+    for side in "ab":
+        alone = F.array(F.struct(*[f"{side}.{name}" for name in columns]))
+        members = F.inline(F.coalesce(f"members_{side}", alone))
+        tiles = tiles.select("*", members.alias(*[f"{name}_{side}" for name in columns]))
+    return single.union(tiles.select(single.columns))

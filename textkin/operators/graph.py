@@ -71,7 +71,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     return near_each_other.mapInArrow(merge, f"node {node}, component {node}, priority long")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``strength`` and ``centrality`` (mean 1, each within ``tolerance`` of its exact value) of every ``node``.
 
     A node stands for some equal documents. ``links`` holds both directions of each edge: ``out_weight`` is what one
@@ -81,26 +81,27 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     steps of plain iteration. The residual, divided by ``1 - damping``, bounds every node's relative error.
     """
     n_salts = F.ceil(F.count("*") / joins.ROWS_PER_SALT).cast("int").alias("n_salts")
-    nodes = materialize(links.groupBy("src").agg(F.sum("out_weight").alias("strength"), n_salts))
-    walks = lookup(links, nodes, ["src"]).select(
-        "src",
-        F.pmod(F.hash("dst"), "n_salts").alias("salt"),
-        "dst",
-        (damping * F.col("in_weight") / F.col("strength")).alias("share"),
+    nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("out_weight").alias("strength"), n_salts)
+    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    links = lookup(links, nodes.selectExpr("node AS dst", "number AS dst_number"), ["dst"])
+    walks = lookup(links, nodes.withColumnRenamed("node", "src"), ["src"]).selectExpr(
+        "number", "pmod(hash(dst), n_salts) AS salt", "dst_number", f"{damping}D * in_weight / strength AS share"
     )
     # A link without a share carries a node's own values along, so that a step reads the state only once.
-    moves = materialize(walks.union(nodes.select("src", F.lit(0), "src", F.lit(None))))
+    walks = walks.union(nodes.selectExpr("number", "0", "number", "NULL"))
+    # Lists, whose length the salt bounds, make each step join one row per node instead of one per link.
+    moves = materialize(walks.groupBy("number", "salt").agg(F.expr("collect_list(struct(dst_number, share)) AS moves")))
 
     def step(ranks: DataFrame, momentum: float) -> DataFrame:
-        salted = ranks.selectExpr("src", "explode(sequence(0, n_salts - 1)) AS salt", "n_salts", "rank", "previous")
         own = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in ("n_salts", "rank", "previous")]
-        walked = F.expr(f"{1 - damping}D + sum(share * rank) AS walked")
         return (
-            salted.join(moves, ["src", "salt"])
-            .groupBy("dst")
-            .agg(walked, *own)
+            ranks.selectExpr("*", "explode(sequence(0, n_salts - 1)) AS salt")
+            .join(moves, ["number", "salt"])
+            .selectExpr("n_salts", "rank", "previous", "inline(moves)")
+            .groupBy("dst_number")
+            .agg(F.expr(f"{1 - damping}D + sum(share * rank) AS walked"), *own)
             .selectExpr(
-                "dst AS src",
+                "dst_number AS number",
                 "n_salts",
                 "walked",
                 f"previous + {momentum}D * (walked - previous) AS rank",
@@ -109,15 +110,14 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         )
 
     state, momentum = LoopState(), 2.0
-    ranks = step(nodes.selectExpr("src", "n_salts", "1D AS rank", "1D AS previous"), momentum=1.0)
+    ranks = step(nodes.selectExpr("number", "n_salts", "1D AS rank", "1D AS previous"), momentum=1.0)
     while True:
         for _ in range(_STEPS_PER_CHECK):
             momentum = 1 / (1 - damping**2 * momentum / 4)
             ranks = step(ranks, momentum)
         ranks = state.advance(ranks)
         if ranks.where(F.abs(F.col("walked") - F.col("previous")) > tolerance * (1 - damping)).isEmpty():
-            scores = nodes.join(ranks, "src")
-            return scores.select(F.col("src").alias("node"), "strength", F.col("walked").alias("centrality"))
+            return nodes.join(ranks, "number").selectExpr("node", "strength", "walked AS centrality")
 
 
 def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -28,14 +28,22 @@ def max_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _task_count(rows: DataFrame) -> int:
+    by_size = min(-(-estimated_bytes(rows) // BYTES_PER_TASK), max_tasks(rows.sparkSession))
+    return max(by_size, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by the keys over all cores, ahead of a step whose work is far greater than its input.
 
     Adaptive execution sizes partitions by their bytes and would leave such a step to a few tasks.
     """
-    spark = rows.sparkSession
-    by_size = min(-(-estimated_bytes(rows) // BYTES_PER_TASK), max_tasks(spark))
-    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_task_count(rows), *keys)
+
+
+def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort over all cores ahead of a partitioned write: a large folder is shared out, a small one gets one file."""
+    return rows.repartitionByRange(_task_count(rows), *order).sortWithinPartitions(*order)
 
 
 def widen(rows: DataFrame) -> DataFrame:
@@ -45,6 +53,12 @@ def widen(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
+def row_salt(rows: DataFrame, n_salts: Column) -> Column:
+    """A salt that a row gets again when its task is repeated. Sums and lists are left out: their order may vary."""
+    stable = [name for name, kind in rows.dtypes if not kind.startswith(("double", "float", "array", "map"))]
+    return F.pmod(F.hash(*stable), n_salts)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int | None = None
 ) -> DataFrame:
@@ -58,7 +72,7 @@ def lookup(
 
     hot = F.broadcast(_hot_keys(rows, on, rows_per_salt or ROWS_PER_SALT))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    salted_rows = _join(rows, hot, on, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), n_salts))
+    salted_rows = _join(rows, hot, on, "left").withColumn("salt", row_salt(rows, n_salts))
     salted_table = _join(table, hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join(salted_rows.drop("n_salts"), salted_table.drop("n_salts"), [*on, "salt"], how).drop("salt")
 

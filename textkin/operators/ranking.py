@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textkin.operators.joins import max_tasks
+from textkin.operators.joins import max_tasks, row_salt
 from textkin.sources.scratch import materialize
 
 # The low bits of a monotonically increasing id, which count the rows of a partition.
@@ -20,7 +20,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     is done here by salting.
     """
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(max_tasks(rows.sparkSession))))
+        salted = rows.withColumn("salt", row_salt(rows, F.lit(max_tasks(rows.sparkSession))))
         rows = _first_rows(salted, [*by, "salt"], order, k, rank).drop("salt", rank)
     return _first_rows(rows, by, order, k, rank)
 

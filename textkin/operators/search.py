@@ -12,6 +12,7 @@ Inputs are distinct vectors (``CopyGroups.originals``). In a result, the structs
 the two sides except ``terms`` and ``weights``.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from textkin.operators.ranking import top_k
 from textkin.operators.tfidf import postings
 from textkin.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DIRECT_BLOCKS = 32
 MAX_BLOCK_POSTINGS = 2_000_000
 MIN_BLOCK_POSTINGS = 40_000
@@ -48,14 +51,12 @@ def find_pairs(
     ``shared_terms`` adds ``n_shared`` and the ``last_term_id`` that both hold. ``blocks`` sets the least number of
     tasks and never changes the result.
     """
-    checked_threshold(threshold)
-    return _Search(threshold, prune, shared_terms, self_join=True).run(vectors, vectors, blocks)
+    return _Search(checked_threshold(threshold), prune, shared_terms, self_join=True).run(vectors, vectors, blocks)
 
 
 def find_matches(probes: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     """Each probe ``a`` and corpus vector ``b`` whose ``similarity`` reaches the threshold."""
-    checked_threshold(threshold)
-    return _Search(threshold).run(probes, corpus)
+    return _Search(checked_threshold(threshold)).run(probes, corpus)
 
 
 def find_nearest(probes: DataFrame, corpus: DataFrame, k: int, threshold: float = 0.0) -> DataFrame:
@@ -91,12 +92,15 @@ class _Search:
 
     def run(self, probes: DataFrame, corpus: DataFrame, blocks: int | None = None) -> DataFrame:
         n_blocks = count_blocks(corpus, blocks)
+        log.info("searching %d blocks at threshold %s", n_blocks, self.threshold)
         home = f"pmod(hash(vector_key), {n_blocks}) AS home"
 
         if n_blocks <= DIRECT_BLOCKS:
             visits = probes.selectExpr("*", home, f"explode(sequence(0, {n_blocks - 1})) AS block")
             visits = visits.where(self._may_visit)
         else:
+            corpus = materialize(corpus)
+            probes = corpus if self.self_join else materialize(probes)
             visits = probes.join(self._route(probes.selectExpr("*", home), corpus.selectExpr("*", home)), "vector_key")
 
         residents = corpus.selectExpr(home, f"{side_of(corpus)} AS b", "terms", "weights")
@@ -119,8 +123,7 @@ class _Search:
         A block stands in for its vectors with each term's greatest weight and reach, which bounds a probe's score
         with any of them.
         """
-        corpus = materialize(corpus)
-        probes = self._with_floor(corpus if self.self_join else materialize(probes), corpus)
+        probes = self._with_floor(probes, corpus)
         least_slack, slack = self.threshold * self.slack_share, F.col("floor") * self.slack_share
         maxima = (
             _reaching_postings(corpus, least_slack, "home")
@@ -157,8 +160,9 @@ class _Search:
         self_join, shared_terms = self.self_join, self.shared_terms
 
         def pairs(index: BlockIndex, residents: pa.Array, probes: pa.RecordBatch, first_row: int | None):
+            """``first_row`` is the probes' place in the block if they are its own rows, which pair with later ones."""
             comparison = Comparison(index, SparseRows(probes["terms"], probes["weights"]))
-            for found in comparison.matches(threshold, slack, best):
+            for found in comparison.matches(threshold, slack, best, shared_terms):
                 if first_row is not None:
                     found = found.take(first_row + found.probe_rows < found.block_rows)
                 columns = {
@@ -167,9 +171,7 @@ class _Search:
                     "similarity": found.scores,
                 }
                 if shared_terms:
-                    pair, terms, _ = comparison.shared_terms(found)
-                    n_shared = np.bincount(pair, minlength=len(found.scores))
-                    columns |= {"n_shared": n_shared, "last_term_id": terms[np.cumsum(n_shared) - 1]}
+                    columns |= {"n_shared": found.n_shared, "last_term_id": found.last_terms}
                 yield pa.record_batch(columns)
 
         def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

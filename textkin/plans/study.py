@@ -163,10 +163,12 @@ class Study:
             columns.append("max_common_term")
         else:
             pairs = similar_documents(vectors, lowest, SAMPLE_KEY, prune=False)
+        scored = time.time()
+
         kept = reaches("similarity", "threshold") & (~F.col("heuristic") | similar_length("length_a", "length_b"))
-        with cached(lookup(pairs, numbered, SAMPLE_KEY).where(kept).select(split.PART, *columns)) as found:
+        found = lookup(pairs, numbered, SAMPLE_KEY).where(kept).select(split.PART, *columns)
+        with cached(found):
             counts = dict(found.groupBy(split.PART).count().collect())
-            scored = time.time()
             write_results(found, split)
         finished = time.time()
 

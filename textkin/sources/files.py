@@ -68,8 +68,7 @@ class Location:
         """The visible sub-folders, by name; none if this folder is missing."""
         if not self.exists():
             return []
-        statuses = self._fs.listStatus(self._path)
-        names = (statuses[i].getPath().getName() for i in range(len(statuses)) if statuses[i].isDirectory())
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path) if status.isDirectory())
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def make_folder(self) -> None:

@@ -38,12 +38,14 @@ def parse_object(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def read_numbered_lines(file: Location) -> DataFrame:
-    """``line_id`` (from 1) and ``line`` of a text file, read in parallel; a first pass counts each split's lines."""
+    """``line_id`` (from 1) and ``line`` of a text file, read in parallel and numbered by its splits' sizes."""
     lines = file.spark.read.text(file.literal).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_id"),
     )
+    # Stored, because a second scan may split the file differently once executors have come or gone.
+    lines = materialize(lines)
     splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("read_id").alias("last_id"))
     ends = materialize(running_totals(splits, ["split"], ["n_lines"]))
     line_id = F.col("n_lines") - (F.col("last_id") - F.col("read_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textkin.operators.joins import spread_in_order
 from textkin.sources.files import Location, folder_name, folder_value
 from textkin.sources.store import SplitWrite, StoredTable, Version
 
@@ -45,7 +46,7 @@ class Setting:
 
 def write_results(pairs: DataFrame, split: SplitWrite) -> None:
     """Write the pairs of many results at once, each result sorted over all its files."""
-    ordered = pairs.orderBy(split.PART, F.desc("similarity"), "doc_id_a", "doc_id_b")
+    ordered = spread_in_order(pairs, split.PART, F.desc("similarity"), "doc_id_a", "doc_id_b")
     ordered.write.options(**_CSV).partitionBy(split.PART).csv(split.draft.path)
 
 

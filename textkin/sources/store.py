@@ -5,6 +5,7 @@ in place, so readers see the last complete version whatever happens to the write
 """
 
 import json
+import logging
 import re
 import time
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from textkin.sources.files import Location, TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _FILE_SYSTEM_THREADS = 8
 
@@ -107,6 +110,7 @@ class StoredTable:
 def _commit(folder: Location, rows: DataFrame, **facts: object) -> Version:
     facts = {"finished_at": time.time(), **facts, "schema": rows.schema.jsonValue()}
     (folder / _MANIFEST).write_text(json.dumps(facts))
+    log.info("stored %s", folder)
     return Version(folder, facts)
 
 

@@ -1,9 +1,11 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from textkin.operators.joins import BYTES_PER_TASK
 from textkin.sources.files import Location
 from textkin.sources.store import StoredTable
 from textkin.sources.tables import SCHEMAS, Tables
@@ -22,7 +24,8 @@ def arrivals(tables: Tables, name: str, folder: Location, batches: int = BATCHES
         pieces, made_from = StoredTable(folder / "arrivals"), tables.fingerprint(name)
         if any(version.facts["fingerprint"] != made_from for version in pieces.versions()):
             raise ValueError(f"{source} has changed since the stream in {folder} read it; stream a folder instead")
-        source = pieces.stage(made_from, lambda: tables[name].repartition(batches)).folder
+        n_pieces = batches * math.ceil(source.size_and_time()[0] / batches / BYTES_PER_TASK)
+        source = pieces.stage(made_from, lambda: tables[name].repartition(n_pieces)).folder
     n_files = len(tables.spark.read.schema(SCHEMAS[name]).parquet(source.literal).inputFiles())
     reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, n_files // batches))
     return reader.parquet(source.literal)

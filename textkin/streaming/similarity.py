@@ -23,14 +23,16 @@ class CorpusMatcher:
     def __init__(self, vectors: DataFrame, threshold: float):
         groups = CopyGroups(vectors)
         # If a group's first document is the version's own, the second is the best match.
-        seconds = groups.first_members(2).groupBy("vector_key").agg(F.max("doc_id").alias("second_id"))
-        self._corpus = materialize(groups.originals.drop("salts").join(seconds, "vector_key"))
+        leaders = groups.first_members(2).groupBy("vector_key")
+        seconds = materialize(leaders.agg(F.nullif(F.max("doc_id"), F.min("doc_id")).alias("second_id")).dropna())
+        self._corpus = lookup(groups.originals, seconds, ["vector_key"], "left")
         self._own_keys = vectors.select("doc_id", F.col("vector_key").alias("own_key"))
         self._threshold = threshold
 
     def alerts(self, versions: DataFrame) -> DataFrame:
         """The number of matches and the best match of each ``update_id`` in a vector table that has any."""
-        matches = find_matches(CopyGroups(versions).originals, self._corpus, self._threshold)
+        probes = CopyGroups(versions.withColumn("doc_id", F.col("update_id"))).originals
+        matches = find_matches(probes, self._corpus, self._threshold)
         matches = materialize(matches.select("a.vector_key", "b", "similarity"))
         rows = lookup(versions.select("update_id", "doc_id", "vector_key"), self._own_keys, ["doc_id"], "left")
         rows = lookup(rows, matches, ["vector_key"])
@@ -70,23 +72,23 @@ def stream_similarity_alerts(
 def recent_pairs(vectors: DataFrame, threshold: float, window: timedelta) -> DataFrame:
     """The similar pairs with a document that ``is_new``, among vectors whose ``seconds`` lie within the window.
 
-    Time is cut into periods as long as the window, and each period gets term ids of its own. A new document is
-    looked for in its own period and the two beside it, so the search never compares documents that lie far apart.
+    Time is cut into periods of a few windows, and each period gets term ids of its own. A new document is looked for
+    in the one or two periods that its window touches, so the search never compares documents that lie far apart.
     """
 
     def in_period(groups: CopyGroups) -> DataFrame:
         return groups.originals.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term, "period")))
 
-    period = F.floor(F.col("seconds") / int(window.total_seconds())).cast("long")
-    new = vectors.where("is_new").withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-    near = lookup(vectors.withColumn("period", period), new.select("period").distinct(), ["period"], "semi")
+    limit = int(window.total_seconds())
+    own, first, last = (F.floor((F.col("seconds") + shift) / (4 * limit)).cast("long") for shift in (0, -limit, limit))
+    new = vectors.where("is_new").withColumn("period", F.explode(F.sequence(first, last)))
+    near = lookup(vectors.withColumn("period", own), materialize(new.select("period").distinct()), ["period"], "semi")
     new, near = CopyGroups(new, ["period"]), CopyGroups(near, ["period"])
 
     matches = find_matches(in_period(new), in_period(near), threshold)
     pairs = each_pair_once(list_documents(matches, new, near, ["seconds", "is_new"]), "is_new_b")
     gap = F.abs(F.col("seconds_a") - F.col("seconds_b"))
-    close = pairs.where(gap <= int(window.total_seconds()))
-    return close.select(*PAIR_COLUMNS, F.floor(gap).cast("long").alias("gap_seconds"))
+    return pairs.where(gap <= limit).select(*PAIR_COLUMNS, F.floor(gap).cast("long").alias("gap_seconds"))
 
 
 def stream_recent_pairs(
