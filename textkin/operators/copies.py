@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import digest
-from textkin.operators.joins import lookup, max_tasks
+from textkin.operators.joins import lookup
 from textkin.operators.ranking import top_k
 from textkin.operators.search import side_of
 from textkin.sources.scratch import materialize
@@ -83,7 +83,7 @@ def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, car
         salts = f"explode(sequence(0L, {_n_salts(f'{side}.copies')} - 1)) AS salt_{side}"
         tiles = tiles.selectExpr("*", f"{side}.vector_key AS key_{side}", salts)
         tiles = tiles.join(groups.portions(side, columns), [f"key_{side}", f"salt_{side}"], "left")
-    tiles = tiles.repartition(max_tasks(pairs.sparkSession), "key_a", "salt_a", "key_b", "salt_b")
+    tiles = tiles.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "key_a", "salt_a", "key_b", "salt_b")
     for side in "ab":
         alone = F.array(F.struct(*[f"{side}.{name}" for name in columns]))
         members = F.inline(F.coalesce(f"members_{side}", alone))

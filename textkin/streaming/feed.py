@@ -32,12 +32,24 @@ def arrivals(tables: Tables, name: str, folder: Location, batches: int = BATCHES
 
 
 def catch_up(
-    stream: DataFrame, folder: Location, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    folder: Location,
+    on_batch: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_stores: int | None = None,
 ) -> None:
     """Pass on every batch that has not been processed, keeping the stream's progress under ``folder``.
 
     After a stop, the batch that was under way comes again with the same number and rows. ``MergedTable.merge`` skips
     a number that it has, which makes each batch count exactly once.
     """
+    spark, partitions = stream.sparkSession, "spark.sql.shuffle.partitions"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "progress").path)
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    # A query copies the settings as it starts, and has no other way to be told how many state stores to keep.
+    usual = spark.conf.get(partitions)
+    spark.conf.set(partitions, state_stores or usual)
+    try:
+        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(partitions, usual)
+    query.awaitTermination()

@@ -117,5 +117,5 @@ def stream_run_monitor(spark: SparkSession, data: Data, output: str | None = Non
         changed = materialize(changed)
         daily.merge(batch, lambda: changed)
 
-    catch_up(figures, folder, update, mode="update")
+    catch_up(figures, folder, update, mode="update", state_stores=spark.sparkContext.defaultParallelism)
     return daily.read()
