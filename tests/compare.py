@@ -49,3 +49,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data: str, may_be_empty: boo
     assert rows or may_be_empty, "the input gives this job nothing to do"
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_same_rows(actual, rows)
+
+
+def manifests(folder: Path | str) -> set[str]:
+    """The complete table versions below an output folder."""
+    return {str(file.parent.relative_to(folder)) for file in Path(folder).rglob("_manifest.json")}

@@ -12,6 +12,7 @@ from textkin.session import build_session
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -20,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("textkin-tests", "local[3]", **settings)
+    session = build_session("textkin-tests", "local[8]", **settings)
     yield session
     session.stop()
 

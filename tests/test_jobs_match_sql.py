@@ -1,35 +1,21 @@
 """Every job that SQL can state gives the rows of its SQL."""
 
-import inspect
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from tests.compare import assert_matches_sql
-from textkin.cli import jobs
-
-JOBS = jobs()
-STATED = {
-    name: sql
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql") and (sql := vars(import_module(f"{job.__module__}_sql")).get(name.upper()))
-}
-# These report on what their output folder already holds.
-START_FROM_NOTHING = ("run_log_merge", "resumable_sweep")
+from tests.job_runs import JOBS, STATED, run_selected
 
 
-def run(spark, name: str, data: str, output: str):
-    job = JOBS[name]
-    shares_output = "output" in inspect.signature(job).parameters and name not in START_FROM_NOTHING
-    return job(spark, data, output) if shares_output else job(spark, data)
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data, tmp_path_factory):
+    return run_selected(request, spark, odd_data, tmp_path_factory.mktemp("odd_results"))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_data, odd_output, name):
-    assert_matches_sql(run(spark, name, odd_data, odd_output), STATED[name], odd_data, may_be_empty=False)
+def test_on_odd_rows(odd_results, odd_data, name):
+    assert_matches_sql(odd_results[name].result(), STATED[name], odd_data, may_be_empty=False)
 
 
 @pytest.mark.parametrize("name", ["threshold_sweep", "plain_text_similar_pairs", "query_search", "candidate_pairs"])
 def test_on_typical_rows(spark, typical_data, typical_output, name):
-    assert_matches_sql(run(spark, name, typical_data, typical_output), STATED[name], typical_data, may_be_empty=False)
+    assert_matches_sql(JOBS[name](spark, typical_data, typical_output), STATED[name], typical_data, may_be_empty=False)

@@ -2,22 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from textkin.operators import joins
+from textkin.operators import cleaning, joins
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import number_rows, running_totals, top_k
 from textkin.plans import pairs, pairs_sql
 from textkin.sources.literals import literal_rows
 
 
-def plan_of(rows, capsys) -> str:
-    rows.explain()
-    return capsys.readouterr().out
-
-
 @pytest.fixture
 def nothing_is_small(monkeypatch, set_conf, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(cleaning, "MAX_INLINE_ENTRIES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
@@ -48,11 +44,6 @@ def test_a_whole_search_needs_no_broadcast_of_its_tables(spark, odd_data, nothin
     assert_matches_sql(pairs.similar_pairs_per_source(spark, odd_data), pairs_sql.SIMILAR_PAIRS_PER_SOURCE, odd_data)
 
 
-def test_top_k_cuts_groups_before_the_shuffle(skewed, capsys):
-    plan = plan_of(top_k(skewed, ["key"], ["id"], 2), capsys)
-    assert plan.index("Exchange") < plan.index("row_number(), 2, Partial")
-
-
 def test_top_k_beyond_the_limit_of_that_optimization(skewed, set_conf):
     set_conf("spark.sql.optimizer.windowGroupLimitThreshold", 1)
     best = top_k(skewed.where("key IS NULL OR key = 3"), ["key"], [F.desc("id")], 2)

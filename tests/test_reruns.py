@@ -5,9 +5,8 @@ from itertools import islice
 import pytest
 
 from tests.brute_force import dense_corpus
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, manifests
 from tests.inputs import subject_corpus, write_table
-from tests.test_study import manifests
 from textkin.cli import main
 from textkin.plans import pairs, run_reports, run_reports_sql, updates, updates_sql
 from textkin.plans.corpus_fit import fit_corpus

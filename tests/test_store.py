@@ -50,12 +50,12 @@ def test_partition_values_come_back_exactly(spark, folder):
 
 
 def test_batches_count_once_before_and_after_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(MergedTable, "MAX_BATCHES", 2)
+    monkeypatch.setattr(MergedTable, "FAN_IN", 2)
     table = MergedTable(folder, lambda rows: rows.agg(F.sum("id").alias("id")))
-    for batch in (1, 1, 2, 3, 3, 4):
+    for batch in (1, 1, 2, 3, 3, 4, 4, 5):
         table.merge(batch, lambda: spark.range(batch, batch + 1))
-    assert_same_rows(table.read(), [(10,)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"v00003", "v00004"}
+    assert_same_rows(table.read(), [(15,)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"v00004", "v00005"}
 
 
 @pytest.mark.parametrize("value", ODD_NAMES)

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.inputs import odd_tables, write_table, write_tables
-from tests.test_jobs_match_sql import JOBS, STATED
+from tests.job_runs import JOBS, STATED
 from textkin.sources.store import MergedTable
 from textkin.streaming.tables import stream_clean_text_upsert, stream_run_monitor
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, manifests
 from tests.inputs import subject_corpus, write_tables
 from textkin.cli import main
 from textkin.operators.sampling import draw_samples
@@ -19,10 +19,6 @@ from textkin.sources.run_log import RunLog
 from textkin.sources.store import SplitWrite, StoredTable
 
 
-def manifests(folder: Path | str) -> set[str]:
-    return {str(file.parent.relative_to(folder)) for file in Path(folder).rglob("_manifest.json")}
-
-
 def test_samples_are_the_two_ends_of_one_order_and_a_seeded_draw(spark):
     lengths = {"a": 70, "b": 60, "c": 60, "d": 60, "e": 50, "f": 49}
     documents = literal_rows(spark, [(key, "w " * n) for key, n in lengths.items()], "doc_id string, text string")

@@ -8,7 +8,8 @@ from tests.compare import assert_same_rows
 from tests.inputs import LEMMAS, STOPWORDS, write_tables
 from textkin.functions.scores import checked_thresholds, reaches, similar_length
 from textkin.functions.text import is_eligible, tokenize, word_count
-from textkin.operators.cleaning import build_lexicon, clean
+from textkin.operators import cleaning
+from textkin.operators.cleaning import Lexicon, clean
 from textkin.plans.weights import tfidf_vectors
 from textkin.sources.literals import literal_rows
 from textkin.sources.tables import SCHEMAS
@@ -35,10 +36,12 @@ def test_tokens(spark):
     assert evaluate(spark, tokenize("text"), texts) == expected
 
 
-def test_a_stop_word_is_dropped_first_and_a_lemma_is_final(spark):
+@pytest.mark.parametrize("inline_entries", [100, 2], ids=["inlined", "joined"])
+def test_a_stop_word_is_dropped_first_and_a_lemma_is_final(spark, monkeypatch, inline_entries):
+    monkeypatch.setattr(cleaning, "MAX_INLINE_ENTRIES", inline_entries)
     lists = [literal_rows(spark, rows, SCHEMAS[name]) for name, rows in (("stopwords", STOPWORDS), ("lemmas", LEMMAS))]
     documents = literal_rows(spark, zip("abc", ["was Axes axe ofs of w1", "the", None]), "id string, text string")
-    assert_same_rows(clean(documents, build_lexicon(*lists)), [("a", ["axe", "ax", "of", "w1"]), ("b", []), ("c", [])])
+    assert_same_rows(clean(documents, Lexicon(*lists)), [("a", ["axe", "ax", "of", "w1"]), ("b", []), ("c", [])])
 
 
 def test_weights_worked_out_by_hand(spark, tmp_path):

@@ -4,66 +4,70 @@ Documents are DataFrames with ``text`` and, optionally, ``title``. All their oth
 document and are carried through.
 """
 
+import json
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.text import full_text, tokenize
-from textkin.operators.joins import lookup, spread
-
-
-def build_lexicon(stopwords: DataFrame, lemmas: DataFrame | None = None, lang: str = "english") -> DataFrame:
-    """One row per listed ``token``, with its ``replacement``: null for a stop word, else its shortest lemma."""
-    dropped = stopwords.where(F.col("lang") == lang).select("term", F.lit(None).cast("string").alias("lemma"))
-    # Null sorts first, so a stop word is dropped even if it has a lemma.
-    choice = F.min(F.struct(F.length("lemma"), "lemma"))["lemma"]
-    entries = dropped if lemmas is None else dropped.unionByName(lemmas.select("term", "lemma"))
-    return entries.groupBy(F.col("term").alias("token")).agg(choice.alias("replacement"))
-
-
-def apply_lexicon(tokens: DataFrame, lexicon: DataFrame | None) -> DataFrame:
-    """Add the ``term`` that each ``token`` stands for, null for a stop word. Without a lexicon, tokens are terms."""
-    if lexicon is None:
-        return tokens.withColumn("term", F.col("token"))
-    joined = lookup(tokens, lexicon.withColumn("listed", F.lit(True)), ["token"], "left")
-    term = F.when(F.col("listed"), F.col("replacement")).otherwise(F.col("token"))
-    return joined.select(*tokens.columns, term.alias("term"))
-
-
-def document_keys(documents: DataFrame) -> list[str]:
-    """The columns that identify a document."""
-    return [name for name in documents.columns if name not in ("title", "text")]
-
-
-def document_tokens(documents: DataFrame) -> Column:
-    """The array of a document's tokens, the title's first."""
-    return tokenize(full_text() if "title" in documents.columns else F.coalesce("text", F.lit("")))
-
-
-def term_occurrences(documents: DataFrame, lexicon: DataFrame | None) -> DataFrame:
-    """One row per token, with its ``position`` and ``term``, partitioned by document.
-
-    Every document has a row whose term is null, so that those without terms are still there to be counted.
-    """
-    keys = document_keys(documents)
-    tokens = F.array_append(document_tokens(documents), F.lit(None).cast("string"))
-    exploded = spread(documents, *keys).select(*keys, F.posexplode(tokens).alias("position", "token"))
-    return apply_lexicon(exploded, lexicon).drop("token")
-
-
-def clean(documents: DataFrame, lexicon: DataFrame | None) -> DataFrame:
-    """One row per document, with the array ``cleaned`` of its terms in order."""
-    placed = F.when(F.col("term").isNotNull(), F.struct("position", "term"))
-    grouped = term_occurrences(documents, lexicon).groupBy(*document_keys(documents))
-    return grouped.agg(F.sort_array(F.collect_list(placed))["term"].alias("cleaned"))
-
-
-def cleaned_occurrences(cleaned: DataFrame) -> DataFrame:
-    """What ``term_occurrences`` gives, from the stored result of ``clean``."""
-    keys = cleaned.drop("cleaned").columns
-    terms = F.array_append("cleaned", F.lit(None).cast("string"))
-    return spread(cleaned, *keys).select(*keys, F.posexplode(terms).alias("position", "term"))
-
-
-def as_text(terms: Column | str = "cleaned") -> list[Column]:
-    """An array of terms as the columns ``tokens``, joined by spaces, and ``n_tokens``."""
-    return [F.array_join(terms, " ").alias("tokens"), F.size(terms).cast("long").alias("n_tokens")]
+from textkin.operators.joins import lookup, widen
+
+# Word lists up to this size travel with the plan, and cleaning needs neither a join nor a shuffle.
+MAX_INLINE_ENTRIES = 50_000
+
+
+class Lexicon:
+    """What becomes of each listed token. ``entries`` gives its ``replacement``: no term, or its shortest lemma."""
+
+    def __init__(self, stopwords: DataFrame, lemmas: DataFrame | None = None, lang: str = "english"):
+        listed = stopwords.where(F.col("lang") == lang).selectExpr("term", "string(NULL) AS lemma")
+        if lemmas is not None:
+            listed = listed.union(lemmas.select("term", "lemma"))
+        # Null sorts first, so a stop word is dropped even if it has a lemma.
+        replacement = F.expr("array_compact(array(min(struct(length(lemma), lemma)).lemma)) AS replacement")
+        self.entries = listed.groupBy(F.col("term").alias("token")).agg(replacement)
+
+    @cached_property
+    def _buckets(self) -> list[dict] | None:
+        """The entries as a hash table, if they are few. Spark would search one large map from end to end."""
+        rows = self.entries.select("*", F.hash("token")).take(MAX_INLINE_ENTRIES + 1)
+        if len(rows) > MAX_INLINE_ENTRIES:
+            return None
+        buckets = [{} for _ in range(len(rows) + 1)]
+        for token, replacement, hashed in rows:
+            buckets[hashed % len(buckets)][token] = replacement
+        return buckets
+
+    def with_terms(self, tokens: DataFrame) -> DataFrame:
+        """Add the ``term`` that each row's ``token`` stands for, null for a stop word."""
+        joined = lookup(tokens, self.entries, ["token"], "left")
+        return joined.selectExpr(*tokens.columns, "get(nvl(replacement, array(token)), 0) AS term")
+
+    def replace_in(self, documents: DataFrame, tokens: str) -> DataFrame:
+        """Turn a column of token arrays into arrays of terms, keeping order and repeats."""
+        if self._buckets is None:
+            keys = documents.drop(tokens).columns
+            terms = self.with_terms(documents.select(*keys, F.posexplode_outer(tokens).alias("place", "token")))
+            placed = F.when(F.col("term").isNotNull(), F.struct("place", "term"))
+            return terms.groupBy(*keys).agg(F.sort_array(F.collect_list(placed))["term"].alias(tokens))
+
+        buckets = F.from_json(F.lit(json.dumps(self._buckets, sort_keys=True)), "array<map<string, array<string>>>")
+
+        def replacement(token: Column) -> Column:
+            return F.coalesce(buckets[F.pmod(F.hash(token), F.lit(len(self._buckets)))][token], F.array(token))
+
+        return documents.withColumn(tokens, F.flatten(F.transform(tokens, replacement)))
+
+
+def clean(documents: DataFrame, lexicon: Lexicon | None) -> DataFrame:
+    """One row per document, with the array ``cleaned`` of its terms in order. Without a lexicon, tokens are terms."""
+    keys = [name for name in documents.columns if name not in ("title", "text")]
+    text = full_text() if "title" in documents.columns else F.coalesce("text", F.lit(""))
+    tokens = widen(documents, *keys).select(*keys, tokenize(text).alias("cleaned"))
+    return lexicon.replace_in(tokens, "cleaned") if lexicon else tokens
+
+
+def as_text() -> list[Column]:
+    """The array ``cleaned`` as the columns ``tokens``, joined by spaces, and ``n_tokens``."""
+    return [F.array_join("cleaned", " ").alias("tokens"), F.size("cleaned").cast("long").alias("n_tokens")]

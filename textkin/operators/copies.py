@@ -48,9 +48,10 @@ class CopyGroups:
         scores = "1D AS similarity", "n_terms AS n_shared", "array_max(terms) AS last_term_id"
         return self.originals.where("copies > 1").selectExpr(*sides, *scores)
 
-    def first_members(self, k: int) -> DataFrame:
-        """``vector_key`` and ``doc_id`` of each group's ``k`` smallest ids: all that a top-k result can need."""
-        return top_k(self.members.select("vector_key", "doc_id"), ["vector_key"], ["doc_id"], k).drop("rank")
+    def first_copies(self, k: int) -> DataFrame:
+        """``vector_key`` and ``doc_id`` of each repeated group's ``k`` smallest ids: all that a top-k list needs."""
+        repeated = self._counted.where("copies > 1").select("vector_key", "doc_id")
+        return top_k(repeated, ["vector_key"], ["doc_id"], k).drop("rank")
 
     def portions(self, side: str, columns: Sequence[str]) -> DataFrame:
         """The ``members_<side>`` of each repeated group and salt: a list of bounded length."""
@@ -69,23 +70,26 @@ def same_group() -> Column:
 
 
 def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, carry: Sequence[str] = ()) -> DataFrame:
-    """Turn pairs of groups into pairs of their members, adding ``doc_id`` and ``carry`` with ``_a`` and ``_b``.
+    """Turn pairs of groups into pairs of their members.
 
-    Most pairs are of two single documents, and need no join. The others are cut into tiles of one portion of each
-    group, and the tiles are dealt out over the tasks before they are multiplied out.
+    The structs ``a`` and ``b`` give way to the group's ``key`` and the member's ``doc_id`` and ``carry`` columns, each
+    with the side's suffix. Most pairs are of two single documents, and need no join. The others are cut into tiles of
+    one portion of each group, and the tiles are dealt out over the tasks before they are multiplied out.
     """
-    pairs, columns = materialize(pairs), ("doc_id", *carry)
-    own_columns = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in columns]
-    single = pairs.where("a.copies = 1 AND b.copies = 1").selectExpr("*", *own_columns)
+    columns = ("doc_id", *carry)
+    fields = {"vector_key": "key", "copies": "copies"} | {name: name for name in columns}
+    flat = [f"{side}.{field} AS {name}_{side}" for side in "ab" for field, name in fields.items()]
+    pairs = materialize(pairs.selectExpr(*pairs.drop("a", "b").columns, *flat))
 
-    tiles = pairs.where("a.copies > 1 OR b.copies > 1")
+    tiles = pairs.where("copies_a > 1 OR copies_b > 1")
     for side, groups in (("a", side_a), ("b", side_b)):
-        salts = f"explode(sequence(0L, {_n_salts(f'{side}.copies')} - 1)) AS salt_{side}"
-        tiles = tiles.selectExpr("*", f"{side}.vector_key AS key_{side}", salts)
+        tiles = tiles.selectExpr("*", f"explode(sequence(0L, {_n_salts(f'copies_{side}')} - 1)) AS salt_{side}")
         tiles = tiles.join(groups.portions(side, columns), [f"key_{side}", f"salt_{side}"], "left")
     tiles = tiles.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "key_a", "salt_a", "key_b", "salt_b")
     for side in "ab":
-        alone = F.array(F.struct(*[f"{side}.{name}" for name in columns]))
-        members = F.inline(F.coalesce(f"members_{side}", alone))
-        tiles = tiles.select("*", members.alias(*[f"{name}_{side}" for name in columns]))
-    return single.union(tiles.select(single.columns))
+        own = [f"{name}_{side}" for name in columns]
+        alone = ", ".join(f"{name}_{side} AS {name}" for name in columns)
+        members = F.inline(F.expr(f"if(copies_{side} = 1, array(struct({alone})), members_{side})"))
+        tiles = tiles.select(*tiles.drop(*own).columns, members.alias(*own))
+    single = pairs.where("copies_a = 1 AND copies_b = 1")
+    return single.union(tiles.select(single.columns)).drop("copies_a", "copies_b")

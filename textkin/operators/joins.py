@@ -12,7 +12,7 @@ BROADCAST_BYTES = 24 << 20
 BYTES_PER_TASK = 16 << 20
 ROWS_PER_SALT = 200_000
 
-_MIN_BYTES_PER_TASK = 256 << 10
+_MIN_BYTES_PER_TASK = 128 << 10
 _MIN_SPLIT_BYTES = 4 << 20
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_SALT = 20
@@ -46,11 +46,11 @@ def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(_task_count(rows), *order).sortWithinPartitions(*order)
 
 
-def widen(rows: DataFrame) -> DataFrame:
+def widen(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal an input that is too small to be read by every core out over them; a larger one is not shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
 def row_salt(rows: DataFrame, n_salts: Column) -> Column:

@@ -27,12 +27,12 @@ def group_pairs(groups: CopyGroups, threshold: float, **search: object) -> DataF
 def document_pairs(pairs: DataFrame, groups: CopyGroups) -> DataFrame:
     """The pairs of documents behind ``group_pairs``, with ``doc_id_a < doc_id_b`` and both vector lengths."""
     in_order = {
-        "length_a": F.expr("if(doc_id_a < doc_id_b, a.vector_length, b.vector_length)"),
-        "length_b": F.expr("if(doc_id_a < doc_id_b, b.vector_length, a.vector_length)"),
+        "length_a": F.expr("if(doc_id_a < doc_id_b, vector_length_a, vector_length_b)"),
+        "length_b": F.expr("if(doc_id_a < doc_id_b, vector_length_b, vector_length_a)"),
         **ids_in_order(),
     }
-    listed = list_documents(pairs, groups, groups).where("doc_id_a < doc_id_b OR a.vector_key != b.vector_key")
-    return listed.withColumns(in_order).drop("a", "b", "n_pairs")
+    listed = list_documents(pairs, groups, groups, ["vector_length"]).where("doc_id_a < doc_id_b OR key_a != key_b")
+    return listed.withColumns(in_order).drop("key_a", "key_b", "vector_length_a", "vector_length_b", "n_pairs")
 
 
 def ids_in_order() -> dict[str, Column]:

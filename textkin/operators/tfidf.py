@@ -26,14 +26,27 @@ def smooth_idf(df: Column, n_docs: Column | int) -> Column:
     return F.log((1 + n_docs) / (1 + df)) + 1
 
 
-def count_terms(occurrences: DataFrame) -> DataFrame:
-    """``tf`` for each document and term. The row with a null term that every document has is kept."""
-    return occurrences.groupBy(*occurrences.drop("position").columns).agg(F.count("*").alias("tf"))
+def count_terms(cleaned: DataFrame) -> DataFrame:
+    """Replace ``cleaned`` by ``counts``, each ``term`` with its ``tf``: the runs of the row's sorted terms."""
+    keys = cleaned.drop("cleaned").columns
+    run_ends = "filter(sequence(0, size(sorted)), i -> i > 0 AND NOT sorted[i - 1] <=> get(sorted, i))"
+    runs = "transform(ends, (i, run) -> struct(sorted[i - 1] AS term, bigint(i - nvl(get(ends, run - 1), 0)) AS tf))"
+    return (
+        cleaned.selectExpr(*keys, "sort_array(cleaned) AS sorted")
+        .selectExpr("*", f"{run_ends} AS ends")
+        .selectExpr(*keys, f"{runs} AS counts")
+    )
+
+
+def count_rows(counts: DataFrame) -> DataFrame:
+    """A row for each document and term of ``count_terms``, and one with a null term that stands for the document."""
+    marked = "inline(counts || array(struct(string(NULL) AS term, 0L AS tf)))"
+    return counts.selectExpr(*counts.drop("counts").columns, marked)
 
 
 def count_documents(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``df`` for each collection and term. That of the null term is the number of documents."""
-    return counts.groupBy(*by, "term").agg(F.count("*").alias("df"))
+    return count_rows(counts).groupBy(*by, "term").agg(F.count("*").alias("df"))
 
 
 def build_vocabulary(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,8 +66,8 @@ def build_vocabulary(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def weigh(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The vector table for the result of ``count_terms``. Terms that the vocabulary lacks are dropped."""
-    keys = counts.drop("term", "tf").columns
-    known = lookup(counts, vocabulary.select(*by, "term", "term_id", "idf"), [*by, "term"], "left")
+    keys = counts.drop("counts").columns
+    known = lookup(count_rows(counts), vocabulary.select(*by, "term", "term_id", "idf"), [*by, "term"], "left")
     entry = "if(term_id IS NULL, NULL, struct(term_id, tf * idf AS raw))"
     return (
         known.groupBy(*keys)

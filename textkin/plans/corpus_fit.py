@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from textkin.functions.text import is_eligible
-from textkin.operators.cleaning import build_lexicon, clean, cleaned_occurrences, term_occurrences
+from textkin.operators.cleaning import Lexicon, clean
 from textkin.operators.tfidf import build_vocabulary, count_documents, count_terms, weigh
 from textkin.sources.files import Location
 from textkin.sources.scratch import cached, output_folder
@@ -27,8 +27,8 @@ class Fit:
     seconds: float
 
 
-def lexicon(tables: Tables) -> DataFrame:
-    return build_lexicon(tables["stopwords"], tables["lemmas"])
+def lexicon(tables: Tables) -> Lexicon:
+    return Lexicon(tables["stopwords"], tables["lemmas"])
 
 
 def eligible_documents(documents: DataFrame, *carry: str) -> DataFrame:
@@ -36,21 +36,21 @@ def eligible_documents(documents: DataFrame, *carry: str) -> DataFrame:
     return documents.where(is_eligible()).select("doc_id", *carry, "title", "text")
 
 
-def corpus_occurrences(tables: Tables, *carry: str) -> DataFrame:
-    return term_occurrences(eligible_documents(tables["corpus"], *carry), lexicon(tables))
+def cleaned_corpus(tables: Tables, *carry: str) -> DataFrame:
+    return clean(eligible_documents(tables["corpus"], *carry), lexicon(tables))
 
 
-def vectorize(documents: DataFrame, tables: Tables, vocabulary: DataFrame) -> DataFrame:
+def vectorize(documents: DataFrame, words: Lexicon, vocabulary: DataFrame) -> DataFrame:
     """The vector table of further documents under a vocabulary that is already fitted."""
-    return weigh(count_terms(term_occurrences(documents, lexicon(tables))), vocabulary)
+    return weigh(count_terms(clean(documents, words)), vocabulary)
 
 
-def fit_stage(folder: Location, made_from: str, occurrences: Callable[[], DataFrame], by: Sequence[str] = ()) -> Fit:
+def fit_stage(folder: Location, made_from: str, cleaned: Callable[[], DataFrame], by: Sequence[str] = ()) -> Fit:
     """Load ``vocabulary`` and ``vectors`` from the folder, or fit and store what is missing or out of date."""
     vocabulary_table, vector_table = StoredTable(folder / "vocabulary"), StoredTable(folder / "vectors")
     vocabulary, vectors = vocabulary_table.current(made_from), vector_table.current(made_from)
     if not (vocabulary and vectors):
-        with cached(count_terms(occurrences())) as counts:
+        with cached(count_terms(cleaned())) as counts:
             vocabulary = vocabulary_table.stage(made_from, lambda: build_vocabulary(count_documents(counts, by), by))
             vectors = vector_table.stage(made_from, lambda: weigh(counts, vocabulary.read(), by))
     return Fit(vocabulary.read(), vectors.read(), made_from, vocabulary.facts["seconds"] + vectors.facts["seconds"])
@@ -64,14 +64,12 @@ def fit_corpus(spark: SparkSession, data: Data, output: str | None = None, store
     tables, folder = Tables(spark, data), output_folder(spark, output)
     made_from = tables.fingerprint("corpus", *WORD_LISTS)
 
-    def occurrences() -> DataFrame:
+    def cleaned() -> DataFrame:
         if not store_tokens:
-            return corpus_occurrences(tables)
-        documents = eligible_documents(tables["corpus"])
-        tokens = StoredTable(folder / "tokens").stage(made_from, lambda: clean(documents, lexicon(tables)))
-        return cleaned_occurrences(tokens.read())
+            return cleaned_corpus(tables)
+        return StoredTable(folder / "tokens").stage(made_from, lambda: cleaned_corpus(tables)).read()
 
-    return fit_stage(folder / "tfidf", made_from, occurrences)
+    return fit_stage(folder / "tfidf", made_from, cleaned)
 
 
 def fit_vocabulary(spark: SparkSession, data: Data, output: str | None = None, refit: bool = True) -> DataFrame:
@@ -79,7 +77,7 @@ def fit_vocabulary(spark: SparkSession, data: Data, output: str | None = None, r
     tables = Tables(spark, data)
 
     def build() -> DataFrame:
-        return build_vocabulary(count_documents(count_terms(corpus_occurrences(tables))))
+        return build_vocabulary(count_documents(count_terms(cleaned_corpus(tables))))
 
     table = StoredTable(output_folder(spark, output) / "tfidf" / "vocabulary")
     if table.exists() and not refit:

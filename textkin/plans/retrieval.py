@@ -12,7 +12,7 @@ from textkin.operators.neighbours import ranked_lists
 from textkin.operators.pairs import group_pairs, score_pairs
 from textkin.operators.ranking import top_k
 from textkin.operators.search import find_nearest
-from textkin.plans.corpus_fit import Fit, fit_corpus, vectorize
+from textkin.plans.corpus_fit import Fit, fit_corpus, lexicon, vectorize
 from textkin.plans.ingest import judgments
 from textkin.sources.literals import threshold_rows
 from textkin.sources.scratch import materialize
@@ -24,7 +24,7 @@ RESULTS = 10
 def _query_vectors(tables: Tables, fit: Fit) -> DataFrame:
     """The queries as a vector table under the corpus's vocabulary; ``doc_id`` holds the query's id."""
     queries = tables["search_queries"].withColumnRenamed("query_id", "doc_id")
-    return materialize(vectorize(queries, tables, fit.vocabulary))
+    return materialize(vectorize(queries, lexicon(tables), fit.vocabulary))
 
 
 def query_search(spark: SparkSession, data: Data, output: str | None = None, k: int = RESULTS) -> DataFrame:

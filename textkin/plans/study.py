@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import checked_thresholds, reaches, similar_length
-from textkin.operators.cleaning import clean, cleaned_occurrences
-from textkin.operators.joins import lookup
+from textkin.operators.cleaning import clean
+from textkin.operators.joins import lookup, widen
 from textkin.operators.pairs import PAIR_COLUMNS, similar_documents
 from textkin.operators.sampling import SAMPLE_NAMES, draw_samples
 from textkin.operators.tfidf import build_vocabulary, count_documents, count_terms, name_terms, weigh
@@ -98,7 +98,7 @@ class Study:
         return self._stage("tokens", self._cleaned_from, build)
 
     def _counts(self, datasets: list[str]) -> DataFrame:
-        return count_terms(cleaned_occurrences(read_stage(self.tokens, datasets)))
+        return count_terms(widen(read_stage(self.tokens, datasets), *SAMPLE_KEY, "doc_id"))
 
     @cached_property
     def vocabulary(self) -> dict[str, Version]:

@@ -18,7 +18,7 @@ from textkin.models.topics import fit_topics
 from textkin.operators.copies import CopyGroups
 from textkin.operators.joins import lookup
 from textkin.operators.ranking import top_k
-from textkin.plans.corpus_fit import Fit, fit_corpus, vectorize
+from textkin.plans.corpus_fit import Fit, fit_corpus, lexicon, vectorize
 from textkin.plans.updates import new_versions
 from textkin.sources.literals import literal_rows
 from textkin.sources.scratch import materialize, output_folder
@@ -34,7 +34,7 @@ class _Model:
     strengths: list[float]
 
     def project_changes(self, tables: Tables) -> DataFrame:
-        return project(vectorize(new_versions(tables), tables, self.fit.vocabulary), self.terms)
+        return project(vectorize(new_versions(tables), lexicon(tables), self.fit.vocabulary), self.terms)
 
 
 def _stored_model(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.functions.text import MIN_WORDS, char_count, full_text, tokenize, word_count
-from textkin.operators.cleaning import apply_lexicon, as_text, build_lexicon, clean
+from textkin.functions.text import MIN_WORDS, char_count, full_text, word_count
+from textkin.operators.cleaning import Lexicon, as_text, clean
 from textkin.operators.joins import widen
 from textkin.operators.ranking import number_rows, top_k
 from textkin.plans.corpus_fit import lexicon
@@ -60,21 +60,19 @@ def compact_documents(spark: SparkSession, data: Data) -> DataFrame:
     return Tables(spark, data)["corpus"].select("doc_id", full_text().alias("full_text"))
 
 
-def _tokens(tables: Tables) -> DataFrame:
-    texts = widen(tables["corpus"].select("doc_id", "title", "text"))
-    return texts.select("doc_id", tokenize(full_text()).alias("words"))
+def _cleaned(tables: Tables, words: Lexicon | None) -> DataFrame:
+    return clean(tables["corpus"].select("doc_id", "title", "text"), words)
 
 
 def tokenize_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Join title and text, lower-case them and split them into tokens without punctuation."""
-    return _tokens(Tables(spark, data)).select("doc_id", *as_text("words"))
+    return _cleaned(Tables(spark, data), None).select("doc_id", *as_text())
 
 
 def remove_stopwords(spark: SparkSession, data: Data) -> DataFrame:
     """Give each document's tokens without stop words but as they were written, not in their dictionary forms."""
     tables = Tables(spark, data)
-    cleaned = clean(tables["corpus"].select("doc_id", "title", "text"), build_lexicon(tables["stopwords"]))
-    return cleaned.select("doc_id", *as_text())
+    return _cleaned(tables, Lexicon(tables["stopwords"])).select("doc_id", *as_text())
 
 
 def clean_text(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -82,7 +80,7 @@ def clean_text(spark: SparkSession, data: Data, output: str | None = None) -> Da
     tables = Tables(spark, data)
 
     def build() -> DataFrame:
-        return clean(tables["corpus"].select("doc_id", "title", "text"), lexicon(tables)).select("doc_id", *as_text())
+        return _cleaned(tables, lexicon(tables)).select("doc_id", *as_text())
 
     table = StoredTable(output_folder(spark, output) / "clean_text")
     return table.stage(tables.fingerprint("corpus", *WORD_LISTS), build).read()
@@ -92,12 +90,12 @@ def token_cleaning_report(spark: SparkSession, data: Data) -> DataFrame:
     """Show how often each token occurs and whether cleaning drops, replaces or keeps it, for tuning the word lists."""
     tables = Tables(spark, data)
     # A document's distinct tokens are listed after all its tokens, so one pass counts occurrences and documents.
-    listed = F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "token")
-    tokens = _tokens(tables).withColumn("n_words", F.size("words")).select("n_words", listed)
+    listed = F.posexplode(F.concat("cleaned", F.array_distinct("cleaned"))).alias("place", "token")
+    tokens = _cleaned(tables, None).withColumn("n_words", F.size("cleaned")).select("n_words", listed)
     counts = tokens.groupBy("token").agg(
         F.count_if(F.col("place") < F.col("n_words")).alias("occurrences"),
         F.count_if(F.col("place") >= F.col("n_words")).alias("n_docs"),
     )
     outcome = F.when(F.col("term").isNull(), "stopword").when(F.col("term") != F.col("token"), "lemmatized")
-    cleaned = apply_lexicon(counts, lexicon(tables))
+    cleaned = lexicon(tables).with_terms(counts)
     return cleaned.select(*counts.columns, outcome.otherwise("kept").alias("outcome"), "term")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from textkin.functions.scores import rounded
 from textkin.operators.ranking import number_rows
-from textkin.operators.tfidf import count_terms, leading_terms, name_terms, postings
-from textkin.plans.corpus_fit import corpus_occurrences, fit_corpus, fit_vocabulary
+from textkin.operators.tfidf import count_rows, count_terms, leading_terms, name_terms, postings
+from textkin.plans.corpus_fit import cleaned_corpus, fit_corpus, fit_vocabulary
 from textkin.sources.tables import Data, Tables
 
 
 def term_frequency(spark: SparkSession, data: Data) -> DataFrame:
     """Count each term in each eligible document."""
-    return count_terms(corpus_occurrences(Tables(spark, data))).where(F.col("term").isNotNull())
+    return count_rows(count_terms(cleaned_corpus(Tables(spark, data)))).where(F.col("term").isNotNull())
 
 
 def vocabulary_idf(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -32,6 +32,10 @@ class Version:
     folder: Location
     facts: dict
 
+    @classmethod
+    def load(cls, folder: Location) -> "Version":
+        return cls(folder, json.loads((folder / _MANIFEST).read_text()))
+
     def read(self, **equal_to: object) -> DataFrame:
         """The rows, or only those with the given values; folders of other values are not opened."""
         schema = StructType.fromJson(self.facts["schema"])
@@ -65,7 +69,7 @@ class StoredTable:
         """The complete versions, newest first."""
         for _, folder in self._numbered_folders():
             if (folder / _MANIFEST).exists():
-                yield Version(folder, json.loads((folder / _MANIFEST).read_text()))
+                yield Version.load(folder)
 
     def exists(self) -> bool:
         return any(self.versions())
@@ -176,35 +180,37 @@ class MergedTable:
     """A table that takes batches of changes at the cost of the batch, not of the table.
 
     Each batch is stored as a version of its own, and ``combine`` (latest wins, sums, ...) is applied on reading. It
-    must keep the columns, and give the same result however the rows were grouped into batches. Once ``MAX_BATCHES``
-    have piled up, the next one is stored combined with them.
+    must keep the columns, and give the same result however the rows were grouped into batches. Whenever ``FAN_IN``
+    versions of equally many batches come together they are stored as one, so both the versions to read and the
+    rewrites of a row grow only with the logarithm of the number of batches.
     """
 
-    MAX_BATCHES = 32
+    FAN_IN = 16
 
     def __init__(self, folder: Location, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._table, self._combine = StoredTable(folder), combine
 
-    def _batches(self) -> list[Version]:
-        batches = []
-        for version in self._table.versions():
-            batches.append(version)
-            if version.facts["whole"]:
-                break
-        return batches
+    def _parts(self) -> list[Version]:
+        """The newest version and the earlier ones that it adds to."""
+        newest = self._table.latest()
+        return [newest, *(Version.load(self._table.folder / name) for name in newest.facts["adds_to"])]
 
     def exists(self) -> bool:
         return self._table.exists()
 
     def merge(self, batch: int | str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Add a batch, unless one of this name is already there, as it is when a stream repeats its last batch."""
-        earlier = self._batches()
-        if any(version.facts["batch"] == batch for version in earlier):
+        """Add a batch, unless a recent one has this name, as when a stream repeats its last batch."""
+        parts = self._parts() if self.exists() else []
+        if any(part.facts["batch"] == batch for part in parts):
             return
-        whole = len(earlier) >= self.MAX_BATCHES
-        rows = self._combine(read_all(earlier).unionByName(build())) if whole else build()
-        self._table.write(rows, partition_by, batch=batch, whole=whole)
+        n_batches = 1
+        while sum(part.facts["n_batches"] == n_batches for part in parts) + 1 >= self.FAN_IN:
+            n_batches *= self.FAN_IN
+        absorbed = [part for part in parts if part.facts["n_batches"] < n_batches]
+        rows = self._combine(read_all(absorbed).unionByName(build())) if absorbed else build()
+        kept = [part.folder.name for part in parts if part not in absorbed]
+        self._table.write(rows, partition_by, batch=batch, n_batches=n_batches, adds_to=kept)
 
     def read(self, **equal_to: object) -> DataFrame:
         """The combined rows. ``equal_to`` may name only columns that ``combine`` groups by."""
-        return self._combine(read_all(self._batches() or [self._table.latest()], **equal_to))
+        return self._combine(read_all(self._parts(), **equal_to))

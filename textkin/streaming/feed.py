@@ -1,9 +1,10 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from textkin.operators.joins import BYTES_PER_TASK
 from textkin.sources.files import Location
@@ -43,13 +44,18 @@ def catch_up(
     After a stop, the batch that was under way comes again with the same number and rows. ``MergedTable.merge`` skips
     a number that it has, which makes each batch count exactly once.
     """
-    spark, partitions = stream.sparkSession, "spark.sql.shuffle.partitions"
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "progress").path)
     # A query copies the settings as it starts, and has no other way to be told how many state stores to keep.
-    usual = spark.conf.get(partitions)
-    spark.conf.set(partitions, state_stores or usual)
-    try:
+    with _shuffle_partitions(stream.sparkSession, state_stores) if state_stores else nullcontext():
         query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(partitions, usual)
     query.awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

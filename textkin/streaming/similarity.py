@@ -10,7 +10,7 @@ from textkin.operators.copies import CopyGroups, list_documents
 from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, each_pair_once
 from textkin.operators.search import find_matches
-from textkin.plans.corpus_fit import eligible_documents, fit_corpus, fit_vocabulary, vectorize
+from textkin.plans.corpus_fit import eligible_documents, fit_corpus, fit_vocabulary, lexicon, vectorize
 from textkin.sources.scratch import materialize, output_folder
 from textkin.sources.store import MergedTable
 from textkin.sources.tables import Data, Tables
@@ -23,8 +23,7 @@ class CorpusMatcher:
     def __init__(self, vectors: DataFrame, threshold: float):
         groups = CopyGroups(vectors)
         # If a group's first document is the version's own, the second is the best match.
-        leaders = groups.first_members(2).groupBy("vector_key")
-        seconds = materialize(leaders.agg(F.nullif(F.max("doc_id"), F.min("doc_id")).alias("second_id")).dropna())
+        seconds = materialize(groups.first_copies(2).groupBy("vector_key").agg(F.max("doc_id").alias("second_id")))
         self._corpus = lookup(groups.originals, seconds, ["vector_key"], "left")
         self._own_keys = vectors.select("doc_id", F.col("vector_key").alias("own_key"))
         self._threshold = threshold
@@ -54,13 +53,13 @@ def stream_similarity_alerts(
     """Append one alert for each arriving version that closely resembles another document of the stored corpus."""
     threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
     fit, folder = fit_corpus(spark, data, root.path), root / "stream_similarity_alerts"
-    matcher, alerts = CorpusMatcher(fit.vectors, threshold), MergedTable(folder / "alerts")
+    words, matcher, alerts = lexicon(tables), CorpusMatcher(fit.vectors, threshold), MergedTable(folder / "alerts")
 
     def new_alerts(updates: DataFrame) -> DataFrame:
         versions = eligible_documents(updates.where(~F.col("deleted")), "update_id").dropDuplicates(["update_id"])
         if alerts.exists():
             versions = versions.join(alerts.read(), "update_id", "anti")
-        return matcher.alerts(materialize(vectorize(versions, tables, fit.vocabulary)))
+        return matcher.alerts(materialize(vectorize(versions, words, fit.vocabulary)))
 
     def check(updates: DataFrame, batch: int) -> None:
         alerts.merge(batch, lambda: new_alerts(updates))
@@ -82,7 +81,9 @@ def recent_pairs(vectors: DataFrame, threshold: float, window: timedelta) -> Dat
     limit = int(window.total_seconds())
     own, first, last = (F.floor((F.col("seconds") + shift) / (4 * limit)).cast("long") for shift in (0, -limit, limit))
     new = vectors.where("is_new").withColumn("period", F.explode(F.sequence(first, last)))
-    near = lookup(vectors.withColumn("period", own), materialize(new.select("period").distinct()), ["period"], "semi")
+    # Literal bounds reach the scan, which then skips the stored files of other times.
+    earliest, latest = vectors.where("is_new").selectExpr("nvl(min(seconds), 0)", "nvl(max(seconds), 0)").first()
+    near = vectors.where(F.col("seconds").between(earliest - limit, latest + limit)).withColumn("period", own)
     new, near = CopyGroups(new, ["period"]), CopyGroups(near, ["period"])
 
     matches = find_matches(in_period(new), in_period(near), threshold)
@@ -105,13 +106,13 @@ def stream_recent_pairs(
     """
     threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
     folder = root / "stream_recent_pairs"
-    vocabulary = fit_vocabulary(spark, data, folder.path, refit=False)
+    words, vocabulary = lexicon(tables), fit_vocabulary(spark, data, folder.path, refit=False)
     seen, pairs = MergedTable(folder / "vectors"), MergedTable(folder / "pairs")
     seconds = (F.col("published_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20, 6)")
 
     def pair_up(documents: DataFrame, batch: int) -> None:
         dated = documents.dropna(subset="published_at").withColumns({"seconds": seconds, "batch": F.lit(batch)})
-        seen.merge(batch, lambda: vectorize(eligible_documents(dated, "seconds", "batch"), tables, vocabulary))
+        seen.merge(batch, lambda: vectorize(eligible_documents(dated, "seconds", "batch"), words, vocabulary))
         vectors = seen.read().withColumn("is_new", F.col("batch") == batch)
         pairs.merge(batch, lambda: recent_pairs(vectors, threshold, timedelta(days)))
 

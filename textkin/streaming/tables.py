@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from textkin.functions.text import MIN_WORDS, is_eligible, word_count
 from textkin.operators.changes import latest_changes
-from textkin.operators.cleaning import clean, term_occurrences
+from textkin.operators.cleaning import clean
 from textkin.operators.ingest import check_lines, good_lines, last_line_wins
 from textkin.operators.joins import widen
 from textkin.operators.ranking import latest
-from textkin.operators.tfidf import count_terms, smooth_idf
+from textkin.operators.tfidf import count_rows, count_terms, smooth_idf
 from textkin.plans.corpus_fit import eligible_documents, lexicon
 from textkin.sources.scratch import cached, materialize, output_folder
 from textkin.sources.store import MergedTable
@@ -58,7 +58,7 @@ def stream_clean_text_upsert(
 ) -> DataFrame:
     """Keep the cleaned text of each document's latest version, for as long as that version is eligible."""
     tables, folder = Tables(spark, data), output_folder(spark, output) / "stream_clean_text_upsert"
-    texts, words = MergedTable(folder / "clean_text", latest_changes), materialize(lexicon(tables))
+    texts, words = MergedTable(folder / "clean_text", latest_changes), lexicon(tables)
 
     def cleaned(updates: DataFrame) -> DataFrame:
         # A deletion or a short version is stored too, without tokens, so that an older one cannot return.
@@ -79,10 +79,10 @@ def stream_document_frequency(
 ) -> DataFrame:
     """Keep each term's counts and the number of documents current. Idf moves with both, so it is added on reading."""
     tables, folder = Tables(spark, data), output_folder(spark, output) / "stream_document_frequency"
-    stored, words = MergedTable(folder / "term_counts", _sums_by("term")), materialize(lexicon(tables))
+    stored, words = MergedTable(folder / "term_counts", _sums_by("term")), lexicon(tables)
 
     def add(documents: DataFrame, batch: int) -> None:
-        terms = count_terms(term_occurrences(eligible_documents(documents), words)).groupBy("term")
+        terms = count_rows(count_terms(clean(eligible_documents(documents), words))).groupBy("term")
         stored.merge(batch, lambda: terms.agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences")))
 
     catch_up(arrivals(tables, "corpus", folder, batches), folder, add)
