@@ -20,7 +20,8 @@ class Block:
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by("vector_key")
-        self.keys, self.rows = rows["vector_key"], SparseRows(rows["terms"], rows["weights"])
+        self.keys = rows["vector_key"]
+        self.rows = SparseRows(rows["terms"], rows["weights"])
         self.copies, self._seeds = rows["copies"].to_numpy(), rows["seed"].to_numpy()
         self.terms, self.codes = np.unique(self.rows.terms, return_inverse=True)
 

@@ -34,7 +34,8 @@ class SparseRows:
     """Arrow lists of terms and weights as flat arrays, with each entry's owning row and each row's offset and size."""
 
     def __init__(self, terms: pa.Array, weights: pa.Array):
-        self.terms, self.weights = pc.list_flatten(terms).to_numpy(), pc.list_flatten(weights).to_numpy()
+        self.terms = pc.list_flatten(terms).to_numpy()
+        self.weights = pc.list_flatten(weights).to_numpy()
         self.sizes = pc.list_value_length(terms).to_numpy().astype(np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
         self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -110,14 +111,17 @@ class BlockIndex:
 
     def __init__(self, rows: SparseRows):
         encoded = pc.dictionary_encode(rows.terms)
-        self.rows, self.vocabulary, self.codes = rows, encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        self.rows = rows
+        self.vocabulary = encoded.dictionary
+        self.codes = encoded.indices.to_numpy().astype(np.int64)
         # One code beyond the vocabulary stands for every unknown term; its list is empty.
         self.n_codes = len(self.vocabulary) + 1
 
         slots = self.codes * _REACH_LEVELS + _level(rows.reach())
         by_term = np.argsort(slots)
         self._lists = np.empty(len(slots), [("row", np.int64), ("weight", float)])
-        self._lists["row"], self._lists["weight"] = rows.owners[by_term], rows.weights[by_term]
+        self._lists["row"] = rows.owners[by_term]
+        self._lists["weight"] = rows.weights[by_term]
         self.slot_starts = np.cumsum(np.bincount(slots + 1, minlength=self.n_codes * _REACH_LEVELS + 1), dtype=np.int32)
         self.list_starts = self.slot_starts[::_REACH_LEVELS].astype(np.int64)
         self.list_sizes = np.diff(self.list_starts)
@@ -187,12 +191,14 @@ class Comparison:
         """Score all cells: the common terms by a dense matrix product, the others posting by posting."""
         index, probes, width = self._index, self._probes, len(self._index.rows)
         common, columns = np.flatnonzero(is_common), np.cumsum(is_common) - 1
-        listed, block = index.postings(common, index.list_sizes[common]), np.zeros((len(common), width))
+        listed = index.postings(common, index.list_sizes[common])
+        block = np.zeros((len(common), width))
         block[np.repeat(columns[common], index.list_sizes[common]), listed["row"]] = listed["weight"]
         sizes = np.where(is_common, 0, index.list_sizes)[self._codes]
 
         for first, last in _chunks(np.full(len(probes), width + len(common)), _CELLS_PER_CHUNK):
-            span, dense = probes.span(first, last), np.zeros((last - first, len(common)))
+            span = probes.span(first, last)
+            dense = np.zeros((last - first, len(common)))
             held = span.start + np.flatnonzero(is_common[self._codes[span]])
             dense[probes.owners[held] - first, columns[self._codes[held]]] = probes.weights[held]
             scores = dense @ block
@@ -208,7 +214,8 @@ class Comparison:
     def _verified(self, found: Matches) -> Matches:
         """The pairs with their exact scores and shared terms, from the whole vectors."""
         probes, block = self._probes, self._index.rows
-        scores, (n_shared, last_terms) = np.zeros(len(found.scores)), np.zeros((2, len(found.scores)), np.int64)
+        scores = np.zeros(len(found.scores))
+        n_shared, last_terms = np.zeros((2, len(found.scores)), np.int64)
         involved, pair_starts, places = np.unique(found.probe_rows, return_index=True, return_inverse=True)
         pair_starts = np.append(pair_starts, len(places))
 
@@ -228,7 +235,8 @@ class Comparison:
                 cells = np.repeat((places[pairs] - first) * table.shape[1], sizes)
                 weights = table.take(cells + self._columns.take(self._index.codes.take(others)))
                 shared = np.flatnonzero(weights > 0)
-                others, pair = others[shared], np.repeat(pairs - pairs[0], sizes)[shared]
+                others = others[shared]
+                pair = np.repeat(pairs - pairs[0], sizes)[shared]
                 scores[pairs] = np.bincount(pair, weights[shared] * block.weights[others])
                 n_shared[pairs] = np.bincount(pair)
                 last_terms[pairs] = block.terms[others[np.cumsum(n_shared[pairs]) - 1]]

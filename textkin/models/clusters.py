@@ -26,7 +26,8 @@ def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_
         norms = np.sqrt(done.gram.diagonal())
         unit_centres = np.diag(1 / np.where(norms > 0, norms, 1))
         splits = _splits(done.figures[:k])
-        accepted, done = done, matrix.run(_step(k, unit_centres, splits, seed=number), done)
+        accepted = done
+        done = matrix.run(_step(k, unit_centres, splits, seed=number), done)
         n_unsettled, n_documents = done.figures[k:]
         if not splits and n_unsettled <= unsettled_share * n_documents:
             break
@@ -80,7 +81,8 @@ def _step(k: int, to_centres: np.ndarray, splits: dict[int, int], seed: int) ->
 
         # The coin is tossed for a drawn term, so similar documents tend to fall on the same side.
         if splits:
-            leaving, chosen = uniform(next(draw_terms(block.rows, [seed])), -seed) < 0.5, new.copy()
+            leaving = uniform(next(draw_terms(block.rows, [seed])), -seed) < 0.5
+            chosen = new.copy()
             for large, small in splits.items():
                 new[(chosen == large) & leaving] = small
 

@@ -70,13 +70,16 @@ class TermMatrix:
     """The distinct vectors of a corpus, of which there must be one at least, cached in blocks."""
 
     def __init__(self, blocks: DataFrame, n_blocks: int):
-        self._blocks, self._n_blocks, self._state = blocks.groupBy("block"), n_blocks, LoopState(keep=2)
+        self._blocks = blocks.groupBy("block")
+        self._n_blocks = n_blocks
+        self._state = LoopState(keep=2)
 
     @classmethod
     @contextmanager
     def of(cls, originals: DataFrame) -> Iterator["TermMatrix"]:
         n_blocks = count_blocks(originals)
-        block, seed = F.pmod(F.hash("doc_id"), F.lit(n_blocks)).alias("block"), F.xxhash64("doc_id").alias("seed")
+        block = F.pmod(F.hash("doc_id"), F.lit(n_blocks)).alias("block")
+        seed = F.xxhash64("doc_id").alias("seed")
         rows = originals.select(block, seed, "vector_key", "copies", "terms", "weights")
         with cached(rows.repartitionById(n_blocks, "block").sortWithinPartitions("block")) as blocks:
             yield cls(blocks, n_blocks)

@@ -27,7 +27,8 @@ def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004, max_passes:
         before, likelihood = likelihood, done.figures[k]
         if likelihood - before <= tolerance * abs(likelihood):
             break
-    masses, mixtures = done.figures[:k], matrix.document_values(done, lambda _block, _totals, shares: shares)
+    masses = done.figures[:k]
+    mixtures = matrix.document_values(done, lambda _block, _totals, shares: shares)
     return Factors(mixtures, matrix.term_values(done, np.diag(1 / masses)), masses.tolist())
 
 

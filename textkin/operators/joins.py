@@ -13,7 +13,6 @@ BYTES_PER_TASK = 16 << 20
 ROWS_PER_SALT = 200_000
 
 _MIN_BYTES_PER_TASK = 128 << 10
-_MIN_SPLIT_BYTES = 4 << 20
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_SALT = 20
 
@@ -48,9 +47,10 @@ def spread_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def widen(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal an input that is too small to be read by every core out over them; a larger one is not shuffled."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * BYTES_PER_TASK else rows
 
 
 def row_salt(rows: DataFrame, n_salts: Column) -> Column:

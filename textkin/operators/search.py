@@ -97,11 +97,12 @@ class _Search:
 
         if n_blocks <= DIRECT_BLOCKS:
             visits = probes.selectExpr("*", home, f"explode(sequence(0, {n_blocks - 1})) AS block")
-            visits = visits.where(self._may_visit)
         else:
             corpus = materialize(corpus)
             probes = corpus if self.self_join else materialize(probes)
-            visits = probes.join(self._route(probes.selectExpr("*", home), corpus.selectExpr("*", home)), "vector_key")
+            placed = probes.selectExpr("*", home, "xxhash64(vector_key) AS probe")
+            visits = placed.join(self._route(placed, corpus.selectExpr("*", home)), "probe")
+        visits = visits.where(self._may_visit)
 
         residents = corpus.selectExpr(home, f"{side_of(corpus)} AS b", "terms", "weights")
         visitors = visits.selectExpr("block", f"{side_of(probes)} AS a", "terms", "weights")
@@ -118,27 +119,28 @@ class _Search:
         return "if((home + block) & 1 = 0, home < block, home > block)" if self.self_join else "true"
 
     def _route(self, probes: DataFrame, corpus: DataFrame) -> DataFrame:
-        """The ``vector_key`` and ``block`` of each visit that could find a pair.
+        """The ``probe`` and ``block`` of each visit that could find a pair.
 
         A block stands in for its vectors with each term's greatest weight and reach, which bounds a probe's score
-        with any of them.
+        with any of them. ``probe`` is a short hash; should two vectors share one, they only visit more blocks.
         """
         probes = self._with_floor(probes, corpus)
-        least_slack, slack = self.threshold * self.slack_share, F.col("floor") * self.slack_share
+        least_slack = self.threshold * self.slack_share
+        slack = F.col("floor") * self.slack_share
         maxima = (
             _reaching_postings(corpus, least_slack, "home")
             .groupBy("term_id", F.col("home").alias("block"))
             .agg(F.max("weight").alias("max_weight"), F.max("reach").alias("max_reach"))
         )
-        posted = _reaching_postings(probes, least_slack, "vector_key", "home", "floor")
+        posted = _reaching_postings(probes, least_slack, "probe", "home", "floor")
         return (
             lookup(posted, materialize(maxima), ["term_id"], rows_per_salt=_POSTINGS_PER_SALT)
             .where(self._may_visit)
             .where(F.col("reach") * F.col("max_reach") >= slack)
-            .groupBy("vector_key", "floor", "block")
-            .agg(F.sum(F.col("weight") * F.col("max_weight")).alias("bound"))
+            .groupBy("probe", "block")
+            .agg(F.sum(F.col("weight") * F.col("max_weight")).alias("bound"), F.min("floor").alias("floor"))
             .where(F.col("bound") + slack >= F.col("floor") - MARGIN)
-            .select("vector_key", "block")
+            .select("probe", "block")
         )
 
     def _with_floor(self, probes: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -156,7 +158,9 @@ class _Search:
 
     def _task(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """The function that searches one block. Its input is the block's own rows, followed by the visitors."""
-        threshold, slack, best = self.threshold, self.threshold * self.slack_share, self.best
+        threshold = self.threshold
+        slack = self.threshold * self.slack_share
+        best = self.best
         self_join, shared_terms = self.self_join, self.shared_terms
 
         def pairs(index: BlockIndex, residents: pa.Array, probes: pa.RecordBatch, first_row: int | None):
@@ -185,7 +189,8 @@ class _Search:
             if not own:
                 return
             block = pa.concat_batches(own)
-            index, first_row = BlockIndex(SparseRows(block["terms"], block["weights"])), 0
+            index = BlockIndex(SparseRows(block["terms"], block["weights"]))
+            first_row = 0
             for batch in own if self_join else []:
                 yield from pairs(index, block["b"], batch, first_row)
                 first_row += len(batch)

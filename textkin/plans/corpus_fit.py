@@ -28,6 +28,7 @@ class Fit:
 
 
 def lexicon(tables: Tables) -> Lexicon:
+    """The English stop words and the lemmas of the input tables."""
     return Lexicon(tables["stopwords"], tables["lemmas"])
 
 
@@ -37,6 +38,7 @@ def eligible_documents(documents: DataFrame, *carry: str) -> DataFrame:
 
 
 def cleaned_corpus(tables: Tables, *carry: str) -> DataFrame:
+    """The terms of the eligible documents of ``corpus``."""
     return clean(eligible_documents(tables["corpus"], *carry), lexicon(tables))
 
 
@@ -47,8 +49,10 @@ def vectorize(documents: DataFrame, words: Lexicon, vocabulary: DataFrame) -> Da
 
 def fit_stage(folder: Location, made_from: str, cleaned: Callable[[], DataFrame], by: Sequence[str] = ()) -> Fit:
     """Load ``vocabulary`` and ``vectors`` from the folder, or fit and store what is missing or out of date."""
-    vocabulary_table, vector_table = StoredTable(folder / "vocabulary"), StoredTable(folder / "vectors")
-    vocabulary, vectors = vocabulary_table.current(made_from), vector_table.current(made_from)
+    vocabulary_table = StoredTable(folder / "vocabulary")
+    vector_table = StoredTable(folder / "vectors")
+    vocabulary = vocabulary_table.current(made_from)
+    vectors = vector_table.current(made_from)
     if not (vocabulary and vectors):
         with cached(count_terms(cleaned())) as counts:
             vocabulary = vocabulary_table.stage(made_from, lambda: build_vocabulary(count_documents(counts, by), by))

@@ -30,7 +30,8 @@ def _query_vectors(tables: Tables, fit: Fit) -> DataFrame:
 def query_search(spark: SparkSession, data: Data, output: str | None = None, k: int = RESULTS) -> DataFrame:
     """Find the ``k`` documents most similar to each search query."""
     fit = fit_corpus(spark, data, output)
-    queries, documents = CopyGroups(_query_vectors(Tables(spark, data), fit)), CopyGroups(fit.vectors)
+    queries = CopyGroups(_query_vectors(Tables(spark, data), fit))
+    documents = CopyGroups(fit.vectors)
     results = ranked_lists(find_nearest(queries.originals, documents.originals, k), queries, documents, k)
     return results.toDF("query_id", "result_rank", "doc_id", "similarity")
 
@@ -86,7 +87,8 @@ def pair_judgment_agreement(
     split: str = "test",
 ) -> DataFrame:
     """Count for each threshold how often two similar documents judged for one query are both relevant to it."""
-    thresholds, groups = checked_thresholds(thresholds), CopyGroups(fit_corpus(spark, data, output).vectors)
+    thresholds = checked_thresholds(thresholds)
+    groups = CopyGroups(fit_corpus(spark, data, output).vectors)
     relevant = F.col("score") > 0
     verdicts = materialize(
         lookup(judgments(Tables(spark, data), split), groups.members.select("doc_id", "vector_key"), ["doc_id"])

@@ -1,7 +1,7 @@
 """Jobs on the three study samples, from the draw to the pair files and their comparison."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from textkin.sources.files import Location, folder_name
 from textkin.sources.literals import literal_rows
 from textkin.sources.pair_files import EXHAUSTIVE_TREE, PRUNED_TREE, Setting, find_results, read_results
 from textkin.sources.scratch import materialize, output_folder
-from textkin.sources.store import StoredTable
+from textkin.sources.store import StoredTable, Version
 from textkin.sources.tables import Data, Tables
 
 RUN_KEY = ["sample_name", "threshold", "heuristic"]
@@ -106,7 +106,8 @@ def similarity_experiment(
     Goes on from the last complete stage. With ``n_executors`` the pruned search is timed as well. Returns the size of
     each sample and the number of pairs of each exhaustive run.
     """
-    thresholds, sample_size = checked_thresholds(thresholds), checked_count("sample size", sample_size)
+    thresholds = checked_thresholds(thresholds)
+    sample_size = checked_count("sample size", sample_size)
     raw, folder = RawDatasets(spark, data, datasets), output_folder(spark, output)
     documents = load_datasets(raw, folder).documents.drop("line_id")
     names = sorted(name for (name,) in documents.where(is_eligible()).select("dataset_name").distinct().collect())
@@ -133,9 +134,16 @@ def _for_every_run(spark: SparkSession, settings: Iterable[Setting], summary: Da
     return runs.join(summary, RUN_KEY, "left").fillna(0, [name for name, kind in summary.dtypes if kind == "bigint"])
 
 
+def _stored_runs(spark: SparkSession, tree: str) -> dict[Setting, Version]:
+    """The results in a folder. Of a run that was split in several ways, the one with the fewest tasks is taken."""
+    found = find_results(Location(spark, tree))
+    most_tasks_first = sorted(found, key=lambda run: (run.n_executors or 0) * (run.n_slices or 0), reverse=True)
+    return {replace(run, n_executors=None, n_slices=None): found[run] for run in most_tasks_first}
+
+
 def summarize_results(spark: SparkSession, results: str) -> DataFrame:
-    """Summarise each result in a stored ``seq_result`` folder from its files alone."""
-    found = find_results(Location(spark, results))
+    """Summarise each result in a stored ``seq_result`` or ``mr_result`` folder from its files alone."""
+    found = _stored_runs(spark, results)
     sides = read_results(spark, found.values()).withColumn("doc_id", F.explode(F.array(*_PAIR_KEY)))
     summary = sides.groupBy(RUN_KEY).agg(
         F.shiftright(F.count("*"), 1).alias("pairs_count"),
@@ -186,16 +194,11 @@ def first_pair_with_text(
 
 
 def compare_results(spark: SparkSession, exact: str, pruned: str, output: str | None = None) -> DataFrame:
-    """Compare two stored result folders pair by pair, and store the pairs that differ as ``differing_pairs``.
-
-    Where a folder holds a run several times, split in different ways, the one with the fewest tasks is taken.
-    """
+    """Compare two stored result folders pair by pair, and store the pairs that differ as ``differing_pairs``."""
     sides, settings = [], []
     for name, tree in (("exact", exact), ("pruned", pruned)):
-        found = find_results(Location(spark, tree))
-        most_tasks_first = sorted(found, key=lambda run: (run.n_executors or 0) * (run.n_slices or 0), reverse=True)
-        once = {tuple(asdict(run)[key] for key in RUN_KEY): found[run] for run in most_tasks_first}
-        pairs = read_results(spark, once.values()).withColumns(ids_in_order())
+        found = _stored_runs(spark, tree)
+        pairs = read_results(spark, found.values()).withColumns(ids_in_order())
         sides.append(pairs.select(*RUN_KEY, *_PAIR_KEY, F.col("similarity").alias(name)))
         settings += found
 
@@ -245,6 +248,7 @@ def sample_fit_drift(
     for name, vectors, keys in (("sample", own, {"sample_name": "sample_name"}), ("corpus", shared, {})):
         scored = score_pairs(pairs, vectors, {**keys, "doc_id": "doc_id_a"}, vectors, {**keys, "doc_id": "doc_id_b"})
         pairs = scored.withColumnRenamed("similarity", f"{name}_similarity").drop("n_shared")
-    in_sample, in_corpus = reaches("sample_similarity", threshold), reaches("corpus_similarity", threshold)
+    in_sample = reaches("sample_similarity", threshold)
+    in_corpus = reaches("corpus_similarity", threshold)
     found_by = F.when(in_sample & in_corpus, "both").when(in_sample, "sample_only").otherwise("corpus_only")
     return pairs.withColumn("found_by", found_by)

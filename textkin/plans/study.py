@@ -35,6 +35,7 @@ Run = tuple[str, Setting]
 
 
 def checked_count(name: str, value: int) -> int:
+    """The value of a parameter that must be positive."""
     if value < 1:
         raise ValueError(f"{name} must be at least 1, got {value}")
     return value
@@ -57,7 +58,9 @@ class Study:
         size: int,
         seed: int,
     ):
-        self._tables, self._documents, self._log = tables, documents, RunLog(output / "run_log")
+        self._tables = tables
+        self._documents = documents
+        self._log = RunLog(output / "run_log")
         self._size, self._seed = checked_count("sample size", size), seed
         self._drawn_from = {name: fingerprint(made_from, size, seed) for name, made_from in inputs.items()}
         self.folders = {name: folder / f"samples_{size}" for name, folder in folders.items()}
@@ -148,7 +151,8 @@ class Study:
     def _run(self, runs: list[Run], split: SplitWrite, blocks: int | None) -> list[Version]:
         """One search for all the runs, whose records therefore share its times. Without ``blocks`` it is exhaustive."""
         datasets = sorted({dataset for dataset, _ in runs})
-        vectors, lowest = read_stage(self.vectors, datasets), min(setting.threshold for _, setting in runs)
+        vectors = read_stage(self.vectors, datasets)
+        lowest = min(setting.threshold for _, setting in runs)
         numbered = literal_rows(
             vectors.sparkSession,
             [{"dataset_name": name, **asdict(setting), split.PART: n} for n, (name, setting) in enumerate(runs)],

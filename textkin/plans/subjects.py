@@ -42,7 +42,8 @@ def _stored_model(
 ) -> _Model:
     folder = output_folder(spark, output)
     fit = fit_corpus(spark, data, folder.path)
-    documents, terms = StoredTable(folder / name / "documents"), StoredTable(folder / name / "terms")
+    documents = StoredTable(folder / name / "documents")
+    terms = StoredTable(folder / name / "terms")
     made_from = fingerprint(fit.fingerprint, k)
 
     def store(factors: Factors) -> None:

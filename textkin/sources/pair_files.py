@@ -39,7 +39,8 @@ class Setting:
         """Where the run's pairs are."""
         tree, name = EXHAUSTIVE_TREE, "results"
         if self.n_executors is not None:
-            tree, name = PRUNED_TREE, f"{self.n_executors}_workers_{self.n_slices}_slices"
+            tree = PRUNED_TREE
+            name = f"{self.n_executors}_workers_{self.n_slices}_slices"
         name += "_h" if self.heuristic else ""
         return StoredTable(study / tree / folder_name(self.sample_name) / str(self.threshold) / name)
 
@@ -56,7 +57,8 @@ def find_results(tree: Location) -> dict[Setting, Version]:
     for sample in tree.required("result folder").folders():
         for threshold in sample.folders():
             for folder in threshold.folders():
-                named, version = re.fullmatch(_RESULT_NAME, folder.name), next(StoredTable(folder).versions(), None)
+                named = re.fullmatch(_RESULT_NAME, folder.name)
+                version = next(StoredTable(folder).versions(), None)
                 if named and version:
                     counts = [int(count) for count in named.group(1, 2) if count]
                     setting = Setting(folder_value(sample.name), float(threshold.name), bool(named[3]), *counts)

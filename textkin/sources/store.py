@@ -134,7 +134,8 @@ class SplitWrite:
         """Make each table's share its newest version, with that table's facts. An empty share is a version too."""
 
         def commit_one(number: int) -> Version:
-            share, folder = self.draft / f"{self.PART}={number}", self.tables[number].next_folder()
+            share = self.draft / f"{self.PART}={number}"
+            folder = self.tables[number].next_folder()
             share.make_folder()
             self.tables[number].folder.make_folder()
             share.move_to(folder)
@@ -161,7 +162,8 @@ def stage_each(
     missing = [value for value, version in versions.items() if version is None]
     if missing:
         started = time.time()
-        rows, split = build(missing).where(F.col(key).isin(missing)), SplitWrite([tables[value] for value in missing])
+        rows = build(missing).where(F.col(key).isin(missing))
+        split = SplitWrite([tables[value] for value in missing])
         copies = {SplitWrite.PART: F.array_position(F.lit(missing), F.col(key)) - 1}
         copies |= {f"by_{name}": _folder_value(F.col(name)) for name in partition_by}
         rows.withColumns(copies).hint("rebalance", *copies).write.partitionBy(*copies).parquet(split.draft.path)

@@ -51,9 +51,13 @@ def stream_similarity_alerts(
     spark: SparkSession, data: Data, output: str | None = None, threshold: float = 0.7, batches: int = BATCHES
 ) -> DataFrame:
     """Append one alert for each arriving version that closely resembles another document of the stored corpus."""
-    threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
+    threshold = checked_threshold(threshold)
+    tables = Tables(spark, data)
+    root = output_folder(spark, output)
     fit, folder = fit_corpus(spark, data, root.path), root / "stream_similarity_alerts"
-    words, matcher, alerts = lexicon(tables), CorpusMatcher(fit.vectors, threshold), MergedTable(folder / "alerts")
+    words = lexicon(tables)
+    matcher = CorpusMatcher(fit.vectors, threshold)
+    alerts = MergedTable(folder / "alerts")
 
     def new_alerts(updates: DataFrame) -> DataFrame:
         versions = eligible_documents(updates.where(~F.col("deleted")), "update_id").dropDuplicates(["update_id"])
@@ -104,9 +108,12 @@ def stream_recent_pairs(
 
     The vocabulary is fitted on the corpus as it is at the first run, and kept from then on.
     """
-    threshold, tables, root = checked_threshold(threshold), Tables(spark, data), output_folder(spark, output)
+    threshold = checked_threshold(threshold)
+    tables = Tables(spark, data)
+    root = output_folder(spark, output)
     folder = root / "stream_recent_pairs"
-    words, vocabulary = lexicon(tables), fit_vocabulary(spark, data, folder.path, refit=False)
+    words = lexicon(tables)
+    vocabulary = fit_vocabulary(spark, data, folder.path, refit=False)
     seen, pairs = MergedTable(folder / "vectors"), MergedTable(folder / "pairs")
     seconds = (F.col("published_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20, 6)")
 

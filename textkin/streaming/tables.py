@@ -28,7 +28,8 @@ def stream_corpus_ingest(
 ) -> DataFrame:
     """Load arriving corpus lines into ``documents`` and ``quarantine``, and sum up each dataset."""
     folder = output_folder(spark, output) / "stream_corpus_ingest"
-    documents, quarantine = MergedTable(folder / "documents", last_line_wins), MergedTable(folder / "quarantine")
+    documents = MergedTable(folder / "documents", last_line_wins)
+    quarantine = MergedTable(folder / "quarantine")
     line_counts = MergedTable(folder / "line_counts", _sums_by("dataset_name"))
 
     def load(lines: DataFrame, batch: int) -> None:
@@ -57,7 +58,8 @@ def stream_clean_text_upsert(
     spark: SparkSession, data: Data, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the cleaned text of each document's latest version, for as long as that version is eligible."""
-    tables, folder = Tables(spark, data), output_folder(spark, output) / "stream_clean_text_upsert"
+    tables = Tables(spark, data)
+    folder = output_folder(spark, output) / "stream_clean_text_upsert"
     texts, words = MergedTable(folder / "clean_text", latest_changes), lexicon(tables)
 
     def cleaned(updates: DataFrame) -> DataFrame:
@@ -78,8 +80,10 @@ def stream_document_frequency(
     spark: SparkSession, data: Data, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each term's counts and the number of documents current. Idf moves with both, so it is added on reading."""
-    tables, folder = Tables(spark, data), output_folder(spark, output) / "stream_document_frequency"
-    stored, words = MergedTable(folder / "term_counts", _sums_by("term")), lexicon(tables)
+    tables = Tables(spark, data)
+    folder = output_folder(spark, output) / "stream_document_frequency"
+    stored = MergedTable(folder / "term_counts", _sums_by("term"))
+    words = lexicon(tables)
 
     def add(documents: DataFrame, batch: int) -> None:
         terms = count_rows(count_terms(clean(eligible_documents(documents), words))).groupBy("term")
