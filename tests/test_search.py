@@ -21,6 +21,7 @@ def vectors(spark, odd_data, odd_output):
 @pytest.fixture(params=["direct", "routed"])
 def small_blocks(request, monkeypatch, many_partitions):
     monkeypatch.setattr(search, "MAX_BLOCK_POSTINGS", 450)
+    monkeypatch.setattr(search, "MAX_STRIPE_POSTINGS", 800)
     monkeypatch.setattr(copies, "_COPIES_PER_SALT", 2)
     if request.param == "routed":
         monkeypatch.setattr(search, "DIRECT_BLOCKS", 1)

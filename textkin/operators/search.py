@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 DIRECT_BLOCKS = 32
 MAX_BLOCK_POSTINGS = 2_000_000
 MIN_BLOCK_POSTINGS = 40_000
+MAX_STRIPE_POSTINGS = 16 * MAX_BLOCK_POSTINGS
 
 # Share of the threshold that the skipped terms may add. More skips more products but leaves more pairs to verify.
 _SLACK_SHARE = 0.7
@@ -70,9 +71,13 @@ def side_of(vectors: DataFrame) -> str:
     return f"struct({', '.join(name for name in vectors.columns if name not in ('terms', 'weights'))})"
 
 
+def _count_postings(vectors: DataFrame) -> int:
+    return vectors.agg(total("n_terms")).first()[0]
+
+
 def count_blocks(vectors: DataFrame, at_least: int | None = None) -> int:
     """Enough blocks to bound their size, and by default enough to use the cores."""
-    n_postings = vectors.agg(total("n_terms")).first()[0]
+    n_postings = _count_postings(vectors)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     wanted = at_least or min(cores, DIRECT_BLOCKS, math.ceil(n_postings / MIN_BLOCK_POSTINGS))
     return max(wanted, math.ceil(n_postings / MAX_BLOCK_POSTINGS), 1)
@@ -92,26 +97,48 @@ class _Search:
 
     def run(self, probes: DataFrame, corpus: DataFrame, blocks: int | None = None) -> DataFrame:
         n_blocks = count_blocks(corpus, blocks)
-        log.info("searching %d blocks at threshold %s", n_blocks, self.threshold)
-        home = f"pmod(hash(vector_key), {n_blocks}) AS home"
+        # Probes may far outnumber the corpus. Then each block gets several tasks, and each task a stripe of the probes.
+        n_stripes = 1 if self.self_join else math.ceil(_count_postings(probes) / MAX_STRIPE_POSTINGS) or 1
+        log.info("searching %d blocks in %d stripes at threshold %s", n_blocks, n_stripes, self.threshold)
+        corpus, visits = self._place(probes, corpus, n_blocks)
+
+        own_tasks = f"explode(sequence(home, {n_blocks * n_stripes - 1}, {n_blocks})) AS task"
+        visited_task = f"int(block + {n_blocks} * pmod(xxhash64(side.vector_key), {n_stripes})) AS task"
+        residents = corpus.selectExpr(own_tasks, "side AS b", "terms", "weights")
+        visitors = visits.selectExpr(visited_task, "side AS a", "terms", "weights")
+        rows = residents.unionByName(visitors, allowMissingColumns=True).repartitionById(n_blocks * n_stripes, "task")
 
-        if n_blocks <= DIRECT_BLOCKS:
-            visits = probes.selectExpr("*", home, f"explode(sequence(0, {n_blocks - 1})) AS block")
-        else:
-            corpus = materialize(corpus)
-            probes = corpus if self.self_join else materialize(probes)
-            placed = probes.selectExpr("*", home, "xxhash64(vector_key) AS probe")
-            visits = placed.join(self._route(placed, corpus.selectExpr("*", home)), "probe")
-        visits = visits.where(self._may_visit)
-
-        residents = corpus.selectExpr(home, f"{side_of(corpus)} AS b", "terms", "weights")
-        visitors = visits.selectExpr("block", f"{side_of(probes)} AS a", "terms", "weights")
-        rows = residents.withColumnRenamed("home", "block").unionByName(visitors, allowMissingColumns=True)
         schema = rows.select("a", "b").schema.add("similarity", "double")
         if self.shared_terms:
             schema.add("n_shared", "long").add("last_term_id", "long")
-        by_block = rows.repartitionById(n_blocks, "block").sortWithinPartitions(F.col("b.doc_id").asc_nulls_last())
-        return by_block.mapInArrow(self._task(), schema).where(reaches("similarity", self.threshold))
+        found = rows.sortWithinPartitions(F.col("b.doc_id").asc_nulls_last()).mapInArrow(self._task(), schema)
+        return found.where(reaches("similarity", self.threshold))
+
+    def _place(self, probes: DataFrame, corpus: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+        """The corpus with each vector's ``home`` block, and the probes once for each ``block`` that they visit."""
+        routed = n_blocks > DIRECT_BLOCKS
+
+        def with_home(vectors: DataFrame) -> DataFrame:
+            placed = vectors.selectExpr(
+                "vector_key",
+                f"pmod(hash(vector_key), {n_blocks}) AS home",
+                f"{side_of(vectors)} AS side",
+                "terms",
+                "weights",
+            )
+            return materialize(placed) if routed else placed
+
+        corpus = with_home(corpus)
+        if self.self_join and not routed:
+            # One scan then serves both sides, and leaves the rows in a form that is cheap to repeat.
+            corpus = corpus.repartitionById(n_blocks, "home")
+        probes = corpus if self.self_join else with_home(probes)
+        if routed:
+            probes = probes.withColumn("probe", F.xxhash64("vector_key"))
+            visits = probes.join(self._route(probes, corpus), "probe")
+        else:
+            visits = probes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+        return corpus, visits.where(self._may_visit)
 
     @property
     def _may_visit(self) -> str:
