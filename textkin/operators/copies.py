@@ -72,13 +72,14 @@ def same_group() -> Column:
 def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, carry: Sequence[str] = ()) -> DataFrame:
     """Turn pairs of groups into pairs of their members.
 
-    The structs ``a`` and ``b`` give way to the group's ``key`` and the member's ``doc_id`` and ``carry`` columns, each
+    The structs ``a`` and ``b`` give way to ``same_group`` and to each member's ``doc_id`` and ``carry`` columns,
     with the side's suffix. Most pairs are of two single documents, and need no join. The others are cut into tiles of
     one portion of each group, and the tiles are dealt out over the tasks before they are multiplied out.
     """
     columns = ("doc_id", *carry)
-    fields = {"vector_key": "key", "copies": "copies"} | {name: name for name in columns}
-    flat = [f"{side}.{field} AS {name}_{side}" for side in "ab" for field, name in fields.items()]
+    flat = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("copies", *columns)]
+    flat += [f"if(a.copies > 1 OR b.copies > 1, {side}.vector_key, NULL) AS key_{side}" for side in "ab"]
+    flat += ["a.vector_key = b.vector_key AS same_group"]
     pairs = materialize(pairs.selectExpr(*pairs.drop("a", "b").columns, *flat))
 
     tiles = pairs.where("copies_a > 1 OR copies_b > 1")
@@ -92,4 +93,4 @@ def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, car
         members = F.inline(F.expr(f"if(copies_{side} = 1, array(struct({alone})), members_{side})"))
         tiles = tiles.select(*tiles.drop(*own).columns, members.alias(*own))
     single = pairs.where("copies_a = 1 AND copies_b = 1")
-    return single.union(tiles.select(single.columns)).drop("copies_a", "copies_b")
+    return single.union(tiles.select(single.columns)).drop("key_a", "copies_a", "key_b", "copies_b")

@@ -31,8 +31,8 @@ def document_pairs(pairs: DataFrame, groups: CopyGroups) -> DataFrame:
         "length_b": F.expr("if(doc_id_a < doc_id_b, vector_length_b, vector_length_a)"),
         **ids_in_order(),
     }
-    listed = list_documents(pairs, groups, groups, ["vector_length"]).where("doc_id_a < doc_id_b OR key_a != key_b")
-    return listed.withColumns(in_order).drop("key_a", "key_b", "vector_length_a", "vector_length_b", "n_pairs")
+    listed = list_documents(pairs, groups, groups, ["vector_length"]).where("doc_id_a < doc_id_b OR NOT same_group")
+    return listed.withColumns(in_order).drop("same_group", "vector_length_a", "vector_length_b", "n_pairs")
 
 
 def ids_in_order() -> dict[str, Column]:
