@@ -48,6 +48,11 @@ class Location:
         """The path for Spark's readers, which would take brackets, braces and stars for a pattern."""
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same in every process."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -3,12 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textkin.sources.files import Location, TemporaryFolder
 
 _application_folders: dict[str, str] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -24,7 +26,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder that lasts until the application ends."""
+    """A new folder that lasts until the enclosing ``scratch_scope`` ends, or else until the application does."""
+    if scope := _scope.get():
+        return TemporaryFolder(Location(spark, scope), "scratch")
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         root = TemporaryFolder(Location(spark, checkpoint_folder(spark)), "textkin")
@@ -33,6 +37,18 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(Location(spark, _application_folders[application]), "scratch")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block when it ends. Nothing may read them afterwards."""
+    folder = scratch_folder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def output_folder(spark: SparkSession, output: str | None) -> Location:
     """Where a job stores its tables: ``output`` if given, else a new scratch folder."""
     return Location(spark, output or scratch_folder(spark))
