@@ -7,7 +7,7 @@ from tests.brute_force import dense_corpus
 from tests.compare import assert_same_rows
 from tests.inputs import subject_corpus, write_tables
 from textkin.operators import joins
-from textkin.operators.graph import connected_components
+from textkin.operators.graph import connected_components, trace_to_roots
 from textkin.plans.families import similarity_centrality, similarity_communities, similarity_components
 from textkin.sources.literals import literal_rows
 
@@ -24,6 +24,12 @@ def test_components_of_a_long_chain_a_star_and_a_lone_edge(spark, many_partition
     assert groups_of(found) == {frozenset(chain), frozenset(range(5000, 5500)), frozenset({9000, 9001})}
 
 
+def test_a_long_chain_is_traced_to_its_root(spark):
+    forest = spark.range(300).selectExpr("id AS node", "if(id % 299 = 0, NULL, id - 1) AS parent")
+    expected = [(node, 0, node) for node in range(299)] + [(299, 299, 0)]
+    assert_same_rows(trace_to_roots(forest).drop("parent"), expected)
+
+
 def test_centrality_solves_the_page_rank_equations(spark, odd_data, odd_output, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     corpus = dense_corpus(odd_data)

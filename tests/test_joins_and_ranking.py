@@ -3,10 +3,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from textkin.operators import cleaning, joins
-from textkin.operators.joins import lookup
+from textkin.operators.joins import fits_broadcast, join_many, lookup
 from textkin.operators.ranking import number_rows, running_totals, top_k
 from textkin.plans import pairs, pairs_sql
 from textkin.sources.literals import literal_rows
+from textkin.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -40,6 +41,37 @@ def test_a_hot_key_is_spread_over_several_tasks(skewed, names, nothing_is_small,
     assert len({task for name, task in tasks if name == "none"}) >= 5
 
 
+def test_keys_that_are_too_many_to_salt_are_all_small(spark, nothing_is_small, monkeypatch, set_conf):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 20)
+    set_conf("spark.sql.shuffle.partitions", 64)
+    rows = spark.range(6000).selectExpr("id", "if(id < 3000, id % 3, id % 100) AS key")
+    joined = lookup(rows, spark.range(100).toDF("key"), ["key"]).select("key", F.spark_partition_id().alias("task"))
+    n_rows, most = joined.groupBy("key", "task").count().agg(F.sum("count"), F.max("count")).first()
+    assert n_rows == 6000 and most <= 2 * 6000 / 20
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    vector = "struct(sequence(1L, 100L) AS terms, array_repeat(0.1D, 100) AS weights) AS vector"
+    table = materialize(spark.range(200_000).selectExpr("id", vector))
+    assert joins.estimated_bytes(table) < 5 << 20 and fits_broadcast(table.select("id")) and not fits_broadcast(table)
+    joined = lookup(spark.range(3), table, ["id"])
+    assert len(joined.collect()) == 3 and "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_join_of_many_to_many_equals_a_plain_join(skewed, nothing_is_small):
+    others = skewed.where("id % 9 = 0").toDF("other_id", "other_key")
+    expected = skewed.join(others, F.expr("key <=> other_key")).select("key", "id", "other_id")
+    assert_same_rows(join_many(skewed, others.toDF("other_id", "key"), ["key"]), expected.collect())
+
+
+def test_a_hub_that_is_frequent_on_both_sides_is_multiplied_out_by_many_tasks(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 16)
+    left, right = (spark.range(2000, numPartitions=1).selectExpr("'hub' AS key", f"id AS {name}") for name in "ab")
+    tasks = join_many(left, right, ["key"]).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_rows, most = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert n_rows == 2000**2 and most < n_rows / 4
+
+
 def test_a_whole_search_needs_no_broadcast_of_its_tables(spark, odd_data, nothing_is_small):
     assert_matches_sql(pairs.similar_pairs_per_source(spark, odd_data), pairs_sql.SIMILAR_PAIRS_PER_SOURCE, odd_data)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textkin.functions.scores import rounded
 from textkin.operators import joins
-from textkin.operators.joins import lookup
+from textkin.operators.joins import join_many, lookup
 from textkin.sources.scratch import LoopState, materialize
 
 _ARROW_BATCHES_AT_ONCE = 100
@@ -129,7 +129,7 @@ def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
     levels, frontier = [], starts
     for hops in count(1):
         departures = frontier.select("search", F.col("node").alias("src"), "origin")
-        reached = lookup(links.select("src", "dst"), departures, ["src"])
+        reached = join_many(links.select("src", "dst"), departures, ["src"])
         reached = reached.select("search", F.col("dst").alias("node"), "origin", F.lit(hops).alias("hops"))
         nearest = reduce(DataFrame.union, levels[-2:], reached).groupBy("search", "node")
         nearest = nearest.agg(F.min("origin").alias("origin"), F.min("hops").alias("hops"))
@@ -138,8 +138,24 @@ def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, levels)
 
 
-def propagate_labels(links: DataFrame, max_steps: int = 30, unsettled_share: float = 0.002) -> DataFrame:
-    """A ``label`` for each ``node``, such that nearly every node has the label it is most strongly tied to.
+def trace_to_roots(forest: DataFrame) -> DataFrame:
+    """Add to each ``node`` the ``root`` that following ``parent`` leads to, and its ``depth``. A root's parent is null.
+
+    In each step a node skips to where its ancestor has got, so a chain takes the logarithm of its length in steps.
+    """
+    state = LoopState()
+    start = "nvl(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS arrived"
+    rows = state.advance(forest.selectExpr("*", *start))
+    while not (moving := rows.where("NOT arrived")).isEmpty():
+        ancestors = rows.select(F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("next"))
+        moved = lookup(moving, ancestors, ["root"])
+        moved = moved.selectExpr(*forest.columns, "next.root", "depth + next.depth", "next.arrived")
+        rows = state.advance(rows.where("arrived").union(moved))
+    return rows.drop("arrived")
+
+
+def propagate_labels(links: DataFrame, unsettled_share: float = 0.002) -> DataFrame:
+    """A ``label`` for each ``node``, such that all but ``unsettled_share`` have the one they are most strongly tied to.
 
     ``links`` (``src``, ``dst``, ``out_weight``) holds both directions of each edge. A random fifth of the nodes sits
     out each step, which keeps neighbours from swapping labels for ever.
@@ -147,7 +163,7 @@ def propagate_labels(links: DataFrame, max_steps: int = 30, unsettled_share: flo
     state = LoopState()
     strongest = F.max_by("dst", F.struct(rounded("out_weight"), F.xxhash64("dst")))
     labels = state.advance(links.groupBy("src").agg(F.least("src", strongest).alias("label")))
-    for step in range(max_steps):
+    for step in count():
         offers = lookup(links, labels.select(F.col("src").alias("dst"), F.col("label").alias("offer")), ["dst"])
         votes = offers.groupBy("src", "offer").agg(rounded("sum(out_weight)").alias("vote"))
         preference = F.struct("vote", F.col("offer") == F.col("label"), F.xxhash64("offer"))
@@ -156,5 +172,4 @@ def propagate_labels(links: DataFrame, max_steps: int = 30, unsettled_share: flo
         label = F.when(sits_out, F.col("label")).otherwise(F.col("choice")).alias("label")
         labels = state.advance(choices.select("src", label, (F.col("choice") != F.col("label")).alias("unsettled")))
         if (labels.agg(F.avg(F.col("unsettled").cast("int"))).first()[0] or 0) <= unsettled_share:
-            break
-    return labels.select(F.col("src").alias("node"), "label")
+            return labels.select(F.col("src").alias("node"), "label")

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
+from textkin.functions.scores import total
 from textkin.sources.scratch import materialize
 
-BROADCAST_BYTES = 24 << 20
+BROADCAST_BYTES = 48 << 20
 BYTES_PER_TASK = 16 << 20
 ROWS_PER_SALT = 200_000
+MAX_HOT_KEYS = 100_000
 
 _MIN_BYTES_PER_TASK = 128 << 10
-_MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_SALT = 20
 
 
@@ -59,31 +61,88 @@ def row_salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.hash(*stable), n_salts)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int | None = None
-) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table takes at most ``BROADCAST_BYTES`` in memory.
+
+    Its size on disk only tells which tables are worth measuring: repeated values can shrink a hundredfold there.
+    """
+    if estimated_bytes(table) > BROADCAST_BYTES:
+        return False
+    sizes = table.select(_value_bytes(F.struct("*"), table.schema).alias("bytes"))
+    # A table that was given as literals is measured without a job.
+    if table._jdf.queryExecution().optimizedPlan().nodeName() != "LocalRelation":
+        sizes = sizes.coalesce(1).agg(F.sum("bytes"))
+    return sum(size or 0 for (size,) in sizes.collect()) <= BROADCAST_BYTES
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows."""
+    word = F.lit(8).cast("long")
+    match kind:
+        case StructType():
+            return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType(elementType=NumericType()):
+            return word + word * F.zeroifnull(F.array_size(value))
+        case ArrayType(elementType=item):
+            return F.coalesce(F.aggregate(value, word, lambda so_far, each: so_far + _value_bytes(each, item)), word)
+        case StringType() | BinaryType() | MapType():
+            return word + F.zeroifnull(F.octet_length(value.cast("string")))
+    return word
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, with ``table``, in which it is not. Null equals null.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table is broadcast if it is known to be small. Otherwise
-    the rows of each frequent key are dealt out over several salts, and its table rows are repeated for each salt.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table is broadcast if it is measured to be small.
+    Otherwise the rows of each frequent key are dealt out over several salts, and its table rows are repeated for each.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on, rows_per_salt or ROWS_PER_SALT))
+    hot = F.broadcast(_hot_keys(rows, on))
     n_salts = F.coalesce("n_salts", F.lit(1))
     salted_rows = _join(rows, hot, on, "left").withColumn("salt", row_salt(rows, n_salts))
     salted_table = _join(table, hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join(salted_rows.drop("n_salts"), salted_table.drop("n_salts"), [*on, "salt"], how).drop("salt")
+    # Without the hint, Spark might still broadcast the table for its size on disk.
+    salted_table = salted_table.drop("n_salts").hint("merge")
+    return _join(salted_rows.drop("n_salts"), salted_table, [*on, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every key with more rows than one salt should get, and its ``n_salts``.
+
+    A salt's rows grow with the table, just enough that no more than ``MAX_HOT_KEYS`` keys can have more. The sample
+    only steers the partitioning; no row is lost.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    counts = materialize(rows.select(*on).sample(fraction, seed=0).groupBy(*on).count())
+    per_salt = max(ROWS_PER_SALT * fraction, counts.agg(total("count")).first()[0] / MAX_HOT_KEYS)
+    n_salts = F.ceil(F.col("count") / per_salt).cast("int").alias("n_salts")
+    return counts.where(F.col("count") > per_salt).select(*on, n_salts)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The most frequent keys with ``n_salts`` for each. The sample only steers the partitioning; no row is lost."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    per_salt = math.ceil(rows_per_salt * fraction)
-    counts = rows.select(*on).sample(fraction, seed=0).groupBy(*on).count().where(F.col("count") > per_salt)
-    n_salts = F.least(F.ceil(F.col("count") / per_salt), F.lit(max_tasks(rows.sparkSession))).cast("int")
-    return materialize(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*on, n_salts.alias("n_salts")))
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides. Null equals null.
+
+    A key that would give more than ``ROWS_PER_SALT`` rows is cut into a grid of smaller joins, one part of each side
+    in each, and these are dealt out over the tasks.
+    """
+    sides, part_rows = {"left": left, "right": right}, math.isqrt(ROWS_PER_SALT)
+    counts = _join(*(side.groupBy(*on).agg(F.count("*").alias(name)) for name, side in sides.items()), on, "inner")
+    n_parts = [F.ceil(F.col(name) / part_rows).cast("int").alias(f"{name}_parts") for name in sides]
+    grids = materialize(counts.where(F.col("left") > ROWS_PER_SALT / F.col("right")).select(*on, *n_parts))
+    # Both sides get the very same key type; a cast in the join would make Spark partition them anew, by their bytes.
+    key = left.selectExpr(*on, "0 AS left_part", "0 AS right_part").schema.toNullable()
+
+    def in_grid(own: str, other: str) -> DataFrame:
+        rows = lookup(sides[own], grids, on, "left").fillna(1, ["left_parts", "right_parts"])
+        rows = rows.withColumn(f"{own}_part", row_salt(sides[own], F.col(f"{own}_parts")))
+        rows = rows.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+        keyed = rows.select(F.struct(*key.names).cast(key).alias("grid_key"), *sides[own].drop(*on).columns)
+        return keyed.repartition(max_tasks(left.sparkSession), "grid_key")
+
+    joined = in_grid("left", "right").join(in_grid("right", "left").hint("merge"), "grid_key")
+    return joined.select("grid_key.*", *joined.drop("grid_key").columns).drop("left_part", "right_part")
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textkin.functions.scores import THRESHOLDS, checked_thresholds, each_threshold_reached, pairs_among
 from textkin.operators.copies import CopyGroups
-from textkin.operators.joins import lookup
+from textkin.operators.joins import join_many, lookup
 from textkin.operators.neighbours import ranked_lists
 from textkin.operators.pairs import group_pairs, score_pairs
 from textkin.operators.ranking import top_k
@@ -88,16 +88,17 @@ def pair_judgment_agreement(
 ) -> DataFrame:
     """Count for each threshold how often two similar documents judged for one query are both relevant to it."""
     thresholds = checked_thresholds(thresholds)
-    groups = CopyGroups(fit_corpus(spark, data, output).vectors)
+    judged = materialize(judgments(Tables(spark, data), split))
+    groups = CopyGroups(fit_corpus(spark, data, output).vectors.join(judged.select("doc_id").distinct(), "doc_id"))
     relevant = F.col("score") > 0
     verdicts = materialize(
-        lookup(judgments(Tables(spark, data), split), groups.members.select("doc_id", "vector_key"), ["doc_id"])
+        lookup(judged, groups.members.select("doc_id", "vector_key"), ["doc_id"])
         .groupBy("query_id", "vector_key")
         .agg(F.count_if(relevant), F.count_if(~relevant))
     )
     keys = [F.col(f"{side}.vector_key").alias(f"key_{side}") for side in "ab"]
     cases = materialize(group_pairs(groups, min(thresholds)).select(*keys, "similarity"))
-    cases = lookup(cases, verdicts.toDF("query_id", "key_a", "yes_a", "no_a"), ["key_a"])
+    cases = join_many(cases, verdicts.toDF("query_id", "key_a", "yes_a", "no_a"), ["key_a"])
     cases = lookup(cases, verdicts.toDF("query_id", "key_b", "yes_b", "no_b"), ["query_id", "key_b"])
 
     inside = F.col("key_a") == F.col("key_b")
