@@ -50,5 +50,11 @@ class DenseCorpus:
         edges = np.triu(self.edges(threshold))
         return {(self.ids[a], self.ids[b]): float(edges[a, b]) for a, b in zip(*edges.nonzero())}
 
+    def similar_in_length(self) -> set[tuple[str, str]]:
+        """The pairs that pass the length filter, however dissimilar."""
+        lengths = self.matrix.sum(axis=1)
+        ratios = np.minimum.outer(lengths, lengths) / np.maximum.outer(lengths, lengths)
+        return {(self.ids[a], self.ids[b]) for a, b in zip(*np.triu(ratios.round(9) > 0.5, 1).nonzero())}
+
 
 dense_corpus = cache(DenseCorpus)

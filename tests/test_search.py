@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import dense_corpus
 from tests.compare import assert_same_rows
-from textkin.operators import copies, joins, search
+from textkin.functions.tiles import TileSearch, Variant
+from textkin.operators import copies, joins, placement, search
 from textkin.operators.copies import CopyGroups
 from textkin.operators.neighbours import both_directions, ranked_lists
 from textkin.operators.pairs import PAIR_COLUMNS, group_pairs, matching_documents, similar_documents
+from textkin.operators.placement import TILE_KEY, Placement
 from textkin.plans.corpus_fit import fit_corpus
 from textkin.sources.scratch import materialize
 
@@ -18,14 +20,15 @@ def vectors(spark, odd_data, odd_output):
     return fit_corpus(spark, odd_data, odd_output).vectors
 
 
-@pytest.fixture(params=["direct", "routed"])
+@pytest.fixture(params=["one_shard", "many_shards"])
 def small_blocks(request, monkeypatch, many_partitions):
-    monkeypatch.setattr(search, "MAX_BLOCK_POSTINGS", 450)
-    monkeypatch.setattr(search, "MAX_STRIPE_POSTINGS", 800)
+    monkeypatch.setattr(placement, "MAX_BLOCK_POSTINGS", 450)
+    monkeypatch.setattr(placement, "MAX_STRIPE_POSTINGS", 400)
+    monkeypatch.setattr(placement, "SHARD_ADVANTAGE", 0)
     monkeypatch.setattr(copies, "_COPIES_PER_SALT", 2)
-    if request.param == "routed":
-        monkeypatch.setattr(search, "DIRECT_BLOCKS", 1)
-        monkeypatch.setattr(search, "_POSTINGS_PER_SALT", 4)
+    if request.param == "many_shards":
+        monkeypatch.setattr(placement, "SHARD_ADVANTAGE", 1e9)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
@@ -40,7 +43,7 @@ def test_every_pair_is_found_once(vectors, odd_data, small_blocks, threshold, pr
 
 
 def test_blocks_may_outnumber_the_vectors(vectors, odd_data):
-    found = similar_documents(vectors.where("doc_id < 'd2'"), 0.3, blocks=25).select(*PAIR_COLUMNS)
+    found = similar_documents(vectors.where("doc_id < 'd2'"), 0.3, tasks=25).select(*PAIR_COLUMNS)
     assert_same_rows(found, [row for row in as_rows(dense_corpus(odd_data).pairs(0.3)) if row[1] < "d2"])
 
 
@@ -76,3 +79,39 @@ def test_the_pairs_of_one_group_of_copies_are_listed_by_all_tasks(vectors):
     pairs = similar_documents(vectors.where("doc_id = '007'").withColumn("doc_id", copy_id), 0.9)
     shares = [n for _, n in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(shares) == 1500 * 1499 // 2 and max(shares) < 0.5 * sum(shares)
+
+
+def test_the_length_filter_spares_scoring_and_tallies_count_each_pair_once(vectors, odd_data, small_blocks):
+    corpus, variants = dense_corpus(odd_data), (Variant(0.3), Variant(0.3, length_filter=True, slices=3))
+    measured = search.measure_searches(CopyGroups(vectors).originals, TileSearch(variants, count_scored=True))
+    plain, filtered = sorted(measured.tallies.collect())
+    kept = corpus.pairs(0.3).keys() & corpus.similar_in_length()
+    assert (plain.n_pairs, filtered.n_pairs) == (len(corpus.pairs(0.3)), len(kept))
+    assert plain.n_scored - filtered.n_scored >= plain.n_pairs - filtered.n_pairs > 0
+
+
+def spread_corpus(spark, n_vectors: int):
+    """Unit vectors with 16 terms of a shared vocabulary and 4 rarer ones. In 400, the rarest is the same term."""
+    general = "transform(sequence(0, 15), place -> place * 10 + pmod(xxhash64(id, place), 10))"
+    rare = f"transform(sequence(1, 3), place -> place * {n_vectors} + pmod(xxhash64(id, place), {n_vectors}))"
+    return spark.range(n_vectors).selectExpr(
+        *("id AS doc_id", "string(id) AS vector_key", "20L AS n_terms", "1L AS copies"),
+        f"{general} || {rare} || array(4 * {n_vectors} + if(id < 400, 0, id)) AS terms",
+        "array_repeat(sqrt(1 / 20), 20) AS weights",
+    )
+
+
+def test_at_a_high_threshold_copies_do_not_grow_with_the_corpus_and_tiles_stay_bounded(spark, monkeypatch):
+    for name in ("MIN_BLOCK_POSTINGS", "MAX_BLOCK_POSTINGS", "MAX_STRIPE_POSTINGS"):
+        monkeypatch.setattr(placement, name, 4000)
+    monkeypatch.setattr(placement, "SHARD_POSTINGS", 2000)
+    for n_vectors in (4000, 40_000):
+        sizes = Placement(spread_corpus(spark, n_vectors), None, (), 0.9).tiles().groupBy(TILE_KEY).count()
+        n_copies, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        assert n_copies <= 4.3 * n_vectors and 20 * largest <= 2.5 * 4000
+
+
+@pytest.mark.parametrize("tasks", [4, 120])
+def test_the_number_of_tasks_only_splits_the_same_search(spark, tasks):
+    tiles = Placement(spread_corpus(spark, 1000), None, (), 0.3).tiles(tasks)
+    assert tiles.agg(F.count_distinct("task"), F.count_distinct("shard")).first() == (tasks, 1)

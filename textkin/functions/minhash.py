@@ -10,7 +10,7 @@ from textkin.functions.sparse import SparseRows
 ship_with_tasks(__name__)
 
 
-def mix(values: np.ndarray, seed: int) -> np.ndarray:
+def _mix(values: np.ndarray, seed: int) -> np.ndarray:
     """A well-spread 64-bit hash of each integer. The constants are those of the SplitMix64 generator."""
     bits = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
@@ -20,7 +20,7 @@ def mix(values: np.ndarray, seed: int) -> np.ndarray:
 
 def uniform(values: np.ndarray, seed: int) -> np.ndarray:
     """A number in (0, 1) for each integer, the same in every task."""
-    return ((mix(values, seed) >> 12) + 0.5) / 2**52
+    return ((_mix(values, seed) >> 12) + 0.5) / 2**52
 
 
 def draw_terms(rows: SparseRows, seeds: Iterable[int]) -> Iterator[np.ndarray]:

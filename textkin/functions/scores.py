@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 THRESHOLDS = (0.3, 0.5, 0.7, 0.9)
 MIN_LENGTH_RATIO = 0.5
+# The least ratio that still exceeds it at 9 decimals.
+LEAST_PASSING_RATIO = MIN_LENGTH_RATIO + 0.5e-9
 
 
 def checked_thresholds(thresholds: Iterable[float]) -> list[float]:

@@ -5,6 +5,7 @@ thousands of them for each similar pair.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -47,6 +48,11 @@ class SparseRows:
         """The entries of the rows from ``first`` to before ``last``."""
         return slice(self.offsets[first], self.offsets[last])
 
+    @cached_property
+    def log_lengths(self) -> np.ndarray:
+        """The logarithm of each row's sum of weights."""
+        return np.log(np.bincount(self.owners, self.weights, len(self)))
+
     def reach(self) -> np.ndarray:
         """For each entry, the Euclidean norm of its row up to and including it."""
         squares = np.concatenate([[0.0], np.cumsum(self.weights**2)])
@@ -132,22 +138,24 @@ class BlockIndex:
 
 
 class Comparison:
-    """One batch of probe vectors against an indexed block."""
+    """One batch of probe vectors against an indexed block, without the pairs below a ``least_ratio`` of lengths."""
 
-    def __init__(self, index: BlockIndex, probes: SparseRows):
-        self._index, self._probes = index, probes
+    def __init__(self, index: BlockIndex, probes: SparseRows, least_ratio: float = 0.0):
+        self._index, self._probes, self._least_ratio = index, probes, least_ratio
         codes = pc.index_in(probes.terms, index.vocabulary).fill_null(index.n_codes - 1)
         self._codes = codes.to_numpy().astype(np.int64)
         self._columns = np.zeros(index.n_codes, np.int32)
 
-    def matches(self, threshold: float, slack: float, best: int | None = None, shared_terms: bool = False) -> _Chunks:
+    def matches(
+        self, threshold: float, slack: float, best: int | None = None, shared_terms: bool = False, misses: bool = False
+    ) -> _Chunks:
         """The pairs that share a term and reach the threshold, with exact scores; with ``best``, each probe's highest.
 
         All vectors list their terms in one order, the most frequent first. By the Cauchy-Schwarz inequality, the terms
         up to a given one add at most the product of the two reaches to a pair's score. So the terms at which that
         product is below ``slack`` (the frequent ones, with the long lists) add less than ``slack`` together, and are
         left out until a pair has scored ``threshold - slack`` without them. Where frequent terms weigh so much that
-        this spares little, multiplying everything out is cheaper.
+        this spares little, multiplying everything out is cheaper. ``misses`` adds the pairs that were scored in vain.
         """
         index = self._index
         needed_reach = slack / np.maximum(self._probes.reach(), MARGIN)
@@ -158,11 +166,12 @@ class Comparison:
         n_products = np.bincount(self._codes, minlength=index.n_codes) * index.list_sizes
         is_common = (n_products > n_cells * _COMMON_SHARE**2) & (index.list_sizes > len(index.rows) * _COMMON_SHARE)
         full_cost = n_products[~is_common].sum() + n_cells * (is_common.sum() * _COMMON_SHARE**2 + _CELL_COST)
-        if sizes.sum() <= full_cost:
+        if self._least_ratio or misses or sizes.sum() <= full_cost:
             chunks = self._filter_and_verify(sizes, threshold, slack, best)
         else:
             chunks = self._multiply_out(is_common, threshold, best)
         for found in chunks:
+            found = found if misses else found.take(found.scores >= threshold - MARGIN)
             found = found.best(best) if best else found
             if len(found.scores):
                 yield self._verified(found) if shared_terms and found.n_shared is None else found
@@ -170,8 +179,13 @@ class Comparison:
     def _products(self, span: slice, sizes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         """Each probe entry times the start of its term's list, and the cell (probe, block row) that each adds to."""
         listed = self._index.postings(self._codes[span], sizes[span])
-        cells = np.repeat((self._probes.owners[span] - first) * len(self._index.rows), sizes[span])
-        products = np.repeat(self._probes.weights[span], sizes[span])
+        owners, sizes = self._probes.owners[span], sizes[span]
+        if self._least_ratio:
+            gaps = self._index.rows.log_lengths[listed["row"]] - np.repeat(self._probes.log_lengths[owners], sizes)
+            passing = np.flatnonzero(np.abs(gaps) <= -np.log(self._least_ratio))
+            listed, sizes = listed.take(passing), np.diff(np.searchsorted(passing, np.cumsum(sizes)), prepend=0)
+        cells = np.repeat((owners - first) * len(self._index.rows), sizes)
+        products = np.repeat(self._probes.weights[span], sizes)
         cells += listed["row"]
         products *= listed["weight"]
         return cells, products
@@ -184,8 +198,7 @@ class Comparison:
             cells, partial = _rough_sums(*self._products(self._probes.span(first, last), sizes, first))
             hopeful = np.flatnonzero(partial >= threshold - slack - MARGIN)
             found = Matches(*np.divmod(cells[hopeful] + np.int64(first * width), width), partial[hopeful])
-            found = self._verified(found.near_best(best, slack) if best else found)
-            yield found.take(found.scores >= threshold - MARGIN)
+            yield self._verified(found.near_best(best, slack) if best else found)
 
     def _multiply_out(self, is_common: np.ndarray, threshold: float, best: int | None) -> _Chunks:
         """Score all cells: the common terms by a dense matrix product, the others posting by posting."""

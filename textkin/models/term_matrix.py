@@ -8,7 +8,7 @@ and sends every block the totals of the terms that it holds. Only summaries of a
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from textkin.functions.dense import Block, as_lists, by_term, pack, unpack
+from textkin.functions.scores import total
 from textkin.operators.joins import lookup
-from textkin.operators.search import count_blocks
+from textkin.operators.placement import block_postings
 from textkin.operators.tfidf import postings
 from textkin.sources.literals import literal_rows
 from textkin.sources.scratch import LoopState, cached
@@ -27,8 +28,8 @@ from textkin.sources.scratch import LoopState, cached
 # contributions to its terms, and figures to be summed over all blocks. Totals have the contributions' precision.
 Step = Callable[[Block, np.ndarray | None, np.ndarray | None], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# What a block and a shard send each other. A block's first message also carries its documents' values and its
-# figures, and a shard's first answer the Gram matrix of its totals.
+# What a block and a shard send each other. A shard's first answer also carries the Gram matrix of its totals. A
+# block's documents' values and its figures go to no shard: they are a message of its own, under a number beyond them.
 _MESSAGE = pa.schema(
     {
         "block": pa.int32(),
@@ -77,7 +78,8 @@ class TermMatrix:
     @classmethod
     @contextmanager
     def of(cls, originals: DataFrame) -> Iterator["TermMatrix"]:
-        n_blocks = count_blocks(originals)
+        (n_postings,) = originals.agg(total("n_terms")).first()
+        n_blocks = ceil(n_postings / block_postings(n_postings, originals.sparkSession.sparkContext.defaultParallelism))
         block = F.pmod(F.hash("doc_id"), F.lit(n_blocks)).alias("block")
         seed = F.xxhash64("doc_id").alias("seed")
         rows = originals.select(block, seed, "vector_key", "copies", "terms", "weights")
@@ -101,10 +103,13 @@ class TermMatrix:
                 {"shard": shard, "terms": pack(block.terms[held]), "totals": pack(totals.take(held, axis=1))}
                 for shard, held in zip(shards, np.split(by_shard, starts[1:]))
             ]
-            sent[0] |= {"documents": pack(documents), "figures": figures.ravel().astype(float)}
-            return pa.Table.from_pylist([{"block": rows["block"][0].as_py(), **each} for each in sent], _MESSAGE)
+            number = rows["block"][0].as_py()
+            own = {"shard": n_shards + number, "documents": pack(documents), "figures": figures.ravel().astype(float)}
+            return pa.Table.from_pylist([{"block": number, **each} for each in [*sent, own]], _MESSAGE)
 
         def add_up(received: pa.Table) -> pa.Table:
+            if received["shard"][0].as_py() >= n_shards:
+                return received
             received = received.sort_by("block")
             held, parts = unpack(received["terms"]), unpack(received["totals"])
             terms = np.unique(np.concatenate(held))
@@ -145,7 +150,7 @@ class TermMatrix:
             terms, totals = by_term(answers)
             return pa.table({"term_id": terms, "values": as_lists(transform @ totals)})
 
-        return self._grouped(done.messages, "shard").applyInArrow(rows_of, _BY_TERM)
+        return self._grouped(done.messages.where("terms IS NOT NULL"), "shard").applyInArrow(rows_of, _BY_TERM)
 
 
 def project(vectors: DataFrame, term_values: DataFrame) -> DataFrame:

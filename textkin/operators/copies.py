@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import digest
-from textkin.operators.joins import lookup
+from textkin.operators.joins import lookup, max_tasks
+from textkin.operators.placement import side_of
 from textkin.operators.ranking import top_k
-from textkin.operators.search import side_of
 from textkin.sources.scratch import materialize
 
 # A group is listed in portions of about this many members, so that a large one takes many tasks.
@@ -32,10 +32,12 @@ class CopyGroups:
 
     @cached_property
     def _counted(self) -> DataFrame:
-        """The members with their group's ``first_id`` and number of ``copies``. Only repeated vectors need a lookup."""
+        """The members with their group's ``first_id`` and number of ``copies``, stored with one vector per group."""
         sizes = self.members.groupBy("vector_key").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies"))
         counted = lookup(self.members, materialize(sizes.where("copies > 1")), ["vector_key"], "left")
-        return counted.withColumns({"first_id": F.expr("nvl(first_id, doc_id)"), "copies": F.expr("nvl(copies, 1)")})
+        columns = {"first_id": "nvl(first_id, doc_id)", "copies": "nvl(copies, 1)"}
+        columns |= {name: f"if(doc_id != first_id, NULL, {name})" for name in ("terms", "weights")}
+        return materialize(counted.withColumns({name: F.expr(value) for name, value in columns.items()}))
 
     @cached_property
     def originals(self) -> DataFrame:
@@ -86,7 +88,7 @@ def list_documents(pairs: DataFrame, side_a: CopyGroups, side_b: CopyGroups, car
     for side, groups in (("a", side_a), ("b", side_b)):
         tiles = tiles.selectExpr("*", f"explode(sequence(0L, {_n_salts(f'copies_{side}')} - 1)) AS salt_{side}")
         tiles = tiles.join(groups.portions(side, columns), [f"key_{side}", f"salt_{side}"], "left")
-    tiles = tiles.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "key_a", "salt_a", "key_b", "salt_b")
+    tiles = tiles.repartition(max_tasks(pairs.sparkSession), "key_a", "salt_a", "key_b", "salt_b")
     for side in "ab":
         own = [f"{name}_{side}" for name in columns]
         alone = ", ".join(f"{name}_{side} AS {name}" for name in columns)

@@ -44,13 +44,11 @@ def similar_documents(vectors: DataFrame, threshold: float, by: Sequence[str] =
     """Every pair of documents of one collection whose cosine similarity reaches the threshold.
 
     The columns are ``by``, ``PAIR_COLUMNS``, ``length_a``, ``length_b`` and what ``search`` asks of ``find_pairs``.
-    Collections share no term ids, so all are searched together, in even blocks whatever their sizes.
+    All collections are searched together, in even tiles whatever their sizes.
     """
     groups = CopyGroups(vectors, by)
-    pairs = group_pairs(groups, threshold, **search)
-    for name in by:
-        pairs = pairs.where(f"a.{name} <=> b.{name}").select("*", f"a.{name}")
-    return document_pairs(pairs, groups)
+    pairs = group_pairs(groups, threshold, by=by, **search)
+    return document_pairs(pairs.select("*", *[f"a.{name}" for name in by]), groups)
 
 
 def matching_documents(probes: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:

@@ -1,240 +1,108 @@
-"""The similarity join.
+"""The similarity join. The result is exact.
 
-The vectors are hashed into blocks of bounded size, one for each task. A task indexes its block and streams past it
-the vectors that visit the block, so neither a frequent term nor a large family of similar documents gathers in one
-place, and only finished pairs leave the task. The result is exact.
-
-While there are few blocks, nearly every vector has a possible partner in each, and simply visits them. With more
-than ``DIRECT_BLOCKS``, a join on the terms that pruning leaves finds the blocks in which a vector can reach the
-threshold, and it visits only those.
+``Placement`` sends the vectors to tiles of bounded size by the terms that pruning leaves. A task indexes each tile's
+residents and adds up their weight products with its visitors, so only finished pairs leave the task.
 
 Inputs are distinct vectors (``CopyGroups.originals``). In a result, the structs ``a`` and ``b`` hold all columns of
-the two sides except ``terms`` and ``weights``.
+the two sides except ``terms`` and ``weights``. Only vectors that agree in the columns ``by`` are compared.
 """
 
-import logging
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from textkin.functions.scores import checked_threshold, reaches, rounded, total
-from textkin.functions.sparse import MARGIN, BlockIndex, Comparison, SparseRows
-from textkin.operators.joins import lookup
+from textkin.functions.scores import checked_threshold, rounded
+from textkin.functions.tiles import TileSearch, Variant
+from textkin.operators.placement import TILE_KEY, Placement
 from textkin.operators.ranking import top_k
-from textkin.operators.tfidf import postings
 from textkin.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-DIRECT_BLOCKS = 32
-MAX_BLOCK_POSTINGS = 2_000_000
-MIN_BLOCK_POSTINGS = 40_000
-MAX_STRIPE_POSTINGS = 16 * MAX_BLOCK_POSTINGS
-
-# Share of the threshold that the skipped terms may add. More skips more products but leaves more pairs to verify.
-_SLACK_SHARE = 0.7
-# Each posting of the routing join matches many blocks, so a term is salted much sooner than in a plain lookup.
-_POSTINGS_PER_SALT = 5_000
+_TALLY = "variant long, tally struct<seconds: double, n_scored: long, n_pairs: long, task: int>"
 
 
 def find_pairs(
-    vectors: DataFrame, threshold: float, *, prune: bool = True, shared_terms: bool = False, blocks: int | None = None
+    vectors: DataFrame,
+    threshold: float,
+    by: Sequence[str] = (),
+    *,
+    prune: bool = True,
+    shared_terms: bool = False,
+    length_filter: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``a``, ``b`` and ``similarity`` of each two different vectors that reach the threshold, once, in either order.
 
     Without ``prune``, every shared term of every pair is multiplied out, and vectors need not have unit length.
-    ``shared_terms`` adds ``n_shared`` and the ``last_term_id`` that both hold. ``blocks`` sets the least number of
-    tasks and never changes the result.
+    ``shared_terms`` adds ``n_shared`` and the ``last_term_id`` that both hold. ``length_filter`` skips the pairs that
+    fail it, before they are scored. ``tasks`` says over how many tasks a collection's search is split; it changes
+    neither the result nor the method.
     """
-    return _Search(checked_threshold(threshold), prune, shared_terms, self_join=True).run(vectors, vectors, blocks)
+    search = TileSearch((Variant(checked_threshold(threshold), length_filter),), prune, shared_terms)
+    return _pairs(_run(search, vectors, None, by, tasks)).drop("variant")
 
 
-def find_matches(probes: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
+def find_matches(probes: DataFrame, corpus: DataFrame, threshold: float, by: Sequence[str] = ()) -> DataFrame:
     """Each probe ``a`` and corpus vector ``b`` whose ``similarity`` reaches the threshold."""
-    return _Search(checked_threshold(threshold)).run(probes, corpus)
+    return _pairs(_run(TileSearch((Variant(checked_threshold(threshold)),)), corpus, probes, by)).drop("variant")
 
 
 def find_nearest(probes: DataFrame, corpus: DataFrame, k: int, threshold: float = 0.0) -> DataFrame:
     """For each probe ``a``, the ``k`` most similar corpus vectors ``b`` that share a term and reach the threshold."""
-    best_by_block = _Search(threshold, best=k).run(probes, corpus)
-    return top_k(best_by_block, ["a.vector_key"], [rounded("similarity").desc(), "b.doc_id"], k).drop("rank")
-
-
-def side_of(vectors: DataFrame) -> str:
-    """SQL for the struct that stands for a vector in a result."""
-    return f"struct({', '.join(name for name in vectors.columns if name not in ('terms', 'weights'))})"
-
-
-def _count_postings(vectors: DataFrame) -> int:
-    return vectors.agg(total("n_terms")).first()[0]
-
-
-def count_blocks(vectors: DataFrame, at_least: int | None = None) -> int:
-    """Enough blocks to bound their size, and by default enough to use the cores."""
-    n_postings = _count_postings(vectors)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    wanted = at_least or min(cores, DIRECT_BLOCKS, math.ceil(n_postings / MIN_BLOCK_POSTINGS))
-    return max(wanted, math.ceil(n_postings / MAX_BLOCK_POSTINGS), 1)
-
-
-@dataclass(frozen=True)
-class _Search:
-    threshold: float
-    prune: bool = True
-    shared_terms: bool = False
-    self_join: bool = False
-    best: int | None = None
-
-    @property
-    def slack_share(self) -> float:
-        return _SLACK_SHARE if self.prune else 0.0
-
-    def run(self, probes: DataFrame, corpus: DataFrame, blocks: int | None = None) -> DataFrame:
-        n_blocks = count_blocks(corpus, blocks)
-        # Probes may far outnumber the corpus. Then each block gets several tasks, and each task a stripe of the probes.
-        n_stripes = 1 if self.self_join else math.ceil(_count_postings(probes) / MAX_STRIPE_POSTINGS) or 1
-        log.info("searching %d blocks in %d stripes at threshold %s", n_blocks, n_stripes, self.threshold)
-        corpus, visits = self._place(probes, corpus, n_blocks)
-
-        own_tasks = f"explode(sequence(home, {n_blocks * n_stripes - 1}, {n_blocks})) AS task"
-        visited_task = f"int(block + {n_blocks} * pmod(xxhash64(side.vector_key), {n_stripes})) AS task"
-        residents = corpus.selectExpr(own_tasks, "side AS b", "terms", "weights")
-        visitors = visits.selectExpr(visited_task, "side AS a", "terms", "weights")
-        rows = residents.unionByName(visitors, allowMissingColumns=True).repartitionById(n_blocks * n_stripes, "task")
-
-        schema = rows.select("a", "b").schema.add("similarity", "double")
-        if self.shared_terms:
-            schema.add("n_shared", "long").add("last_term_id", "long")
-        found = rows.sortWithinPartitions(F.col("b.doc_id").asc_nulls_last()).mapInArrow(self._task(), schema)
-        return found.where(reaches("similarity", self.threshold))
-
-    def _place(self, probes: DataFrame, corpus: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
-        """The corpus with each vector's ``home`` block, and the probes once for each ``block`` that they visit."""
-        routed = n_blocks > DIRECT_BLOCKS
-
-        def with_home(vectors: DataFrame) -> DataFrame:
-            placed = vectors.selectExpr(
-                "vector_key",
-                f"pmod(hash(vector_key), {n_blocks}) AS home",
-                f"{side_of(vectors)} AS side",
-                "terms",
-                "weights",
-            )
-            return materialize(placed) if routed else placed
-
-        corpus = with_home(corpus)
-        if self.self_join and not routed:
-            # One scan then serves both sides, and leaves the rows in a form that is cheap to repeat.
-            corpus = corpus.repartitionById(n_blocks, "home")
-        probes = corpus if self.self_join else with_home(probes)
-        if routed:
-            probes = probes.withColumn("probe", F.xxhash64("vector_key"))
-            visits = probes.join(self._route(probes, corpus), "probe")
-        else:
-            visits = probes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        return corpus, visits.where(self._may_visit)
-
-    @property
-    def _may_visit(self) -> str:
-        """Of any two blocks of a self-join, one visits the other, and each block is visited by half of the rest."""
-        return "if((home + block) & 1 = 0, home < block, home > block)" if self.self_join else "true"
-
-    def _route(self, probes: DataFrame, corpus: DataFrame) -> DataFrame:
-        """The ``probe`` and ``block`` of each visit that could find a pair.
-
-        A block stands in for its vectors with each term's greatest weight and reach, which bounds a probe's score
-        with any of them. ``probe`` is a short hash; should two vectors share one, they only visit more blocks.
-        """
-        probes = self._with_floor(probes, corpus)
-        least_slack = self.threshold * self.slack_share
-        slack = F.col("floor") * self.slack_share
-        maxima = (
-            _reaching_postings(corpus, least_slack, "home")
-            .groupBy("term_id", F.col("home").alias("block"))
-            .agg(F.max("weight").alias("max_weight"), F.max("reach").alias("max_reach"))
-        )
-        posted = _reaching_postings(probes, least_slack, "probe", "home", "floor")
-        return (
-            lookup(posted, materialize(maxima), ["term_id"], rows_per_salt=_POSTINGS_PER_SALT)
-            .where(self._may_visit)
-            .where(F.col("reach") * F.col("max_reach") >= slack)
-            .groupBy("probe", "block")
-            .agg(F.sum(F.col("weight") * F.col("max_weight")).alias("bound"), F.min("floor").alias("floor"))
-            .where(F.col("bound") + slack >= F.col("floor") - MARGIN)
-            .select("probe", "block")
-        )
-
-    def _with_floor(self, probes: DataFrame, corpus: DataFrame) -> DataFrame:
-        """Add the score below which a probe needs no match: the threshold, or what one term gives ``best`` vectors."""
-        if not self.best:
-            return probes.withColumn("floor", F.lit(self.threshold))
-        leaders = top_k(postings(corpus), ["term_id"], [F.desc("weight")], self.best)
-        last = leaders.where(F.col("rank") == self.best).select("term_id", F.col("weight").alias("last_weight"))
-        floors = (
-            lookup(postings(probes, "vector_key"), materialize(last), ["term_id"], "left")
-            .groupBy("vector_key")
-            .agg(F.greatest(F.max(F.col("weight") * F.col("last_weight")), F.lit(self.threshold)).alias("floor"))
-        )
-        return probes.join(floors, "vector_key")
-
-    def _task(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """The function that searches one block. Its input is the block's own rows, followed by the visitors."""
-        threshold = self.threshold
-        slack = self.threshold * self.slack_share
-        best = self.best
-        self_join, shared_terms = self.self_join, self.shared_terms
-
-        def pairs(index: BlockIndex, residents: pa.Array, probes: pa.RecordBatch, first_row: int | None):
-            """``first_row`` is the probes' place in the block if they are its own rows, which pair with later ones."""
-            comparison = Comparison(index, SparseRows(probes["terms"], probes["weights"]))
-            for found in comparison.matches(threshold, slack, best, shared_terms):
-                if first_row is not None:
-                    found = found.take(first_row + found.probe_rows < found.block_rows)
-                columns = {
-                    "a": probes["a" if first_row is None else "b"].take(found.probe_rows),
-                    "b": residents.take(found.block_rows),
-                    "similarity": found.scores,
-                }
-                if shared_terms:
-                    columns |= {"n_shared": found.n_shared, "last_term_id": found.last_terms}
-                yield pa.record_batch(columns)
-
-        def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, visitors = [], []
-            for batch in batches:
-                n_own = batch["a"].null_count
-                own += [batch[:n_own]] if n_own else []
-                if n_own < len(batch):
-                    visitors = chain([batch[n_own:]], batches)
-                    break
-            if not own:
-                return
-            block = pa.concat_batches(own)
-            index = BlockIndex(SparseRows(block["terms"], block["weights"]))
-            first_row = 0
-            for batch in own if self_join else []:
-                yield from pairs(index, block["b"], batch, first_row)
-                first_row += len(batch)
-            for batch in visitors:
-                yield from pairs(index, block["b"], batch, None)
-
-        return search_block
-
-
-def _reaching_postings(vectors: DataFrame, least_reach: float, *keys: str) -> DataFrame:
-    """The postings from the term on at which the vector's running norm, its ``reach``, attains ``least_reach``."""
-
-    @F.arrow_udf("array<double>")
-    def running_norms(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = SparseRows(terms, weights)
-        return pa.ListArray.from_arrays(rows.offsets.astype(np.int32), rows.reach())
-
-    entries = F.arrays_zip("terms", "weights", running_norms("terms", "weights"))
-    exploded = vectors.select(*keys, F.inline(entries).alias("term_id", "weight", "reach"))
-    return exploded.where(F.col("reach") >= least_reach)
+    best_by_tile = _pairs(_run(TileSearch((Variant(threshold),), best=k), corpus, probes)).drop("variant")
+    return top_k(best_by_tile, ["a.vector_key"], [rounded("similarity").desc(), "b.doc_id"], k).drop("rank")
+
+
+class Measured(NamedTuple):
+    """The ``pairs`` of several searches, and their ``tallies``; ``variant`` is a search's place among the variants.
+
+    There is one tally for each variant and collection. ``n_pairs`` and ``n_scored`` count pairs of documents, those
+    inside a group of copies too. ``task_seconds`` is the time that all tasks together spent on this search alone, and
+    ``longest_seconds`` that of the slowest one, which is how long the search takes when they run side by side.
+    """
+
+    pairs: DataFrame
+    tallies: DataFrame
+
+
+def measure_searches(
+    vectors: DataFrame, search: TileSearch, by: Sequence[str] = (), tasks: int | None = None
+) -> Measured:
+    """Run several variants of ``find_pairs`` on vectors that are placed only once, and time and count each."""
+    found = materialize(_run(search, vectors, None, by, tasks))
+    counts = [F.sum(name).alias(name) for name in ("n_pairs", "n_scored")]
+    tallies = (
+        found.where("tally IS NOT NULL")
+        .select(*[f"b.{name}" for name in by], "variant", "tally.*")
+        .groupBy(*by, "variant", "task")
+        .agg(*counts, F.sum("seconds").alias("seconds"))
+        .groupBy(*by, "variant")
+        .agg(*counts, F.sum("seconds").alias("task_seconds"), F.max("seconds").alias("longest_seconds"))
+    )
+    return Measured(_pairs(found), tallies)
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.where("tally IS NULL").drop("tally")
+
+
+def _run(
+    search: TileSearch, corpus: DataFrame, probes: DataFrame | None, by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    lowest = min(variant.threshold for variant in search.variants)
+    placement = Placement(corpus, probes, by, least_score=lowest if search.prune else 0.0)
+    tiles, n_shards = placement.tiles(tasks), placement.n_shards
+
+    scores = "similarity double" + ", n_shared long, last_term_id long" * search.shared_terms
+    sides = tiles.selectExpr("b AS a" if probes is None else "a", "b").schema
+    schema = StructType([*sides, *StructType.fromDDL(f"{scores}, {_TALLY}")]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from search.run(pa.Table.from_batches(batches), n_shards, arrow_schema)
+
+    return tiles.groupBy(TILE_KEY).applyInArrow(search_tile, schema)

@@ -6,25 +6,28 @@ made from other input or parameters. All datasets that need a stage get it from
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.functions.scores import checked_thresholds, reaches, similar_length
+from textkin.functions.scores import checked_thresholds
+from textkin.functions.tiles import TileSearch, Variant
 from textkin.operators.cleaning import clean
+from textkin.operators.copies import CopyGroups
 from textkin.operators.joins import lookup, widen
-from textkin.operators.pairs import PAIR_COLUMNS, similar_documents
+from textkin.operators.pairs import PAIR_COLUMNS, document_pairs
 from textkin.operators.sampling import SAMPLE_NAMES, draw_samples
+from textkin.operators.search import measure_searches
 from textkin.operators.tfidf import build_vocabulary, count_documents, count_terms, name_terms, weigh
-from textkin.plans.corpus_fit import lexicon
+from textkin.plans.corpus_fit import Fit, fit_stage, lexicon
 from textkin.sources.files import Location
 from textkin.sources.literals import literal_rows
 from textkin.sources.pair_files import Setting, write_results
 from textkin.sources.run_log import RunLog, stable_id
-from textkin.sources.scratch import cached, output_folder
+from textkin.sources.scratch import materialize, output_folder
 from textkin.sources.store import SplitWrite, StoredTable, Version, read_all, stage_each
 from textkin.sources.tables import WORD_LISTS, Data, Tables, fingerprint
 
@@ -41,6 +44,49 @@ def checked_count(name: str, value: int) -> int:
     return value
 
 
+def settings_grid(
+    thresholds: Sequence[float], n_executors: int | None = None, n_slices: Sequence[int] = ()
+) -> list[Setting]:
+    """The runs on all samples without and with the length filter: exhaustive ones, or those of one executor count."""
+    splits = [(None, None)]
+    if n_executors is not None:
+        splits = [(checked_count("n_executors", n_executors), checked_count("n_slices", each)) for each in n_slices]
+    grid = product(SAMPLE_NAMES, checked_thresholds(thresholds), (False, True), dict.fromkeys(splits))
+    return [Setting(*run, *split) for *run, split in grid]
+
+
+def variant_of(setting: Setting) -> Variant:
+    return Variant(setting.threshold, setting.heuristic, setting.n_slices or 1)
+
+
+def search_for(settings: Sequence[Setting]) -> TileSearch:
+    """The search that runs some settings of one grid."""
+    return TileSearch(tuple(dict.fromkeys(map(variant_of, settings))), prune=settings[0].n_executors is not None)
+
+
+def run_id(setting: Setting, experiment_id: int) -> int:
+    return stable_id(experiment_id, asdict(setting))
+
+
+def run_record(setting: Setting, experiment_id: int, sample_size: int, tally: Row | None) -> dict:
+    """The exhaustive search stands for one process, so its tasks' times add up; the pruned one takes its slowest's.
+
+    A sample without vectors has no tally, because nothing was searched.
+    """
+    kind, column, measure = "parallel", "exec_time", "longest_seconds"
+    if setting.n_executors is None:
+        kind, column, measure = "exact", "cosine_time", "task_seconds"
+    return asdict(setting) | {
+        "run_kind": kind,
+        "run_id": run_id(setting, experiment_id),
+        "experiment_id": experiment_id,
+        "sample_size": sample_size,
+        "pairs_count": tally.n_pairs if tally else 0,
+        column: tally[measure] if tally else 0.0,
+        "finished_at": time.time(),
+    }
+
+
 class Study:
     """The study of some datasets.
 
@@ -64,6 +110,7 @@ class Study:
         self._size, self._seed = checked_count("sample size", size), seed
         self._drawn_from = {name: fingerprint(made_from, size, seed) for name, made_from in inputs.items()}
         self.folders = {name: folder / f"samples_{size}" for name, folder in folders.items()}
+        self._groups: dict[tuple[str, ...], CopyGroups] = {}
 
     @classmethod
     def of_corpus(cls, spark: SparkSession, data: Data, output: str | None, size: int, seed: int) -> "Study":
@@ -123,80 +170,64 @@ class Study:
 
         return self._stage("tfidf/vectors", _facts_of(vocabulary), build)
 
+    def own_fit(self, dataset: str, sample_name: str) -> Fit:
+        """One sample's fit, made alone and so with a time of its own. ``vectors`` fits all samples at once."""
+        tokens, folder = self.tokens[dataset], self.folders[dataset] / "tfidf_by_sample" / sample_name
+        return fit_stage(folder, self._cleaned_from[dataset], lambda: tokens.read(sample_name=sample_name))
+
     def exhaustive_search(self, thresholds: Sequence[float]) -> dict[Run, Version]:
-        """Score every pair that shares a term, once, and store the result of each threshold and variant."""
-        return self._record(self._search(checked_thresholds(thresholds), None, None))
+        """Run, time and store the search that scores every pair with a shared term, for each threshold and variant."""
+        return self._record(self._search(settings_grid(thresholds)))
 
     def pruned_search(
         self, thresholds: Sequence[float], n_executors: Sequence[int], n_slices: Sequence[int]
     ) -> dict[Run, Version]:
-        """Run and time the pruned search for each threshold, in ``executors * slices`` blocks for each combination."""
-        n_executors = [checked_count("n_executors", count) for count in n_executors]
-        n_slices = [checked_count("n_slices", count) for count in n_slices]
-        results = {}
-        for threshold, executors, slices in product(checked_thresholds(thresholds), n_executors, n_slices):
-            results |= self._search([threshold], executors, slices)
-        return self._record(results)
-
-    def _search(self, thresholds: list[float], executors: int | None, slices: int | None) -> dict[Run, Version]:
-        grid = product(self.folders, SAMPLE_NAMES, thresholds, (False, True))
-        runs = [(dataset, Setting(*setting, executors, slices)) for dataset, *setting in grid]
+        """The same for the pruned search, split over each number of tasks and of slices in each task."""
+        grids = [settings_grid(thresholds, executors, n_slices) for executors in n_executors]
+        return self._record({run: version for grid in grids for run, version in self._search(grid).items()})
+
+    def _search(self, settings: list[Setting]) -> dict[Run, Version]:
+        runs = list(product(self.folders, settings))
         tables = {(dataset, setting): setting.table(self.folders[dataset]) for dataset, setting in runs}
         results = {run: table.current(self._cleaned_from[run[0]]) for run, table in tables.items()}
         if missing := [run for run in runs if results[run] is None]:
-            blocks = executors and executors * slices
-            results.update(zip(missing, self._run(missing, SplitWrite([tables[run] for run in missing]), blocks)))
+            results.update(zip(missing, self._run(missing, SplitWrite([tables[run] for run in missing]))))
         return results
 
-    def _run(self, runs: list[Run], split: SplitWrite, blocks: int | None) -> list[Version]:
-        """One search for all the runs, whose records therefore share its times. Without ``blocks`` it is exhaustive."""
-        datasets = sorted({dataset for dataset, _ in runs})
-        vectors = read_stage(self.vectors, datasets)
-        lowest = min(setting.threshold for _, setting in runs)
-        numbered = literal_rows(
-            vectors.sparkSession,
-            [{"dataset_name": name, **asdict(setting), split.PART: n} for n, (name, setting) in enumerate(runs)],
-            f"dataset_name string, sample_name string, threshold double, heuristic boolean, {split.PART} int",
-        )
-
-        started, columns = time.time(), list(PAIR_COLUMNS)
-        if blocks:
-            pairs = similar_documents(vectors, lowest, SAMPLE_KEY, shared_terms=True, blocks=blocks)
+    def _run(self, runs: list[Run], split: SplitWrite) -> list[Version]:
+        """Runs that agree in ``n_executors``. The vectors are placed once, and each run is timed inside the tasks."""
+        datasets = tuple(sorted({dataset for dataset, _ in runs}))
+        groups = self._groups.setdefault(datasets, CopyGroups(read_stage(self.vectors, datasets), SAMPLE_KEY))
+        settings, tasks = [setting for _, setting in runs], runs[0][1].n_executors
+        search = replace(search_for(settings), shared_terms=bool(tasks))
+        between, tallies = measure_searches(groups.originals, search, SAMPLE_KEY, tasks)
+        keys = [(name, setting.sample_name, search.variants.index(variant_of(setting))) for name, setting in runs]
+
+        inside = groups.inner_pairs().withColumn("variant", F.explode(F.lit(list(range(len(search.variants))))))
+        pairs = between.union(inside.select(between.columns)).select("*", *[f"a.{name}" for name in SAMPLE_KEY])
+        pairs, columns = document_pairs(pairs, groups), list(PAIR_COLUMNS)
+        if search.shared_terms:
             vocabulary = read_stage(self.vocabulary, datasets)
             pairs = name_terms(pairs, vocabulary, "last_term_id", "max_common_term", ["dataset_name"])
             columns.append("max_common_term")
-        else:
-            pairs = similar_documents(vectors, lowest, SAMPLE_KEY, prune=False)
-        scored = time.time()
-
-        kept = reaches("similarity", "threshold") & (~F.col("heuristic") | similar_length("length_a", "length_b"))
-        found = lookup(pairs, numbered, SAMPLE_KEY).where(kept).select(split.PART, *columns)
-        with cached(found):
-            counts = dict(found.groupBy(split.PART).count().collect())
-            write_results(found, split)
-        finished = time.time()
-
-        exhaustive_times = {"cosine_time": scored - started, "find_time": finished - scored}
-        times = {"exec_time": finished - started} if blocks else exhaustive_times
-        facts = [self._facts(run, counts.get(number, 0), times) for number, run in enumerate(runs)]
+
+        schema = f"dataset_name string, sample_name string, variant long, {split.PART} int"
+        numbered = literal_rows(pairs.sparkSession, [(*key, number) for number, key in enumerate(keys)], schema)
+        found = lookup(pairs, numbered, [*SAMPLE_KEY, "variant"]).select(split.PART, *columns)
+        write_results(materialize(found), split)
+        tallies = {tally[:3]: tally for tally in tallies.collect()}
+        facts = [self._facts(run, tallies.get(key)) for run, key in zip(runs, keys, strict=True)]
         return split.commit(found.select(columns), facts)
 
-    def _facts(self, run: Run, pairs_count: int, times: dict[str, float]) -> dict:
+    def _facts(self, run: Run, tally: Row | None) -> dict:
+        """The samples are fitted together, so no sample has a ``tfidf_time`` of its own to record."""
         dataset, setting = run
         made_from = self._cleaned_from[dataset]
-        record = {
-            "run_kind": "exact" if setting.n_executors is None else "parallel",
-            "run_id": stable_id(dataset, made_from, asdict(setting)),
-            "experiment_id": stable_id(dataset, made_from),
-            "sample_size": self._size,
-            "pairs_count": pairs_count,
-            "tfidf_time": self.vocabulary[dataset].facts["seconds"] + self.vectors[dataset].facts["seconds"],
-        }
-        return {"fingerprint": made_from, "run": record | asdict(setting) | times}
+        record = run_record(setting, stable_id(dataset, made_from), self._size, tally)
+        return {"fingerprint": made_from, "run": record}
 
     def _record(self, results: dict[Run, Version]) -> dict[Run, Version]:
-        facts = [version.facts for version in results.values()]
-        self._log.record([{**each["run"], "finished_at": each["finished_at"]} for each in facts])
+        self._log.record([version.facts["run"] for version in results.values()])
         return results
 
 

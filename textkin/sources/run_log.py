@@ -25,6 +25,12 @@ def stable_id(*parts: object) -> int:
     return int(fingerprint(*parts)[:15], 16)
 
 
+def _total_time(run: Mapping) -> float | None:
+    """The sum of the times that a record names; null if one of them is."""
+    times = [seconds for name, seconds in run.items() if name.endswith("_time")]
+    return None if None in times else sum(times)
+
+
 class RunLog:
     """A stored table with one record for each ``run_kind`` and ``run_id``."""
 
@@ -32,6 +38,9 @@ class RunLog:
         self._spark = folder.spark
         self._table = MergedTable(folder, lambda rows: rows.dropDuplicates(["run_kind", "run_id"]))
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def merge(self, records: DataFrame, batch: str) -> None:
         """Add records that have ``run_kind`` and any of the other columns. A known ``batch`` is skipped."""
         columns = [
@@ -45,7 +54,7 @@ class RunLog:
         complete = [
             {
                 **run,
-                "total_time": sum(seconds for name, seconds in run.items() if name.endswith("_time")),
+                "total_time": _total_time(run),
                 "finished_at": datetime.fromtimestamp(run["finished_at"], UTC).replace(tzinfo=None),
             }
             for run in runs
