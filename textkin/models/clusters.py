@@ -1,6 +1,7 @@
 """Spherical k-means on the TF-IDF vectors, with centres over the whole vocabulary."""
 
 import logging
+from itertools import count
 
 import numpy as np
 
@@ -15,24 +16,26 @@ _SMOOTHING_PASSES = 2
 _SETTLED_MARGIN = 0.001
 
 
-def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, max_passes: int = 60) -> Factors:
+def fit_clusters(matrix: TermMatrix, k: int, unsettled_share: float = 0.04, split_passes: int = 60) -> Factors:
     """Each vector's cluster and similarity to its centre, the unit-length centres, and the clusters' sizes.
 
     Iterates until at most ``unsettled_share`` of the documents would move, and no cluster is empty or a majority.
+    Some corpora allow no such balance. So clusters are split only in the first ``split_passes``; after that every pass
+    improves the assignment, until it has settled.
     """
     done = smoothed_noise(matrix, k)
     done = matrix.run(_step(k, whitening(done.gram), {}, seed=0), done)
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         norms = np.sqrt(done.gram.diagonal())
         unit_centres = np.diag(1 / np.where(norms > 0, norms, 1))
-        splits = _splits(done.figures[:k])
+        splits = _splits(done.figures[:k]) if number <= split_passes else {}
         accepted = done
         done = matrix.run(_step(k, unit_centres, splits, seed=number), done)
         n_unsettled, n_documents = done.figures[k:]
         if not splits and n_unsettled <= unsettled_share * n_documents:
             break
-    else:
-        log.warning("the clusters have not settled in %d passes", max_passes)
+    if _splits(accepted.figures[:k]):
+        log.warning("the clusters have settled with one that is empty or holds most of the documents")
     assignments = matrix.document_values(done, lambda _block, _totals, values: values[1:])
     return Factors(assignments, matrix.term_values(accepted, unit_centres), accepted.figures[:k].tolist())
 

@@ -1,7 +1,7 @@
 """Probabilistic latent semantic analysis, fitted by expectation-maximisation.
 
-It runs on the TF-IDF weights rather than on raw counts, which keeps the commonest words from leading every topic,
-and takes each distinct text once, so that a much repeated notice does not claim several topics.
+It runs on the TF-IDF weights rather than on raw counts, which keeps the commonest words from leading every topic.
+Each distinct vector is worked on once, and counts as often as it has copies.
 """
 
 import numpy as np
@@ -15,18 +15,18 @@ _FIRST_SHARE = 0.7
 _UPDATES_PER_PASS = 2
 
 
-def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004, max_passes: int = 50) -> Factors:
+def fit_topics(matrix: TermMatrix, k: int, tolerance: float = 0.004) -> Factors:
     """Each vector's shares of the topics, each term's probabilities under them, and the weight that each topic holds.
 
     Iterates until a pass improves the log-likelihood by less than ``tolerance`` of itself.
     """
     done = smoothed_noise(matrix, k)
     done, likelihood = matrix.run(_first_step(k, whitening(done.gram)), done), -np.inf
-    for _ in range(max_passes):
+    improving = True
+    while improving:
         done = matrix.run(_step(done.figures[:k]), done)
         before, likelihood = likelihood, done.figures[k]
-        if likelihood - before <= tolerance * abs(likelihood):
-            break
+        improving = likelihood - before > tolerance * abs(likelihood)
     masses = done.figures[:k]
     mixtures = matrix.document_values(done, lambda _block, _totals, shares: shares)
     return Factors(mixtures, matrix.term_values(done, np.diag(1 / masses)), masses.tolist())
@@ -36,7 +36,7 @@ def _first_step(k: int, transform: np.ndarray) -> Step:
     def start(block: Block, totals: np.ndarray, _: np.ndarray):
         likeliest = (transform @ block.to_documents(totals)).argmax(axis=0)
         shares = (1 - _FIRST_SHARE) / k + _FIRST_SHARE * (np.arange(k)[:, None] == likeliest)
-        expected = block.to_terms(shares)
+        expected = block.to_terms(shares * block.copies)
         return shares, expected.astype(np.float32), expected.sum(axis=1)
 
     return start
@@ -52,8 +52,8 @@ def _step(topic_masses: np.ndarray) -> Step:
         for _ in range(_UPDATES_PER_PASS):
             shares = shares * block.to_documents(probabilities, rows.weights / predicted())
             shares /= shares.sum(axis=0)
-        fitted = predicted()
-        expected = probabilities * block.to_terms(shares, rows.weights / fitted)
-        return shares, expected.astype(np.float32), np.append(expected.sum(axis=1), rows.weights @ np.log(fitted))
+        fitted, weights = predicted(), rows.weights * block.copies[rows.owners]
+        expected = probabilities * block.to_terms(shares, weights / fitted)
+        return shares, expected.astype(np.float32), np.append(expected.sum(axis=1), weights @ np.log(fitted))
 
     return improve
