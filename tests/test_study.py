@@ -16,6 +16,7 @@ from textkin.sources.files import Location
 from textkin.sources.literals import literal_rows
 from textkin.sources.pair_files import Setting, write_results
 from textkin.sources.run_log import RunLog
+from textkin.sources.scratch import materialize
 from textkin.sources.store import SplitWrite, StoredTable
 
 
@@ -114,3 +115,29 @@ def test_missing_results_and_run_records_are_named(spark, tmp_path):
         samples.summarize_results(spark, f"{tmp_path}/seq_result")
     with pytest.raises(FileNotFoundError, match=f"{tmp_path}/parallel_runs"):
         parallel_time_report(spark, str(tmp_path))
+
+
+def test_results_of_another_seed_in_the_same_folder_are_not_mixed_in(spark, odd_data, tmp_path):
+    options = {"output": str(tmp_path), "sample_size": 20}
+    samples.prefix_sweep(spark, odd_data, seed=1, n_executors=[1], n_slices=[1], **options)
+    samples.exact_sweep(spark, odd_data, seed=1, thresholds=[0.4], **options)
+    assert_same_rows(samples.path_agreement(spark, odd_data, **options).select("agree"), [(True,)] * 24)
+    reloaded = samples.pair_files_reload(spark, odd_data, **options)
+    assert_matches_sql(reloaded, with_sample_size(samples_sql.PAIR_FILES_RELOAD, 20), odd_data)
+
+
+def with_sample_size(sql: str, size: int) -> str:
+    assert "place <= 1000" in sql
+    return sql.replace("place <= 1000", f"place <= {size}")
+
+
+@pytest.mark.parametrize("name", ["vectorize_samples", "exact_sweep", "prefix_sweep", "first_pair_with_text"])
+def test_samples_that_are_smaller_than_the_corpus(spark, odd_data, odd_output, name):
+    rows = getattr(samples, name)(spark, odd_data, odd_output, sample_size=30)
+    assert_matches_sql(rows, with_sample_size(getattr(samples_sql, name.upper()), 30), odd_data, may_be_empty=False)
+
+
+def test_drift_shows_pairs_that_only_one_fit_finds(spark, odd_data):
+    drift = materialize(samples.sample_fit_drift(spark, odd_data, sample_size=24))
+    assert_matches_sql(drift, with_sample_size(samples_sql.SAMPLE_FIT_DRIFT, 24), odd_data)
+    assert {row.found_by for row in drift.collect()} == {"both", "sample_only", "corpus_only"}

@@ -1,6 +1,6 @@
 """Jobs on the three study samples, from the draw to the pair files and their comparison."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,18 @@ from textkin.operators.cleaning import as_text
 from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, ids_in_order, score_pairs, similar_documents
 from textkin.operators.sampling import SAMPLE_SIZE, SEED
-from textkin.operators.tfidf import postings
-from textkin.plans.corpus_fit import fit_corpus
+from textkin.operators.tfidf import count_terms, postings, weigh
+from textkin.plans.corpus_fit import fit_vocabulary
 from textkin.plans.ingest import RawDatasets, load_datasets
-from textkin.plans.study import SAMPLE_KEY, Study, checked_count, read_stage
+from textkin.plans.study import SAMPLE_KEY, Run, Study, checked_count, read_stage
 from textkin.sources.files import Location, folder_name
 from textkin.sources.literals import literal_rows
-from textkin.sources.pair_files import EXHAUSTIVE_TREE, PRUNED_TREE, Setting, find_results, read_results
+from textkin.sources.pair_files import EXHAUSTIVE_TREE, Setting, find_results, read_results
 from textkin.sources.scratch import materialize, output_folder
 from textkin.sources.store import StoredTable, Version
 from textkin.sources.tables import Data, Tables
 
+N_EXECUTORS = N_SLICES = (4,)
 RUN_KEY = ["sample_name", "threshold", "heuristic"]
 _RUN_SCHEMA = "sample_name string, threshold double, heuristic boolean"
 _PAIR_KEY = ["doc_id_a", "doc_id_b"]
@@ -75,8 +76,8 @@ def prefix_sweep(
     data: Data,
     output: str | None = None,
     thresholds: Sequence[float] = THRESHOLDS,
-    n_executors: Sequence[int] = (4,),
-    n_slices: Sequence[int] = (4,),
+    n_executors: Sequence[int] = N_EXECUTORS,
+    n_slices: Sequence[int] = N_SLICES,
     sample_size: int = SAMPLE_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
@@ -99,7 +100,7 @@ def similarity_experiment(
     sample_size: int = SAMPLE_SIZE,
     seed: int = SEED,
     n_executors: Sequence[int] = (),
-    n_slices: Sequence[int] = (4,),
+    n_slices: Sequence[int] = N_SLICES,
 ) -> DataFrame:
     """Run the whole study on raw datasets: ingest, samples, tokens, vectors, pair files and run records.
 
@@ -143,7 +144,14 @@ def _stored_runs(spark: SparkSession, tree: str) -> dict[Setting, Version]:
 
 def summarize_results(spark: SparkSession, results: str) -> DataFrame:
     """Summarise each result in a stored ``seq_result`` or ``mr_result`` folder from its files alone."""
-    found = _stored_runs(spark, results)
+    return _summary(spark, _stored_runs(spark, results))
+
+
+def _by_setting(results: Mapping[Run, Version]) -> dict[Setting, Version]:
+    return {setting: version for (_, setting), version in results.items()}
+
+
+def _summary(spark: SparkSession, found: Mapping[Setting, Version]) -> DataFrame:
     sides = read_results(spark, found.values()).withColumn("doc_id", F.explode(F.array(*_PAIR_KEY)))
     summary = sides.groupBy(RUN_KEY).agg(
         F.shiftright(F.count("*"), 1).alias("pairs_count"),
@@ -157,10 +165,12 @@ def summarize_results(spark: SparkSession, results: str) -> DataFrame:
 def pair_files_reload(
     spark: SparkSession, data: Data, output: str | None = None, sample_size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Write the exhaustive search's pair files, then read the tree back and summarise every result."""
+    """Write the exhaustive search's pair files, then read them back and summarise every result."""
     study = Study.of_corpus(spark, data, output, sample_size, seed)
-    study.exhaustive_search(THRESHOLDS)
-    return summarize_results(spark, (study.folders["corpus"] / EXHAUSTIVE_TREE).path)
+    written = _by_setting(study.exhaustive_search(THRESHOLDS))
+    # The tree may also hold results of other thresholds, and those may come from other input.
+    found = find_results(study.folders["corpus"] / EXHAUSTIVE_TREE)
+    return _summary(spark, {setting: found[setting] for setting in written})
 
 
 def first_pair_with_text(
@@ -195,9 +205,14 @@ def first_pair_with_text(
 
 def compare_results(spark: SparkSession, exact: str, pruned: str, output: str | None = None) -> DataFrame:
     """Compare two stored result folders pair by pair, and store the pairs that differ as ``differing_pairs``."""
+    return _comparison(spark, _stored_runs(spark, exact), _stored_runs(spark, pruned), output)
+
+
+def _comparison(
+    spark: SparkSession, exact: Mapping[Setting, Version], pruned: Mapping[Setting, Version], output: str | None
+) -> DataFrame:
     sides, settings = [], []
-    for name, tree in (("exact", exact), ("pruned", pruned)):
-        found = _stored_runs(spark, tree)
+    for name, found in (("exact", exact), ("pruned", pruned)):
         pairs = read_results(spark, found.values()).withColumns(ids_in_order())
         sides.append(pairs.select(*RUN_KEY, *_PAIR_KEY, F.col("similarity").alias(name)))
         settings += found
@@ -227,26 +242,25 @@ def path_agreement(
 ) -> DataFrame:
     """Run the exhaustive and the pruned search on the samples, and check that they find the same pairs."""
     study = Study.of_corpus(spark, data, output, sample_size, seed)
-    study.exhaustive_search(thresholds)
-    study.pruned_search(thresholds, n_executors=[4], n_slices=[1])
-    folder = study.folders["corpus"]
-    return compare_results(spark, (folder / EXHAUSTIVE_TREE).path, (folder / PRUNED_TREE).path, folder.path)
+    exact, pruned = study.exhaustive_search(thresholds), study.pruned_search(thresholds, N_EXECUTORS, N_SLICES)
+    return _comparison(spark, _by_setting(exact), _by_setting(pruned), study.folders["corpus"].path)
 
 
 def sample_fit_drift(
     spark: SparkSession, data: Data, threshold: float = 0.5, sample_size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
     """List the pairs of each sample that its own fit, the whole corpus's fit or both take for similar."""
-    own = read_stage(Study.of_corpus(spark, data, None, sample_size, seed).vectors)
-    memberships = own.groupBy("doc_id").agg(F.collect_set("sample_name").alias("samples"))
-    shared = materialize(lookup(fit_corpus(spark, data).vectors, memberships, ["doc_id"]))
-
-    by_sample = shared.withColumn("sample_name", F.explode("samples"))
-    found = [similar_documents(vectors, threshold, ["sample_name"]) for vectors in (own, by_sample)]
+    study = Study.of_corpus(spark, data, None, sample_size, seed)
+    fits = {
+        "sample": read_stage(study.vectors),
+        "corpus": materialize(weigh(count_terms(read_stage(study.tokens)), fit_vocabulary(spark, data))),
+    }
+    found = [similar_documents(vectors, threshold, ["sample_name"]) for vectors in fits.values()]
     pairs = found[0].unionByName(found[1]).select("sample_name", *_PAIR_KEY).distinct()
 
-    for name, vectors, keys in (("sample", own, {"sample_name": "sample_name"}), ("corpus", shared, {})):
-        scored = score_pairs(pairs, vectors, {**keys, "doc_id": "doc_id_a"}, vectors, {**keys, "doc_id": "doc_id_b"})
+    keys_a, keys_b = ({"sample_name": "sample_name", "doc_id": side} for side in _PAIR_KEY)
+    for name, vectors in fits.items():
+        scored = score_pairs(pairs, vectors, keys_a, vectors, keys_b)
         pairs = scored.withColumnRenamed("similarity", f"{name}_similarity").drop("n_shared")
     in_sample = reaches("sample_similarity", threshold)
     in_corpus = reaches("corpus_similarity", threshold)
