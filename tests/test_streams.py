@@ -1,21 +1,29 @@
 """Streams that stop between storing a batch and noting its progress, and streams whose folder grows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
 from tests.inputs import odd_tables, write_table, write_tables
 from tests.job_runs import JOBS, STATED
+from textkin.sources.files import Location
+from textkin.sources.scratch import materialize
 from textkin.sources.store import MergedTable
+from textkin.sources.tables import Tables
+from textkin.streaming import feed
 from textkin.streaming.tables import stream_clean_text_upsert, stream_run_monitor
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_data, tmp_path, monkeypatch, name):
     merge = MergedTable.merge
 
-    def stop_in_the_second_batch(table, batch, build):
-        merge(table, batch, build)
+    def stop_in_the_second_batch(table, batch, *arguments):
+        merge(table, batch, *arguments)
         if batch == 1:
             raise InterruptedError
 
@@ -38,3 +46,34 @@ def test_a_file_that_was_rewritten_under_a_stream_is_refused(spark, tmp_path):
     stream_run_monitor(spark, write_tables(tmp_path, parallel_runs=runs[:1]), f"{tmp_path}/out", batches=1)
     with pytest.raises(ValueError, match="has changed"):
         stream_run_monitor(spark, write_tables(tmp_path, parallel_runs=runs), f"{tmp_path}/out")
+
+
+@pytest.fixture
+def empty_folders(tmp_path):
+    for name in ("corpus", "corpus_lines", "corpus_updates", "parallel_runs"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    return write_tables(tmp_path), f"{tmp_path}/out"
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_folder_that_is_still_empty_gives_no_rows_and_fixes_the_settings(spark, empty_folders, tmp_path, name):
+    assert JOBS[name](spark, *empty_folders).isEmpty()
+    stricter = {"threshold": 1.0}
+    changes = {"stream_similarity_alerts": [stricter], "stream_recent_pairs": [stricter, {"days": 1}]}
+    for change in changes.get(name, []):
+        with pytest.raises(ValueError, match="other settings"):
+            JOBS[name](spark, *empty_folders, **change)
+    if name not in ("stream_corpus_ingest", "stream_run_monitor"):
+        write_tables(tmp_path, stopwords=[])
+        with pytest.raises(ValueError, match="other settings or word lists"):
+            JOBS[name](spark, *empty_folders)
+
+
+def test_batches_are_bounded_in_bytes_and_free_their_scratch_tables(spark, tmp_path, monkeypatch):
+    for number in range(6):
+        write_table(tmp_path / "corpus.parquet" / f"{number}.parquet", "corpus", [(str(number),)])
+    monkeypatch.setattr(feed, "MAX_BATCH_BYTES_PER_CORE", 1)
+    folder, stored = Location(spark, tmp_path / "out"), []
+    stream = feed.arrivals(Tables(spark, str(tmp_path)), "corpus", folder, batches=1)
+    feed.catch_up(stream, folder, lambda rows, _: stored.append(materialize(rows).inputFiles()[0]))
+    assert len(stored) == 6 and not any(Path(file.removeprefix("file:")).exists() for file in stored)

@@ -1,5 +1,8 @@
 """The session that the command line starts. Library code works with any session that it is given."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -15,3 +18,16 @@ def build_session(app_name: str = "textkin", master: str | None = None, **settin
     """A session with the settings above. Whatever is not given comes from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a ``with`` block."""
+    usual = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)

@@ -76,6 +76,13 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path) if status.isDirectory())
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
+    def has_files(self) -> bool:
+        """Whether this folder exists and holds anything visible."""
+        return bool(self._fs.globStatus(Location(self.spark, f"{self.literal}/[^._]*")._path))
+
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -37,19 +37,25 @@ class Version:
         return cls(folder, json.loads((folder / _MANIFEST).read_text()))
 
     def read(self, **equal_to: object) -> DataFrame:
-        """The rows, or only those with the given values; folders of other values are not opened."""
+        """The rows, or only those with the given value or one of a set; folders of other values are not opened."""
         schema = StructType.fromJson(self.facts["schema"])
         columns, partitioned = schema.fieldNames(), self.facts.get("partition_by", [])
         for name in partitioned:
             schema.add(f"by_{name}", "string")
         rows = self.folder.spark.read.schema(schema).parquet(self.folder.literal)
-        for name, value in equal_to.items():
-            rows = rows.where(F.col(name).eqNullSafe(value))
+        for name, wanted in equal_to.items():
+            values = [F.lit(value) for value in (wanted if isinstance(wanted, set) else [wanted])]
+            rows = rows.where(_is_among(name, values))
             if name in partitioned:
-                rows = rows.where(F.col(f"by_{name}").eqNullSafe(_folder_value(F.lit(value))))
+                rows = rows.where(_is_among(f"by_{name}", [_folder_value(value) for value in values]))
         return rows.select(columns)
 
 
+def _is_among(name: str, values: list[Column]) -> Column:
+    """A single value may be null."""
+    return F.col(name).eqNullSafe(values[0]) if len(values) == 1 else F.col(name).isin(values)
+
+
 def _folder_value(value: Column) -> Column:
     """Folder names cannot tell null from empty, so a table is partitioned by a copy and keeps the true column."""
     return F.nullif(F.substring(F.url_encode(value.cast("string")), 1, 64), F.lit(""))

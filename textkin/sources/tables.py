@@ -88,6 +88,10 @@ class Tables:
             return literal_rows(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).literal)
 
+    def content_digest(self, *names: str) -> str:
+        """A digest of the distinct rows of some small tables. Unlike ``fingerprint``, it survives their copying."""
+        return fingerprint([self[name].select(F.expr("bit_xor(DISTINCT xxhash64(*))")).first()[0] for name in names])
+
     def fingerprint(self, *names: str) -> str:
         """A digest that changes whenever one of the named tables does."""
         return fingerprint([files_fingerprint(self.location(name)) for name in names if name in self._paths])

@@ -1,21 +1,34 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from textkin.operators.joins import BYTES_PER_TASK
+from textkin.session import with_settings
 from textkin.sources.files import Location
+from textkin.sources.literals import literal_rows
+from textkin.sources.scratch import scratch_scope
 from textkin.sources.store import StoredTable
-from textkin.sources.tables import SCHEMAS, Tables
+from textkin.sources.tables import SCHEMAS, Tables, fingerprint
 
 BATCHES = 3
+MAX_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def claimed(folder: Location, *settings: object) -> Location:
+    """A stream's folder, once it is sure that what lies there was made with these settings and inputs."""
+    record, made_from = folder / "settings", fingerprint(*settings)
+    if not record.exists():
+        record.write_text(made_from)
+    if record.read_text() != made_from:
+        raise ValueError(f"the stream in {folder} ran with other settings or word lists; give it a new output folder")
+    return folder
 
 
 def arrivals(tables: Tables, name: str, folder: Location, batches: int = BATCHES) -> DataFrame:
-    """A table as a stream that takes its present files in about ``batches`` batches.
+    """A table as a stream that takes its present files in about ``batches`` batches, or in more to bound their size.
 
     A folder is followed in place, so a later run goes on with the files that were added since. A single file cannot
     grow, and is cut into pieces under ``folder`` first.
@@ -25,10 +38,11 @@ def arrivals(tables: Tables, name: str, folder: Location, batches: int = BATCHES
         pieces, made_from = StoredTable(folder / "arrivals"), tables.fingerprint(name)
         if any(version.facts["fingerprint"] != made_from for version in pieces.versions()):
             raise ValueError(f"{source} has changed since the stream in {folder} read it; stream a folder instead")
-        n_pieces = batches * math.ceil(source.size_and_time()[0] / batches / BYTES_PER_TASK)
+        n_pieces = batches * math.ceil(source.total_bytes() / batches / BYTES_PER_TASK)
         source = pieces.stage(made_from, lambda: tables[name].repartition(n_pieces)).folder
-    n_files = len(tables.spark.read.schema(SCHEMAS[name]).parquet(source.literal).inputFiles())
-    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, n_files // batches))
+    most_bytes = MAX_BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
+    batch_bytes = min(source.total_bytes() // batches + 1, most_bytes)
+    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(source.literal)
 
 
@@ -37,25 +51,23 @@ def catch_up(
     folder: Location,
     on_batch: Callable[[DataFrame, int], None],
     mode: str = "append",
-    state_stores: int | None = None,
+    settings: Mapping[str, object] | None = None,
 ) -> None:
     """Pass on every batch that has not been processed, keeping the stream's progress under ``folder``.
 
     After a stop, the batch that was under way comes again with the same number and rows. ``MergedTable.merge`` skips
-    a number that it has, which makes each batch count exactly once.
+    a number that it has, which makes each batch count exactly once. If nothing has ever arrived, an empty batch with
+    the number -1 is passed on, so that the stream's tables exist. ``settings`` are Spark's, for this stream alone.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "progress").path)
-    # A query copies the settings as it starts, and has no other way to be told how many state stores to keep.
-    with _shuffle_partitions(stream.sparkSession, state_stores) if state_stores else nullcontext():
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
-    query.awaitTermination()
 
+    def process(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            on_batch(rows, batch)
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "progress").path)
+    # A query copies the session's settings as it starts.
+    with with_settings(stream.sparkSession, settings or {}):
+        query = writer.foreachBatch(process).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if not (folder / "progress" / "commits").has_files():
+        process(literal_rows(stream.sparkSession, [], stream.schema.toNullable().toDDL()), -1)

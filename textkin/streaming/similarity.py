@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import checked_threshold, rounded
@@ -13,8 +13,8 @@ from textkin.operators.search import find_matches
 from textkin.plans.corpus_fit import eligible_documents, fit_corpus, fit_vocabulary, lexicon, vectorize
 from textkin.sources.scratch import materialize, output_folder
 from textkin.sources.store import MergedTable
-from textkin.sources.tables import Data, Tables
-from textkin.streaming.feed import BATCHES, arrivals, catch_up
+from textkin.sources.tables import WORD_LISTS, Data, Tables
+from textkin.streaming.feed import BATCHES, arrivals, catch_up, claimed
 
 
 class CorpusMatcher:
@@ -54,7 +54,8 @@ def stream_similarity_alerts(
     threshold = checked_threshold(threshold)
     tables = Tables(spark, data)
     root = output_folder(spark, output)
-    fit, folder = fit_corpus(spark, data, root.path), root / "stream_similarity_alerts"
+    folder = claimed(root / "stream_similarity_alerts", threshold, tables.fingerprint("corpus", *WORD_LISTS))
+    fit = fit_corpus(spark, data, root.path)
     words = lexicon(tables)
     matcher = CorpusMatcher(fit.vectors, threshold)
     alerts = MergedTable(folder / "alerts")
@@ -72,28 +73,28 @@ def stream_similarity_alerts(
     return alerts.read()
 
 
-def recent_pairs(vectors: DataFrame, threshold: float, window: timedelta) -> DataFrame:
-    """The similar pairs with a document that ``is_new``, among vectors whose ``seconds`` lie within the window.
+def _period(window: timedelta, shift: int = 0) -> Column:
+    """The period of a document's time, or of the time ``shift`` windows later. A period is four windows long."""
+    limit = int(window.total_seconds())
+    return F.floor((F.col("seconds") + shift * limit) / (4 * limit)).cast("long")
 
-    Time is cut into periods of a few windows, and each period gets term ids of its own. A new document is looked for
-    in the one or two periods that its window touches, so the search never compares documents that lie far apart.
-    """
 
-    def in_period(groups: CopyGroups) -> DataFrame:
-        return groups.originals.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term, "period")))
+def recent_pairs(seen: MergedTable, batch: int, threshold: float, window: timedelta) -> DataFrame:
+    """The similar pairs with a document of the batch, among stored vectors whose ``seconds`` lie within the window.
 
-    limit = int(window.total_seconds())
-    own, first, last = (F.floor((F.col("seconds") + shift) / (4 * limit)).cast("long") for shift in (0, -limit, limit))
-    new = vectors.where("is_new").withColumn("period", F.explode(F.sequence(first, last)))
-    # Literal bounds reach the scan, which then skips the stored files of other times.
-    earliest, latest = vectors.where("is_new").selectExpr("nvl(min(seconds), 0)", "nvl(max(seconds), 0)").first()
-    near = vectors.where(F.col("seconds").between(earliest - limit, latest + limit)).withColumn("period", own)
-    new, near = CopyGroups(new, ["period"]), CopyGroups(near, ["period"])
-
-    matches = find_matches(in_period(new), in_period(near), threshold)
+    The vectors are stored by period. A new document is looked for in the one or two periods that its window touches;
+    the other periods are not read.
+    """
+    touched = F.explode(F.sequence(_period(window, -1), _period(window, 1)))
+    new = seen.read(batch=batch).withColumn("period", touched)
+    near = seen.read(period=set(new.agg(F.collect_set("period")).first()[0]))
+    new, near = (CopyGroups(each.withColumn("is_new", F.col("batch") == batch), ["period"]) for each in (new, near))
+
+    matches = find_matches(new.originals, near.originals, threshold, ["period"])
     pairs = each_pair_once(list_documents(matches, new, near, ["seconds", "is_new"]), "is_new_b")
     gap = F.abs(F.col("seconds_a") - F.col("seconds_b"))
-    return pairs.where(gap <= limit).select(*PAIR_COLUMNS, F.floor(gap).cast("long").alias("gap_seconds"))
+    close = pairs.where(gap <= int(window.total_seconds()))
+    return close.select(*PAIR_COLUMNS, F.floor(gap).cast("long").alias("gap_seconds"))
 
 
 def stream_recent_pairs(
@@ -111,7 +112,7 @@ def stream_recent_pairs(
     threshold = checked_threshold(threshold)
     tables = Tables(spark, data)
     root = output_folder(spark, output)
-    folder = root / "stream_recent_pairs"
+    folder = claimed(root / "stream_recent_pairs", threshold, days, tables.content_digest(*WORD_LISTS))
     words = lexicon(tables)
     vocabulary = fit_vocabulary(spark, data, folder.path, refit=False)
     seen, pairs = MergedTable(folder / "vectors"), MergedTable(folder / "pairs")
@@ -119,9 +120,9 @@ def stream_recent_pairs(
 
     def pair_up(documents: DataFrame, batch: int) -> None:
         dated = documents.dropna(subset="published_at").withColumns({"seconds": seconds, "batch": F.lit(batch)})
-        seen.merge(batch, lambda: vectorize(eligible_documents(dated, "seconds", "batch"), words, vocabulary))
-        vectors = seen.read().withColumn("is_new", F.col("batch") == batch)
-        pairs.merge(batch, lambda: recent_pairs(vectors, threshold, timedelta(days)))
+        dated = eligible_documents(dated, "seconds", "batch").withColumn("period", _period(timedelta(days)))
+        seen.merge(batch, lambda: vectorize(dated, words, vocabulary).hint("rebalance", "period"), ["period"])
+        pairs.merge(batch, lambda: recent_pairs(seen, batch, threshold, timedelta(days)))
 
     catch_up(arrivals(tables, "corpus", folder, batches), folder, pair_up)
     return pairs.read()

@@ -15,8 +15,10 @@ from textkin.operators.tfidf import count_rows, count_terms, smooth_idf
 from textkin.plans.corpus_fit import eligible_documents, lexicon
 from textkin.sources.scratch import cached, materialize, output_folder
 from textkin.sources.store import MergedTable
-from textkin.sources.tables import Data, Tables
-from textkin.streaming.feed import BATCHES, arrivals, catch_up
+from textkin.sources.tables import WORD_LISTS, Data, Tables
+from textkin.streaming.feed import BATCHES, arrivals, catch_up, claimed
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _sums_by(key: str) -> Callable[[DataFrame], DataFrame]:
@@ -59,7 +61,7 @@ def stream_clean_text_upsert(
 ) -> DataFrame:
     """Keep the cleaned text of each document's latest version, for as long as that version is eligible."""
     tables = Tables(spark, data)
-    folder = output_folder(spark, output) / "stream_clean_text_upsert"
+    folder = claimed(output_folder(spark, output) / "stream_clean_text_upsert", tables.content_digest(*WORD_LISTS))
     texts, words = MergedTable(folder / "clean_text", latest_changes), lexicon(tables)
 
     def cleaned(updates: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def stream_document_frequency(
 ) -> DataFrame:
     """Keep each term's counts and the number of documents current. Idf moves with both, so it is added on reading."""
     tables = Tables(spark, data)
-    folder = output_folder(spark, output) / "stream_document_frequency"
+    folder = claimed(output_folder(spark, output) / "stream_document_frequency", tables.content_digest(*WORD_LISTS))
     stored = MergedTable(folder / "term_counts", _sums_by("term"))
     words = lexicon(tables)
 
@@ -98,7 +100,8 @@ def stream_document_frequency(
 def stream_run_monitor(spark: SparkSession, data: Data, output: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Keep daily timing figures of the parallel search current.
 
-    There is no watermark: a record may come late or again at any time, so the ids seen stay in the state store.
+    There is no watermark: a record may come late or again at any time, so the ids seen stay in the state store. That
+    is RocksDB, which keeps them on disk and not on the executors' heap.
     """
     folder = output_folder(spark, output) / "stream_run_monitor"
     day = ["run_date", "sample_name", "heuristic", "n_executors"]
@@ -121,5 +124,9 @@ def stream_run_monitor(spark: SparkSession, data: Data, output: str | None = Non
         changed = materialize(changed)
         daily.merge(batch, lambda: changed)
 
-    catch_up(figures, folder, update, mode="update", state_stores=spark.sparkContext.defaultParallelism)
+    state_stores = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    }
+    catch_up(figures, folder, update, mode="update", settings=state_stores)
     return daily.read()
