@@ -1,6 +1,8 @@
 """The learned models against dense linear algebra and planted subjects."""
 
 import random
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,8 +10,13 @@ import pytest
 from tests.brute_force import dense_corpus
 from tests.compare import assert_same_rows, run_sql
 from tests.inputs import START, prose, subject_corpus, write_tables
+from textkin.models.clusters import fit_clusters, smoothed_noise
 from textkin.models.regression import fit_least_squares, fit_logistic
+from textkin.models.term_matrix import TermMatrix
+from textkin.operators import placement
+from textkin.operators.copies import CopyGroups
 from textkin.plans import predictions, subjects
+from textkin.plans.corpus_fit import fit_corpus
 from textkin.plans.retrieval_sql import SCORED_QUERIES
 from textkin.sources.literals import literal_rows
 
@@ -58,6 +65,19 @@ def test_new_documents_go_to_the_nearest_stored_centre(spark, planted):
     assert_same_rows(subjects.assign_new_documents(spark, *planted, k=4), expected)
 
 
+def test_clusters_settle_even_when_no_more_may_be_split(spark, planted, monkeypatch):
+    monkeypatch.setattr(subjects, "fit_clusters", partial(fit_clusters, unsettled_share=0.0, split_passes=0))
+    check_clusters(subjects.document_clusters(spark, planted[0], k=4).collect(), dense_corpus(planted[0]), 4)
+
+
+def test_no_group_of_a_pass_holds_the_documents_of_two_blocks(spark, planted, monkeypatch):
+    originals = CopyGroups(fit_corpus(spark, *planted).vectors).originals
+    monkeypatch.setattr(placement, "MAX_BLOCK_POSTINGS", np.count_nonzero(dense_corpus(planted[0]).matrix) // 16 + 1)
+    with TermMatrix.of(originals) as matrix:
+        states = smoothed_noise(matrix, 2).messages.where("documents IS NOT NULL").select("block", "shard").collect()
+    assert len({shard % 16 for _, shard in states}) == len({block for block, _ in states}) == len(states) > 12
+
+
 def test_singular_values(spark, typical_data, typical_output):
     corpus = dense_corpus(typical_data)
     exact = np.sqrt(np.linalg.eigvalsh(corpus.similarities)[:-21:-1]).tolist()
@@ -89,6 +109,13 @@ def test_topics_recover_planted_subjects(spark, planted):
         assert {term[:2] for term in leading if term.startswith("s")} == {f"s{doc_id[0]}"}
 
 
+def test_copies_weigh_in_the_topics(spark, tmp_path):
+    corpus = [(f"copy{n}", None, "notice " * 50) for n in range(9)] + [("other", None, "rare " * 50)]
+    subjects.topic_model(spark, write_tables(tmp_path, corpus=corpus), f"{tmp_path}/out", k=1)
+    stored = spark.read.parquet(f"{tmp_path}/out/topics/terms/v00001").selectExpr("term", "`values`[0]")
+    assert_same_rows(stored, [("notice", 0.9), ("rare", 0.1)], tolerance=1e-6)
+
+
 def test_relevance_probabilities_are_those_at_the_minimum(spark, odd_data, odd_output):
     _, examples = run_sql(f"WITH {SCORED_QUERIES} FROM examples", odd_data)
     splits, query_ids, doc_ids, scores, similarities, n_shared = map(np.array, zip(*examples))
@@ -120,6 +147,24 @@ def test_run_times_are_the_least_squares_fit_of_each_sample(spark, odd_data):
     assert_same_rows(predictions.runtime_model(spark, odd_data), expected)
 
 
+def test_planned_times_follow_the_past_runs_and_are_null_where_these_cannot_tell(spark, tmp_path):
+    def run(sample: str, size: int, executors: int, slices: int, seconds: float | None) -> tuple:
+        return 1, sample, size, False, 0.5, executors, slices, None, None, seconds
+
+    runs = [run("varied", 500, *split, 64 * split[1] / split[0]) for split in ((4, 4), (8, 4), (4, 2))]
+    runs += [run("one slice count", 500, executors, 4, 8.0 * executors) for executors in (4, 8)]
+    runs += [run("varied", 0, 4, 4, 1.0), run("untimed", 500, 4, 4, None), run("untimed", 500, 4, 4, None)]
+    runs += [run("complete", 500, *split, None) for split in product((4, 16), (4, 10))]
+    data = write_tables(tmp_path, parallel_runs=[(run_id, *each) for run_id, each in enumerate(runs)])
+
+    untried = [(4, 10), (16, 4), (16, 10)]
+    times = {("varied", 500): (160.0, 16.0, 40.0), ("one slice count", 500): (None, 128.0, None)}
+    times |= dict.fromkeys([("varied", 0), ("untimed", 500)], (None, None, None))
+    expected = [(*setting, *split, time) for setting, each in times.items() for split, time in zip(untried, each)]
+    planned = predictions.planned_run_times(spark, data, n_executors=[4, 16], n_slices=[4, 10])
+    assert_same_rows(planned.drop("experiment_id", "heuristic", "threshold"), expected)
+
+
 def test_constant_and_dependent_features_are_fitted(spark):
     rows = [("line", [x, 0.3 * x + 1, 0.7], 2 * x + 5) for x in (0.1, 0.4, 1.3)] + [("point", [1.0, 2.0, 3.0], 4.0)]
     training = literal_rows(spark, rows, "name string, features array<double>, target double")

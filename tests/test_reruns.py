@@ -8,7 +8,7 @@ from tests.brute_force import dense_corpus
 from tests.compare import assert_matches_sql, assert_same_rows, manifests
 from tests.inputs import subject_corpus, write_table
 from textkin.cli import main
-from textkin.plans import pairs, run_reports, run_reports_sql, updates, updates_sql
+from textkin.plans import lineage, pairs, run_reports, run_reports_sql, updates, updates_sql
 from textkin.plans.corpus_fit import fit_corpus
 from textkin.sources.files import Location
 from textkin.sources.run_log import RunLog
@@ -31,6 +31,8 @@ def test_a_sweep_keeps_finished_results_and_redoes_an_unfinished_one(spark, odd_
     pairs.threshold_sweep(spark, odd_data, folder.path, [0.7])
     records = RunLog(folder / "run_log").read().select("threshold", "pairs_count")
     assert_same_rows(records, [row[:2] for row in expected])
+    timed = RunLog(folder / "run_log").read().where("exec_time IS NOT NULL OR total_time IS NOT NULL")
+    assert_same_rows(timed.select("threshold"), [(0.5,)])
 
 
 def test_a_corpus_path_alone_is_enough_and_new_files_in_it_are_noticed(spark, tmp_path):
@@ -46,7 +48,9 @@ def test_a_corpus_path_alone_is_enough_and_new_files_in_it_are_noticed(spark, tm
     assert stored.read().count() == 3
 
 
-@pytest.mark.parametrize("job", [pairs.similar_pairs, updates.pairs_refresh, updates.vocabulary_refresh])
+@pytest.mark.parametrize(
+    "job", [pairs.similar_pairs, updates.pairs_refresh, updates.vocabulary_refresh, lineage.revision_history]
+)
 def test_the_same_input_again_writes_nothing(spark, odd_data, odd_output, job):
     rows = job(spark, odd_data, odd_output).collect()
     before = manifests(odd_output)

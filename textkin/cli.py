@@ -8,7 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from textkin.plans import (
     estimates,
     families,
     ingest,
+    lineage,
     pair_reports,
     pairs,
     predictions,
@@ -25,6 +26,7 @@ from textkin.plans import (
     samples,
     subjects,
     texts,
+    timing,
     updates,
     weights,
 )
@@ -35,15 +37,15 @@ from textkin.sources.tables import SCHEMAS, WORD_LISTS, paths_in
 from textkin.streaming import similarity, tables
 
 _MODULES = (
-    *(ingest, texts, weights, samples, pairs, pruning, pair_reports, retrieval, updates),
-    *(families, estimates, subjects, predictions, run_reports, tables, similarity),
+    *(ingest, texts, weights, samples, pairs, pruning, pair_reports, retrieval, updates, lineage),
+    *(families, estimates, subjects, predictions, run_reports, timing, tables, similarity),
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_")
         if "spark" in inspect.signature(function).parameters
@@ -65,10 +67,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="textkin", description="TF-IDF document similarity on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.split("\n")[0].replace("%", "%%"), description=job.__doc__)
         command.add_argument("--save", metavar="FOLDER", help="store the job's rows instead of showing the first")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -89,8 +91,8 @@ def _input_paths(spark: SparkSession, folder: str | None, single: dict[str, str]
     return {name: path for name, path in paths.items() if name not in lacking} | single
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    parser = build_parser(modules)
     options = vars(parser.parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -100,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         single = {table: options.pop(table) for table in SCHEMAS if table in options}
         options["data"] = _input_paths(spark, options["data"], single)
     try:
-        rows = jobs()[name](spark, **options)
+        rows = jobs(modules)[name](spark, **options)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(2, f"textkin {name}: {error}\n")
     if save:
