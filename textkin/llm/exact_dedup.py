@@ -174,8 +174,8 @@ def _verdicts(rows: DataFrame, entries: DataFrame) -> DataFrame:
     winner = F.struct("text_sha256", "n_chars", F.col("keep_id").alias("doc_id")).alias("winner")
     claim = F.struct("text_sha256", "n_chars", F.col("doc_id").cast("long").alias("doc_id")).alias("winner")
     firsts = rows.groupBy(claim).agg(F.min(F.struct("row_key", "row"))["row"].alias("keep_row"))
-    outcomes = entries.select(winner, "text_sha256", "keep_id", "group_size").join(firsts, "winner").drop("winner")
-    kept = (F.col("row") == F.col("keep_row")).alias("kept")
+    outcomes = entries.select(winner, "text_sha256", "keep_id", "group_size").join(firsts, "winner", "left")
+    kept = F.col("row").eqNullSafe(F.col("keep_row")).alias("kept")
     return rows.join(outcomes, "text_sha256").select("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_key")
 
 
