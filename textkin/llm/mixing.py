@@ -26,7 +26,9 @@ MAX_CELLS = 1_000_000
 N_TOPICS = 8
 
 _KEYWORD_CHARS = 6
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-8
+# Contradicting targets would drive some rates up for ever.
+_MAX_RATE = 1e6
 _SWEEPS_PER_CHECK = 50
 _MAX_CHECKS = 10_000
 
@@ -82,10 +84,7 @@ def draw_sample(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     cells, tokens = np.array(sorted(rows.groupBy("cell").sum("n_tokens").collect()), np.int64).reshape(-1, 2).T
     strata = np.unravel_index(cells, [len(each) for each in weights.values()])
-    targets = [
-        attainable(np.array(list(each.values()), float), np.bincount(codes, tokens, len(each)), mix.token_share)
-        for codes, each in zip(strata, weights.values(), strict=True)
-    ]
+    targets = _token_targets(tokens, strata, [np.array([*each.values()], float) for each in weights.values()], mix)
     table = docs.sparkSession.createDataFrame(pa.table({"cell": cells, "probability": rake(tokens, strata, targets)}))
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "row_key"), 11) / float(1 << 53)
@@ -98,11 +97,20 @@ def sample_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return rows_named(docs, draw_sample(docs, mix).where("kept"))
 
 
-def attainable(weights: np.ndarray, available: np.ndarray, share: float) -> np.ndarray:
-    """Divide a share of the available tokens by the weights, giving no value more than it has."""
+def _token_targets(
+    tokens: np.ndarray, strata: tuple[np.ndarray, ...], weights: list[np.ndarray], mix: Mix
+) -> list[np.ndarray]:
+    """Each dimension's tokens by stratum. A cell that one dimension gives no weight is of no use to the others."""
+    usable = tokens * np.all([each[codes] > 0 for codes, each in zip(strata, weights, strict=True)], axis=0)
+    budget = mix.token_share * tokens.sum()
+    return [attainable(each, np.bincount(codes, usable, len(each)), budget) for codes, each in zip(strata, weights)]
+
+
+def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
+    """Divide a budget of tokens by the weights, giving no value more than it has."""
     is_spent = np.zeros(len(weights), bool)
     while True:
-        rest = share * available.sum() - available[is_spent].sum()
+        rest = budget - available[is_spent].sum()
         wanted = np.where(is_spent, available, rest * weights / (weights[~is_spent].sum() or 1))
         if not (wanted > available).any():
             return wanted
@@ -124,7 +132,7 @@ def rake(tokens: np.ndarray, strata: tuple[np.ndarray, ...], targets: list[np.nd
         before = np.minimum(rates, 1)
         for codes, target in _SWEEPS_PER_CHECK * list(zip(strata, targets, strict=True))[::-1]:
             factors = target / np.maximum(expected(codes, target), _TOLERANCE)
-            rates = np.minimum(rates * factors[codes], 1 / _TOLERANCE)
+            rates = np.minimum(rates * factors[codes], _MAX_RATE)
         if np.abs(np.minimum(rates, 1) - before) @ tokens <= _TOLERANCE * tokens.sum():
             gap = max(np.abs(expected(codes, target) - target).sum() for codes, target in zip(strata, targets))
             if gap > math.sqrt(_TOLERANCE) * tokens.sum():
