@@ -1,7 +1,7 @@
 """What the operators share on the DataFrame side: naming rows, running code over texts and storing steps."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from textkin.llm.arrays import Batches, bounded
 from textkin.operators.ranking import top_k
+from textkin.session import with_settings
 from textkin.sources.files import TemporaryFolder
 from textkin.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -71,17 +72,9 @@ def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict], added: str)
     return rows.withColumn("text", whole_text()).mapInArrow(run, schema)
 
 
-@contextmanager
-def lean_writes(spark: SparkSession) -> Iterator[None]:
+def lean_writes(spark: SparkSession) -> AbstractContextManager:
     """Within the block, tables are compressed well, and a write frees its shuffle files as soon as it is done."""
-    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
-    for key, value in _LEAN_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    return with_settings(spark, _LEAN_SETTINGS)
 
 
 def store(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
