@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.brute_force import dense_corpus
 from tests.compare import assert_same_rows
 from tests.inputs import subject_corpus, write_tables
-from textkin.operators import joins
+from textkin.operators import graph, joins
 from textkin.operators.graph import connected_components, trace_to_roots
 from textkin.plans.families import similarity_centrality, similarity_communities, similarity_components
 from textkin.sources.literals import literal_rows
@@ -17,7 +18,9 @@ def groups_of(labels) -> set[frozenset]:
     return {frozenset(node for node in labels if labels[node] == label) for label in set(labels.values())}
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_edge(spark, many_partitions):
+@pytest.mark.parametrize("edges_at_once", [20, 3000])
+def test_components_of_a_long_chain_a_star_and_a_lone_edge(spark, many_partitions, monkeypatch, edges_at_once):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", edges_at_once)
     chain = random.Random(1).sample(range(2000), 2000)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(5001, 5500)), (9000, 9001), (9001, 9000), (7, 7)]
     found = connected_components(literal_rows(spark, edges, "src int, dst int")).collect()

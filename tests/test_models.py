@@ -67,7 +67,10 @@ def test_new_documents_go_to_the_nearest_stored_centre(spark, planted):
 
 def test_clusters_settle_even_when_no_more_may_be_split(spark, planted, monkeypatch):
     monkeypatch.setattr(subjects, "fit_clusters", partial(fit_clusters, unsettled_share=0.0, split_passes=0))
-    check_clusters(subjects.document_clusters(spark, planted[0], k=4).collect(), dense_corpus(planted[0]), 4)
+    _, labels, similarities = map(np.array, zip(*sorted(subjects.document_clusters(spark, planted[0], k=4).collect())))
+    matrix = dense_corpus(planted[0]).matrix
+    sums = np.array([matrix[labels == cluster].sum(axis=0) for cluster in set(labels)])
+    assert ((matrix @ sums.T / np.linalg.norm(sums, axis=1)).max(axis=1) - similarities <= 0.001).all()
 
 
 def test_no_group_of_a_pass_holds_the_documents_of_two_blocks(spark, planted, monkeypatch):

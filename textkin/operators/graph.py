@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from textkin.operators import joins
 from textkin.operators.joins import join_many, lookup
 from textkin.sources.scratch import LoopState, materialize
 
-_ARROW_BATCHES_AT_ONCE = 100
+EDGES_AT_ONCE = 1_000_000
+
 _STEPS_PER_CHECK = 6
 
 
@@ -23,12 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every task merges the nodes that its own edges connect, each node takes the label with the lowest
     random priority that it was offered, and the edges between different labels form the next, smaller graph. That
-    takes a logarithmic number of steps however long the chains are.
+    takes a logarithmic number of steps however long the chains are. A graph that has shrunk to ``EDGES_AT_ONCE``, what
+    a task merges in one go, needs only one more.
     """
     state, steps = LoopState(), []
     edges = state.advance(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    while not steps or not edges.isEmpty():
-        offers = _merge_within_tasks(edges, seed=len(steps))
+    while edges.count() > EDGES_AT_ONCE:
+        offers = _merge_within_tasks(edges.hint("rebalance", "src"), seed=len(steps))
         labels = materialize(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component")))
         steps.append(labels)
         for end in ("src", "dst"):
@@ -36,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = edges.where(F.col("new_src") != F.col("new_dst"))
         ends = F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
         edges = state.advance(between.select(*ends).distinct())
+    steps.append(materialize(_merge_within_tasks(edges.coalesce(1), seed=len(steps)).drop("priority")))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         followed = lookup(earlier, later.toDF("component", "final"), ["component"], "left")
@@ -48,8 +51,11 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """For each node of a task's edges, the node of lowest ``priority`` that these edges connect it to."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _ARROW_BATCHES_AT_ONCE):
-            part = pa.concat_batches(list(some))
+        for first in batches:
+            some = [first]
+            while sum(map(len, some)) < EDGES_AT_ONCE and (batch := next(batches, None)) is not None:
+                some.append(batch)
+            part = pa.concat_batches(some)
             ends = part["ends"].flatten().dictionary_encode()
             priority = np.empty(len(ends.dictionary), np.int64)
             priority[ends.indices.to_numpy()] = part["priorities"].flatten()
@@ -66,9 +72,9 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "component": nodes.take(root), "priority": np.sort(priority)[root]})
 
     priorities = F.array(*[F.xxhash64(F.lit(seed), end) for end in ("src", "dst")]).alias("priorities")
-    near_each_other = edges.hint("rebalance", "src").select(F.array("src", "dst").alias("ends"), priorities)
+    prioritized = edges.select(F.array("src", "dst").alias("ends"), priorities)
     node = edges.schema["src"].dataType.simpleString()
-    return near_each_other.mapInArrow(merge, f"node {node}, component {node}, priority long")
+    return prioritized.mapInArrow(merge, f"node {node}, component {node}, priority long")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
