@@ -2,11 +2,13 @@
 
 import math
 
+import duckdb
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.documents import assert_rows, read_rows
-from textkin.llm import jobs
+from textkin.cli import main
+from textkin.llm import jobs, jobs_sql
 
 
 def test_near_duplicates(spark, folder):
@@ -55,3 +57,13 @@ def test_exact_duplicates(spark, folder):
 
 def test_web_archive(spark, folder):
     assert_rows(jobs.web_archive(spark, folder), brute_force.web_archive(read_rows(folder, "pages")))
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "exact_duplicates", "web_archive"])
+def test_the_command_line_stores_the_rows_of_the_sql(spark, typical_data, tmp_path, name):
+    main([name, "--folder", typical_data, "--save", str(tmp_path)], [jobs])
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{typical_data}/{table}.parquet'")
+        expected = connection.execute(getattr(jobs_sql, name.upper())).fetchall()
+    assert_rows(spark.read.parquet(f"{tmp_path}/v00001"), expected)

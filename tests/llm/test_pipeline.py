@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.documents import CLASHING, assert_rows, read_rows
+from textkin.llm.mixing import draw_sample
 from textkin.sources.scratch import materialize
 
 
@@ -32,7 +33,8 @@ def check_stage(name, given, result):
     else:
         assert Counter(row[:5] for row in rows) <= Counter(docs)
     if name == "mix_sources":
-        assert 0.2 * len(docs) <= len(rows) <= 0.95 * len(docs)
+        assert 0 < len(rows) < len(docs)
+        assert_rows(result, [(row.doc_id,) for row in draw_sample(given).collect() if row.kept])
     else:
         assert_rows(result, [(doc_id,) for doc_id in expected_ids(name, docs)])
 
