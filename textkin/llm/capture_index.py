@@ -83,7 +83,10 @@ class CaptureIndex:
             self._table.write(files)
 
     def find(self, urls: DataFrame, scope: Scope = "exact") -> DataFrame:
-        """``filename``, ``offset`` and ``length`` of each capture in the scope of any ``url``, once."""
+        """``filename``, ``offset`` and ``length`` of each capture in the scope of any ``url``, once.
+
+        Only the list of files goes to every task; it has at most one entry for each shuffle partition of the write.
+        """
         folder, files = self._data.qualified, sorted(map(tuple, self._table.read().collect()))
         visit = pa.struct({"file": pa.int64(), "low": pa.string(), "high": pa.string()})
 

@@ -22,7 +22,7 @@ from textkin.llm.arrays import Batches, bounded, groups
 from textkin.llm.frames import BATCH_BYTES, by_id, map_texts, row_key, rows_named, store, store_result
 from textkin.llm.minhash import Block, Members, MinHash
 from textkin.operators.graph import connected_components
-from textkin.operators.joins import max_tasks
+from textkin.operators.joins import join_many, max_tasks
 from textkin.operators.ranking import running_totals, top_k
 
 BLOCK_SHINGLES = 250_000
@@ -119,8 +119,8 @@ def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     unsettled = store(postings.join(store(lists.where("unsettled")), _LIST))
     blocks = store(unsettled.select(*_LIST, F.col("block").alias("visits")).distinct())
-    visits = unsettled.where("component != largest").join(blocks, _LIST).where("visits != block")
-    return store(visits.select("node", "visits").distinct())
+    visits = join_many(unsettled.where("component != largest").select(*_LIST, "node", "block"), blocks, _LIST)
+    return store(visits.where("visits != block").select("node", "visits").distinct())
 
 
 def _links(
