@@ -14,13 +14,16 @@ SAMPLE_NAMES = ("longest_docs", "shortest_docs", "random_docs")
 SAMPLE_SIZE = 1000
 SEED = 42
 
+_HEATS = 1000
+
 
 def draw_samples(documents: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
     """The longest, the shortest and a random ``size`` of the eligible documents of each collection.
 
     Adds ``sample_name`` and ``n_chars``. The first two samples are the two ends of one order, by falling length and
     then id. The third is ordered by a hash of seed and id, so it depends on neither row order nor partitioning.
-    Only ids and lengths are ranked; the texts are fetched for the winners.
+    Only ids and lengths are ranked; the texts are fetched for the winners. Each task sends its best to one of
+    many heats, and only the best of each heat meet, so no task hears from all the others.
     """
     longest, shortest, random = (F.col("sample_name") == name for name in SAMPLE_NAMES)
     order = [
@@ -31,5 +34,7 @@ def draw_samples(documents: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED
     ]
     lengths = documents.where(is_eligible()).select(*by, "doc_id", char_count().alias("n_chars"))
     entrants = lengths.withColumn("sample_name", F.explode(F.lit(list(SAMPLE_NAMES))))
-    drawn = top_k(entrants, [*by, "sample_name"], order, size).drop("rank")
+    entrants = entrants.withColumn("heat", F.spark_partition_id() % _HEATS)
+    finalists = top_k(entrants, [*by, "sample_name", "heat"], order, size).drop("heat", "rank")
+    drawn = top_k(finalists, [*by, "sample_name"], order, size).drop("rank")
     return lookup(documents, materialize(drawn), [*by, "doc_id"])
