@@ -37,6 +37,14 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(codec, name, texts)
     assert codec.decode(ids).to_pylist() == tokenizer(name).decode_batch(expected, skip_special_tokens=False)
 
 
+def test_long_chunks_are_encoded_but_not_remembered(codec, name):
+    asked, text = [], "short " + "語" * 100
+    cache = ChunkCache(lambda chunks: asked.extend(chunks) or codec.encode_chunks(chunks))
+    for _ in range(2):
+        assert cache.encode(pa.array([text])).to_pylist() == [token_ids(text, name)]
+    assert asked == ["short", text[5:], text[5:]]
+
+
 def test_verification_accepts_exactly_the_right_proposals(codec):
     draw = random.Random(1)
     words = prose("words", 3000).split() + ["".join(draw.choices("aah!", k=draw.randint(1, 30))) for _ in range(3000)]

@@ -17,6 +17,7 @@ from textkin.llm.arrays import joined_lists
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_CHUNKS = 500_000
+CACHED_CHUNK_BYTES = 48
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 _CHUNKS_AT_ONCE = 8192
@@ -68,7 +69,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkCache:
-    """Encodes texts with a function that gives the ids of chunks. It remembers the first ``CACHED_CHUNKS`` results."""
+    """Encodes texts with a function that gives the ids of chunks. It remembers short chunks until it is full."""
 
     def __init__(self, encode_chunks: Callable[[Sequence[str]], pa.ListArray]):
         self._encode_chunks = encode_chunks
@@ -83,5 +84,8 @@ class ChunkCache:
 
         steps = batched(new.to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
         ids = pa.concat_arrays([self._ids, *map(self._encode_chunks, steps)])
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new])[:CACHED_CHUNKS], ids[:CACHED_CHUNKS]
+        if len(self._chunks) < CACHED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(new), CACHED_CHUNK_BYTES)
+            self._ids = pa.concat_arrays([self._ids, ids[len(self._ids) :].filter(is_short)])
+            self._chunks = pa.concat_arrays([self._chunks, new.filter(is_short)])
         return joined_lists(ids, places[coded.indices.to_numpy()], offsets)
