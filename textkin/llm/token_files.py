@@ -26,12 +26,15 @@ from textkin.llm.arrays import Batches, as_lists, bounded, offsets_of, packed_id
 from textkin.llm.chunk_cache import TEXT_BYTES_AT_ONCE, ChunkCache, read_tokenizer
 from textkin.llm.frames import store, whole_text
 from textkin.llm.task_files import create_file, new_file_name, open_file
-from textkin.operators.joins import max_tasks
+from textkin.operators.joins import estimated_bytes, max_tasks
 from textkin.operators.ranking import running_totals
 from textkin.sources.files import Location
 from textkin.sources.scratch import scratch_scope
 from textkin.sources.store import StoredTable
 
+# The stored size of the documents that go into one file. The larger a file, the fewer of its chunks are new.
+FILE_INPUT_BYTES = 128 << 20
+
 _NO_DOCUMENTS = pa.record_batch({name: pa.array([], pa.int64()) for name in ("doc_id", "position", "n_tokens")})
 
 
@@ -64,7 +67,8 @@ class TokenFiles:
         source, folder = read_tokenizer(tokenizer), self._data.qualified
         self._data.make_folder()
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        written = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).mapInArrow(
+        order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+        written = texts.repartitionByRange(_count_files(docs), *order).sortWithinPartitions(*order).mapInArrow(
             lambda batches: _write_file(batches, folder, source, layout), "number int, file string, n_tokens long"
         )
         with scratch_scope(docs.sparkSession):
@@ -112,6 +116,11 @@ class Sequences(Sequence):
         return batch["input_ids"][row].values, batch["attention_mask"][row].values
 
 
+def _count_files(docs: DataFrame) -> int:
+    by_size = min(estimated_bytes(docs) // FILE_INPUT_BYTES, max_tasks(docs.sparkSession))
+    return max(by_size, docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _write_file(texts: Batches, folder: str, source: str, layout: Layout) -> Batches:
     """Write one task's documents as one file, and return its entry for the list of files."""
     if (first := next(texts, None)) is None:
