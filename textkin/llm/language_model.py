@@ -26,7 +26,7 @@ from textkin.llm.log_bilinear import END, Network, Scorer, Settings, Tokens, Tra
 from textkin.operators.joins import max_tasks
 
 # Words are counted, and asked for, once in each block of texts.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _TRAINING_BYTES = 4 << 20
 # Texts are hashed into sixteenths, and each round trains on those between two of these marks.
