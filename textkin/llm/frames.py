@@ -15,10 +15,13 @@ from textkin.sources.files import TemporaryFolder
 from textkin.sources.scratch import materialize, scratch_folder, scratch_scope
 
 BATCH_BYTES = 2 << 20
+# Spark sends about this much to Python at once. Both sides hold several copies of it, outside the executor's heap.
+TRANSFER_BYTES = 8 << 20
 
 _LEAN_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": TRANSFER_BYTES,
 }
 
 
@@ -73,7 +76,7 @@ def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict], added: str)
 
 
 def lean_writes(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, tables are compressed well, and a write frees its shuffle files as soon as it is done."""
+    """Within the block, tables are compressed well, Arrow batches are small, and a write frees its shuffle files."""
     return with_settings(spark, _LEAN_SETTINGS)
 
 

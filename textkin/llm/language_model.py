@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textkin.llm.arrays import Batches, as_lists, bounded, offsets_of, run_sums
-from textkin.llm.frames import store, store_result, whole_text, with_id
+from textkin.llm.frames import TRANSFER_BYTES, lean_writes, store, store_result, whole_text, with_id
 from textkin.llm.log_bilinear import END, Network, Scorer, Settings, Tokens, Trainer
 from textkin.operators.joins import max_tasks
 
 # Words are counted, and asked for, once in each block of texts.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = TRANSFER_BYTES
 
 _TRAINING_BYTES = 4 << 20
 # Texts are hashed into sixteenths, and each round trains on those between two of these marks.
@@ -140,7 +140,8 @@ def _train_round(
 
     copies = texts.mapInArrow(learn, "row long, weights array<float>, n_tokens double")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("n_tokens")))
-    means = sorted(copies.groupBy("row").agg(mean).collect())
+    with lean_writes(texts.sparkSession):
+        means = sorted(copies.groupBy("row").agg(mean).collect())
     return np.array([values for _, values in means], np.float32) if means else weights
 
 
