@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.documents import document, frame, prose
+from tests.llm.documents import assert_rows, document, frame, prose
 from textkin.llm.mixing import Mix, Tempered, attainable, draw_sample, rake, sample_documents
 
 
@@ -55,6 +55,17 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(docs):
     assert first == again != other
 
 
+@pytest.mark.parametrize("names, n_python_steps", [(["source", "topic"], 1), (["source", "lang"], 0)])
+def test_documents_are_sampled_without_a_shuffle(docs, set_conf, capsys, names, n_python_steps):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    mix = Mix(dict.fromkeys(names, Tempered()))
+    sample = sample_documents(docs, mix)
+    sample.explain()
+    plan = capsys.readouterr().out
+    assert "partitioning" not in plan and plan.count("ArrowEvalPython") == n_python_steps
+    assert_rows(sample, [(row.doc_id,) for row in draw_sample(docs, mix).collect() if row.kept])
+
+
 def test_a_value_that_runs_out_gives_all_and_the_others_make_up_for_it():
     wanted = attainable(np.array([2.0, 1, 3, 0]), np.array([10.0, 90, 200, 100]), 100)
     assert wanted.tolist() == [10, 22.5, 67.5, 0]

@@ -75,6 +75,16 @@ def map_texts(rows: DataFrame, measure: Callable[[pa.Array], dict], added: str)
     return rows.withColumn("text", whole_text()).mapInArrow(run, schema)
 
 
+def text_measures(measure: Callable[[pa.Array], dict], fields: str) -> Column:
+    """What ``map_texts`` would add, as one struct. Only the text goes to Python, so a row can keep all its columns."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        batches = bounded([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
+        return pa.concat_arrays([pa.record_batch(measure(batch["text"])).to_struct_array() for batch in batches])
+
+    return F.arrow_udf(run, StructType.fromDDL(fields))(whole_text())
+
+
 def lean_writes(spark: SparkSession) -> AbstractContextManager:
     """Within the block, tables are compressed well, Arrow batches are small, and a write frees its shuffle files."""
     return with_settings(spark, _LEAN_SETTINGS)

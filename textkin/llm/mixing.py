@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.llm import arrays
-from textkin.llm.frames import map_texts, row_key, rows_named, store
+from textkin.llm.frames import keyed, row_key, store, text_measures
+from textkin.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -78,23 +79,37 @@ def draw_sample(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     repeated rows stay or go together. A null text has no tokens; where a cell has none at all, nothing is drawn. Texts
     of any length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
-    rows = store(_profiled(docs, list(mix.targets)))
-    weights = {name: _weights(rows, name, target) for name, target in mix.targets.items()}
-    rows = rows.withColumn("cell", _cell_number(weights))
+    rows = store(docs.select("doc_id", row_key(), *_profile(docs, mix)))
+    return _Chances(rows, mix).draw(rows).select("doc_id", "strata", "n_tokens", "probability", "kept", "row_key")
 
-    cells, tokens = np.array(sorted(rows.groupBy("cell").sum("n_tokens").collect()), np.int64).reshape(-1, 2).T
-    strata = np.unravel_index(cells, [len(each) for each in weights.values()])
-    targets = _token_targets(tokens, strata, [np.array([*each.values()], float) for each in weights.values()], mix)
-    table = docs.sparkSession.createDataFrame(pa.table({"cell": cells, "probability": rake(tokens, strata, targets)}))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "row_key"), 11) / float(1 << 53)
-    kept = (draw < F.col("probability")).alias("kept")
-    return rows.join(F.broadcast(table), "cell").select("doc_id", "strata", "n_tokens", "probability", kept, "row_key")
+def sample_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """The rows that ``draw_sample`` keeps, with all their columns. Each is drawn where it is read, with no shuffle."""
+    n_tokens, strata = _profile(docs, mix)
+    with scratch_scope(docs.sparkSession):
+        chances = _Chances(store(docs.select(n_tokens, strata)), mix)
+    return chances.draw(keyed(docs, strata)).where("kept").select("document.*")
 
 
-def sample_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows that ``draw_sample`` keeps, with all their columns."""
-    return rows_named(docs, draw_sample(docs, mix).where("kept"))
+class _Chances:
+    """The probability of each cell, calibrated on the ``strata`` and ``n_tokens`` of all rows."""
+
+    def __init__(self, rows: DataFrame, mix: Mix):
+        weights = {name: _weights(rows, name, target) for name, target in mix.targets.items()}
+        self._cell, self._seed = _cell_number(weights), mix.seed
+
+        totals = rows.groupBy(self._cell.alias("cell")).sum("n_tokens").collect()
+        cells, tokens = np.array(sorted(totals), np.int64).reshape(-1, 2).T
+        strata = np.unravel_index(cells, [len(each) for each in weights.values()])
+        targets = _token_targets(tokens, strata, [np.array([*each.values()], float) for each in weights.values()], mix)
+        table = pa.table({"cell": cells, "probability": rake(tokens, strata, targets)})
+        self._table = F.broadcast(rows.sparkSession.createDataFrame(table))
+
+    def draw(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of each row's ``strata``, and whether its ``row_key`` is ``kept``."""
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self._seed), "row_key"), 11) / float(1 << 53)
+        rows = rows.withColumn("cell", self._cell).join(self._table, "cell")
+        return rows.withColumn("kept", draw < F.col("probability"))
 
 
 def _token_targets(
@@ -141,13 +156,12 @@ def rake(tokens: np.ndarray, strata: tuple[np.ndarray, ...], targets: list[np.nd
     raise RuntimeError("raking did not settle")
 
 
-def _profiled(docs: DataFrame, names: list[str]) -> DataFrame:
-    """``doc_id``, ``row_key``, ``n_tokens`` and the struct ``strata`` with the named columns as strings."""
-    given = [name for name in names if name != "topic" or name in docs.columns]
-    columns = F.array(*[F.col(name).cast("string") for name in given]).cast("array<string>").alias("given")
-    rows = map_texts(docs.select("doc_id", row_key(), columns, "text"), _measure, "n_tokens long, topic string")
-    strata = [(F.col("given")[given.index(name)] if name in given else F.col(name)).alias(name) for name in names]
-    return rows.select("doc_id", "row_key", "n_tokens", F.struct(*strata).alias("strata"))
+def _profile(docs: DataFrame, mix: Mix) -> tuple[Column, Column]:
+    """``n_tokens``, and the struct ``strata`` with the targets' columns as strings."""
+    measures = text_measures(_measure, "n_tokens long, topic string")
+    derived = {} if "topic" in docs.columns else {"topic": measures["topic"]}
+    strata = [derived.get(name, F.col(name)).cast("string").alias(name) for name in mix.targets]
+    return measures["n_tokens"].alias("n_tokens"), F.struct(*strata).alias("strata")
 
 
 def _measure(texts: pa.Array) -> dict:
