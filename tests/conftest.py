@@ -19,7 +19,8 @@ def spark() -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("textkin-tests", "local[8]", **settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("textkin-tests", "local[8,2]", **settings)
     yield session
     session.stop()
 
