@@ -1,9 +1,11 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from textkin.operators import cleaning, joins
-from textkin.operators.joins import fits_broadcast, join_many, lookup
+from textkin.operators.joins import fits_broadcast, join_many, lookup, lookup_by_frequency
 from textkin.operators.ranking import number_rows, running_totals, top_k
 from textkin.plans import pairs, pairs_sql
 from textkin.sources.literals import literal_rows
@@ -58,6 +60,18 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     assert len(joined.collect()) == 3 and "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("broadcast_bytes, shuffled_keys", [(0, {None, 0, 1, 2, 3}), (80, {0, 2, 3}), (200, set())])
+def test_only_the_rows_of_rare_keys_are_shuffled(spark, skewed, monkeypatch, broadcast_bytes, shuffled_keys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "_salted_join", shuffle := Mock(wraps=joins._salted_join))
+    entries = [(None, "none", 200), (1, "one", 25), (2, "two", 3), (9, "nine", 0)]
+    table = literal_rows(spark, entries, "key bigint, name string, uses bigint")
+    name_of = {key: name for key, name, _ in entries}
+    expected = [(*row, name_of.get(row.key)) for row in skewed.collect()]
+    assert_same_rows(lookup_by_frequency(skewed, table, ["key"], "uses"), expected)
+    assert {row.key for call in shuffle.call_args_list for row in call.args[0].collect()} == shuffled_keys
+
+
 def test_a_join_of_many_to_many_equals_a_plain_join(skewed, nothing_is_small):
     others = skewed.where("id % 9 = 0").toDF("other_id", "other_key")
     expected = skewed.join(others, F.expr("key <=> other_key")).select("key", "id", "other_id")
@@ -72,7 +86,9 @@ def test_a_hub_that_is_frequent_on_both_sides_is_multiplied_out_by_many_tasks(sp
     assert n_rows == 2000**2 and most < n_rows / 4
 
 
-def test_a_whole_search_needs_no_broadcast_of_its_tables(spark, odd_data, nothing_is_small):
+@pytest.mark.parametrize("limit", [0, 4000], ids=["no terms fit", "common terms fit"])
+def test_a_whole_search_needs_no_broadcast_of_its_tables(spark, odd_data, nothing_is_small, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     assert_matches_sql(pairs.similar_pairs_per_source(spark, odd_data), pairs_sql.SIMILAR_PAIRS_PER_SOURCE, odd_data)
 
 

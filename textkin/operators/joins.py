@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +99,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how)
+    return _salted_join(rows, table, on, how)
 
+
+def lookup_by_frequency(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
+    """A left ``lookup`` in a table with one row for each key, whose column ``frequency`` tells how common the key is.
+
+    Of a table that is too large to broadcast, the most common keys that do fit are broadcast. Only the rows of the
+    other keys are shuffled, at the price of one more pass over the rows.
+    """
+    entries = table.drop(frequency)
+    if fits_broadcast(entries):
+        return _join(rows, F.broadcast(entries), on, "left")
+
+    # Frequencies fall into at most 64 octaves, and one size is collected for each.
+    octave, size = F.zeroifnull(F.floor(F.log2(frequency))), _value_bytes(F.struct(*entries.columns), entries.schema)
+    sizes = dict(sorted(table.groupBy(octave).agg(F.sum(size)).collect(), reverse=True))
+    fitting = [each for each, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= BROADCAST_BYTES]
+    common, rare = (table.where(part).drop(frequency) for part in (octave.isin(fitting), ~octave.isin(fitting)))
+    found, others = (_join(rows, F.broadcast(common), on, how) for how in ("inner", "anti"))
+    return found.unionByName(_salted_join(others, rare, on, "left"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hot = F.broadcast(_hot_keys(rows, on))
     n_salts = F.coalesce("n_salts", F.lit(1))
     salted_rows = _join(rows, hot, on, "left").withColumn("salt", row_salt(rows, n_salts))

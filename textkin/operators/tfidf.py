@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import array_sum, digest, rounded
-from textkin.operators.joins import lookup
+from textkin.operators.joins import lookup, lookup_by_frequency
 from textkin.operators.ranking import number_rows, top_k
 
 # A key that equal vectors share, the number of terms, the sum of the weights, ascending term ids and their weights.
@@ -67,7 +67,8 @@ def build_vocabulary(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFram
 def weigh(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The vector table for the result of ``count_terms``. Terms that the vocabulary lacks are dropped."""
     keys = counts.drop("counts").columns
-    known = lookup(count_rows(counts), vocabulary.select(*by, "term", "term_id", "idf"), [*by, "term"], "left")
+    terms = vocabulary.select(*by, "term", "term_id", "idf", "df")
+    known = lookup_by_frequency(count_rows(counts), terms, [*by, "term"], "df")
     entry = "if(term_id IS NULL, NULL, struct(term_id, tf * idf AS raw))"
     return (
         known.groupBy(*keys)
