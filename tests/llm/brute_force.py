@@ -11,8 +11,9 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import accumulate, chain, combinations, groupby
 
+import xxhash
 from tokenizers import Tokenizer
 
 from textkin.llm.sentence_dedup import SpanRule, split_sentences
@@ -121,21 +122,35 @@ def token_files(docs):
     return rows
 
 
-def repeated_sentences(docs, rule=SpanRule(), longest_run=40):
+def sentence_spans(sentences, rule, longest_run=40):
+    """Every long enough run and every fragment, as a key and the range of its words."""
+    each = [tuple(sentence.split()) for sentence in sentences]
+    words, before = list(chain(*each)), list(accumulate(map(len, each), initial=0))
+    bare = set(range(len(words) - rule.passage_words + 1))
+    for first in range(len(each)):
+        run = 0
+        for stop in range(first + 1, min(first + longest_run, len(each)) + 1):
+            n_words, run = before[stop] - before[first], hash((run, each[stop - 1]))
+            if n_words >= rule.ample_words or n_words >= rule.min_words and stop - first >= rule.n_sentences:
+                bare.difference_update(range(before[stop] - rule.passage_words + 1, before[first]))
+                yield run, range(before[first], before[stop])
+    ranks = [xxhash.xxh3_64_intdigest(word.encode()) >> 32 for word in words]
+    choices = (range(start, start + rule.passage_words - rule.ample_words + 1) for start in bare)
+    for first in sorted({min(firsts, key=ranks.__getitem__) for firsts in choices}):
+        yield tuple(words[first : first + rule.ample_words]), range(first, first + rule.ample_words)
+
+
+def repeated_sentences(docs, rule=SpanRule()):
     """``doc_id``, the remaining text, ``n_sentences`` and ``n_removed``, for documents whose ids tell their order."""
     seen, outcomes = set(), {}
     for doc_id, text in sorted({doc[:2] for doc in docs}, key=lambda doc: id_order(doc[0])):
         sentences, gone = split_sentences(text or ""), set()
-        words = [tuple(sentence.split()) for sentence in sentences]
-        for first in range(len(words)):
-            n_words, run = 0, 0
-            for last in range(first, min(first + longest_run, len(words))):
-                n_words, run = n_words + len(words[last]), hash((run, words[last]))
-                if n_words >= rule.ample_words or n_words >= rule.min_words and last - first + 1 >= rule.n_sentences:
-                    gone.update(range(first, last + 1) if run in seen else ())
-                    seen.add(run)
-        left = "".join(each for at, each in enumerate(sentences) if at not in gone) if gone else text or ""
-        outcomes[doc_id, text] = doc_id, left, len(sentences), len(gone)
+        for key, span in sentence_spans(sentences, rule):
+            gone.update(span if key in seen else ())
+            seen.add(key)
+        words = [(number, word) for number, each in enumerate(sentences) for word in re.findall(r"\s*\S+\s*", each)]
+        left = "".join(word for at, (_, word) in enumerate(words) if at not in gone) if gone else text or ""
+        outcomes[doc_id, text] = doc_id, left, len(sentences), len({words[at][0] for at in gone})
     return [outcomes[doc[:2]] for doc in docs]
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -36,3 +37,33 @@ def test_texts_made_of_a_few_sentences_of_all_lengths(spark, many_partitions):
     pool = [prose(n, 1 + n % 9, sentence_words=1 + n % 9) for n in range(11)]
     docs = numbered(" ".join(draw.choices(pool, k=draw.randrange(14))) for _ in range(80))
     assert_rows(remove_repeated_sentences(frame(spark, docs), rule), brute_force.repeated_sentences(docs, rule))
+
+
+def test_no_later_copy_of_a_long_passage_stays_whole_wherever_its_sentences_end(spark, many_partitions):
+    passages = [prose(n, 50 + n % 7, sentence_words=1 + n % 60) for n in range(120)]
+    texts = [f"{prose(f'head {n}', n % 19)} {one} {prose(f'tail {n}', n % 23)}" for n, one in enumerate(passages * 2)]
+    rows = sorted(remove_repeated_sentences(frame(spark, numbered(texts))).collect())
+    assert [row.text for row in rows[:120]] == texts[:120]
+    for row, text, passage in zip(rows[120:], texts[120:], passages, strict=True):
+        removed = [text[start:stop].strip() for start, stop in row.removed]
+        assert row.n_removed and removed and all(part in passage for part in removed)
+
+
+def test_a_text_without_punctuation_loses_only_words_of_the_repeat(spark):
+    passage, own = prose("passage", 300, sentence_words=999), prose("own", 400, sentence_words=999)
+    docs = numbered([passage, f"{own} {passage} last words"])
+    first, later = sorted(remove_repeated_sentences(frame(spark, docs)).collect())
+    assert first.text == passage and later.text.startswith(own) and later.text.endswith("last words")
+    assert len(later.text.split()) <= 402 + 2 * 20 and later.n_removed == later.n_sentences == 1
+
+
+def test_fragments_in_texts_cut_from_one_another(spark, many_partitions):
+    draw, rule = random.Random(3), SpanRule(n_sentences=3, min_words=6, ample_words=9, passage_words=15)
+    words = " ".join(prose(n, size := draw.randint(1, 25), sentence_words=size) for n in range(30)).split()
+    starts = [draw.choices(range(len(words)), k=draw.randrange(4)) for _ in range(80)]
+    docs = numbered(" ".join(word for at in each for word in words[at : at + draw.randrange(40)]) for each in starts)
+    assert_rows(remove_repeated_sentences(frame(spark, docs), rule), brute_force.repeated_sentences(docs, rule))
+
+
+def test_texts_without_a_word_have_no_spans():
+    assert SpanRule().spans(pa.array(["", " \n\u00a0"]))["spans"].to_pylist() == [[], []]

@@ -33,6 +33,11 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(np.asarray(sizes), dtype=np.int64, include_initial=True)
 
 
+def run_of(offsets: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
+    """Which of the consecutive runs with these offsets each position lies in."""
+    return np.searchsorted(offsets, positions, side="right") - 1
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for every start and size, concatenated."""
     positions = np.repeat(starts - offsets_of(sizes)[:-1], sizes)
@@ -149,3 +154,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         result *= _GOLDEN_GAMMA
         result[:-step] += hashes[step:]
     return result
+
+
+def window_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position, where the first of the ``width`` hashes from there on with the least upper half is."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        covered += step
+    return (least & 0xFFFFFFFF).astype(np.int64)

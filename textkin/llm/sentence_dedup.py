@@ -2,6 +2,9 @@
 
 Every run of consecutive sentences that is just long enough is hashed. The hashes are joined over the whole corpus,
 and a sentence goes if it lies in a span that has occurred before.
+
+A long passage may hold no such run: it starts and ends in the middle of sentences, or has no punctuation at all. It is
+then represented by a fragment of its words, which is chosen by content so that every copy offers the same one.
 """
 
 import re
@@ -21,7 +24,6 @@ from textkin.llm.frames import BATCH_BYTES, by_id, map_texts, row_key, store, st
 # A line break or a full-width stop ends a sentence; so do . ! ? before white space, with any closing quotes.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<![.!?])|["')\]’”]*\s)\s*""")
 _SPANS = "spans array<struct<hash: long, check: int, first: int, stop: int>>"
-_DIGEST_BYTES = 16
 
 
 def split_sentences(text: str) -> list[str]:
@@ -37,60 +39,88 @@ def split_sentences(text: str) -> list[str]:
 class SpanRule:
     """A run is long enough if it has ``n_sentences`` and ``min_words``, or ``ample_words`` in fewer sentences.
 
-    The first number of words keeps a few short, common sentences from matching by chance.
+    The first number of words keeps a few short, common sentences from matching by chance. Any ``passage_words``
+    consecutive words hold a span: a long enough run between their first and last sentence, or else a fragment of
+    ``ample_words``.
     """
 
     n_sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self):
-        if self.n_sentences < 1 or not 1 <= self.min_words <= self.ample_words:
-            raise ValueError("a span needs a sentence and a word, and ample_words must be at least min_words")
+        if self.n_sentences < 1 or not 1 <= self.min_words <= self.ample_words <= self.passage_words:
+            raise ValueError("a span needs a sentence, and 1 <= min_words <= ample_words <= passage_words")
 
     def spans(self, texts: pa.Array) -> dict:
-        """For each sentence, the shortest run that starts there and the shortest that ends there.
-
-        These cover every longer run, so a repeated run of any length is found whole.
-        """
+        """The hashes of each text's spans, with the numbers of the words at which they start and stop."""
         sentences = [split_sentences(text) for text in texts.to_pylist()]
-        offsets = arrays.offsets_of([len(each) for each in sentences])
-        n_words, digests = [], bytearray()
-        for words in (sentence.split() for each in sentences for sentence in each):
-            n_words.append(len(words))
-            digests += xxhash.xxh3_128_digest(" ".join(words).encode())
-
-        size, numbers = len(n_words), np.arange(len(n_words))
-        forward = numbers << 32 | self._stops(n_words)
-        backward = (size - self._stops(n_words[::-1])) << 32 | (size - numbers)
-        firsts, stops = np.divmod(arrays.sorted_distinct(np.concatenate([forward, backward])), 1 << 32)
-        owners = np.searchsorted(offsets, firsts, side="right") - 1
-        fits = (firsts >= 0) & (stops <= offsets[owners + 1])
-        firsts, stops, text_starts = firsts[fits], stops[fits], offsets[owners[fits]]
-
-        runs = map(slice, (firsts * _DIGEST_BYTES).tolist(), (stops * _DIGEST_BYTES).tolist())
-        hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(digests[run]) for run in runs]), np.int64)
+        words = arrays.Words(pa.array([" ".join(one.split()) for each in sentences for one in each], pa.string()))
+        offsets = words.offsets[arrays.offsets_of([len(each) for each in sentences])]
+        hashes = arrays.string_hashes(words.distinct)[words.codes]
+        # Runs are equal only if their sentences are, so the word that opens a sentence counts as another word.
+        with_openings = hashes.copy()
+        with_openings[words.offsets[:-1]] += 1
+
+        runs, fragments = self._runs(words, offsets), self._fragments(words, offsets, hashes)
+        digests = np.concatenate([_digests(with_openings, runs), _digests(hashes, fragments)])
+        bounds = np.concatenate([runs, fragments])
+        order = np.argsort(bounds[:, 0], kind="stable")
+        bounds, digests = bounds[order], digests[order]
+        in_text = (bounds - offsets[arrays.run_of(offsets, bounds[:, :1])]).astype(np.int32)
         spans = pa.record_batch({
-            "hash": hashes[::2],
-            "check": hashes[1::2].astype(np.int32),
-            "first": (firsts - text_starts).astype(np.int32),
-            "stop": (stops - text_starts).astype(np.int32),
+            "hash": digests[:, 0],
+            "check": digests[:, 1].astype(np.int32),
+            "first": in_text[:, 0],
+            "stop": in_text[:, 1],
         })
-        return {"spans": arrays.as_lists(np.searchsorted(firsts, offsets), spans.to_struct_array())}
+        return {"spans": arrays.as_lists(np.searchsorted(bounds[:, 0], offsets), spans.to_struct_array())}
+
+    def _runs(self, words: arrays.Words, offsets: np.ndarray) -> np.ndarray:
+        """For each sentence, the shortest run that starts there and the shortest that ends there.
 
-    def _stops(self, n_words: list[int]) -> np.ndarray:
+        These cover every longer run, so a repeated run of any length is found whole.
+        """
+        size, numbers = len(words.counts), np.arange(len(words.counts))
+        forward = numbers << 32 | self._stops(words.counts)
+        backward = (size - self._stops(words.counts[::-1])) << 32 | (size - numbers)
+        runs = np.column_stack(np.divmod(arrays.sorted_distinct(np.concatenate([forward, backward])), 1 << 32))
+        runs = words.offsets[runs[(runs[:, 0] >= 0) & (runs[:, 1] <= size)]]
+        return runs[runs[:, 1] <= offsets[arrays.run_of(offsets, runs[:, 0]) + 1]]
+
+    def _fragments(self, words: arrays.Words, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each passage that holds no run, the fragment in it whose first word has the least hash."""
+        passages = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.passage_words + 1, 0))
+        run_stops = np.append(words.offsets.take(self._stops(words.counts), mode="clip"), offsets[-1])
+        next_run_stops = np.repeat(run_stops[1:], words.counts)
+        bare = passages[next_run_stops[passages] >= passages + self.passage_words]
+        firsts = arrays.sorted_distinct(arrays.window_argmin(hashes, self.passage_words - self.ample_words + 1)[bare])
+        return np.column_stack([firsts, firsts + self.ample_words])
+
+    def _stops(self, n_words: np.ndarray) -> np.ndarray:
         """Where the shortest run from each sentence stops; beyond the end if there is none."""
-        before = arrays.offsets_of(np.array(n_words, int))
+        before = arrays.offsets_of(n_words)
         enough, ample = (np.searchsorted(before, before[:-1] + words) for words in (self.min_words, self.ample_words))
         return np.clip(np.arange(len(n_words)) + self.n_sentences, enough, ample)
 
 
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two 64-bit halves of a hash for each ``(first, stop)`` stretch of the hashes."""
+    data, stretches = hashes.tobytes(), map(slice, *(bounds.T * hashes.itemsize).tolist())
+    return np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[each]) for each in stretches]), np.int64).reshape(-1, 2)
+
+
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove each sentence that lies in a long enough run of sentences which also occurs earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Sentences are compared without
-    regard to spacing. Returns for each row ``doc_id``, the remaining ``text``, ``n_sentences``, ``n_removed`` and the
-    maximal ``removed`` spans (``start`` and ``stop`` in code points). A text without repeats comes back unchanged.
+    regard to spacing. No later copy of ``rule.passage_words`` words stays whole: if it has too few whole sentences, a
+    fragment of it goes, and the rest of these sentences stays.
+
+    Returns for each row ``doc_id``, the remaining ``text``, ``n_sentences``, ``n_removed`` (the sentences that went,
+    wholly or in part) and the maximal ``removed`` spans (``start`` and ``stop`` in code points). A text without repeats
+    comes back unchanged.
 
     A null text is empty. A null id comes last, rows that share an id are ordered by ``row_key``, and repeated rows are
     one document and get the same result. Texts of any length are searched whole, other columns are ignored, and an
@@ -129,7 +159,20 @@ def _cut(batches: Batches) -> Batches:
 
 
 def _without(text: str, spans: list[list[int]] | None) -> tuple:
-    sentences, runs = split_sentences(text), arrays.maximal_spans(spans or [])
-    starts = arrays.offsets_of([len(sentence) for sentence in sentences]) if runs else []
-    removed = [(starts[first], starts[stop]) for first, stop in runs]
-    return arrays.without_spans(text, removed), len(sentences), sum(stop - first for first, stop in runs), removed
+    sentences = split_sentences(text)
+    if not spans:
+        return text, len(sentences), 0, []
+    starts = arrays.offsets_of([len(sentence) for sentence in sentences])
+    first_words = arrays.offsets_of([len(sentence.split()) for sentence in sentences])
+
+    def position(word: int) -> int:
+        number = arrays.run_of(first_words, word)
+        if n_before := word - first_words[number]:
+            return starts[number + 1] - len(sentences[number].split(maxsplit=n_before)[-1])
+        return starts[number]
+
+    joined = arrays.maximal_spans(spans)
+    removed = [(position(first), position(stop)) for first, stop in joined]
+    ends = arrays.run_of(first_words, np.array(joined) - [0, 1])
+    touched = {number for first, last in ends for number in range(first, last + 1)}
+    return arrays.without_spans(text, removed), len(sentences), len(touched), removed
