@@ -67,3 +67,10 @@ def test_fragments_in_texts_cut_from_one_another(spark, many_partitions):
 
 def test_texts_without_a_word_have_no_spans():
     assert SpanRule().spans(pa.array(["", " \n\u00a0"]))["spans"].to_pylist() == [[], []]
+
+
+def test_a_text_that_repeats_itself_offers_each_span_once():
+    found = SpanRule().spans(pa.array(["again " * 5000, "again " * 100, f"{prose('refrain', 8)} " * 500]))
+    # A text without punctuation has its one sentence as a run, beside its fragments.
+    assert found["spans"].value_lengths().to_pylist() == [2, 2, 1]
+    assert found["echoes"].to_pylist() == [[[1, 4980]], [[1, 80]], [[8, 4000]]]

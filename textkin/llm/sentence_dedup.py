@@ -23,7 +23,7 @@ from textkin.llm.frames import BATCH_BYTES, by_id, map_texts, row_key, store, st
 
 # A line break or a full-width stop ends a sentence; so do . ! ? before white space, with any closing quotes.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<![.!?])|["')\]’”]*\s)\s*""")
-_SPANS = "spans array<struct<hash: long, check: int, first: int, stop: int>>"
+_SPANS = "spans array<struct<hash: long, check: int, first: int, stop: int>>, echoes array<array<int>>"
 
 
 def split_sentences(text: str) -> list[str]:
@@ -54,7 +54,11 @@ class SpanRule:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= ample_words <= passage_words")
 
     def spans(self, texts: pa.Array) -> dict:
-        """The hashes of each text's spans, with the numbers of the words at which they start and stop."""
+        """The hashes of each text's distinct ``spans``, with the numbers of the words at which they start and stop.
+
+        A span that its own text has had before is a repeat whatever the other texts hold. Such ``echoes`` need no hash
+        and are joined where they overlap, so a text that says the same over and over adds little to any shuffle.
+        """
         sentences = [split_sentences(text) for text in texts.to_pylist()]
         words = arrays.Words(pa.array([" ".join(one.split()) for each in sentences for one in each], pa.string()))
         offsets = words.offsets[arrays.offsets_of([len(each) for each in sentences])]
@@ -67,15 +71,7 @@ class SpanRule:
         digests = np.concatenate([_digests(with_openings, runs), _digests(hashes, fragments)])
         bounds = np.concatenate([runs, fragments])
         order = np.argsort(bounds[:, 0], kind="stable")
-        bounds, digests = bounds[order], digests[order]
-        in_text = (bounds - offsets[arrays.run_of(offsets, bounds[:, :1])]).astype(np.int32)
-        spans = pa.record_batch({
-            "hash": digests[:, 0],
-            "check": digests[:, 1].astype(np.int32),
-            "first": in_text[:, 0],
-            "stop": in_text[:, 1],
-        })
-        return {"spans": arrays.as_lists(np.searchsorted(bounds[:, 0], offsets), spans.to_struct_array())}
+        return _by_text(bounds[order], digests[order], offsets)
 
     def _runs(self, words: arrays.Words, offsets: np.ndarray) -> np.ndarray:
         """For each sentence, the shortest run that starts there and the shortest that ends there.
@@ -111,6 +107,35 @@ def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[each]) for each in stretches]), np.int64).reshape(-1, 2)
 
 
+def _by_text(bounds: np.ndarray, digests: np.ndarray, offsets: np.ndarray) -> dict:
+    """Deal spans that are sorted by their first word out to their texts, as ``spans`` and ``echoes``."""
+    order = np.argsort(digests[:, 0], kind="stable")
+    keys = np.column_stack([digests, arrays.run_of(offsets, bounds[:, 0])])[order]
+    is_new = np.ones(len(order), bool)
+    is_new[order[1:]] = (keys[1:] != keys[:-1]).any(axis=1)
+
+    firsts, reach = bounds[~is_new, 0], np.maximum.accumulate(bounds[~is_new, 1])
+    opens = firsts >= np.append(0, reach)[:-1]
+    echoes, echo_offsets = _within_texts(np.column_stack([firsts[opens], reach[np.roll(opens, -1)]]), offsets)
+    places, span_offsets = _within_texts(bounds[is_new], offsets)
+    spans = pa.record_batch({
+        "hash": digests[is_new, 0],
+        "check": digests[is_new, 1].astype(np.int32),
+        "first": places[:, 0],
+        "stop": places[:, 1],
+    })
+    return {
+        "spans": arrays.as_lists(span_offsets, spans.to_struct_array()),
+        "echoes": arrays.as_lists(echo_offsets, arrays.as_lists(np.arange(len(echoes) + 1) * 2, echoes.ravel())),
+    }
+
+
+def _within_texts(bounds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted bounds counted from the start of their own texts, and where each text's bounds begin."""
+    text_starts = offsets[arrays.run_of(offsets, bounds[:, :1])]
+    return (bounds - text_starts).astype(np.int32), np.searchsorted(bounds[:, 0], offsets)
+
+
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove each sentence that lies in a long enough run of sentences which also occurs earlier.
 
@@ -139,11 +164,13 @@ def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     counts = hashed.select(F.explode("spans.hash").alias("hash")).groupBy("hash").count()
     repeated = hashed.select("row", F.inline("spans")).join(store(counts.where("count > 1")), "hash", "semi")
     place = F.struct(*by_id(), "row_key", "first").alias("place")
-    repeated = store(repeated.join(hashed.drop("spans"), "row").select("hash", "check", place, "stop"))
+    repeated = store(repeated.join(hashed.drop("spans", "echoes"), "row").select("hash", "check", place, "stop"))
 
     earliest = store(repeated.groupBy("hash", "check").agg(F.min("place").alias("earliest")))
     later = repeated.join(earliest, ["hash", "check"]).where("place != earliest")
-    return later.groupBy("place.row_key").agg(F.collect_set(F.array("place.first", "stop")).alias("spans"))
+    later = later.select("place.row_key", F.array("place.first", "stop").alias("span"))
+    echoes = hashed.select("row_key", F.explode("echoes"))
+    return later.union(echoes).groupBy("row_key").agg(F.collect_set("span").alias("spans"))
 
 
 def _cut(batches: Batches) -> Batches:
