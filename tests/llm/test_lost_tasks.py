@@ -37,7 +37,9 @@ def lost_tasks(spark, monkeypatch, tmp_path) -> Iterator[None]:
 @pytest.mark.parametrize(
     "name, table",
     [
+        ("line_quality", "documents"),
         ("near_duplicates", "documents"),
+        ("repeated_strings", "documents"),
         ("repeated_sentences", "documents"),
         ("token_files", "documents"),
         ("web_archive", "pages"),
