@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.documents import assert_rows, document, frame, prose
+from textkin.llm import mixing
 from textkin.llm.mixing import Mix, Tempered, attainable, draw_sample, rake, sample_documents
 
 
@@ -47,6 +48,39 @@ def test_values_beyond_the_largest_share_one_target_and_a_given_topic_is_used(do
     assert len({row.probability for row in rows}) == 2
 
 
+def test_a_hundred_sources_of_one_size_get_the_same_probability(spark):
+    docs = frame(spark, [document(n, prose("same", 20), source=f"site{n}") for n in range(100)])
+    assert [row.probability for row in draw_sample(docs).collect()] == pytest.approx([0.5] * 100)
+
+
+@pytest.mark.parametrize("name", ["source", "lang", "topic"])
+def test_each_of_many_values_counts_by_the_root_of_its_own_size(spark, name):
+    sizes = {f"value{n}": 40 + n for n in range(150)} | {None: 70}
+    docs = frame(spark, [document(n, prose(n, size), source=value) for n, (value, size) in enumerate(sizes.items())])
+    docs = docs.withColumns({"source": F.lit("site"), "topic": F.lit("news")} | {name: F.col("source")})
+    wanted = {value: size**0.5 / sum(each**0.5 for each in sizes.values()) for value, size in sizes.items()}
+    assert shares(draw_sample(docs).collect(), name, lambda row: row.probability) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("langs", [Tempered(), {"en": 1, "fr": 0, None: 2}])
+def test_cells_too_many_to_broadcast_get_the_same_probabilities(spark, monkeypatch, langs):
+    cells = [(lang, n) for n in range(100) for lang in ("en", "de", "fr", None)]
+    rows = [
+        document(place, prose(place, (300 if n < 20 else 3) + place % 7), lang, f"site{n}" if n else None)
+        for place, (lang, n) in enumerate(cells)
+    ]
+    docs = frame(spark, [*rows, document(-1, None, source="silent")])
+    mix = Mix({"source": Tempered(), "lang": langs})
+    in_memory = draw_sample(docs, mix).collect()
+    wanted = {row.doc_id: row.probability for row in in_memory}
+    assert {0, 1} < set(wanted.values())
+
+    monkeypatch.setattr(mixing, "fits_broadcast", lambda _: False)
+    monkeypatch.delattr(mixing, "_calibrate_arrays")
+    assert {row.doc_id: row.probability for row in draw_sample(docs, mix).collect()} == pytest.approx(wanted)
+    assert_rows(sample_documents(docs, mix), [(row.doc_id,) for row in in_memory if row.kept])
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(docs):
     first, again, other = (
         {row.doc_id for row in sample_documents(rows, Mix(seed=seed)).collect()}
@@ -79,6 +113,12 @@ def test_raking_keeps_the_odds_ratio_and_caps_probabilities():
     assert capped.tolist() == pytest.approx([500, 100, 60, 240], abs=0.01)
 
 
+def test_a_source_that_must_give_all_gives_its_smallest_cell_too():
+    strata, tokens = (np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])), np.array([20_000, 1, 10**6, 10**8])
+    probabilities = rake(tokens, strata, [np.array([20_001.0, 10_900_000]), np.array([920_000.0, 10_000_001])])
+    assert probabilities.tolist() == pytest.approx([1, 1, 0.9, 0.1])
+
+
 def test_contradicting_targets_are_reported_and_the_first_is_met(caplog):
     same = np.array([0, 1])
     probabilities = rake(np.array([100, 100]), (same, same), [np.array([80.0, 20]), np.array([20.0, 80])])

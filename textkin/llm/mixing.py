@@ -3,6 +3,9 @@
 Tokens are summed for each cell: a combination of source, language and topic. Each cell's sampling probability is then
 raked, one dimension after the other, until the expected sample meets the targets of all dimensions at once. Every
 document is finally drawn with the probability of its cell.
+
+There may be any number of cells. They are raked in one process if they are small enough to broadcast, and otherwise by
+the same steps as a distributed table.
 """
 
 import logging
@@ -16,14 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textkin.functions.scores import total
 from textkin.llm import arrays
 from textkin.llm.frames import keyed, row_key, store, text_measures
-from textkin.sources.scratch import scratch_scope
+from textkin.operators.joins import fits_broadcast, lookup
+from textkin.sources.files import TemporaryFolder
+from textkin.sources.scratch import LoopState, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Cells are raked in one process and broadcast. Their number follows from the targets, never from the data.
-MAX_CELLS = 1_000_000
 N_TOPICS = 8
 
 _KEYWORD_CHARS = 6
@@ -36,10 +40,13 @@ _MAX_CHECKS = 10_000
 
 @dataclass(frozen=True)
 class Tempered:
-    """Targets in proportion to a power of each value's tokens. Beyond the ``n_named`` largest, values share one."""
+    """A target for every value, null included, in proportion to a power of its tokens.
+
+    Only if ``n_named`` is given do the values beyond that many largest share the target of null.
+    """
 
     exponent: float = 0.5
-    n_named: int = 64
+    n_named: int | None = None
 
 
 # The weights of some values of a column. The key None stands for null and all other values; without it they get none.
@@ -62,9 +69,6 @@ class Mix:
             raise ValueError("a mix needs a target, and a token share above 0 and at most 1")
         if not all(0 <= weight < math.inf for target in stated for weight in target.values()):
             raise ValueError("weights must be finite and not negative")
-        sizes = [1 + (each.n_named if isinstance(each, Tempered) else len(each)) for each in self.targets.values()]
-        if math.prod(sizes) > MAX_CELLS:
-            raise ValueError(f"the targets make more than {MAX_CELLS} combinations")
 
 
 def draw_sample(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -80,30 +84,37 @@ def draw_sample(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     of any length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = store(docs.select("doc_id", row_key(), *_profile(docs, mix)))
-    return _Chances(rows, mix).draw(rows).select("doc_id", "strata", "n_tokens", "probability", "kept", "row_key")
+    folder = scratch_folder(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        chances = _Chances(rows, mix, folder)
+    return chances.draw(rows).select("doc_id", "strata", "n_tokens", "probability", "kept", "row_key")
 
 
 def sample_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The rows that ``draw_sample`` keeps, with all their columns. Each is drawn where it is read, with no shuffle."""
+    """The rows that ``draw_sample`` keeps, with all their columns.
+
+    Each is drawn where it is read, with no shuffle, unless the cells are too many to broadcast.
+    """
     n_tokens, strata = _profile(docs, mix)
+    folder = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        chances = _Chances(store(docs.select(n_tokens, strata)), mix)
+        chances = _Chances(store(docs.select(n_tokens, strata)), mix, folder)
     return chances.draw(keyed(docs, strata)).where("kept").select("document.*")
 
 
 class _Chances:
-    """The probability of each cell, calibrated on the ``strata`` and ``n_tokens`` of all rows."""
+    """The probability of each cell, calibrated on the ``strata`` and ``n_tokens`` of all rows and kept in a folder."""
 
-    def __init__(self, rows: DataFrame, mix: Mix):
-        weights = {name: _weights(rows, name, target) for name, target in mix.targets.items()}
-        self._cell, self._seed = _cell_number(weights), mix.seed
+    def __init__(self, rows: DataFrame, mix: Mix, folder: TemporaryFolder):
+        keys = {name: f"stratum_{place}" for place, name in enumerate(mix.targets)}
+        targets = {key: _pooled(rows, name, mix.targets[name]) for name, key in keys.items()}
+        strata = [_stratum(F.col("strata")[name], targets[key]).alias(key) for name, key in keys.items()]
+        self._cell, self._seed = F.struct(*strata), mix.seed
 
-        totals = rows.groupBy(self._cell.alias("cell")).sum("n_tokens").collect()
-        cells, tokens = np.array(sorted(totals), np.int64).reshape(-1, 2).T
-        strata = np.unravel_index(cells, [len(each) for each in weights.values()])
-        targets = _token_targets(tokens, strata, [np.array([*each.values()], float) for each in weights.values()], mix)
-        table = pa.table({"cell": cells, "probability": rake(tokens, strata, targets)})
-        self._table = F.broadcast(rows.sparkSession.createDataFrame(table))
+        cells = store(rows.groupBy(*strata).agg(F.sum("n_tokens").alias("tokens")))
+        calibrate, join = (_calibrate_arrays, "broadcast") if fits_broadcast(cells) else (_calibrate_table, "merge")
+        table = store(calibrate(cells, targets, mix), folder)
+        self._table = table.select(F.struct(*targets).alias("cell"), "probability").hint(join)
 
     def draw(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of each row's ``strata``, and whether its ``row_key`` is ``kept``."""
@@ -112,6 +123,21 @@ class _Chances:
         return rows.withColumn("kept", draw < F.col("probability"))
 
 
+def _calibrate_arrays(cells: DataFrame, targets: Mapping[str, Weights | Tempered], mix: Mix) -> DataFrame:
+    """The strata of each cell and its ``probability``, worked out in memory."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in targets])
+    tokens, strata, weights = table["tokens"].to_numpy(), (), []
+    for key, target in targets.items():
+        values = table[key].combine_chunks().dictionary_encode(null_encoding="encode")
+        strata += (values.indices.to_numpy().astype(np.intp),)
+        if isinstance(target, Tempered):
+            weights.append(np.maximum(np.bincount(strata[-1], tokens), 1.0) ** target.exponent)
+        else:
+            weights.append(np.array([target.get(value, 0) for value in values.dictionary.to_pylist()], float))
+    probabilities = pa.array(rake(tokens, strata, _token_targets(tokens, strata, weights, mix)))
+    return cells.sparkSession.createDataFrame(table.select(list(targets)).append_column("probability", probabilities))
+
+
 def _token_targets(
     tokens: np.ndarray, strata: tuple[np.ndarray, ...], weights: list[np.ndarray], mix: Mix
 ) -> list[np.ndarray]:
@@ -137,25 +163,108 @@ def rake(tokens: np.ndarray, strata: tuple[np.ndarray, ...], targets: list[np.nd
 
     A cell's rate is the product of one factor for each of its strata. A rate above 1 is a probability of 1, and raking
     goes on until the other cells have made up for that.
+
+    The first sweeps are eager: a stratum that falls short asks all the missing tokens of its open cells, those below 1,
+    so that a small source that must give all does so quickly. Later ones are not, or contradicting targets would swing.
     """
     rates = (tokens > 0).astype(float)
 
     def expected(codes: np.ndarray, target: np.ndarray) -> np.ndarray:
         return np.bincount(codes, tokens * np.minimum(rates, 1), len(target))
 
-    for _ in range(_MAX_CHECKS):
+    for check in range(_MAX_CHECKS):
         before = np.minimum(rates, 1)
         for codes, target in _SWEEPS_PER_CHECK * list(zip(strata, targets, strict=True))[::-1]:
-            factors = target / np.maximum(expected(codes, target), _TOLERANCE)
+            in_all = expected(codes, target)
+            factors = target / np.maximum(in_all, _TOLERANCE)
+            if check == 0:
+                in_open = np.bincount(codes, tokens * rates * (rates < 1), len(target))
+                is_short = (in_all < target) & (in_open > _TOLERANCE)
+                factors[is_short] = 1 + (target - in_all)[is_short] / in_open[is_short]
             rates = np.minimum(rates * factors[codes], _MAX_RATE)
         if np.abs(np.minimum(rates, 1) - before) @ tokens <= _TOLERANCE * tokens.sum():
             gap = max(np.abs(expected(codes, target) - target).sum() for codes, target in zip(strata, targets))
-            if gap > math.sqrt(_TOLERANCE) * tokens.sum():
-                log.warning("the targets contradict each other; one dimension is off by %d tokens", gap)
+            _report_gap(gap, tokens.sum())
             return np.minimum(rates, 1)
     raise RuntimeError("raking did not settle")
 
 
+def _report_gap(gap: float, n_tokens: int) -> None:
+    if gap > math.sqrt(_TOLERANCE) * n_tokens:
+        log.warning("the targets contradict each other; one dimension is off by %d tokens", gap)
+
+
+def _calibrate_table(cells: DataFrame, targets: Mapping[str, Weights | Tempered], mix: Mix) -> DataFrame:
+    """What ``_calibrate_arrays`` gives, for any number of cells. Only totals are collected."""
+    (n_tokens,) = cells.agg(total("tokens")).first()
+    weights = {key: _weight(key, target) for key, target in targets.items()}
+    usable = F.when(F.array_min(F.array(*weights.values())) > 0, F.col("tokens"))
+    rated = cells.withColumn("rate", (F.col("tokens") > 0).cast("double"))
+    for key, weight in weights.items():
+        strata = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"), total(usable).alias("available"))
+        strata = store(strata.withColumn("weight", weight))
+        wanted = _attainable_column(strata, mix.token_share * n_tokens)
+        rated = lookup(rated, strata.select(key, wanted.alias(f"{key}_target")), [key])
+    return _rake_table(store(rated), list(targets), n_tokens)
+
+
+def _weight(key: str, target: Weights | Tempered) -> Column:
+    """The weight of the stratum in the column ``key``, given its ``tokens``."""
+    if isinstance(target, Tempered):
+        return F.greatest("tokens", F.lit(1)) ** target.exponent
+    stated = [F.when(F.col(key).eqNullSafe(value), float(weight)) for value, weight in target.items()]
+    return F.coalesce(*stated, F.lit(0.0))
+
+
+def _attainable_column(strata: DataFrame, budget: float) -> Column:
+    """``attainable`` for a table with the columns ``weight`` and ``available``."""
+    weight, available, per_weight = F.col("weight"), F.col("available"), 0.0
+    while True:
+        is_spent = weight * per_weight > available
+        spent, open_weight = strata.agg(total(F.when(is_spent, available)), total(F.when(~is_spent, weight))).first()
+        raised = (budget - spent) / open_weight if open_weight else 0.0
+        if raised <= per_weight:
+            return F.least(weight * per_weight, available)
+        per_weight = raised
+
+
+def _rake_table(cells: DataFrame, keys: list[str], n_tokens: int) -> DataFrame:
+    """``rake`` for cells with ``tokens``, a ``rate`` and each stratum's target. It ends once the targets are met."""
+    probability = F.least("rate", F.lit(1.0))
+    cell_state, factor_state = LoopState(), LoopState()
+
+    def gap(factors: DataFrame) -> float:
+        return factors.agg(total("gap")).first()[0]
+
+    for check in range(_MAX_CHECKS):
+        cells = cells.withColumn("before", probability)
+        for _ in range(_SWEEPS_PER_CHECK):
+            is_met = True
+            for key in reversed(keys):
+                factors = factor_state.advance(_factors(cells, key, eager=check == 0))
+                is_met = is_met and gap(factors) <= _TOLERANCE * n_tokens
+                scaled = lookup(cells, factors.drop("gap"), [key])
+                rate = F.least(F.col("rate") * F.col("factor"), F.lit(_MAX_RATE))
+                cells = cell_state.advance(scaled.withColumn("rate", rate).drop("factor"))
+            if is_met:
+                break
+        (moved,) = cells.agg(total(F.abs(probability - F.col("before")) * F.col("tokens"))).first()
+        if is_met or moved <= _TOLERANCE * n_tokens:
+            _report_gap(max(gap(_factors(cells, key)) for key in keys), n_tokens)
+            return cells.select(*keys, probability.alias("probability"))
+    raise RuntimeError("raking did not settle")
+
+
+def _factors(cells: DataFrame, key: str, *, eager: bool = False) -> DataFrame:
+    """For each stratum of one dimension, the ``gap`` to its target and the ``factor`` for the rates of its cells."""
+    tokens, rate, target = F.col("tokens"), F.col("rate"), F.max(f"{key}_target")
+    in_all, in_open = F.sum(tokens * F.least(rate, F.lit(1.0))), F.sum(F.when(rate < 1, tokens * rate))
+    factor = target / F.greatest(in_all, F.lit(_TOLERANCE))
+    if eager:
+        factor = F.when((in_all < target) & (in_open > _TOLERANCE), 1 + (target - in_all) / in_open).otherwise(factor)
+    return cells.groupBy(key).agg(F.abs(target - in_all).alias("gap"), factor.alias("factor"))
+
+
 def _profile(docs: DataFrame, mix: Mix) -> tuple[Column, Column]:
     """``n_tokens``, and the struct ``strata`` with the targets' columns as strings."""
     measures = text_measures(_measure, "n_tokens long, topic string")
@@ -175,19 +284,21 @@ def _measure(texts: pa.Array) -> dict:
     return {"n_tokens": words.counts, "topic": pa.array(keywords % N_TOPICS, mask=keywords == 0).cast(pa.string())}
 
 
-def _weights(rows: DataFrame, name: str, target: Weights | Tempered) -> Weights:
-    """The weight of each stratum, starting with the one that holds null and all values without a name."""
+def _pooled(rows: DataFrame, name: str, target: Weights | Tempered) -> Weights | Tempered:
+    """The target with its values as strings, or as stated weights if it asks to name only the largest values."""
     if not isinstance(target, Tempered):
-        return {None: 0.0, **target}
+        (values,) = rows.sparkSession.range(1).select(F.array(*map(F.lit, target)).cast("array<string>")).first()
+        return dict(zip(values, target.values(), strict=True))
+    if target.n_named is None:
+        return target
     totals = rows.groupBy(F.col("strata")[name].alias("value")).agg(F.sum("n_tokens").alias("tokens"))
     named = dict(totals.dropna().orderBy(F.desc("tokens"), "value").take(target.n_named))
     others = (rows.agg(F.sum("n_tokens")).first()[0] or 0) - sum(named.values())
     return {value: tokens**target.exponent for value, tokens in {None: others, **named}.items()}
 
 
-def _cell_number(weights: Mapping[str, Weights]) -> Column:
-    number = F.lit(0).cast("long")
-    for name, each in weights.items():
-        named = F.array(*map(F.lit, list(each)[1:])).cast("array<string>")
-        number = number * len(each) + F.coalesce(F.array_position(named, F.col("strata")[name]), F.lit(0))
-    return number
+def _stratum(value: Column, target: Weights | Tempered) -> Column:
+    """The value itself, or null if the weights are stated and do not name it."""
+    if isinstance(target, Tempered):
+        return value
+    return F.when(value.isin([each for each in target if each is not None]), value)
