@@ -52,6 +52,13 @@ def test_matches_equal_the_dense_product(cell_cost, block, probes, threshold, sl
     assert sorted(found) == sorted(expected)
 
 
+def test_terms_are_found_however_far_apart_their_ids_are():
+    edge = 4 + sparse._DIRECT_TERMS
+    held, others = [5, 9, edge, edge + 1, 1 << 40], [0, 4, 6, edge - 1, edge + 2, 1 << 41]
+    index = BlockIndex(SparseRows(pa.array([held]), pa.array([[0.1] * len(held)])))
+    assert index.codes_of(np.array(held + others)).tolist() == [0, 1, 2, 3, 4] + [5] * len(others)
+
+
 def test_terms_are_drawn_by_squared_weight_and_equal_rows_draw_alike():
     dense, rows = unit_rows([{1: 1, 2: 2, 5: 3}, {1: 1, 2: 2, 5: 3}, {7: 1}])
     draws = np.array(list(draw_terms(rows, range(3000))))
