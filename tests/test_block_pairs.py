@@ -24,6 +24,7 @@ from textkin.session import with_settings
 from textkin.sources.scratch import scratch_folder, scratch_scope
 
 SEARCHING_JOBS = [
+    "cluster_hierarchy",
     "similar_pairs",
 ]
 
