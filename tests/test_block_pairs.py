@@ -25,6 +25,7 @@ from textkin.sources.scratch import scratch_folder, scratch_scope
 
 SEARCHING_JOBS = [
     "cluster_hierarchy",
+    "document_origins",
     "similar_pairs",
 ]
 
