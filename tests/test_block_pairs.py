@@ -26,6 +26,7 @@ from textkin.sources.scratch import scratch_folder, scratch_scope
 SEARCHING_JOBS = [
     "cluster_hierarchy",
     "document_origins",
+    "top_neighbours",
     "similar_pairs",
 ]
 
