@@ -21,7 +21,7 @@ from textkin.operators.ranking import top_k
 from textkin.plans.corpus_fit import Fit, fit_corpus, lexicon, vectorize
 from textkin.plans.updates import new_versions
 from textkin.sources.literals import literal_rows
-from textkin.sources.scratch import materialize, output_folder
+from textkin.sources.scratch import freeing_shuffles, materialize, output_folder
 from textkin.sources.store import StoredTable
 from textkin.sources.tables import Data, Tables, fingerprint
 
@@ -57,7 +57,7 @@ def _stored_model(
         if fit.vocabulary.isEmpty():
             store(Factors.empty(spark))
         else:
-            with TermMatrix.of(CopyGroups(fit.vectors).originals) as matrix:
+            with TermMatrix.of(CopyGroups(fit.vectors).originals) as matrix, freeing_shuffles(spark):
                 store(learn(matrix, k))
     return _Model(fit, documents.read(), terms.read(), terms.latest().facts["strengths"])
 
