@@ -27,6 +27,7 @@ SEARCHING_JOBS = [
     "cluster_hierarchy",
     "document_origins",
     "top_neighbours",
+    "length_filter_loss",
     "similar_pairs",
 ]
 
