@@ -28,6 +28,7 @@ SEARCHING_JOBS = [
     "document_origins",
     "top_neighbours",
     "length_filter_loss",
+    "neighbour_counts",
     "similar_pairs",
 ]
 
