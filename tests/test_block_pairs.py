@@ -29,6 +29,7 @@ SEARCHING_JOBS = [
     "top_neighbours",
     "length_filter_loss",
     "neighbour_counts",
+    "pair_shared_terms",
     "similar_pairs",
 ]
 
