@@ -30,6 +30,7 @@ SEARCHING_JOBS = [
     "length_filter_loss",
     "neighbour_counts",
     "pair_shared_terms",
+    "pairs_refresh",
     "similar_pairs",
 ]
 
