@@ -32,6 +32,7 @@ SEARCHING_JOBS = [
     "pair_shared_terms",
     "pairs_refresh",
     "plain_text_similar_pairs",
+    "relevance_hops",
     "similar_pairs",
 ]
 
