@@ -35,6 +35,7 @@ SEARCHING_JOBS = [
     "relevance_hops",
     "similar_pairs",
     "similar_pairs_length_filtered",
+    "similarity_components",
 ]
 
 
