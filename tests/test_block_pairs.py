@@ -36,6 +36,7 @@ SEARCHING_JOBS = [
     "similar_pairs",
     "similar_pairs_length_filtered",
     "similarity_components",
+    "similarity_histogram",
 ]
 
 
