@@ -37,6 +37,7 @@ SEARCHING_JOBS = [
     "similar_pairs_length_filtered",
     "similarity_components",
     "similarity_histogram",
+    "source_overlap",
 ]
 
 
