@@ -38,6 +38,7 @@ SEARCHING_JOBS = [
     "similarity_components",
     "similarity_histogram",
     "source_overlap",
+    "threshold_sweep",
 ]
 
 
