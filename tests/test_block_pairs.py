@@ -39,6 +39,7 @@ SEARCHING_JOBS = [
     "similarity_histogram",
     "source_overlap",
     "threshold_sweep",
+    "match_new_documents",
 ]
 
 
