@@ -4,6 +4,7 @@ A dense matrix has one row per component and one column per document or per term
 """
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,13 @@ class Block:
         weights = self.rows.weights if weights is None else weights
         return np.stack([np.add.reduceat(weights * row[self.codes], self.rows.offsets[:-1]) for row in term_values])
 
-    def to_terms(self, document_values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        """For each term, the weighted sum of the values of the documents that hold it."""
+    def to_terms(
+        self, document_values: np.ndarray, weights: np.ndarray | None = None, kind: type = float
+    ) -> np.ndarray:
+        """For each term, the weighted sum of the values of the documents that hold it, rounded to ``kind``."""
         weights = self.rows.weights if weights is None else weights
-        return np.stack([np.bincount(self.codes, weights * row[self.rows.owners]) for row in document_values])
+        sums = (np.bincount(self.codes, weights * np.repeat(row, self.rows.sizes)) for row in document_values)
+        return np.fromiter(sums, (kind, self.terms.shape), len(document_values))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -46,15 +50,26 @@ def pack(values: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
-def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """The arrays in a column of packed ones, without the nulls."""
-    return [np.load(io.BytesIO(packed)) for packed in column.drop_null().to_pylist()]
+def unpack(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The arrays in a column of packed ones, one at a time and without the nulls."""
+    return (np.load(io.BytesIO(packed.as_py())) for packed in column if packed.is_valid)
+
+
+def term_places(messages: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct packed ``terms`` of some messages in ascending order, and where each message's are among them."""
+    held = list(unpack(messages["terms"]))
+    terms, places = np.unique(np.concatenate(held), return_inverse=True)
+    return terms, np.split(places, np.cumsum([len(some) for some in held])[:-1])
 
 
 def by_term(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct packed ``terms`` of some messages in ascending order, and their ``totals``."""
-    terms, first = np.unique(np.concatenate(unpack(messages["terms"])), return_index=True)
-    return terms, np.hstack(unpack(messages["totals"])).take(first, axis=1)
+    terms, places = term_places(messages)
+    first = next(unpack(messages["totals"]))
+    totals = np.empty((len(first), len(terms)), first.dtype)
+    for some, part in zip(places, unpack(messages["totals"])):
+        totals[:, some] = part
+    return terms, totals
 
 
 def as_lists(values: np.ndarray) -> pa.Array:

@@ -47,7 +47,7 @@ def smoothed_noise(matrix: TermMatrix, width: int) -> Pass:
         def smooth(block: Block, totals: np.ndarray | None, _: np.ndarray | None):
             values = block.noise(width) - 0.5 if totals is None else transform @ block.to_documents(totals)
             values /= np.linalg.norm(values, axis=0) + np.finfo(float).tiny
-            return values, block.to_terms(values).astype(np.float32), np.empty(0)
+            return values, block.to_terms(values, kind=np.float32), np.empty(0)
 
         return smooth
 

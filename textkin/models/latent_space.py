@@ -39,7 +39,7 @@ def _step(width: int = 0, transform: np.ndarray | None = None, shift: float = 0.
             basis = block.noise(width) - 0.5
         else:
             basis = transform @ (block.to_documents(totals) * scale - shift * basis)
-        return basis, block.to_terms(basis * scale).astype(np.float32), basis @ basis.T
+        return basis, block.to_terms(basis * scale, kind=np.float32), basis @ basis.T
 
     return step
 

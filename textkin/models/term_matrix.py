@@ -8,6 +8,7 @@ and sends every block the totals of the terms that it holds. Only summaries of a
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, isqrt
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from textkin.functions.dense import Block, as_lists, by_term, pack, unpack
+from textkin.functions.dense import Block, as_lists, by_term, pack, term_places, unpack
 from textkin.functions.scores import total
 from textkin.operators.joins import lookup
 from textkin.operators.placement import block_postings
@@ -93,32 +94,36 @@ class TermMatrix:
         """One pass. Only this one and the one before it stay readable."""
         n_shards = self._n_blocks
 
+        def as_table(messages: Iterator[dict]) -> pa.Table:
+            return pa.concat_tables(pa.Table.from_pylist([each], _MESSAGE) for each in messages)
+
         def contribute(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
             block = Block(rows)
             state = (by_term(answers)[1], *unpack(answers["documents"])) if answers else (None, None)
             documents, totals, figures = step(block, *state)
+            del state
             by_shard = np.argsort(block.terms % n_shards, kind="stable")
             shards, starts = np.unique(block.terms[by_shard] % n_shards, return_index=True)
-            sent = [
+            sent = (
                 {"shard": shard, "terms": pack(block.terms[held]), "totals": pack(totals.take(held, axis=1))}
                 for shard, held in zip(shards, np.split(by_shard, starts[1:]))
-            ]
+            )
             number = rows["block"][0].as_py()
             own = {"shard": n_shards + number, "documents": pack(documents), "figures": figures.ravel().astype(float)}
-            return pa.Table.from_pylist([{"block": number, **each} for each in [*sent, own]], _MESSAGE)
+            return as_table({"block": number, **each} for each in chain(sent, [own]))
 
         def add_up(received: pa.Table) -> pa.Table:
             if received["shard"][0].as_py() >= n_shards:
                 return received
-            received = received.sort_by("block")
-            held, parts = unpack(received["terms"]), unpack(received["totals"])
-            terms = np.unique(np.concatenate(held))
-            places = [np.searchsorted(terms, some) for some in held]
-            totals = np.stack([np.bincount(np.concatenate(places), row) for row in np.hstack(parts)])
-            answers = received.drop_columns("totals").to_pydict()
-            answers["totals"] = [pack(totals.take(some, axis=1).astype(parts[0].dtype)) for some in places]
-            answers["gram"][0] = (totals @ totals.T).ravel()
-            return pa.Table.from_pydict(answers, _MESSAGE)
+            received = pa.concat_tables(received.slice(row, 1) for row in np.argsort(received["block"].to_numpy()))
+            (terms, places), first = term_places(received), next(unpack(received["totals"]))
+            totals = np.zeros((len(first), len(terms)))
+            for some, part in zip(places, unpack(received["totals"])):
+                totals[:, some] += part
+            answers = received.drop_columns("totals").to_pylist()
+            answers[0]["gram"] = (totals @ totals.T).ravel()
+            shares = (pack(totals.take(some, axis=1).astype(first.dtype, copy=False)) for some in places)
+            return as_table({**answer, "totals": share} for answer, share in zip(answers, shares))
 
         schema = from_arrow_schema(_MESSAGE)
         if previous is None:
