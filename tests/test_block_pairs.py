@@ -40,6 +40,7 @@ SEARCHING_JOBS = [
     "source_overlap",
     "threshold_sweep",
     "match_new_documents",
+    "stream_recent_pairs",
 ]
 
 
