@@ -41,6 +41,7 @@ SEARCHING_JOBS = [
     "threshold_sweep",
     "match_new_documents",
     "stream_recent_pairs",
+    "pair_judgment_agreement",
 ]
 
 
