@@ -42,6 +42,7 @@ SEARCHING_JOBS = [
     "match_new_documents",
     "stream_recent_pairs",
     "pair_judgment_agreement",
+    "stream_similarity_alerts",
 ]
 
 
