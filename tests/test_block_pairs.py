@@ -43,6 +43,7 @@ SEARCHING_JOBS = [
     "stream_recent_pairs",
     "pair_judgment_agreement",
     "stream_similarity_alerts",
+    "retrieval_quality",
 ]
 
 
