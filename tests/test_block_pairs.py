@@ -44,6 +44,7 @@ SEARCHING_JOBS = [
     "pair_judgment_agreement",
     "stream_similarity_alerts",
     "retrieval_quality",
+    "query_search",
 ]
 
 
