@@ -46,6 +46,7 @@ SEARCHING_JOBS = [
     "retrieval_quality",
     "query_search",
     "prefix_similar_pairs",
+    "similar_pairs_per_source",
 ]
 
 
