@@ -39,6 +39,7 @@ SEARCHING_JOBS = [
     "similarity_histogram",
     "source_overlap",
     "threshold_sweep",
+    "candidate_pairs",
     "match_new_documents",
     "stream_recent_pairs",
     "pair_judgment_agreement",
