@@ -12,7 +12,7 @@ from textkin.operators.cleaning import as_text
 from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, ids_in_order, score_pairs, similar_documents
 from textkin.operators.sampling import SAMPLE_SIZE, SEED
-from textkin.operators.tfidf import count_terms, postings, weigh
+from textkin.operators.tfidf import count_in_blocks, postings, weigh
 from textkin.plans.corpus_fit import fit_vocabulary
 from textkin.plans.ingest import RawDatasets, load_datasets
 from textkin.plans.study import SAMPLE_KEY, Run, Study, checked_count, read_stage
@@ -251,9 +251,10 @@ def sample_fit_drift(
 ) -> DataFrame:
     """List the pairs of each sample that its own fit, the whole corpus's fit or both take for similar."""
     study = Study.of_corpus(spark, data, None, sample_size, seed)
+    counts = materialize(count_in_blocks(read_stage(study.tokens)))
     fits = {
         "sample": read_stage(study.vectors),
-        "corpus": materialize(weigh(count_terms(read_stage(study.tokens)), fit_vocabulary(spark, data))),
+        "corpus": materialize(weigh(counts, fit_vocabulary(spark, data))),
     }
     found = [similar_documents(vectors, threshold, ["sample_name"]) for vectors in fits.values()]
     pairs = found[0].unionByName(found[1]).select("sample_name", *_PAIR_KEY).distinct()

@@ -21,7 +21,7 @@ from textkin.operators.joins import lookup, widen
 from textkin.operators.pairs import PAIR_COLUMNS, document_pairs
 from textkin.operators.sampling import SAMPLE_NAMES, draw_samples
 from textkin.operators.search import measure_searches
-from textkin.operators.tfidf import build_vocabulary, count_documents, count_terms, name_terms, weigh
+from textkin.operators.tfidf import build_vocabulary, count_documents, count_in_blocks, name_terms, weigh
 from textkin.plans.corpus_fit import Fit, fit_stage, lexicon
 from textkin.sources.files import Location
 from textkin.sources.literals import literal_rows
@@ -148,7 +148,7 @@ class Study:
         return self._stage("tokens", self._cleaned_from, build)
 
     def _counts(self, datasets: list[str]) -> DataFrame:
-        return count_terms(widen(read_stage(self.tokens, datasets), *SAMPLE_KEY, "doc_id"))
+        return count_in_blocks(widen(read_stage(self.tokens, datasets), *SAMPLE_KEY, "doc_id"), SAMPLE_KEY)
 
     @cached_property
     def vocabulary(self) -> dict[str, Version]:
@@ -166,7 +166,7 @@ class Study:
         vocabulary = self.vocabulary
 
         def build(datasets: list[str]) -> DataFrame:
-            return weigh(self._counts(datasets), read_stage(vocabulary, datasets), SAMPLE_KEY)
+            return weigh(materialize(self._counts(datasets)), read_stage(vocabulary, datasets), SAMPLE_KEY)
 
         return self._stage("tfidf/vectors", _facts_of(vocabulary), build)
 
