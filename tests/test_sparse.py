@@ -64,3 +64,21 @@ def test_terms_are_drawn_by_squared_weight_and_equal_rows_draw_alike():
     draws = np.array(list(draw_terms(rows, range(3000))))
     np.testing.assert_allclose(np.bincount(draws[:, 0], minlength=N_TERMS) / 3000, dense[0] ** 2, atol=0.03)
     assert (draws[:, 0] == draws[:, 1]).all() and (draws[:, 2] == 7).all()
+
+
+def test_a_lone_small_product_is_dropped_before_the_sums():
+    packed = sparse._rough(np.array([0.125, 0.125, 0.5, 0.125, 0.125]), np.array([7, 3, 5, 7, 9]))
+    cells, sums = sparse._rough_sums(packed, 0.2)
+    assert (cells.tolist(), sums.tolist()) == ([5, 7], [0.5, 0.25])
+
+
+@pytest.mark.parametrize("cell_cost", [1e9, -1e9], ids=["filter_and_verify", "multiply_out"])
+@settings(max_examples=50, deadline=None, database=None, derandomize=True)
+@given(block=COUNTS, probes=COUNTS)
+def test_each_probe_may_have_its_own_threshold(cell_cost, block, probes):
+    (block_matrix, block), (probe_matrix, probes) = unit_rows(block), unit_rows(probes + block[:2])
+    floors = np.resize([0.5, 0.0, 0.9, 0.2], len(probes))
+    expected = np.argwhere(probe_matrix @ block_matrix.T > np.maximum(floors - sparse.MARGIN, 0)[:, None])
+    with mock.patch.multiple(sparse, _CELL_COST=cell_cost, _PRODUCTS_PER_CHUNK=16, _CELLS_PER_CHUNK=64):
+        chunks = list(Comparison(BlockIndex(block), probes).matches(floors, 0.7 * floors))
+    assert sorted([p, b] for each in chunks for p, b in zip(each.probe_rows, each.block_rows)) == expected.tolist()
