@@ -106,6 +106,23 @@ def test_neighbours_are_the_closest_of_all_blocks(spark, odd_data, odd_output):
     assert_same_rows(estimates.approx_top_neighbours(spark, odd_data, odd_output), expected)
 
 
+def test_a_probe_stores_one_list_for_all_the_blocks_that_a_task_reads(spark, monkeypatch):
+    monkeypatch.setattr(block_pairs, "_VISITORS_PER_TASK", 64)
+    monkeypatch.setattr(block_pairs, "_TASKS_PER_CORE", 0)
+    monkeypatch.setattr(tiles, "_PIECES_PER_INDEX", 2)
+    monkeypatch.setattr(search, "top_k", merge := Mock(wraps=search.top_k))
+    corpus = spread_corpus(spark, 300)
+    terms = {row.doc_id: set(row.terms) for row in corpus.collect()}
+    expected = [
+        (probe, other, len(terms[probe] & terms[other]) / 20)
+        for probe in range(20)
+        for other in sorted(terms, key=lambda each: (-len(terms[probe] & terms[each]), each))[:4]
+    ]
+    found = search.find_nearest(corpus.where("doc_id < 20"), corpus, 4)
+    assert_same_rows(found.selectExpr("a.doc_id AS probe", "b.doc_id", "similarity"), expected)
+    assert merge.call_args.args[0].count() == len(expected)
+
+
 @pytest.mark.parametrize("threshold, prune", [(0.05, True), (1.0, True), (0.5, False)])
 def test_every_pair_is_found_once(vectors, odd_data, threshold, prune):
     found = similar_documents(vectors, threshold, prune=prune).select(*PAIR_COLUMNS)
