@@ -36,7 +36,8 @@ def document_origins(spark: SparkSession, data: Data, output: str | None = None,
     """
     dates = Tables(spark, data)["corpus"].select("doc_id", "published_at").dropna()
     dated = fit_corpus(spark, data, output).vectors.join(dates, "doc_id").withColumn("doc_id", _dated_id())
-    originals = CopyGroups(dated.drop("published_at")).originals
+    dated = materialize(dated.drop("published_at"))
+    originals = CopyGroups(dated).originals
 
     ends = F.col("a.doc_id"), F.col("b.doc_id")
     closest = F.min(F.struct(-rounded("similarity"), F.least(*ends).alias("parent"), "similarity")).alias("link")
