@@ -1,8 +1,13 @@
 """An iteration takes as much disk in its last step as in its first."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pytest
+
+from textkin.plans import lineage
+from textkin.plans.corpus_fit import fit_corpus
 from textkin.sources import scratch
 from textkin.sources.scratch import LoopState, materialize, scratch_folder, scratch_scope
 
@@ -34,3 +39,13 @@ def test_no_more_states_than_are_kept_lie_on_disk_during_a_write(spark, monkeypa
         for _ in range(4):
             steps.append(state.advance(steps[-1].selectExpr("id + 1 AS id")))
         assert counts == [1, 2, 2, 2] and [rows.first().id for rows in steps[-2:]] == [3, 4]
+
+
+def test_dating_the_vectors_leaves_no_shuffle_files(spark, odd_data, odd_output, monkeypatch, set_conf):
+    fit_corpus(spark, odd_data, odd_output)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lineage, "CopyGroups", Mock(side_effect=InterruptedError))
+    before = shuffle_files(spark)
+    with pytest.raises(InterruptedError):
+        lineage.document_origins(spark, odd_data, odd_output)
+    assert shuffle_files(spark) <= before
