@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,12 @@ def test_settings_return_after_searches_that_overlap(spark):
             second.enter_context(with_settings(spark, {key: 2}))
         assert spark.conf.get(key) == "2"
     assert spark.conf.get(key) == usual
+
+
+@pytest.mark.parametrize("first_term, bytes_each", [(0, 12), (2**31 - 100, 16), (2**40, 16)])
+def test_term_ids_are_stored_as_narrow_as_they_allow(monkeypatch, first_term, bytes_each):
+    monkeypatch.setattr(tiles, "_PIECE_BYTES", 50_000)
+    row = {"terms": list(range(first_term, first_term + 500)), "weights": [0.1] * 500}
+    block = pa.Table.from_pylist([{"b": {"doc_id": n}, **row} for n in range(20)])
+    pieces = tiles.pack_block(block).values
+    assert pa.concat_tables(map(tiles._unpack, pieces)) == block and pieces.nbytes // 10_000 == bytes_each
