@@ -115,3 +115,13 @@ def test_at_a_high_threshold_copies_do_not_grow_with_the_corpus_and_tiles_stay_b
 def test_the_number_of_tasks_only_splits_the_same_search(spark, tasks):
     tiles = Placement(spread_corpus(spark, 1000), None, (), 0.3).tiles(tasks)
     assert tiles.agg(F.count_distinct("task"), F.count_distinct("shard")).first() == (tasks, 1)
+
+
+def test_a_large_corpus_is_laid_out_by_a_share_of_its_vectors_and_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_BLOCK_POSTINGS", 4000)
+    corpus = spread_corpus(spark, 2000)
+    by_all = Placement(corpus, None, (), 0.9)
+    monkeypatch.setattr(placement, "JUDGED_VECTORS", 500)
+    by_some = Placement(corpus, None, (), 0.9)
+    assert by_all.n_shards > 1 and by_some.n_shards == pytest.approx(by_all.n_shards, rel=0.15)
+    assert by_some.tiles().where("is_resident").select("b.doc_id").distinct().count() == 2000
