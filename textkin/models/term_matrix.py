@@ -2,7 +2,8 @@
 
 Documents are hashed into blocks and terms into as many shards. In one pass, each block turns the current values of
 its own terms into new values for its documents and contributions to its terms; each shard adds up the contributions
-and sends every block the totals of the terms that it holds. Only summaries of a fixed size are collected.
+and stores each term's totals once. The next pass sends every block the totals of the terms that it holds. Only
+summaries of a fixed size are collected.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,8 +30,9 @@ from textkin.sources.scratch import LoopState, cached
 # contributions to its terms, and figures to be summed over all blocks. Totals have the contributions' precision.
 Step = Callable[[Block, np.ndarray | None, np.ndarray | None], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# What a block and a shard send each other. A shard's first answer also carries the Gram matrix of its totals. A
-# block's documents' values and its figures go to no shard: they are a message of its own, under a number beyond them.
+# What a block and a shard send each other. A shard stores one message for all its ``askers``, with the ``places`` of
+# each one's terms and the Gram matrix of its totals. A block's documents' values and its figures go to no shard: they
+# are a message of its own, under a number beyond them.
 _MESSAGE = pa.schema(
     {
         "block": pa.int32(),
@@ -40,6 +42,8 @@ _MESSAGE = pa.schema(
         "documents": pa.binary(),
         "figures": pa.list_(pa.float64()),
         "gram": pa.list_(pa.float64()),
+        "askers": pa.list_(pa.int32()),
+        "places": pa.list_(pa.binary()),
     }
 )
 _BY_VECTOR = "vector_key string, values array<double>"
@@ -90,6 +94,21 @@ class TermMatrix:
     def _grouped(self, messages: DataFrame, key: str) -> GroupedData:
         return messages.repartitionById(self._n_blocks, key).groupBy(key)
 
+    def _answers(self, done: Pass) -> GroupedData:
+        """For each block, its documents' values and the totals of its terms."""
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                if stored["documents"][0].is_valid:
+                    yield stored
+                    continue
+                (terms,), (totals,) = unpack(stored["terms"]), unpack(stored["totals"])
+                for block, some in zip(stored["askers"][0].as_py(), unpack(stored["places"][0].values)):
+                    share = {"block": block, "terms": pack(terms[some]), "totals": pack(totals.take(some, axis=1))}
+                    yield pa.RecordBatch.from_pylist([share], stored.schema)
+
+        return self._grouped(done.messages.mapInArrow(answer, done.messages.schema), "block")
+
     def run(self, step: Step, previous: Pass | None = None) -> Pass:
         """One pass. Only this one and the one before it stay readable."""
         n_shards = self._n_blocks
@@ -120,16 +139,21 @@ class TermMatrix:
             totals = np.zeros((len(first), len(terms)))
             for some, part in zip(places, unpack(received["totals"])):
                 totals[:, some] += part
-            answers = received.drop_columns("totals").to_pylist()
-            answers[0]["gram"] = (totals @ totals.T).ravel()
-            shares = (pack(totals.take(some, axis=1).astype(first.dtype, copy=False)) for some in places)
-            return as_table({**answer, "totals": share} for answer, share in zip(answers, shares))
+            summed = {
+                "shard": received["shard"][0].as_py(),
+                "terms": pack(terms),
+                "totals": pack(totals.astype(first.dtype, copy=False)),
+                "gram": (totals @ totals.T).ravel(),
+                "askers": received["block"].to_pylist(),
+                "places": [pack(some.astype(np.min_scalar_type(len(terms)))) for some in places],
+            }
+            return pa.Table.from_pylist([summed], _MESSAGE)
 
         schema = from_arrow_schema(_MESSAGE)
         if previous is None:
             sent = self._blocks.applyInArrow(lambda rows: contribute(rows, None), schema)
         else:
-            sent = self._blocks.cogroup(self._grouped(previous.messages, "block")).applyInArrow(contribute, schema)
+            sent = self._blocks.cogroup(self._answers(previous)).applyInArrow(contribute, schema)
         messages = self._state.advance(self._grouped(sent, "shard").applyInArrow(add_up, schema))
 
         summaries = messages.select(F.posexplode(F.array("figures", "gram")).alias("kind", "values"))
@@ -145,8 +169,7 @@ class TermMatrix:
             values = read(block, by_term(answers)[1], *unpack(answers["documents"]))
             return pa.table({"vector_key": block.keys, "values": as_lists(values)})
 
-        paired = self._blocks.cogroup(self._grouped(done.messages, "block"))
-        return paired.applyInArrow(rows_of, _BY_VECTOR)
+        return self._blocks.cogroup(self._answers(done)).applyInArrow(rows_of, _BY_VECTOR)
 
     def term_values(self, done: Pass, transform: np.ndarray) -> DataFrame:
         """The array of ``values`` of each ``term_id``: ``transform`` times its totals after a pass."""
