@@ -1,5 +1,6 @@
 """What the steps of the graph algorithms shuffle."""
 
+from itertools import permutations
 from unittest.mock import Mock
 
 from tests.compare import assert_same_rows
@@ -14,3 +15,14 @@ def test_a_hop_shuffles_only_the_links_that_leave_its_level(spark, monkeypatch):
     reached = graph.breadth_first(literal_rows(spark, [("s", 0, 0)], "search string, node int, origin int"), links)
     assert_same_rows(reached.where("node > 0").select("node", "hops"), [(1, 1), (2, 2)])
     assert max(call.args[0].count() for call in join.call_args_list) == 2
+
+
+def test_labels_spread_over_numbers_however_long_the_keys_are(spark, monkeypatch):
+    monkeypatch.setattr(graph, "lookup", join := Mock(wraps=graph.lookup))
+    cliques = [[letter * 40 + str(n) for n in range(3)] for letter in "xy"]
+    ties = [(*ends, 1.0) for clique in cliques for ends in permutations(clique, 2)]
+    links = literal_rows(spark, ties, "src string, dst string, out_weight double")
+    labels = dict(graph.propagate_labels(links).collect())
+    assert [len({labels[node] for node in clique}) for clique in cliques] == [1, 1] and len(set(labels.values())) == 2
+    sides = [side for call in join.call_args_list if "offer" in call.args[1].columns for side in call.args[:2]]
+    assert {kind for side in sides for _, kind in side.dtypes} == {"bigint", "double"}
