@@ -23,6 +23,7 @@ from textkin.plans import estimates
 from textkin.plans.corpus_fit import fit_corpus
 from textkin.session import with_settings
 from textkin.sources.scratch import scratch_folder, scratch_scope
+from textkin.streaming.similarity import CorpusMatcher
 
 SEARCHING_JOBS = [
     "cluster_hierarchy",
@@ -164,3 +165,20 @@ def test_term_ids_are_stored_as_narrow_as_they_allow(monkeypatch, first_term, by
     block = pa.Table.from_pylist([{"b": {"doc_id": n}, **row} for n in range(20)])
     pieces = tiles.pack_block(block).values
     assert pa.concat_tables(map(tiles._unpack, pieces)) == block and pieces.nbytes // 10_000 == bytes_each
+
+
+def test_a_corpus_is_stored_once_for_all_batches_of_alerts(spark, monkeypatch):
+    store, n_held = block_pairs._store_blocks, []
+
+    def counting(vectors, folder):
+        n_held.append(vectors.where("holds").count())
+        return store(vectors, folder)
+
+    monkeypatch.setattr(block_pairs, "_store_blocks", counting)
+    corpus = spread_corpus(spark, 160).drop("copies")
+    matcher = CorpusMatcher(corpus, 0.9)
+    for n in (3, 50):
+        version = corpus.where(F.col("doc_id") == n).withColumns({"update_id": F.col("doc_id"), "doc_id": F.lit(-1)})
+        with scratch_scope(spark):
+            assert_same_rows(matcher.alerts(version), [(n, -1, 1, n, 1.0)])
+    assert sum(n_held) == 160

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.functions.scores import checked_threshold, rounded
+from textkin.operators.block_pairs import KeptBlocks
 from textkin.operators.copies import CopyGroups, list_documents
 from textkin.operators.joins import lookup
 from textkin.operators.pairs import PAIR_COLUMNS, each_pair_once
@@ -18,26 +19,28 @@ from textkin.streaming.feed import BATCHES, arrivals, catch_up, claimed
 
 
 class CorpusMatcher:
-    """Compares document versions with a fixed corpus. Its copies are counted, never listed."""
+    """Compares document versions with a fixed corpus, which is prepared once. Its copies are counted, never listed."""
 
     def __init__(self, vectors: DataFrame, threshold: float):
         groups = CopyGroups(vectors)
         # If a group's first document is the version's own, the second is the best match.
-        seconds = materialize(groups.first_copies(2).groupBy("vector_key").agg(F.max("doc_id").alias("second_id")))
-        self._corpus = lookup(groups.originals, seconds, ["vector_key"], "left")
+        seconds = groups.first_copies(2).groupBy("vector_key").agg(F.max("doc_id"))
+        self._seconds = materialize(seconds.toDF("matched_key", "second_id"))
+        self._corpus, self._blocks = groups.originals, KeptBlocks(vectors.sparkSession)
         self._own_keys = vectors.select("doc_id", F.col("vector_key").alias("own_key"))
         self._threshold = threshold
 
     def alerts(self, versions: DataFrame) -> DataFrame:
         """The number of matches and the best match of each ``update_id`` in a vector table that has any."""
         probes = CopyGroups(versions.withColumn("doc_id", F.col("update_id"))).originals
-        matches = find_matches(probes, self._corpus, self._threshold)
-        matches = materialize(matches.select("a.vector_key", "b", "similarity"))
+        matches = find_matches(probes, self._corpus, self._threshold, kept=self._blocks)
+        matches = materialize(matches.selectExpr("a.vector_key", "b.vector_key AS matched_key", "b", "similarity"))
+        matches = materialize(lookup(matches, self._seconds, ["matched_key"], "left"))
         rows = lookup(versions.select("update_id", "doc_id", "vector_key"), self._own_keys, ["doc_id"], "left")
         rows = lookup(rows, matches, ["vector_key"])
 
         n_others = F.col("b.copies") - F.col("own_key").eqNullSafe(F.col("b.vector_key")).cast("long")
-        other_id = F.when(F.col("b.doc_id") == F.col("doc_id"), F.col("b.second_id")).otherwise(F.col("b.doc_id"))
+        other_id = F.when(F.col("b.doc_id") == F.col("doc_id"), F.col("second_id")).otherwise(F.col("b.doc_id"))
         best = F.min(F.struct((-rounded("similarity")).alias("distance"), other_id.alias("best_doc_id"), "similarity"))
         return (
             rows.where(n_others > 0)
