@@ -82,3 +82,19 @@ def test_each_probe_may_have_its_own_threshold(cell_cost, block, probes):
     with mock.patch.multiple(sparse, _CELL_COST=cell_cost, _PRODUCTS_PER_CHUNK=16, _CELLS_PER_CHUNK=64):
         chunks = list(Comparison(BlockIndex(block), probes).matches(floors, 0.7 * floors))
     assert sorted([p, b] for each in chunks for p, b in zip(each.probe_rows, each.block_rows)) == expected.tolist()
+
+
+@pytest.mark.parametrize("room", [0, 10_000])
+def test_a_pair_is_scored_once_for_all_thresholds_while_there_is_room(monkeypatch, room):
+    _, rows = unit_rows([{n % 5: 3, 5 + n % 7: 2, 12 + n % 3: 1 + n % 4} for n in range(40)])
+
+    def scored(comparison: Comparison) -> list[tuple]:
+        chunks = [each for floor in (0.5, 0.3, 0.9) for each in comparison.matches(floor, 0.7 * floor, misses=True)]
+        return [pair for each in chunks for pair in zip(*each)]
+
+    expected = scored(Comparison(BlockIndex(rows), rows))
+    monkeypatch.setattr(sparse, "_REMEMBERED_PAIRS", room)
+    with mock.patch.object(Comparison, "_verified", autospec=True, side_effect=Comparison._verified) as verify:
+        assert scored(sparse.RepeatedComparison(BlockIndex(rows), rows)) == expected
+    n_worked_out = sum(len(call.args[1].scores) for call in verify.call_args_list)
+    assert len(set(expected)) < len(expected) and n_worked_out == len(set(expected) if room else expected)
