@@ -7,7 +7,7 @@ import pytest
 
 from tests.disk import own_scratch, stored_rows
 from textkin.operators import placement
-from textkin.plans import pair_reports
+from textkin.plans import pair_reports, updates
 
 
 @pytest.fixture
@@ -21,3 +21,8 @@ def scratch(spark, monkeypatch) -> Iterator[Path]:
 def test_neighbours_are_counted_without_storing_the_pairs(spark, odd_data, odd_output, scratch):
     assert pair_reports.neighbour_counts(spark, odd_data, odd_output).where("n_at_30 > 0").count() > 0
     assert stored_rows(scratch, "similarity") == 0
+
+
+def test_a_refresh_leaves_only_its_tables(spark, odd_data, tmp_path, scratch):
+    assert updates.pairs_refresh(spark, odd_data, str(tmp_path)).where("refreshed").count() > 0
+    assert not list(scratch.rglob("*.parquet"))
