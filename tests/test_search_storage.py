@@ -7,7 +7,7 @@ import pytest
 
 from tests.disk import own_scratch, stored_rows
 from textkin.operators import placement
-from textkin.plans import pair_reports, updates
+from textkin.plans import pair_reports, pairs, updates
 
 
 @pytest.fixture
@@ -26,3 +26,9 @@ def test_neighbours_are_counted_without_storing_the_pairs(spark, odd_data, odd_o
 def test_a_refresh_leaves_only_its_tables(spark, odd_data, tmp_path, scratch):
     assert updates.pairs_refresh(spark, odd_data, str(tmp_path)).where("refreshed").count() > 0
     assert not list(scratch.rglob("*.parquet"))
+
+
+def test_pairs_of_plain_texts_are_stored_once_and_without_lengths(spark, odd_data, tmp_path, scratch):
+    found = pairs.plain_text_similar_pairs(spark, odd_data, str(tmp_path))
+    assert 0 < stored_rows(scratch, "similarity") <= found.count()
+    assert stored_rows(scratch, "a") == stored_rows(scratch, "vector_length_a") == 0
