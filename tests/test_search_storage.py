@@ -32,3 +32,8 @@ def test_pairs_of_plain_texts_are_stored_once_and_without_lengths(spark, odd_dat
     found = pairs.plain_text_similar_pairs(spark, odd_data, str(tmp_path))
     assert 0 < stored_rows(scratch, "similarity") <= found.count()
     assert stored_rows(scratch, "a") == stored_rows(scratch, "vector_length_a") == 0
+
+
+def test_a_filtered_search_leaves_only_its_table(spark, odd_data, tmp_path, scratch):
+    assert pairs.similar_pairs_length_filtered(spark, odd_data, str(tmp_path)).count() > 0
+    assert stored_rows(scratch, "similarity") == 0
