@@ -7,7 +7,7 @@ import pytest
 
 from tests.disk import own_scratch, stored_rows
 from textkin.operators import placement
-from textkin.plans import pair_reports, pairs, updates
+from textkin.plans import families, pair_reports, pairs, updates
 
 
 @pytest.fixture
@@ -37,3 +37,8 @@ def test_pairs_of_plain_texts_are_stored_once_and_without_lengths(spark, odd_dat
 def test_a_filtered_search_leaves_only_its_table(spark, odd_data, tmp_path, scratch):
     assert pairs.similar_pairs_length_filtered(spark, odd_data, str(tmp_path)).count() > 0
     assert stored_rows(scratch, "similarity") == 0
+
+
+def test_centrality_keeps_neither_pairs_nor_links(spark, odd_data, odd_output, scratch):
+    assert families.similarity_centrality(spark, odd_data, odd_output).count() > 0
+    assert stored_rows(scratch, "similarity") == stored_rows(scratch, "out_weight") == 0
