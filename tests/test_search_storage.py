@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.disk import own_scratch, stored_rows
-from textkin.operators import placement
+from textkin.operators import graph, placement
 from textkin.plans import families, pair_reports, pairs, updates
 
 
@@ -42,3 +42,15 @@ def test_a_filtered_search_leaves_only_its_table(spark, odd_data, tmp_path, scra
 def test_centrality_keeps_neither_pairs_nor_links(spark, odd_data, odd_output, scratch):
     assert families.similarity_centrality(spark, odd_data, odd_output).count() > 0
     assert stored_rows(scratch, "similarity") == stored_rows(scratch, "out_weight") == 0
+
+
+def test_a_clique_is_spanned_by_one_edge_for_each_further_node(spark):
+    clique = spark.range(400, numPartitions=1).selectExpr("id div 20 AS src", "id % 20 AS dst")
+    edges = graph.spanning_edges(clique).collect()
+    assert len(edges) == 19 and {node for edge in edges for node in edge} == set(range(20))
+    assert len({dst for _, dst in edges}) == 1
+
+
+def test_families_are_found_without_storing_the_pairs(spark, odd_data, odd_output, scratch):
+    assert families.similarity_components(spark, odd_data, odd_output).where("component_size > 1").count() > 0
+    assert stored_rows(scratch, "similarity") == 0
