@@ -54,3 +54,8 @@ def test_a_clique_is_spanned_by_one_edge_for_each_further_node(spark):
 def test_families_are_found_without_storing_the_pairs(spark, odd_data, odd_output, scratch):
     assert families.similarity_components(spark, odd_data, odd_output).where("component_size > 1").count() > 0
     assert stored_rows(scratch, "similarity") == 0
+
+
+def test_the_histogram_stores_only_its_bins(spark, odd_data, odd_output, scratch):
+    n_filled = pair_reports.similarity_histogram(spark, odd_data, odd_output).where("pairs_in_bin > 0").count()
+    assert stored_rows(scratch, "n_pairs") == n_filled > 0 and stored_rows(scratch, "similarity") == 0
