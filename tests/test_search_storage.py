@@ -59,3 +59,8 @@ def test_families_are_found_without_storing_the_pairs(spark, odd_data, odd_outpu
 def test_the_histogram_stores_only_its_bins(spark, odd_data, odd_output, scratch):
     n_filled = pair_reports.similarity_histogram(spark, odd_data, odd_output).where("pairs_in_bin > 0").count()
     assert stored_rows(scratch, "n_pairs") == n_filled > 0 and stored_rows(scratch, "similarity") == 0
+
+
+def test_sources_are_compared_without_a_second_table_of_vectors(spark, odd_data, odd_output, scratch):
+    assert pair_reports.source_overlap(spark, odd_data, odd_output).count() > 0
+    assert stored_rows(scratch, "weights") == 0
