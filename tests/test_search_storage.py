@@ -8,6 +8,8 @@ import pytest
 from tests.disk import own_scratch, stored_rows
 from textkin.operators import graph, placement
 from textkin.plans import families, pair_reports, pairs, updates
+from textkin.plans.corpus_fit import fit_corpus
+from textkin.sources.files import Location
 
 
 @pytest.fixture
@@ -64,3 +66,8 @@ def test_the_histogram_stores_only_its_bins(spark, odd_data, odd_output, scratch
 def test_sources_are_compared_without_a_second_table_of_vectors(spark, odd_data, odd_output, scratch):
     assert pair_reports.source_overlap(spark, odd_data, odd_output).count() > 0
     assert stored_rows(scratch, "weights") == 0
+
+
+def test_a_stopped_sweep_leaves_only_its_stages(spark, odd_data, odd_output, tmp_path, scratch):
+    steps = pairs.sweep_steps(fit_corpus(spark, odd_data, odd_output), Location(spark, str(tmp_path)), (0.9, 0.3))
+    assert next(steps).pairs.read().count() > 0 and stored_rows(scratch, "similarity") == 0
