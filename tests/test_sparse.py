@@ -98,3 +98,19 @@ def test_a_pair_is_scored_once_for_all_thresholds_while_there_is_room(monkeypatc
         assert scored(sparse.RepeatedComparison(BlockIndex(rows), rows)) == expected
     n_worked_out = sum(len(call.args[1].scores) for call in verify.call_args_list)
     assert len(set(expected)) < len(expected) and n_worked_out == len(set(expected) if room else expected)
+
+
+def test_graded_products_are_never_below_the_true_ones():
+    weights = np.concatenate([np.geomspace(1e-5, 1, 150), 2 ** (-np.arange(130) / 16) * (1 + 1e-9)])
+    a, b = (each.ravel() for each in np.meshgrid(weights, weights))
+    cells = sparse._GRADED_CELLS - len(a) + np.arange(len(a))
+    found, bounds = sparse._graded_sums(sparse._graded(a, cells - 7) + sparse._graded(b, np.full(len(b), 7)), 0.0)
+    assert (found == cells).all() and (bounds >= a * b).all()
+    assert (bounds < 1.1 * a * b)[np.minimum(a, b) > 0.005].all()
+
+
+def test_cells_of_a_wide_block_stay_within_their_bits():
+    rows = SparseRows(pa.array([[n] for n in range(70_000)]), pa.array([[1.0]] * 70_000))
+    found = list(Comparison(BlockIndex(rows), rows).matches(0.5, 0.35))
+    assert all((each.probe_rows == each.block_rows).all() for each in found)
+    assert np.concatenate([each.probe_rows for each in found]).tolist() == list(range(70_000))
