@@ -71,3 +71,8 @@ def test_sources_are_compared_without_a_second_table_of_vectors(spark, odd_data,
 def test_a_stopped_sweep_leaves_only_its_stages(spark, odd_data, odd_output, tmp_path, scratch):
     steps = pairs.sweep_steps(fit_corpus(spark, odd_data, odd_output), Location(spark, str(tmp_path)), (0.9, 0.3))
     assert next(steps).pairs.read().count() > 0 and stored_rows(scratch, "similarity") == 0
+
+
+def test_matches_of_new_documents_are_stored_once(spark, odd_data, odd_output, scratch):
+    assert updates.match_new_documents(spark, odd_data, odd_output).count() > 0
+    assert stored_rows(scratch, "similarity") == stored_rows(scratch, "doc_id_a")
