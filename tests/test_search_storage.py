@@ -3,9 +3,11 @@
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.disk import own_scratch, stored_rows
+from textkin.functions.tiles import TileSearch, Variant
 from textkin.operators import graph, placement
 from textkin.plans import families, pair_reports, pairs, updates
 from textkin.plans.corpus_fit import fit_corpus
@@ -76,3 +78,14 @@ def test_a_stopped_sweep_leaves_only_its_stages(spark, odd_data, odd_output, tmp
 def test_matches_of_new_documents_are_stored_once(spark, odd_data, odd_output, scratch):
     assert updates.match_new_documents(spark, odd_data, odd_output).count() > 0
     assert stored_rows(scratch, "similarity") == stored_rows(scratch, "doc_id_a")
+
+
+def test_a_tile_is_held_once_while_it_is_searched(monkeypatch):
+    def batch(n: int) -> pa.RecordBatch:
+        row = {"is_resident": n % 2 == 0, "task": 0, "joins_itself": False, "shard": 0, "b": {"doc_id": n}}
+        return pa.RecordBatch.from_pylist([row | {"weights": [0.1] * 10_000}])
+
+    before = pa.total_allocated_bytes()
+    monkeypatch.setattr(TileSearch, "_search", lambda *_: [pa.total_allocated_bytes() - before])
+    (held,) = TileSearch((Variant(0.5),)).run(map(batch, range(50)), 1, None)
+    assert held < 1.2 * 50 * batch(0).nbytes
