@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.disk import own_scratch, stored_rows
+from tests.job_runs import STATED
 from textkin.functions.tiles import TileSearch, Variant
 from textkin.operators import graph, placement
-from textkin.plans import families, pair_reports, pairs, updates
+from textkin.plans import families, pair_reports, pairs, retrieval, updates
 from textkin.plans.corpus_fit import fit_corpus
 from textkin.sources.files import Location
 
@@ -89,3 +92,13 @@ def test_a_tile_is_held_once_while_it_is_searched(monkeypatch):
     monkeypatch.setattr(TileSearch, "_search", lambda *_: [pa.total_allocated_bytes() - before])
     (held,) = TileSearch((Variant(0.5),)).run(map(batch, range(50)), 1, None)
     assert held < 1.2 * 50 * batch(0).nbytes
+
+
+def test_only_documents_judged_for_the_same_pool_of_queries_are_compared(spark, odd_data, odd_output, monkeypatch):
+    monkeypatch.setattr(retrieval, "JUDGMENTS_PER_POOL", 10)
+    monkeypatch.setattr(retrieval, "group_pairs", search := Mock(wraps=retrieval.group_pairs))
+    report = retrieval.pair_judgment_agreement(spark, odd_data, odd_output)
+    assert_matches_sql(report, STATED["pair_judgment_agreement"], odd_data, may_be_empty=False)
+    searched = search.call_args.args[0].members
+    largest = max(size for _, size in searched.groupBy(search.call_args.kwargs["by"]).count().collect())
+    assert largest < searched.select("doc_id").distinct().count()
