@@ -102,3 +102,10 @@ def test_only_documents_judged_for_the_same_pool_of_queries_are_compared(spark,
     searched = search.call_args.args[0].members
     largest = max(size for _, size in searched.groupBy(search.call_args.kwargs["by"]).count().collect())
     assert largest < searched.select("doc_id").distinct().count()
+
+
+def test_quality_searches_only_the_queries_that_it_reports(spark, odd_data, odd_output, monkeypatch):
+    monkeypatch.setattr(retrieval, "ranked_lists", rank := Mock(wraps=retrieval.ranked_lists))
+    reported = {row.query_id for row in retrieval.retrieval_quality(spark, odd_data, odd_output).collect()}
+    searched = {row.doc_id for row in rank.call_args.args[1].members.collect()}
+    assert searched and searched <= reported

@@ -32,8 +32,11 @@ def _query_vectors(tables: Tables, fit: Fit) -> DataFrame:
 def query_search(spark: SparkSession, data: Data, output: str | None = None, k: int = RESULTS) -> DataFrame:
     """Find the ``k`` documents most similar to each search query."""
     fit = fit_corpus(spark, data, output)
-    queries = CopyGroups(_query_vectors(Tables(spark, data), fit))
-    documents = CopyGroups(fit.vectors)
+    return _results(_query_vectors(Tables(spark, data), fit), fit, k)
+
+
+def _results(query_vectors: DataFrame, fit: Fit, k: int) -> DataFrame:
+    queries, documents = CopyGroups(query_vectors), CopyGroups(fit.vectors)
     results = ranked_lists(find_nearest(queries.originals, documents.originals, k), queries, documents, k)
     return results.toDF("query_id", "result_rank", "doc_id", "similarity")
 
@@ -58,8 +61,10 @@ def retrieval_quality(spark: SparkSession, data: Data, output: str | None = None
     wanted = relevant.groupBy("query_id").agg(F.count("*").alias("n_relevant"))
     best = top_k(relevant, ["query_id"], [F.desc("score")], RESULTS)
     ideal = best.groupBy("query_id").agg(discounted_gain.alias("ideal_gain"))
+    fit, evaluated = fit_corpus(spark, data, output), materialize(wanted.selectExpr("query_id AS doc_id"))
+    queries = materialize(lookup(_query_vectors(Tables(spark, data), fit), evaluated, ["doc_id"], "semi"))
     found = (
-        query_search(spark, data, output)
+        _results(queries, fit, RESULTS)
         .withColumnRenamed("result_rank", "rank")
         .join(relevant, ["query_id", "doc_id"])
         .groupBy("query_id")
