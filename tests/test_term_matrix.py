@@ -1,9 +1,10 @@
 """What the passes over the document-term matrix send and store."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from textkin.functions.dense import unpack
+from textkin.functions.dense import pack, unpack
 from textkin.models.term_matrix import TermMatrix
 from textkin.operators import placement
 
@@ -32,3 +33,10 @@ def test_the_totals_of_a_term_are_stored_once_and_reach_every_block(spark):
         values = matrix.document_values(done, lambda block, totals, _: block.to_documents(totals)).collect()
     assert sum(totals.size for totals in unpack(done.messages.toArrow()["totals"])) == 8
     assert [value for _, (value,) in values] == pytest.approx([1000] * 2000)
+
+
+@pytest.mark.parametrize("n_held, most_bytes", [(0, 4000), (1, 12_000), (20, 161_000)])
+def test_clusters_that_lack_a_term_cost_a_bit_each(n_held, most_bytes):
+    totals = np.random.default_rng(0).random((20, 1001)) * ((np.arange(20)[:, None] + np.arange(1001)) % 20 < n_held)
+    (restored,) = unpack(pa.array([packed := pack(np.asfortranarray(totals))]))
+    assert np.array_equal(restored, totals) and len(packed) < most_bytes

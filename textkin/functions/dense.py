@@ -45,14 +45,27 @@ class Block:
 
 
 def pack(values: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, values)
+    """An array without loss. Of one that is mostly zeros, only the other values and a bit for each place are kept."""
+    buffer, is_set = io.BytesIO(), values != 0
+    is_sparse = 2 * np.count_nonzero(is_set) < values.size
+    for part in (values[is_set], np.packbits(is_set), np.array(values.shape)) if is_sparse else (values,):
+        np.save(buffer, part)
     return buffer.getvalue()
 
 
 def unpack(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The arrays in a column of packed ones, one at a time and without the nulls."""
-    return (np.load(io.BytesIO(packed.as_py())) for packed in column if packed.is_valid)
+    return (_unpacked(packed.as_py()) for packed in column if packed.is_valid)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    buffer = io.BytesIO(packed)
+    kept = np.load(buffer)
+    if buffer.tell() == len(packed):
+        return kept
+    bits, values = np.load(buffer), np.zeros(np.load(buffer), kept.dtype)
+    values.ravel()[np.flatnonzero(np.unpackbits(bits).view(bool))] = kept
+    return values
 
 
 def term_places(messages: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
