@@ -12,7 +12,7 @@ from tests.disk import own_scratch, stored_rows
 from tests.job_runs import STATED
 from textkin.functions.tiles import TileSearch, Variant
 from textkin.operators import graph, placement
-from textkin.plans import families, pair_reports, pairs, retrieval, updates
+from textkin.plans import estimates, families, pair_reports, pairs, retrieval, updates
 from textkin.plans.corpus_fit import fit_corpus
 from textkin.sources.files import Location
 
@@ -109,3 +109,8 @@ def test_quality_searches_only_the_queries_that_it_reports(spark, odd_data, odd_
     reported = {row.query_id for row in retrieval.retrieval_quality(spark, odd_data, odd_output).collect()}
     searched = {row.doc_id for row in rank.call_args.args[1].members.collect()}
     assert searched and searched <= reported
+
+
+def test_pair_counts_are_estimated_without_storing_the_matches(spark, odd_data, odd_output, scratch):
+    assert estimates.approx_pair_counts(spark, odd_data, odd_output).where("estimated_pairs > 0").count() == 4
+    assert stored_rows(scratch, "similarity") == 0
