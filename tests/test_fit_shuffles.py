@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators import joins
 from textkin.plans.corpus_fit import fit_corpus
+from textkin.plans.weights import doc_keywords
 
 
 def test_no_task_gathers_a_fixed_share_of_the_vectors(spark, odd_data, many_partitions, monkeypatch):
@@ -11,3 +12,11 @@ def test_no_task_gathers_a_fixed_share_of_the_vectors(spark, odd_data, many_part
     usual, vectors = spark.conf.get("spark.sql.shuffle.partitions"), fit_corpus(spark, odd_data).vectors
     shares = [n for _, n in vectors.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
     assert max(shares) < sum(shares) / 5 and spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_no_task_ranks_a_fixed_share_of_the_keywords(spark, odd_data, odd_output, many_partitions, monkeypatch):
+    fit_corpus(spark, odd_data, odd_output)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    keywords = doc_keywords(spark, odd_data, odd_output)
+    shares = [n for _, n in keywords.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+    assert max(shares) < sum(shares) / 5

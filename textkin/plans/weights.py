@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.functions.scores import rounded
+from textkin.functions.scores import rounded, total
+from textkin.operators.joins import sized_shuffles
 from textkin.operators.ranking import number_rows
 from textkin.operators.tfidf import count_rows, count_terms, leading_terms, name_terms, postings
 from textkin.plans.corpus_fit import cleaned_corpus, fit_corpus, fit_vocabulary
+from textkin.sources.scratch import materialize
 from textkin.sources.tables import Data, Tables
 
 
@@ -36,5 +38,6 @@ def docs_by_vector_length(spark: SparkSession, data: Data, output: str | None =
 def doc_keywords(spark: SparkSession, data: Data, output: str | None = None, k: int = 10) -> DataFrame:
     """Describe every document by its ``k`` terms of greatest weight."""
     fit = fit_corpus(spark, data, output)
-    keywords = leading_terms(fit.vectors.select("doc_id", "terms", "weights"), fit.vocabulary, ["doc_id"], k)
-    return keywords.select("doc_id", F.col("rank").alias("keyword_rank"), "term", "weight")
+    with sized_shuffles(spark, fit.vectors.agg(total(F.least("n_terms", F.lit(k)))).first()[0]):
+        keywords = leading_terms(fit.vectors.select("doc_id", "terms", "weights"), fit.vocabulary, ["doc_id"], k)
+        return materialize(keywords.select("doc_id", F.col("rank").alias("keyword_rank"), "term", "weight"))
